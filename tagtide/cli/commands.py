@@ -1,0 +1,203 @@
+"""What each command does. The first line of a docstring is the command's help text."""
+
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagtide.functions.tokens import HASHTAG, MENTION
+from tagtide.operators.matching import Box, Subscription
+from tagtide.plans.maintenance import CurrentPosts, DailyCounts, MergedTotals, apply_delete_notices
+from tagtide.queries import ready_made_queries
+from tagtide.session import build_session
+from tagtide.sources.catalog import read_table, stream_table
+from tagtide.sources.feed import stream_json_lines
+from tagtide.sources.topics import FileTopics, KafkaTopics, Topics
+from tagtide.streaming import end_to_end
+from tagtide.streaming.alerts import ThresholdAlerts
+from tagtide.streaming.deduplication import DistinctPostTotals
+from tagtide.streaming.delivery import SubscriptionDelivery
+from tagtide.streaming.end_to_end import Stage
+from tagtide.streaming.forgetting import DecayedLeaderboards, ExpiringTotals, HeavyHitters
+from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest
+from tagtide.streaming.job import StreamJob
+from tagtide.streaming.leaderboards import KeyedLeaderboard, SnapshotLeaderboards
+from tagtide.streaming.reposts import EarlyReposts
+from tagtide.streaming.serving import ChartSeries, LatestCounts
+from tagtide.streaming.totals import RunningTotals, StandingQuestion
+from tagtide.streaming.windows import ClosedHourCounts, HashtagSessions, WindowLeaderboards
+
+# Jobs for `follow`: the job, the table that it streams, and any fixed tables that it takes.
+FOLLOWERS: dict[str, tuple[Callable[..., StreamJob], str, list[str]]] = {
+    "totals": (RunningTotals, "envelope_records", []),
+    "alerts": (ThresholdAlerts, "envelope_records", ["saved_totals"]),
+    "heavy-hitters": (HeavyHitters, "envelope_records", []),
+    "latest-counts": (LatestCounts, "keyed_records", []),
+    "distinct-totals": (DistinctPostTotals, "posts", []),
+    "expiring-totals": (ExpiringTotals, "posts", []),
+    "decayed": (DecayedLeaderboards, "posts", []),
+    "closed-hours": (ClosedHourCounts, "posts", []),
+    "sessions": (HashtagSessions, "posts", []),
+    "early-reposts": (EarlyReposts, "posts", []),
+    "deliveries": (SubscriptionDelivery, "posts", ["subscriptions"]),
+}
+
+
+def _topics(spark: SparkSession, args: Namespace) -> Topics:
+    if args.brokers:
+        return KafkaTopics(spark, args.brokers)
+    return FileTopics(spark, args.topics or f"{args.folder}/topics")
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.json_lines:
+        return stream_json_lines(spark, args.data)
+    return stream_table(spark, args.data, "feed_messages")
+
+
+def _subscription(args: Namespace) -> Subscription:
+    return Subscription(args.keywords, args.languages, Box(*args.box) if args.box else None)
+
+
+def _routes(args: Namespace) -> dict[str, str]:
+    return {HASHTAG: args.hashtag_topic, MENTION: args.mention_topic}
+
+
+def _run(args: Namespace, stages: Sequence[Stage]) -> None:
+    if args.once:
+        end_to_end.catch_up(stages)
+        return
+    streams = stages[0].job.spark.streams
+    streams.resetTerminated()
+    running = end_to_end.start(stages, args.interval)
+    try:
+        streams.awaitAnyTermination()
+    finally:
+        for stream in running:
+            stream.stop()
+
+
+def list_queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
+def query(args: Namespace) -> None:
+    """Run a ready-made query and show or save its result."""
+    result = ready_made_queries()[args.name](build_session(), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def dashboard(args: Namespace) -> None:
+    """Run route, rank and chart together: from the feed to live hashtag and mention charts."""
+    spark = build_session()
+    wiring = _topics(spark, args), _subscription(args), _routes(args), args.dashboard_topic
+    _run(args, end_to_end.dashboard_stages(_feed(spark, args), args.folder, *wiring))
+
+
+def route(args: Namespace) -> None:
+    """Publish the subscribed posts of the feed to the hashtag and mention topics."""
+    spark = build_session()
+    folder = f"{args.folder}/{end_to_end.ROUTING}"
+    job = EnvelopeIngest(spark, folder, _topics(spark, args), _subscription(args), _routes(args))
+    _run(args, [Stage(job, _feed(spark, args))])
+
+
+def rank(args: Namespace) -> None:
+    """Count the hashtag and mention topics and publish both top tens as JSON snapshots."""
+    spark = build_session()
+    topics, routes = _topics(spark, args), _routes(args)
+    outputs = args.dashboard_topic, args.mention_dashboard_topic
+    job = SnapshotLeaderboards(spark, f"{args.folder}/{end_to_end.RANKING}", topics, routes, *outputs)
+    _run(args, [Stage(job, topics.stream(list(routes.values())))])
+
+
+def chart(args: Namespace) -> None:
+    """Follow the dashboard topic and keep the current charts in a table."""
+    spark = build_session()
+    job = ChartSeries(spark, f"{args.folder}/{end_to_end.CHARTING}")
+    _run(args, [Stage(job, _topics(spark, args).stream([args.dashboard_topic]))])
+
+
+def full_text(args: Namespace) -> None:
+    """Run clean and rank-keyed together: from the feed to a printed, keyed top ten."""
+    spark = build_session()
+    wiring = _topics(spark, args), _subscription(args), args.text_topic, args.ranking_topic
+    _run(args, end_to_end.keyed_stages(_feed(spark, args), args.folder, *wiring))
+
+
+def clean(args: Namespace) -> None:
+    """Publish the uncut, cleaned text of the subscribed posts and keep an audit table."""
+    spark = build_session()
+    folder = f"{args.folder}/{end_to_end.CLEANING}"
+    job = CleanTextIngest(spark, folder, _topics(spark, args), _subscription(args), args.text_topic)
+    _run(args, [Stage(job, _feed(spark, args))])
+
+
+def rank_keyed(args: Namespace) -> None:
+    """Count the hashtags of the text topic; print the top ten and publish it as keyed records."""
+    spark = build_session()
+    topics, folder = _topics(spark, args), f"{args.folder}/{end_to_end.KEYED_RANKING}"
+    job = KeyedLeaderboard(spark, folder, topics, args.ranking_topic, decode=not args.undecoded)
+    _run(args, [Stage(job, topics.stream([args.text_topic], tolerate_loss=True))])
+
+
+def ask(args: Namespace) -> None:
+    """Answer a SQL question over totals(kind, token, frequency) after every batch of posts."""
+    spark = build_session()
+    job = StandingQuestion(spark, f"{args.folder}/question", args.question)
+    _run(args, [Stage(job, stream_table(spark, args.data, "posts"))])
+
+
+def windows(args: Namespace) -> None:
+    """Keep a top ten for every window of creation time."""
+    spark = build_session()
+    length, slide = args.minutes, args.slide_minutes or args.minutes
+    folder = f"{args.folder}/windows-{length}-{slide}"
+    job = WindowLeaderboards(spark, folder, timedelta(minutes=length), timedelta(minutes=slide))
+    _run(args, [Stage(job, stream_table(spark, args.data, "posts"))])
+
+
+def follow(args: Namespace) -> None:
+    """Run one of the other live jobs on a growing table."""
+    spark = build_session()
+    build, streamed, fixed = FOLLOWERS[args.job]
+    tables = [read_table(spark, args.data, name) for name in fixed]
+    job = build(spark, f"{args.folder}/{args.job}", *tables)
+    _run(args, [Stage(job, stream_table(spark, args.data, streamed))])
+
+
+def merge_totals(args: Namespace) -> None:
+    """Add the envelope records that are not merged yet to the saved totals."""
+    spark = build_session()
+    totals = MergedTotals(spark, f"{args.folder}/merged_totals")
+    totals.seed(read_table(spark, args.data, "saved_totals"))
+    totals.merge(read_table(spark, args.data, "envelope_records"))
+
+
+def merge_feed(args: Namespace) -> None:
+    """Upsert the feed's posts into a copy of the archive that has one row per post."""
+    spark = build_session()
+    archive = CurrentPosts(spark, f"{args.folder}/current_posts")
+    archive.seed(read_table(spark, args.data, "posts"))
+    archive.merge(read_table(spark, args.data, "feed_messages"))
+
+
+def retract(args: Namespace) -> None:
+    """Write the archive without the posts that the feed deletes, and show the counts that fall."""
+    spark = build_session()
+    posts, messages = (read_table(spark, args.data, name) for name in ("posts", "feed_messages"))
+    changes = apply_delete_notices(posts, messages, f"{args.folder}/retracted_archive")
+    changes.orderBy("retracted", ascending=False).show(truncate=False)
+
+
+def load_daily(args: Namespace) -> None:
+    """Add the complete days of arrival that are not loaded yet to the daily counts."""
+    spark = build_session()
+    counts = DailyCounts(spark, f"{args.folder}/daily_counts")
+    counts.load(read_table(spark, args.data, "posts"), args.before)

@@ -9,12 +9,16 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column costs several JVM calls each, in every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs checkpoint every step; Spark drops the steps that are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(app_name: str = "tagtide", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULTS`, overridden by `settings`."""
+    """Return the active session as it is, or start one with `DEFAULTS` and `settings`."""
+    if active := SparkSession.getActiveSession():
+        return active
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()

@@ -27,6 +27,13 @@ from tagtide.streaming.leaderboards import KeyedLeaderboard, SnapshotLeaderboard
 from tagtide.streaming.serving import ChartSeries
 from tagtide.workspace import new_run_folder
 
+# Each stage's own folder, the same whether it runs alone or together with the others.
+ROUTING = "routing"
+RANKING = "ranking"
+CHARTING = "charting"
+CLEANING = "cleaning"
+KEYED_RANKING = "keyed_ranking"
+
 
 class Stage(NamedTuple):
     """A job with the stream that it reads."""
@@ -56,12 +63,12 @@ def dashboard_stages(
 ) -> list[Stage]:
     """Wire routing, ranking and charting: from the feed to a hashtag chart and a mention chart."""
     spark = feed.sparkSession
-    routing = EnvelopeIngest(spark, f"{folder}/routing", topics, subscription, routes)
-    ranking = SnapshotLeaderboards(spark, f"{folder}/ranking", topics, routes, dashboard_topic)
+    routing = EnvelopeIngest(spark, f"{folder}/{ROUTING}", topics, subscription, routes)
+    ranking = SnapshotLeaderboards(spark, f"{folder}/{RANKING}", topics, routes, dashboard_topic)
     return [
         Stage(routing, feed),
         Stage(ranking, topics.stream(list(routes.values()))),
-        Stage(ChartSeries(spark, f"{folder}/charting"), topics.stream([dashboard_topic])),
+        Stage(ChartSeries(spark, f"{folder}/{CHARTING}"), topics.stream([dashboard_topic])),
     ]
 
 
@@ -75,8 +82,8 @@ def keyed_stages(
 ) -> list[Stage]:
     """Wire full-text ingest and keyed ranking: from the feed to a published, printed top ten."""
     spark = feed.sparkSession
-    cleaning = CleanTextIngest(spark, f"{folder}/cleaning", topics, subscription, text_topic)
-    ranking = KeyedLeaderboard(spark, f"{folder}/keyed_ranking", topics, ranking_topic)
+    cleaning = CleanTextIngest(spark, f"{folder}/{CLEANING}", topics, subscription, text_topic)
+    ranking = KeyedLeaderboard(spark, f"{folder}/{KEYED_RANKING}", topics, ranking_topic)
     return [Stage(cleaning, feed), Stage(ranking, topics.stream([text_topic], tolerate_loss=True))]
 
 

@@ -1,20 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide.sources.catalog import SCHEMAS, table_path
+from tagtide.sources.tables import Table
 
 START = datetime(2024, 2, 26, tzinfo=UTC)
 
@@ -137,3 +140,34 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"
+
+
+class InjectedCrash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def crash_after_each_commit() -> Iterator[None]:
+    """Make every table commit succeed and then fail, as if the process died right after it."""
+    publish = Table._publish
+
+    def publish_and_die(*arguments: Any) -> None:
+        publish(*arguments)
+        raise InjectedCrash
+
+    with patch.object(Table, "_publish", publish_and_die):
+        yield
+
+
+def run_despite_crashes(attempt: Callable[[], Any]) -> int:
+    """Repeat `attempt`, crashing it after each new commit, until it is through. Count the crashes."""
+    with crash_after_each_commit():
+        for crashes in range(30):
+            try:
+                attempt()
+            except (InjectedCrash, StreamingQueryException) as error:
+                if InjectedCrash.__name__ not in f"{error!r} {error}":
+                    raise
+            else:
+                return crashes
+    raise AssertionError("The job keeps committing.")
