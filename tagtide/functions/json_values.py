@@ -10,20 +10,45 @@ from pyspark.sql import functions as F
 
 UTC_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_document(text: Column | str) -> Column:
-    """Parse text for the accessors below, which give null unless it is exactly one JSON value."""
-    # Spark's parser stops after the first value and would accept `{"a": 1} junk`. Inside an
-    # array it has to read on to the closing item, a hash that the text cannot supply itself.
+
+def _sealed(text: Column | str) -> Column:
+    """Wrap `text` as `[text, {"seal": hash}]`, so that trailing junk can be detected.
+
+    Spark's parsers stop after the first value and would accept `{"a": 1} junk`. The second item
+    is the hash only if the text is exactly one value, as no text can spell its own hash.
+    """
     seal = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.struct(items.alias("items"), seal.alias("seal"))
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+
+
+def parse_sealed(text: Column | str) -> Column:
+    """Parse text as far as Spark does by itself. `unseal` turns the result into a document."""
+    items = F.try_parse_json(_sealed(text))
+    return F.struct(items.alias("items"), F.xxhash64(text).alias("seal"))
+
+
+def unseal(parsed: Column) -> Column:
+    """Return a document for the accessors below; null unless the text was exactly one value."""
+    is_whole = F.try_variant_get(parsed["items"], "$[1].seal", "bigint") == parsed["seal"]
+    return F.when(is_whole, parsed["items"])
+
+
+def parse_integer_map(text: Column | str) -> Column:
+    """Parse a JSON object of integers into a map in written order; null for any other text."""
+
+    def is_valid(items: Column) -> Column:
+        is_whole = F.get(items, 1)["seal"] == F.xxhash64(text)
+        return is_whole & F.forall(F.map_values(F.get(items, 0)), F.isnotnull)
+
+    parsed = F.from_json(_sealed(text), "array<map<string, bigint>>", _STRICT_SYNTAX)
+    # Filtering a one-item array tests the parsed value without parsing it again, as `when` would.
+    return F.get(F.flatten(F.filter(F.array(parsed), is_valid)), 0)
 
 
 def _at(document: Column, path: str, data_type: str) -> Column:
-    items = document["items"]
-    is_whole = F.try_variant_get(items, "$[1]", "string") == document["seal"]
-    return F.when(is_whole, F.try_variant_get(items, f"$[0].{path}".rstrip("."), data_type))
+    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", data_type)
 
 
 def _type_at(document: Column, path: str) -> Column:

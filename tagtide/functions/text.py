@@ -6,14 +6,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_CHARACTERS = r"\p{L}\p{N}_"
-
 # Java steps back by whole code points in a look-behind only if the pattern spells out a
 # character beyond U+FFFF. This one is a letter, so naming it changes nothing else.
-ASTRAL_LETTER = "\U00010000"
+_ASTRAL_LETTER = "\U00010000"
 
-# An upper-case letter cannot occur in lower-cased text, so it can stand for a word boundary.
-BOUNDARY = "B"
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
+_NO_WORD_BEFORE = f"(?<![{_WORD_CHARACTERS}{_ASTRAL_LETTER}])"
+_NO_WORD_AFTER = f"(?![{_WORD_CHARACTERS}{_ASTRAL_LETTER}])"
 
 
 def full_text() -> Column:
@@ -37,25 +36,29 @@ def has_keyword(text: Column | str, keywords: Iterable[str]) -> Column:
     choices = "|".join(re.escape(keyword) for keyword in keywords if keyword)
     if not choices:
         return F.lit(False)
-    word = f"[{WORD_CHARACTERS}{ASTRAL_LETTER}]"
     # The leading look-ahead rejects most positions before the costlier boundary tests run.
-    pattern = f"(?iu)(?={choices})(?<!{word})(?:{choices})(?!{word})"
+    pattern = f"(?iu)(?={choices}){_NO_WORD_BEFORE}(?:{choices}){_NO_WORD_AFTER}"
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
 
 
-def mark_boundaries(lowered: Column | str) -> Column:
-    """Put `BOUNDARY` at both ends of lower-cased text and on both sides of non-word characters.
+def keyword_pattern(keywords: Column | str) -> Column:
+    """Build the pattern that finds any of an array of lower-cased keywords as a whole word.
 
-    A keyword is in a text as a whole word exactly when the marked text contains the marked
-    keyword. That turns matching against a column of keywords into a plain substring test.
+    It is meant for lower-cased text. An empty array gives null.
     """
-    marked = F.regexp_replace(lowered, f"[^{WORD_CHARACTERS}]", f"{BOUNDARY}$0{BOUNDARY}")
-    return F.concat(F.lit(BOUNDARY), marked, F.lit(BOUNDARY))
+    # A lower-cased keyword cannot hold the `\E` that would end its quoting.
+    choices = F.concat(F.lit(r"\Q"), F.array_join(keywords, r"\E|\Q"), F.lit(r"\E"))
+    template = f"(?=%1$s){_NO_WORD_BEFORE}(?:%1$s){_NO_WORD_AFTER}"
+    return F.when(F.array_size(keywords) > 0, F.format_string(template, choices))
+
 
+def search_terms(text: Column | str) -> Column:
+    """Return the distinct words of `text`, and the other characters that no word follows.
 
-def search_terms(marked: Column | str) -> Column:
-    """Return the distinct words and single non-word characters of boundary-marked text."""
-    return F.array_remove(F.array_distinct(F.split(marked, BOUNDARY)), "")
+    A text that holds a keyword as a whole word has all of the keyword's terms.
+    """
+    pattern = f"(?s)[{_WORD_CHARACTERS}]+|.(?![{_WORD_CHARACTERS}])"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def plain_words(text: Column | str) -> Column:

@@ -8,7 +8,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import is_object, parse_document
+from tagtide.functions.json_values import parse_integer_map
 
 
 def utf8_text(value: Column) -> Column:
@@ -36,8 +36,5 @@ def decode_snapshot(text: Column) -> Column:
 
     The result is null unless `text` is a JSON object whose values are all integers.
     """
-    entries = F.map_entries(F.from_json(text, "map<string,bigint>"))
-    named = entries.cast("array<struct<token:string,frequency:bigint>>")
-    # The one-item array names the parsed entries, so that the null test does not parse again.
-    complete = F.filter(F.array(named), lambda found: F.forall(found.frequency, F.isnotnull))
-    return F.when(is_object(parse_document(text)), F.get(complete, 0))
+    entries = F.map_entries(parse_integer_map(text))
+    return entries.cast("array<struct<token: string, frequency: bigint>>")

@@ -10,10 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import has_keyword, mark_boundaries, search_terms
+from tagtide.functions.text import has_keyword, keyword_pattern, search_terms
 from tagtide.operators.joins import Lookup
 from tagtide.operators.projection import with_computed
 
+# Boxes are filed under the map cells of this size that they touch. It does not affect results.
 CELL_DEGREES = 10
 
 
@@ -63,14 +64,26 @@ def _inside(*box: Column | float) -> Column:
 
 
 def _usable_keywords() -> Column:
-    lowered = F.transform(F.array_compact("keywords"), lambda keyword: F.lower(keyword))
+    """Return a subscription's distinct keywords in lower case, without null and empty ones."""
+    lowered = F.transform(F.array_compact("keywords"), F.lower)
     return F.coalesce(F.array_distinct(F.array_remove(lowered, "")), F.array())
 
 
-def _anchor(phrase: Column | str) -> Column:
-    """Pick the longest search term of a marked keyword; every matching text has that term too."""
-    sized = F.transform(search_terms(phrase), lambda term: F.struct(F.length(term), term.alias("term")))
-    return F.array_max(sized).term
+def _file_by_term(keywords: DataFrame) -> DataFrame:
+    """Add each `keyword`'s longest search `_term`, and the `_pattern` that confirms a match."""
+    sized = F.transform(
+        search_terms("keyword"), lambda term: F.struct(F.length(term), term.alias("term"))
+    )
+    return keywords.withColumns(
+        {"_term": F.array_max(sized).term, "_pattern": keyword_pattern(F.array("keyword"))}
+    )
+
+
+def _holds_keyword() -> Column:
+    """Confirm a match found by term. A keyword that is a single term needs no second look."""
+    text, keyword = F.col("_lowered"), F.col("keyword")
+    in_full = text.contains(keyword) & F.regexp_like(text, "_pattern")
+    return (keyword == F.col("_term")) | in_full
 
 
 def _grid_line(degrees: str) -> Column:
@@ -83,10 +96,6 @@ def _cell_term(column: Column, row: Column) -> Column:
     return F.concat(F.lit("X"), column.cast("string"), F.lit("Y"), row.cast("string"))
 
 
-def _with_marked_text(posts: DataFrame) -> DataFrame:
-    return with_computed(posts, _marked=mark_boundaries(F.lower("text")))
-
-
 class KeywordIndex:
     """The distinct lower-cased keywords of a subscription table, ready for an equi-join.
 
@@ -96,8 +105,7 @@ class KeywordIndex:
 
     def __init__(self, subscriptions: DataFrame):
         keywords = subscriptions.select(F.explode(_usable_keywords()).alias("keyword")).distinct()
-        phrases = keywords.withColumn("_phrase", mark_boundaries("keyword"))
-        self._index = Lookup(phrases.withColumn("_term", _anchor("_phrase")))
+        self._index = Lookup(_file_by_term(keywords))
 
     def keywords(self) -> DataFrame:
         """Return one row per `keyword`."""
@@ -105,21 +113,21 @@ class KeywordIndex:
 
     def match(self, posts: DataFrame) -> DataFrame:
         """Repeat each row of `posts` once for every `keyword` in its `text`."""
-        terms = _with_marked_text(posts).withColumn("_term", F.explode(search_terms("_marked")))
-        near = self._index.join(terms, ["_term"])
-        return near.where(F.contains("_marked", "_phrase")).select("keyword", *posts.columns)
+        lowered = posts.withColumn("_lowered", F.lower("text"))
+        terms = lowered.withColumn("_term", F.explode(search_terms("_lowered")))
+        matches = self._index.join(terms, ["_term"]).where(_holds_keyword())
+        return matches.select("keyword", *posts.columns)
 
 
 class SubscriptionIndex:
     """A subscription table, filed by keyword and by map cell for an equi-join with posts.
 
-    Every entry lists the keywords that take precedence over it and yields to them. A post that
+    Every entry yields to the keywords that stand before it in its subscription. A post that
     matches in several ways thus comes out once, without a shuffle to remove duplicates.
     """
 
     def __init__(self, subscriptions: DataFrame):
-        phrases = F.transform(_usable_keywords(), lambda keyword: mark_boundaries(keyword))
-        prepared = with_computed(subscriptions, _phrases=phrases)
+        prepared = with_computed(subscriptions, _keywords=_usable_keywords())
         entries = self._keyword_entries(prepared).unionByName(
             self._box_entries(prepared), allowMissingColumns=True
         )
@@ -127,53 +135,45 @@ class SubscriptionIndex:
 
     @staticmethod
     def _keyword_entries(subscriptions: DataFrame) -> DataFrame:
-        phrases = subscriptions.select("*", F.posexplode("_phrases").alias("_place", "_phrase"))
-        return phrases.select(
-            _anchor("_phrase").alias("_term"),
-            "subscription_id",
-            "languages",
-            F.slice("_phrases", 1, F.col("_place")).alias("_yields_to"),
-            "_phrase",
-        )
+        keywords = subscriptions.select("*", F.posexplode("_keywords").alias("_place", "keyword"))
+        earlier = keyword_pattern(F.slice("_keywords", 1, F.col("_place"))).alias("_yields_to")
+        return _file_by_term(keywords.select("subscription_id", "languages", earlier, "keyword"))
 
     @staticmethod
     def _box_entries(subscriptions: DataFrame) -> DataFrame:
         # Spark orders NaN above every number, so only the upper edges need a test for it.
-        boxes = subscriptions.where(
+        is_box = (
             (F.col("west") <= F.col("east"))
             & (F.col("south") <= F.col("north"))
             & ~F.isnan("east")
             & ~F.isnan("north")
         )
-        cells = boxes.withColumn(
-            "_column", F.explode(F.sequence(_grid_line("west"), _grid_line("east")))
-        ).withColumn("_row", F.explode(F.sequence(_grid_line("south"), _grid_line("north"))))
+        cells = (
+            subscriptions.where(is_box)
+            .withColumn("_column", F.explode(F.sequence(_grid_line("west"), _grid_line("east"))))
+            .withColumn("_row", F.explode(F.sequence(_grid_line("south"), _grid_line("north"))))
+        )
         return cells.select(
-            _cell_term(F.col("_column"), F.col("_row")).alias("_term"),
             "subscription_id",
             "languages",
-            F.col("_phrases").alias("_yields_to"),
+            keyword_pattern("_keywords").alias("_yields_to"),
+            _cell_term(F.col("_column"), F.col("_row")).alias("_term"),
             *Box._fields,
         )
 
     def match(self, posts: DataFrame) -> DataFrame:
         """Repeat each row of `posts` once per matching `subscription_id`, adding `by_keyword`."""
+        lowered = posts.withColumn("_lowered", F.coalesce(F.lower("text"), F.lit("")))
         located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
-        cell = F.array(_cell_term(_grid_line("lon"), _grid_line("lat")))
-        post_terms = F.concat(
-            F.coalesce(search_terms("_marked"), F.array()),
-            F.when(located, cell).otherwise(F.array()),
-        )
-        terms = _with_marked_text(posts).withColumn("_term", F.explode(post_terms))
+        cell = F.when(located, _cell_term(_grid_line("lon"), _grid_line("lat")))
+        prepared = with_computed(lowered, _words=search_terms("_lowered"), _cell=cell)
+        terms = prepared.withColumn("_term", F.explode(F.concat("_words", F.array("_cell"))))
 
-        by_keyword = F.col("_phrase").isNotNull()
         any_language = F.coalesce(F.array_size("languages"), F.lit(0)) == 0
         wanted = any_language | F.array_contains("languages", F.col("lang"))
-        holds = F.when(by_keyword, F.contains("_marked", "_phrase")).otherwise(
-            _inside(*map(F.col, Box._fields))
-        )
-        taken = F.col("_marked").isNotNull() & F.exists(
-            "_yields_to", lambda phrase: F.contains("_marked", phrase)
-        )
-        matches = self._index.join(terms, ["_term"]).where(wanted & holds & ~taken)
+        by_keyword = F.col("keyword").isNotNull()
+        holds = F.when(by_keyword, _holds_keyword()).otherwise(_inside(*map(F.col, Box._fields)))
+        is_first = F.col("_yields_to").isNull() | ~F.regexp_like("_lowered", "_yields_to")
+        near = self._index.join(terms, ["_term"]).where(wanted)
+        matches = with_computed(near, _matches=holds & is_first).where("_matches")
         return matches.select("subscription_id", *posts.columns, by_keyword.alias("by_keyword"))

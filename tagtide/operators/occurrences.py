@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import parse_document, string_at
+from tagtide.functions.json_values import string_at
 from tagtide.functions.text import clean_text, full_text
 from tagtide.functions.tokens import (
     HASHTAG,
@@ -17,7 +17,7 @@ from tagtide.functions.tokens import (
     kind_of,
 )
 from tagtide.functions.wire import utf8_text
-from tagtide.operators.projection import with_computed
+from tagtide.operators.projection import with_document
 
 # The topic that carries each kind of token, unless a job is given other names.
 ENVELOPE_TOPICS = {HASHTAG: "hashtag", MENTION: "mention"}
@@ -25,7 +25,8 @@ ENVELOPE_TOPICS = {HASHTAG: "hashtag", MENTION: "mention"}
 
 def occurrences(rows: DataFrame, rule: TokenRule, *keep: Column | str) -> DataFrame:
     """Give one row of `keep` and `token` for each token in the `text` column."""
-    return rows.select(*keep, "text").select("*", F.explode(rule.find("text")).alias("token")).drop("text")
+    kept = rows.select(*keep, "text")
+    return kept.withColumn("token", F.explode(rule.find("text"))).drop("text")
 
 
 def hashtags(posts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -74,7 +75,7 @@ def record_text(records: DataFrame, path: str | None) -> DataFrame:
     value = utf8_text(F.col("record_value"))
     if path is None:
         return records.withColumn("text", value)
-    parsed = with_computed(records, document=parse_document(value))
+    parsed = with_document(records, value)
     return parsed.withColumn("text", string_at(F.col("document"), path)).drop("document")
 
 

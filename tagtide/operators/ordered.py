@@ -30,15 +30,19 @@ def with_previous(
 
     The first of `columns` orders the group and is unique in it. `block` must not fall as it rises.
     """
-    blocked = rows.withColumn(_BLOCK, block).repartition(*per, _BLOCK)
-    current = F.struct(*columns)
-    tails = blocked.groupBy(*per, _BLOCK).agg(F.max_by(current, columns[0]).alias("_tail"))
-    carried = tails.withColumn(
-        "_tail", F.lag("_tail").over(Window.partitionBy(*per).orderBy(_BLOCK))
+    order, current = columns[0], F.struct(*columns)
+    in_block = Window.partitionBy(*per, block).orderBy(order)
+    paired = rows.withColumns(
+        {"previous": F.lag(current).over(in_block), "_next": F.lead(order).over(in_block)}
     )
-    inside = F.lag(current).over(Window.partitionBy(*per, _BLOCK).orderBy(columns[0]))
-    joined = blocked.join(carried, [*per, _BLOCK], "left")
-    return joined.select(*rows.columns, F.coalesce(inside, "_tail").alias("previous"))
+    opens_block, closes_block = F.col("previous").isNull(), F.col("_next").isNull()
+    openers = (
+        paired.where(opens_block | closes_block)
+        .withColumn("_carried", F.lag(current).over(Window.partitionBy(*per).orderBy(order)))
+        .where(opens_block)
+        .select(*rows.columns, F.col("_carried").alias("previous"))
+    )
+    return paired.where(~opens_block).drop("_next").unionByName(openers)
 
 
 def number_in_blocks(

@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.json_values import parse_sealed, unseal
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add `columns`, evaluated once per row however many later filters use them.
 
     With `withColumn`, filter pushdown copies the expression into each predicate, so a JSON
-    payload would be parsed once per test. Filters do not move below a generator.
+    payload would be parsed once per test. Filters do not move below a generator. A generator
+    also starts a new generated method, which keeps those small enough for the JVM to compile.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def with_document(rows: DataFrame, text: Column | str = "payload") -> DataFrame:
+    """Parse `text` once per row into `document`, for the accessors of `json_values`."""
+    named = rows.withColumn("_json", F.col(text) if isinstance(text, str) else text)
+    parsed = named.withColumn("_json", parse_sealed("_json"))
+    return with_computed(parsed, document=unseal(F.col("_json"))).drop("_json")

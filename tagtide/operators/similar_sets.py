@@ -1,43 +1,43 @@
-"""Pairs of sets with a high Jaccard similarity: proposed by hashing, then verified exactly.
+"""All pairs of sets with a high Jaccard similarity, found without comparing all pairs.
 
-In each band a set is filed under its two members with the lowest and the highest hash. Two sets
-meet exactly when they share those two members of their union. Ordinary MinHash can pick the
-same member twice, so one member that is in nearly every set would make all of them meet; here it
-always takes two.
+A set that must share `n` members with any partner is hashed into at most `n / 2` bins. Some bin
+then holds two of the shared members, so the two sets are sure to meet on a *signature*: two
+members from one bin. Bins hold about ten members whatever the size of the set, which keeps the
+work linear and spreads a huge set over many tasks.
+
+Half of the `n` members suffice for that argument, so each set first leaves out a few of its
+most widespread members (a prefix filter; Chaudhuri et al., 2006). Accounts that are in nearly
+every set thus do not make all sets meet. Sets that meet are compared member by member.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import Lookup, lookup, tiled_join
-from tagtide.workspace import materialize, shuffle_partitions
-
-_MEMBERS_PER_TASK = 2**14
+from tagtide.operators.ranking import top_k
+from tagtide.workspace import materialize
 
+# The most members that one set leaves out of its signatures. It does not affect results.
+MOST_LEFT_OUT = 16
 
-def bands_needed(min_similarity: float, min_size: int, miss_rate: float) -> int:
-    """Return the bands after which the hardest qualifying pair is missed at most at `miss_rate`."""
-    shared = math.ceil(2 * min_size * min_similarity / (1 + min_similarity) - 1e-9)
-    if shared < 2:
-        raise ValueError("Sets this small could qualify with one shared member; raise min_size.")
-    meeting = min_similarity * (shared - 1) / (shared / min_similarity - 1)
-    return 1 if meeting >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-meeting))
+_ROUNDING_MARGIN = 1e-6
 
 
-def similar_sets(
-    members: DataFrame, min_similarity: float, min_size: int, miss_rate: float = 0.002
-) -> DataFrame:
-    """Find similar sets among `(name, member)` rows: `name_a`, `name_b`, `shared`, `similarity`.
+def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
+    """Find the similar sets among `(name, member)` rows, in which repeats add nothing.
 
-    Every returned pair qualifies and has exact figures; each is missed at most at `miss_rate`.
+    Returns `name_a`, `name_b`, `shared` and `similarity` for every pair of sets that have at
+    least `min_size` members each and a similarity of at least `min_similarity`.
     """
+    if math.ceil(2 * min_size * min_similarity / (1 + min_similarity) - _ROUNDING_MARGIN) < 2:
+        raise ValueError("Sets this small could qualify with one shared member; raise min_size.")
     distinct = materialize(members.select("name", "member").distinct())
-    sizes = distinct.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sets = Lookup(lookup(distinct, sizes, ["name"]))
-    bands = bands_needed(min_similarity, min_size, miss_rate)
-    candidates = materialize(_propose(sets.rows, min_similarity, bands))
+    sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
+    sets = Lookup(lookup(distinct, sizes.where(F.col("size") >= min_size), ["name"]))
+    signatures = materialize(_signatures(sets.rows, min_similarity, min_size))
+    candidates = materialize(_meetings(signatures, min_similarity))
 
     trials = tiled_join(candidates, sets.rows.drop("size"), ["name"])
     common = sets.join(trials, ["other", "member"], "left_semi", rename={"name": "other"})
@@ -51,19 +51,49 @@ def similar_sets(
     )
 
 
-def _propose(sets: DataFrame, min_similarity: float, bands: int) -> DataFrame:
-    """List the pairs that meet in some band and are close enough in size, smaller set first."""
-    # With a set's members side by side, the bands are reduced before they are shuffled.
-    share = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / _MEMBERS_PER_TASK))
-    together = sets.repartition(shuffle_partitions(sets.sparkSession), "name", share)
-    banded = together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    code = F.xxhash64("band", "member")
-    filed = materialize(
-        banded.groupBy("name", "size", "band")
-        .agg(F.xxhash64(F.min(code), F.max(code)).alias("bucket"))
-        .drop("band")
+def _least_shared(size: Column, other_size: Column, min_similarity: float) -> Column:
+    """Return how many members two sets of these sizes must share in order to qualify."""
+    return F.ceil((size + other_size) * min_similarity / (1 + min_similarity) - _ROUNDING_MARGIN)
+
+
+def _signatures(sets: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
+    """List each set's signatures, with its `slack`: the shared members that may yield none."""
+    size = F.col("size")
+    smallest_partner = F.greatest(size * min_similarity, F.lit(min_size))
+    needed = _least_shared(size, smallest_partner, min_similarity)
+    half = F.shiftright(needed, 1)
+    # With powers of two, members that share a bin in one set share one in every smaller set.
+    bins = F.pow(2, F.length(F.bin(half)) - 1).cast("long")
+    left_out = F.least(needed - half - 1, F.lit(MOST_LEFT_OUT))
+
+    spread = sets.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+    shareable = lookup(sets, spread, ["member"])
+    widespread = top_k(shareable, ["name"], MOST_LEFT_OUT, by=["sets", "member"])
+    skipped = widespread.where(F.col("rank") <= left_out).select("name", "member")
+    binned = (
+        shareable.join(skipped, ["name", "member"], "left_anti")
+        .groupBy("name", "size", F.pmod(F.xxhash64("member"), bins))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .withColumn("slack", left_out + bins)
+    )
+    later = F.slice("members", F.col("place") + 2, F.array_size("members"))
+    return (
+        binned.select("*", F.posexplode("members").alias("place", "first"))
+        .withColumn("second", F.explode(later))
+        .select(F.xxhash64("first", "second").alias("signature"), "name", "size", "slack")
+    )
+
+
+def _meetings(signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """List the pairs that share enough signatures to qualify; `other` is the larger set."""
+    size, other_size = F.col("size"), F.col("other_size")
+    in_order = (size < other_size) | ((size == other_size) & (F.col("name") < F.col("other")))
+    others = signatures.withColumnsRenamed({"name": "other", "size": "other_size"})
+    return (
+        tiled_join(signatures.drop("slack"), others, ["signature"])
+        .where(in_order & (size / other_size >= min_similarity))
+        .groupBy("name", "size", "other", "other_size", "slack")
+        .count()
+        .where(F.col("count") + F.col("slack") >= _least_shared(size, other_size, min_similarity))
+        .drop("slack", "count")
     )
-    meetings = tiled_join(filed, filed.toDF("other", "other_size", "bucket"), ["bucket"])
-    in_order = F.struct("size", "name") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("name"))
-    close = F.col("size") / F.col("other_size") >= min_similarity
-    return meetings.where(in_order & close).drop("bucket").distinct()

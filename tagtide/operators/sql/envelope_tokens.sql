@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *, try_cast(try(decode(record_value)) AS JSON) AS doc FROM envelope_records
 ), pieces AS (
-    SELECT topic AS kind, sent_at, unnest(string_split(doc ->> '$.text', ' ')) AS token
+    SELECT topic AS kind, partition_no, offset_no, sent_at,
+           unnest(string_split(doc ->> '$.text', ' ')) AS token
     FROM parsed
     WHERE json_type(doc, '$.text') = 'VARCHAR'
 )

@@ -1,20 +1,41 @@
-"""Hashtags that the same people use, whether or not they ever share a post."""
+"""The people behind a hashtag: which other hashtags they share, and whether more keep coming."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.clock import utc_date
 from tagtide.operators.occurrences import hashtags
 from tagtide.operators.similar_sets import similar_sets
 from tagtide.sources.catalog import read_table
 
 
-def audience_overlaps(posts: DataFrame, min_similarity: float = 0.3, min_authors: int = 5) -> DataFrame:
+def audience_overlaps(
+    posts: DataFrame, min_similarity: float = 0.3, min_authors: int = 5
+) -> DataFrame:
     """Pair the hashtags whose sets of authors have a Jaccard `similarity` of `min_similarity`."""
-    audiences = hashtags(posts.where(F.col("user_id").isNotNull()), "user_id").toDF("member", "name")
-    pairs = similar_sets(audiences, min_similarity, min_authors)
+    uses = hashtags(posts.dropna(subset=["user_id"]), "user_id")
+    pairs = similar_sets(uses.toDF("member", "name"), min_similarity, min_authors)
     return pairs.toDF("token_a", "token_b", "shared_authors", "similarity")
 
 
+def audience_growth(posts: DataFrame) -> DataFrame:
+    """Count each hashtag's `authors` per day, the new ones and those back from the day before."""
+    uses = hashtags(posts.dropna(subset=["user_id", "ts"]), "user_id", utc_date("ts").alias("day"))
+    # An author has one row per hashtag and day, so the calendar bounds the window.
+    used_before = F.lag("day").over(Window.partitionBy("token", "user_id").orderBy("day"))
+    visits = uses.distinct().withColumn("days_away", F.datediff("day", used_before))
+    return visits.groupBy("token", "day").agg(
+        F.count("*").alias("authors"),
+        F.count_if(F.col("days_away").isNull()).alias("new_authors"),
+        F.count_if(F.col("days_away") == 1).alias("retained_authors"),
+    )
+
+
 def similar_audience_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of hashtags with largely the same authors, and how many authors they share."""
     return audience_overlaps(read_table(spark, data_dir, "posts"))
+
+
+def hashtag_audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each hashtag still wins new authors from day to day, or only keeps its regulars."""
+    return audience_growth(read_table(spark, data_dir, "posts"))

@@ -14,8 +14,9 @@ from tagtide.functions.json_values import (
 )
 from tagtide.functions.tokens import HASHTAG, MARKS, MENTION, is_routed_as
 from tagtide.operators.ordered import number_rows
+from tagtide.operators.projection import with_document
 from tagtide.sources.catalog import read_table
-from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER, with_document
+from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER
 from tagtide.sources.tables import save
 from tagtide.workspace import cached, new_run_folder
 

@@ -14,9 +14,9 @@ from tagtide.functions.clock import utc_date
 from tagtide.functions.json_values import has_key, integer_at, number_at, string_at, utc_time_at
 from tagtide.operators.joins import Lookup, lookup
 from tagtide.operators.occurrences import dated, envelope_tokens, tokens
+from tagtide.operators.projection import with_document
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import SCHEMAS, read_table
-from tagtide.sources.feed import with_document
 from tagtide.sources.tables import KeyedTable, RollupTable, Table, save
 from tagtide.workspace import cached, new_run_folder
 

@@ -1,13 +1,15 @@
-"""The history of published leaderboards: entries, moves, stays and restarts.
+"""The history of published leaderboards: entries, moves, stays, restarts and outages.
 
 One dashboard may have published a third of all snapshots, so neighbouring boards are compared
 within blocks of offsets and not in one window per topic.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import floor_div
+from tagtide.functions.clock import floor_div, micros, period_no
 from tagtide.functions.tokens import kind_of
 from tagtide.operators.ordered import (
     OFFSETS_PER_BLOCK,
@@ -107,6 +109,20 @@ def board_stays(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Data
     return stays.drop("block", "first_no", "last_no")
 
 
+def stale_spells(records: DataFrame, patience: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """List the spells longer than `patience` in which a chart was sent no board."""
+    # No such spell fits inside one period, so a chart shrinks to a row per period before sorting.
+    periods = (
+        dashboard_boards(records)
+        .groupBy(*_CHART, period_no("sent_at", patience))
+        .agg(F.min("sent_at").alias("refreshed_at"), F.max("sent_at").alias("last_sent"))
+    )
+    stale_since = F.lag("last_sent").over(Window.partitionBy(*_CHART).orderBy("refreshed_at"))
+    spells = periods.select(*_CHART, stale_since.alias("stale_since"), "refreshed_at")
+    length = F.unix_micros("refreshed_at") - F.unix_micros("stale_since")
+    return spells.where(length > micros(patience)).withColumn("stale_seconds", length / 1e6)
+
+
 def unpack_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history of every published snapshot's entries, in order and classified."""
     records = read_table(spark, data_dir, "snapshot_records")
@@ -126,3 +142,8 @@ def snapshot_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stay of a token on a published leaderboard."""
     return board_stays(read_table(spark, data_dir, "snapshot_records"))
+
+
+def dashboard_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a dashboard's chart went without a new snapshot for over a minute."""
+    return stale_spells(read_table(spark, data_dir, "snapshot_records"))

@@ -7,7 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, HOURS_PER_DAY, floor_div, floor_time, period_no, start_of_period
+from tagtide.functions.clock import (
+    HOUR,
+    HOURS_PER_DAY,
+    floor_div,
+    floor_time,
+    micros,
+    period_no,
+    start_of_period,
+)
 from tagtide.operators.occurrences import envelope_tokens
 from tagtide.operators.ordered import OFFSETS_PER_BLOCK, offset_block, with_previous
 from tagtide.operators.ranking import BOARD_SIZE, advance_leaderboard, count_by, top_k
@@ -92,6 +100,29 @@ def offset_gaps(logs: Mapping[str, DataFrame], block_size: int = OFFSETS_PER_BLO
     )
 
 
+def retried_tokens(
+    records: DataFrame,
+    within: timedelta = timedelta(seconds=1),
+    block_size: int = OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """Give the `frequency` of each token that producer retries inflate, and the `retried` part.
+
+    A record is a retry if the one before it in its partition has the same value and was sent
+    `within` that time of it.
+    """
+    partition, compared = ["topic", "partition_no"], ["offset_no", "sent_at", "record_value"]
+    paired = with_previous(
+        records.select(*partition, *compared), partition, compared, offset_block(block_size)
+    )
+    pause = F.abs(F.unix_micros("sent_at") - F.unix_micros("previous.sent_at"))
+    is_retry = (F.col("record_value") == F.col("previous.record_value")) & (pause <= micros(within))
+    found = envelope_tokens(paired, is_retry.alias("is_retry"))
+    counts = found.groupBy("kind", "token").agg(
+        F.count("*").alias("frequency"), F.count_if("is_retry").alias("retried")
+    )
+    return counts.where(F.col("retried") > 0)
+
+
 def count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope topics as 10-second batches, with each token's count and total by then."""
     return replay_batches(read_table(spark, data_dir, "envelope_records"))
@@ -107,3 +138,8 @@ def backfill_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every range of offsets that is missing from the topic logs, and so from the counts."""
     return offset_gaps({name: read_table(spark, data_dir, name) for name in TOPIC_LOGS})
+
+
+def retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each token's all-time total comes from records that a producer sent twice."""
+    return retried_tokens(read_table(spark, data_dir, "envelope_records"))

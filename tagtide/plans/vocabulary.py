@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import utc_date
+from tagtide.functions.text import full_text
 from tagtide.functions.tokens import TOKENS, kind_of, pieces
 from tagtide.functions.unicode_forms import compose_accents
 from tagtide.operators.occurrences import cleaned_hashtags, hashtags, with_full_text
@@ -15,6 +16,10 @@ from tagtide.workspace import new_run_folder
 _WORD = r"\p{L}\p{M}\p{N}_"
 _SPELLING = f"(?:^|[^{_WORD}])(#[{_WORD}]{{2,}})"
 
+# The feed ends a shortened text with this sign, and starts a repost with "RT" and "@name:".
+_ELLIPSIS = "…"
+_REPOST_PREFIX_PIECES = 2
+
 
 def token_index(posts: DataFrame) -> DataFrame:
     """List every hashtag and mention occurrence with its post, day and place in the text."""
@@ -79,6 +84,24 @@ def reconcile_rules(posts: DataFrame) -> DataFrame:
     return counts.where(F.col("plain_frequency") != F.col("full_frequency"))
 
 
+def complete_cut_tokens(posts: DataFrame) -> DataFrame:
+    """Count each `cut_token` of a shortened text by the `whole_token` in its place in the full one.
+
+    `whole_token` is null where the full text is missing or does not continue the cut token.
+    """
+    shortened = posts.where(F.col("text").contains(_ELLIPSIS))
+    placed = shortened.select("*", F.posexplode(pieces("text")).alias("piece_no", "cut_token"))
+    cut = F.col("cut_token")
+    found = placed.where(TOKENS.accepts(cut) & cut.endswith(_ELLIPSIS))
+
+    from_original = F.col("extended_tweet").isNull() & F.col("retweeted_status").isNotNull()
+    skipped = F.when(from_original, _REPOST_PREFIX_PIECES).otherwise(0)
+    aligned = found.withColumn("whole", F.get(pieces(full_text()), F.col("piece_no") - skipped))
+    whole = F.col("whole")
+    continues = whole.startswith(F.left(cut, F.length(cut) - 1)) & ~whole.endswith(_ELLIPSIS)
+    return count_by(aligned, cut, F.when(continues, whole).alias("whole_token"))
+
+
 def _heaviest(contributor: str) -> Column:
     """Aggregate to the non-null `contributor` with most `uses`; the smallest id wins a tie."""
     entry = F.struct(-F.col("uses"), F.col(contributor).alias("id"), "uses")
@@ -133,6 +156,11 @@ def compare_token_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_rules(read_table(spark, data_dir, "posts"))
 
 
+def truncated_token_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false tokens that shortening a long post creates, and the real ones that lose by it."""
+    return complete_cut_tokens(read_table(spark, data_dir, "posts"))
+
+
 def hashtag_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each hashtag is used broadly or pushed by one account."""
     return author_reach(read_table(spark, data_dir, "posts"))

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import has_key, is_object, number_at, parse_document, string_at
-from tagtide.operators.projection import with_computed
+from tagtide.functions.json_values import has_key, is_object, number_at, string_at
+from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import file_stream
 
 MALFORMED = "malformed"
@@ -24,18 +24,14 @@ def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines carry no number of their own, so `message_id` is a hash of the file and the line.
     """
-    return file_stream(spark).text(folder).select(
+    lines = file_stream(spark).text(folder)
+    return lines.select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Parse each payload once into `document`, for the accessors of `json_values`."""
-    return with_computed(messages, document=parse_document("payload"))
-
-
 def _top_level_text(document: Column) -> Column:
     return string_at(document, "text")
 

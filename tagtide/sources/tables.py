@@ -30,7 +30,8 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(_as_struct(schema)).alias("row")).select("row.*").limit(0)
+    row = F.lit(None).cast(_as_struct(schema)).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
 
 
 class Commit(NamedTuple):
@@ -197,11 +198,17 @@ class KeyedTable(Table):
         return self.append(changes, label)
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            values = F.struct(*[name for name in self.schema.names if name not in self.keys])
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "commit").alias("newest"))
-            rows = newest.select(*self.keys, "newest.*")
+        rows = self._scan(commits[:1])
+        if later := commits[1:]:
+            # The oldest commit holds most of the rows. It is only filtered, and is not even
+            # shuffled while the later ones are small enough for Spark to broadcast.
+            changes = self._scan(later)
+            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+            unchanged = rows.join(changes, same_key, "left_anti")
+            if len(later) > 1:
+                newest = F.max_by(F.struct("*"), "commit").alias("newest")
+                changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+            rows = unchanged.unionByName(changes)
         if commits and commits[0].first == 1:
             # A removal has to be remembered only while older commits lie beneath it.
             rows = rows.where(~F.col("deleted"))

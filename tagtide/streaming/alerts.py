@@ -35,20 +35,26 @@ class ThresholdAlerts(StreamJob):
         return envelope_tokens(source).groupBy("token").agg(F.count("*").alias("streamed"))
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        # The join follows the aggregation, so it sees each changed token once, hot or not.
-        started = rows.join(self.saved, "token", "left").fillna({"saved": 0})
+        # The joins follow the aggregation, so they see each changed token once, hot or not.
+        # Cutting the stored tables down first lets Spark broadcast a small batch to them.
+        saved = self.saved.join(rows, "token", "left_semi")
+        raised = self.alerts.read().join(rows, "token", "left_semi")
+        started = rows.join(saved, "token", "left").fillna({"saved": 0})
         totals = started.withColumn("total", F.col("saved") + F.col("streamed"))
         passed = F.filter(
             F.lit(THRESHOLDS), lambda level: (level > F.col("saved")) & (level <= F.col("total"))
         )
         due = totals.select("token", F.explode(passed).alias("threshold"), "total")
-        new = due.join(self.alerts.read(), ["token", "threshold"], "left_anti")
+        new = due.join(raised, ["token", "threshold"], "left_anti")
         self.alerts.append(new.withColumn("batch", F.lit(label)), label)
 
+    def result(self) -> DataFrame:
+        """Return the `token` and `threshold` of every alert."""
+        return self.alerts.read().select("token", "threshold")
+
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of alerts raised as all-time totals reached 10, 100, 1,000 and so on."""
     saved = read_table(spark, data_dir, "saved_totals")
     job = ThresholdAlerts(spark, new_run_folder(spark, "threshold_alerts"), saved)
-    job.catch_up(stream_table(spark, data_dir, "envelope_records"))
-    return job.alerts.read().select("token", "threshold")
+    return job.catch_up(stream_table(spark, data_dir, "envelope_records")).result()

@@ -32,10 +32,6 @@ class DistinctPostTotals(StreamJob):
             compact=True,
         )
 
-    def totals(self) -> DataFrame:
-        """Return the current `frequency` of every token that a counted delivery holds."""
-        return self._changes.read().where(F.col("frequency") > 0)
-
     def plan(self, source: DataFrame) -> DataFrame:
         # In a stream this is the batch's own time, fixed in the checkpoint; it names the batch.
         batch = F.current_timestamp()
@@ -50,22 +46,27 @@ class DistinctPostTotals(StreamJob):
             (F.min("batch") != F.max("batch")).alias("seen_before"),
         )
         newly_earliest = posts.where(F.col("earliest.batch") == batch)
-        return newly_earliest.select("post_id", "earliest.received_at", "earliest.text", "seen_before")
+        return newly_earliest.select("post_id", "earliest.*", "seen_before").drop("batch")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         signed = rows.select("text", F.lit(1).alias("sign"))
         displacing = rows.where("seen_before").select("post_id")
         if not displacing.isEmpty():
             history = self._counted.read().join(displacing, "post_id", "left_semi")
-            displaced = history.groupBy("post_id").agg(F.min_by("text", "received_at").alias("text"))
+            earliest = F.min_by("text", "received_at").alias("text")
+            displaced = history.groupBy("post_id").agg(earliest)
             signed = signed.union(displaced.select("text", F.lit(-1)))
         changes = tokens(signed, "sign").groupBy("token").agg(F.sum("sign").alias("frequency"))
         # The totals go first, because they are worked out from `counted` as it was before.
         self._changes.append(changes.withColumn("kind", kind_of("token")), label)
         self._counted.append(rows, label)
 
+    def result(self) -> DataFrame:
+        """Return the current `frequency` of every token that a counted delivery holds."""
+        return self._changes.read().where(F.col("frequency") > 0)
+
 
 def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag and mention totals over the streamed archive, counting every post only once."""
     job = DistinctPostTotals(spark, new_run_folder(spark, "distinct_post_totals"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).totals()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()

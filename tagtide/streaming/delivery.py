@@ -13,40 +13,43 @@ from tagtide.workspace import new_run_folder
 class SubscriptionDelivery(StreamJob):
     """Appends a delivery for each post and each subscription that it matches.
 
-    Subscriptions are spread over `shelves` folders by id. A subscriber opens only its own shelf,
+    Subscriptions are spread over `buckets` folders by id. A subscriber opens only its own bucket,
     while the number of files per batch does not grow with the number of subscriptions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame, shelves: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, subscriptions: DataFrame, buckets: int = 16
+    ):
         super().__init__(spark, folder)
-        self.shelves = shelves
+        self.buckets = buckets
         self._index = SubscriptionIndex(subscriptions)
         self._deliveries = Table(
             spark,
             f"{folder}/deliveries",
             "subscription_id bigint, post_id bigint, received_at timestamp, by_keyword boolean, "
-            "shelf bigint",
-            partition_by=["shelf"],
+            "bucket bigint",
+            partition_by=["bucket"],
         )
 
-    def deliveries(self, subscription_id: int | None = None) -> DataFrame:
-        """Return the deliveries of one subscription, or of all."""
-        rows = self._deliveries.read()
-        if subscription_id is not None:
-            rows = rows.where(F.col("shelf") == subscription_id % self.shelves)
-            rows = rows.where(F.col("subscription_id") == subscription_id)
-        return rows.drop("shelf")
-
     def plan(self, source: DataFrame) -> DataFrame:
         return source.select("post_id", "received_at", "lang", "lon", "lat", "text")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        shelf = F.pmod("subscription_id", F.lit(self.shelves))
-        self._deliveries.append(self._index.match(rows).withColumn("shelf", shelf), label)
+        bucket = F.pmod("subscription_id", F.lit(self.buckets))
+        self._deliveries.append(self._index.match(rows).withColumn("bucket", bucket), label)
+
+    def result(self) -> DataFrame:
+        """Return the deliveries of all subscriptions."""
+        return self._deliveries.read().drop("bucket")
+
+    def deliveries_of(self, subscription_id: int) -> DataFrame:
+        """Return the deliveries of one subscription, reading only its bucket."""
+        bucket = self._deliveries.read().where(F.col("bucket") == subscription_id % self.buckets)
+        return bucket.where(F.col("subscription_id") == subscription_id).drop("bucket")
 
 
 def stream_subscription_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries made when the streamed archive is shared among the stored subscriptions."""
     subscriptions = read_table(spark, data_dir, "subscriptions")
     job = SubscriptionDelivery(spark, new_run_folder(spark, "deliveries"), subscriptions)
-    return job.catch_up(stream_table(spark, data_dir, "posts")).deliveries()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()

@@ -93,7 +93,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_table(spark, data_dir, "feed_messages")
     stages = dashboard_stages(feed, folder, FileTopics(spark, f"{folder}/topics"))
     catch_up(stages)
-    return stages[-1].job.charts.read().select("kind", "labels", "counts")
+    return stages[-1].job.result().select("kind", "labels", "counts")
 
 
 def feed_to_keyed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ class DecayedLeaderboards(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         era = F.unix_micros(floor_time("ts", self._HALF_LIVES_PER_ERA * self.half_life))
         weight = F.pow(2.0, (F.unix_micros("ts") - F.col("era")) / micros(self.half_life))
-        return _ticks(dated(source), "ts").withColumn("era", era).groupBy("token", "era").agg(
+        found = _ticks(dated(source), "ts").withColumn("era", era)
+        return found.groupBy("token", "era").agg(
             F.sum(weight).alias("weight"),
             F.count("*").alias("frequency"),
             F.max(F.unix_micros("ts")).alias("latest"),
@@ -71,6 +72,10 @@ class DecayedLeaderboards(StreamJob):
         ranked = top_k(scores.withColumn("kind", kind_of("token")), ["kind"], self.k, order)
         self.boards.replace(ranked, label)
 
+    def result(self) -> DataFrame:
+        """Return the boards of the last batch."""
+        return self.boards.read()
+
 
 class ExpiringTotals(StreamJob):
     """Keeps totals only for the tokens used within `idle` of the latest `received_at`.
@@ -84,12 +89,6 @@ class ExpiringTotals(StreamJob):
         self.idle = idle
         self._runs = Table(spark, f"{folder}/totals", RUN_SCHEMA)
 
-    def totals(self) -> DataFrame:
-        """Return each remembered token with the start, end and `frequency` of its current run."""
-        since = F.col("first_seen").alias("counted_since")
-        kind = kind_of("token").alias("kind")
-        return self._runs.read().select(kind, "token", since, "last_seen", "frequency")
-
     def plan(self, source: DataFrame) -> DataFrame:
         return _ticks(source, "received_at")
 
@@ -101,6 +100,12 @@ class ExpiringTotals(StreamJob):
             remembered = runs.where(now - F.unix_micros("last_seen") <= micros(self.idle))
             self._runs.replace(remembered, label)
 
+    def result(self) -> DataFrame:
+        """Return each remembered token with the start, end and `frequency` of its current run."""
+        since = F.col("first_seen").alias("counted_since")
+        kind = kind_of("token").alias("kind")
+        return self._runs.read().select(kind, "token", since, "last_seen", "frequency")
+
 
 class HeavyHitters(StreamJob):
     """Keeps the table `leaders`: the tokens with at least `share` of their kind's occurrences.
@@ -133,11 +138,15 @@ class HeavyHitters(StreamJob):
         heavy = F.col("estimate") >= 0.75 * self.share * F.col("total")
         self.leaders.replace(listed.where(heavy), label)
 
+    def result(self) -> DataFrame:
+        """Return each leading token with its `estimate` and its kind's exact `total`."""
+        return self.leaders.read()
+
 
 def stream_decayed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top tens after streaming the archive, with each use fading by half every six hours."""
     job = DecayedLeaderboards(spark, new_run_folder(spark, "decayed_leaderboards"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).boards.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()
 
 
 def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +155,7 @@ def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "posts")
     batches = -(-FileSystem(spark, path).size(path) // batch_bytes(spark))
     if batches <= 1:
-        return job.catch_up(stream_table(spark, data_dir, "posts")).totals()
+        return job.catch_up(stream_table(spark, data_dir, "posts")).result()
 
     # Stored files are in no particular order, so a table beyond one batch is sliced by time.
     posts = read_table(spark, data_dir, "posts").select("received_at", "text")
@@ -154,10 +163,10 @@ def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     slice_no = floor_div(F.unix_micros("received_at") - first, (last - first) // batches + 1)
     for stream in replay(posts, slice_no, batches, f"{job.folder}/source"):
         job.catch_up(stream)
-    return job.totals()
+    return job.result()
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time leading tokens of the envelope topics, found with state of a fixed size."""
     job = HeavyHitters(spark, new_run_folder(spark, "heavy_hitters"))
-    return job.catch_up(stream_table(spark, data_dir, "envelope_records")).leaders.read()
+    return job.catch_up(stream_table(spark, data_dir, "envelope_records")).result()

@@ -22,17 +22,21 @@ from tagtide.workspace import cached, new_run_folder
 
 log = logging.getLogger(__name__)
 
+REJECT_SCHEMA = f"{SCHEMAS['feed_messages']}, reason string"
+
 
 class Ingest(StreamJob):
     """Parses each message once, records the rejected ones and forwards the subscribed posts."""
 
     reader: FeedReader
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Topics, subscription: Subscription):
+    def __init__(
+        self, spark: SparkSession, folder: str, topics: Topics, subscription: Subscription
+    ):
         super().__init__(spark, folder)
         self.topics = topics
         self.subscription = subscription
-        self.rejects = Table(spark, f"{folder}/rejects", f"{SCHEMAS['feed_messages']}, reason string")
+        self.rejects = Table(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
     @abstractmethod
     def forward(self, posts: DataFrame, label: str) -> None:
@@ -85,9 +89,14 @@ class EnvelopeIngest(Ingest):
             for topic, total in self.forwarded.read().collect():
                 log.info("%d posts forwarded to %s so far", total, topic)
 
+    def result(self) -> DataFrame:
+        """Return the `topic` and decoded `text` of everything that the topics hold."""
+        records = self.topics.read(list(self.routes.values()))
+        return record_text(records, "text").select("topic", "text")
+
 
 class CleanTextIngest(Ingest):
-    """Publishes each post's uncut text, cleaned, and logs it with its author in the table `audit`."""
+    """Publishes each post's uncut text, cleaned, and adds it to the table `audit`."""
 
     reader = FULL_READER
 
@@ -111,17 +120,20 @@ class CleanTextIngest(Ingest):
         literals = as_records(cleaned, encode_literal(F.col("clean_text")))
         self.topics.publish(self.topic, literals, label)
 
+    def result(self) -> DataFrame:
+        """Return the audit table."""
+        return self.audit.read()
+
 
 def ingest_route_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribed texts that ingest published to the hashtag and mention topics, read back."""
     folder = new_run_folder(spark, "envelope_ingest")
-    topics = FileTopics(spark, f"{folder}/topics")
-    EnvelopeIngest(spark, folder, topics).catch_up(stream_table(spark, data_dir, "feed_messages"))
-    return record_text(topics.read(list(ENVELOPE_TOPICS.values())), "text").select("topic", "text")
+    job = EnvelopeIngest(spark, folder, FileTopics(spark, f"{folder}/topics"))
+    return job.catch_up(stream_table(spark, data_dir, "feed_messages")).result()
 
 
 def ingest_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of full-text ingest: each published post's author and cleaned text."""
     folder = new_run_folder(spark, "clean_text_ingest")
     job = CleanTextIngest(spark, folder, FileTopics(spark, f"{folder}/topics"))
-    return job.catch_up(stream_table(spark, data_dir, "feed_messages")).audit.read()
+    return job.catch_up(stream_table(spark, data_dir, "feed_messages")).result()

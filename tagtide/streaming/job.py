@@ -53,12 +53,17 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, label: str) -> None:
         """Write one batch of the plan. After a failure it runs again with the same `label`."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """Read the job's main output as it stands. The job need not be running."""
+
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`; without one, take the available input and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.plan(source)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.queryName(f"{type(self).__name__} in {self.folder}")
+            .outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

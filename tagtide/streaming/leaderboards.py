@@ -53,13 +53,19 @@ class SnapshotLeaderboards(StreamJob):
         return count_by(envelope_tokens(source, topics=self.routes), "kind", "token")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        self.boards.replace(advance_leaderboard(self.boards.read(), rows, per=["kind"], k=self.k), label)
+        advanced = advance_leaderboard(self.boards.read(), rows, per=["kind"], k=self.k)
+        self.boards.replace(advanced, label)
+        # The boards have 2k rows at most, so packing them in one task saves a shuffle.
         snapshots = pack_snapshots(self.boards.read().coalesce(1), ["kind"])
         for topic in dict.fromkeys(self.outputs.values()):
             kinds = [kind for kind, output in self.outputs.items() if output == topic]
             records = as_records(snapshots.where(F.col("kind").isin(kinds)), F.col("snapshot"))
             self.topics.publish(topic, records, label, ordered=True)
 
+    def result(self) -> DataFrame:
+        """Return the boards of the last batch."""
+        return self.boards.read()
+
 
 class KeyedLeaderboard(StreamJob):
     """Counts the hashtags of a text topic and publishes the board as one keyed record per token.
@@ -100,8 +106,14 @@ class KeyedLeaderboard(StreamJob):
             print(f"Batch {label}")
             board.show(self.k, truncate=False)
 
+    def result(self) -> DataFrame:
+        """Return the board of the last batch."""
+        return self.board.read()
+
 
-def last_keyed_board(topics: FileTopics, topic: str = RANKING_TOPIC, k: int = BOARD_SIZE) -> DataFrame:
+def last_keyed_board(
+    topics: FileTopics, topic: str = RANKING_TOPIC, k: int = BOARD_SIZE
+) -> DataFrame:
     """Read the board that a `KeyedLeaderboard` published last: `rank`, `token`, `frequency`."""
     entries = topics.last_batch(topic).select(
         F.col("record_key").cast("string").alias("token"),

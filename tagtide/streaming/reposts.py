@@ -14,6 +14,7 @@ from tagtide.streaming.job import StreamJob
 from tagtide.workspace import cached, new_run_folder
 
 _REPOST_SCHEMA = "post_id bigint, repost_id bigint, user_id bigint, time bigint"
+_SEEN_SCHEMA = f"{_REPOST_SCHEMA}, period bigint"
 
 
 class EarlyReposts(StreamJob):
@@ -27,7 +28,7 @@ class EarlyReposts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = HOUR):
         super().__init__(spark, folder)
         self.within = within
-        self._seen = Table(spark, f"{folder}/seen", f"{_REPOST_SCHEMA}, period bigint", compact=True)
+        self._seen = Table(spark, f"{folder}/seen", _SEEN_SCHEMA, compact=True)
         self._matches = Table(spark, f"{folder}/matches", _REPOST_SCHEMA, compact=True)
         self.originals = KeyedTable(
             spark,
@@ -63,9 +64,15 @@ class EarlyReposts(StreamJob):
         )
         self.originals.upsert(summary, label)
 
+    def result(self) -> DataFrame:
+        """Return each matched original with its `reposts`, `reposters` and `first_repost_at`."""
+        return self.originals.read()
+
     def _new_matches(self, arrived: DataFrame) -> DataFrame:
         """Find the matches in which the repost or the original is new."""
-        touched = Lookup(arrived.select("post_id", "period").distinct(), periods=F.collect_set("period"))
+        keys = arrived.select("post_id", "period").distinct()
+        # The calendar bounds the list of periods, however many posts there are.
+        touched = Lookup(keys, periods=F.collect_set("period"))
         periods = {period + step for period in touched.metrics["periods"] for step in (-1, 0, 1)}
         earlier = self._seen.read().where(F.col("period").isin(periods))
         posts = (
@@ -77,7 +84,8 @@ class EarlyReposts(StreamJob):
         # Deliveries of an original may differ in time. Those of one period open one unbroken
         # span, which reaches into the next period, so a repost meets a handful of rows at most.
         is_original = F.col("repost_id").isNull()
-        spans = posts.where(is_original).groupBy("post_id", "period", F.col("is_new").alias("opened_now")).agg(
+        originals = posts.where(is_original).withColumnRenamed("is_new", "opened_now")
+        spans = originals.groupBy("post_id", "period", "opened_now").agg(
             F.min("time").alias("opens"), (F.max("time") + micros(self.within)).alias("closes")
         )
         reach = spans.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
@@ -91,4 +99,4 @@ class EarlyReposts(StreamJob):
 def stream_early_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that were reposted within their first hour, how often and by how many people."""
     job = EarlyReposts(spark, new_run_folder(spark, "early_reposts"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).originals.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()

@@ -26,7 +26,8 @@ class ChartSeries(StreamJob):
         self.charts = KeyedTable(
             spark,
             f"{folder}/charts",
-            "topic string, kind string, offset_no bigint, labels array<string>, counts array<bigint>",
+            "topic string, kind string, offset_no bigint, "
+            "labels array<string>, counts array<bigint>",
             keys=["topic", "kind"],
         )
 
@@ -38,6 +39,10 @@ class ChartSeries(StreamJob):
     def write_batch(self, rows: DataFrame, label: str) -> None:
         self.charts.upsert(rows, label)
 
+    def result(self) -> DataFrame:
+        """Return the current charts, as aligned `labels` and `counts`."""
+        return self.charts.read()
+
 
 class LatestCounts(StreamJob):
     """Keeps the table `counts`: each token's latest published count, and if it is `on_board`.
@@ -72,8 +77,12 @@ class LatestCounts(StreamJob):
             self.quarantine.append(rows.where(~valid), label)
             self.counts.upsert(self._changes(rows.where(valid)), label)
 
+    def result(self) -> DataFrame:
+        """Return the serving table."""
+        return self.counts.read()
+
     def _changes(self, records: DataFrame) -> DataFrame:
-        """Rank the touched partitions again, since a count may fall, and keep the rows that differ."""
+        """Rank the touched partitions again, as a count may fall, and keep the changed rows."""
         touched = records.select(*self._PARTITION).distinct()
         stored = lookup(self.counts.read(), touched, self._PARTITION, "left_semi")
         versions = stored.unionByName(
@@ -91,10 +100,10 @@ class LatestCounts(StreamJob):
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard's current charts, as aligned labels and counts, after all its snapshots."""
     job = ChartSeries(spark, new_run_folder(spark, "chart_series"))
-    return job.catch_up(stream_table(spark, data_dir, "snapshot_records")).charts.read()
+    return job.catch_up(stream_table(spark, data_dir, "snapshot_records")).result()
 
 
 def compact_keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of the keyed topics: latest counts, with the current top ten marked."""
     job = LatestCounts(spark, new_run_folder(spark, "latest_counts"))
-    return job.catch_up(stream_table(spark, data_dir, "keyed_records")).counts.read()
+    return job.catch_up(stream_table(spark, data_dir, "keyed_records")).result()

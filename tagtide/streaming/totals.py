@@ -47,6 +47,10 @@ class RunningTotals(StreamJob):
     def write_batch(self, rows: DataFrame, label: str) -> None:
         self.totals.upsert(rows, label)
 
+    def result(self) -> DataFrame:
+        """Return the all-time `frequency` of every token."""
+        return self.totals.read()
+
 
 class StandingQuestion(StreamJob):
     """Answers a SQL `question` after each batch of posts and publishes it as the table `answer`.
@@ -69,6 +73,10 @@ class StandingQuestion(StreamJob):
     def write_batch(self, rows: DataFrame, label: str) -> None:
         self.answer.replace(self._ask(rows), label)
 
+    def result(self) -> DataFrame:
+        """Return the last answer."""
+        return self.answer.read()
+
     def _ask(self, totals: DataFrame) -> DataFrame:
         # Unlike a temporary view, a name that is local to the statement clashes with no other job.
         question = self.question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
@@ -79,7 +87,7 @@ class StandingQuestion(StreamJob):
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained table of every token's all-time total, after streaming the envelope topics."""
     job = RunningTotals(spark, new_run_folder(spark, "running_totals"))
-    return job.catch_up(stream_table(spark, data_dir, "envelope_records")).totals.read()
+    return job.catch_up(stream_table(spark, data_dir, "envelope_records")).result()
 
 
 def stream_batch_sql(
@@ -87,7 +95,7 @@ def stream_batch_sql(
 ) -> DataFrame:
     """The last answer to a standing SQL question; by default, how many tokens have each total."""
     job = StandingQuestion(spark, new_run_folder(spark, "standing_question"), question)
-    return job.catch_up(stream_table(spark, data_dir, "posts")).answer.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +106,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     half_no = (2 * F.unix_micros("sent_at") >= first + last).cast("int")
     # Each half meets a newly built job, which knows the earlier one only by its checkpoint.
     at_stop, at_end = [
-        RunningTotals(spark, folder, literal_hashtags).catch_up(stream).totals.read()
+        RunningTotals(spark, folder, literal_hashtags).catch_up(stream).result()
         for stream in replay(records, half_no, 2, f"{folder}/source")
     ]
     before = at_stop.select("token", F.col("frequency").alias("frequency_at_stop"))

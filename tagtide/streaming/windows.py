@@ -78,6 +78,10 @@ class WindowLeaderboards(StreamJob):
         before = self.boards.read().join(touched, list(self._BOARD), "left_semi")
         self.boards.upsert(advance_leaderboard(before, rows, per=self._BOARD, k=self.k), label)
 
+    def result(self) -> DataFrame:
+        """Return the boards of all windows."""
+        return self.boards.read()
+
 
 class ClosedHourCounts(StreamJob):
     """Keeps the table `counts`: each hour's hashtags, split by whether they beat its close.
@@ -108,9 +112,15 @@ class ClosedHourCounts(StreamJob):
         with cached(rows):
             self.late_posts.append(rows.where(is_late), label)
             found = hashtags(rows, "window_start", "is_late").groupBy("window_start", "token")
-            counts = found.agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
+            counts = found.agg(
+                F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
+            )
             self.counts.append(counts, label)
 
+    def result(self) -> DataFrame:
+        """Return the `on_time` and `late` occurrences per hour and hashtag."""
+        return self.counts.read()
+
 
 class HashtagSessions(StreamJob):
     """Keeps the table `sessions`: each hashtag's runs of use, split by silences longer than `gap`.
@@ -123,26 +133,35 @@ class HashtagSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", RUN_SCHEMA, ["token", "first_seen"])
+        # With the end in the key, a filter on it reaches the files and skips old sessions.
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", RUN_SCHEMA, ["token", "last_seen"])
 
     def plan(self, source: DataFrame) -> DataFrame:
         return hashtags(dated(source), "ts")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         with cached(partial_runs(rows, "ts", self.gap)) as arrived:
-            earliest = F.unix_micros(F.min("first_seen")) - micros(self.gap)
-            reach = arrived.groupBy("token").agg(earliest.alias("reach"))
-            stored = self.sessions.read().join(reach, "token")
-            nearby = stored.where(F.unix_micros("last_seen") >= F.col("reach")).drop("reach")
+            reach = F.timestamp_micros(F.unix_micros(F.min("first_seen")) - micros(self.gap))
+            nearby = (
+                self.sessions.read()
+                .where(F.col("last_seen") >= arrived.select(reach).scalar())
+                .join(arrived.groupBy("token").agg(reach.alias("reach")), "token")
+                .where(F.col("last_seen") >= F.col("reach"))
+                .drop("reach")
+            )
             merged = merge_runs(nearby.unionByName(arrived), self.gap)
             superseded = nearby.join(merged, self.sessions.keys, "left_anti")
             self.sessions.upsert(merged, label, delete=superseded)
 
+    def result(self) -> DataFrame:
+        """Return all sessions, including those that are still open."""
+        return self.sessions.read()
+
 
 def stream_tumbling_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtag and mention top tens of every hour of creation, after streaming the archive."""
     job = WindowLeaderboards(spark, new_run_folder(spark, "hourly_leaderboards"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).boards.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()
 
 
 def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +169,16 @@ def stream_sliding_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "sliding_leaderboard")
     job = WindowLeaderboards(spark, folder, slide=timedelta(minutes=10), rule=HASHTAGS)
     posts = stream_table(spark, data_dir, "posts").where(DASHBOARD_SUBSCRIPTION.matches())
-    return job.catch_up(posts).boards.read().drop("kind")
+    return job.catch_up(posts).result().drop("kind")
 
 
 def stream_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly hashtag counts closed ten minutes after the hour, beside what they missed."""
     job = ClosedHourCounts(spark, new_run_folder(spark, "closed_hours"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).counts.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()
 
 
 def stream_hashtag_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's waves of activity, separated by more than half an hour of silence."""
     job = HashtagSessions(spark, new_run_folder(spark, "hashtag_sessions"))
-    return job.catch_up(stream_table(spark, data_dir, "posts")).sessions.read()
+    return job.catch_up(stream_table(spark, data_dir, "posts")).result()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import json_values, wire
 from tagtide.functions.clock import floor_div, utc_date, utc_hour
-from tagtide.functions.text import clean_text, has_keyword, mark_boundaries, plain_words
+from tagtide.functions.text import clean_text, has_keyword, keyword_pattern, plain_words, search_terms
 from tagtide.functions.tokens import HASHTAGS_OF_ANY_LENGTH, TOKENS, TokenRule, mentioned_accounts
 from tests.support import small, tokens_of
 
@@ -25,6 +25,10 @@ def evaluate(spark, expression, values, data_type="string"):
     return rows.select(expression).toArrow().column(0).to_pylist()
 
 
+def document():
+    return json_values.unseal(json_values.parse_sealed(VALUE))
+
+
 @few_examples
 @given(texts=TEXTS)
 def test_tokens_are_the_marked_pieces_between_spaces(spark, texts):
@@ -42,15 +46,17 @@ def test_account_names_end_at_punctuation(spark):
     assert found == [["Ann", "b_1"]]
 
 
-@pytest.mark.parametrize("keyword", ["a", "#", "a+", "a b", "é"])
+@pytest.mark.parametrize("keyword", ["a", "#", "a+", "a b", "é", " ", "\\", "😀"])
 @few_examples
 @given(texts=TEXTS)
 def test_both_keyword_tests_mean_whole_word(spark, keyword, texts):
     pattern = rf"(?<![\p{{L}}\p{{N}}_]){regex.escape(keyword)}(?![\p{{L}}\p{{N}}_])"
     expected = [bool(regex.search(pattern, text.lower())) for text in texts]
-    by_substring = mark_boundaries(F.lower(VALUE)).contains(mark_boundaries(F.lit(keyword)))
+    by_pattern = F.regexp_like(F.lower(VALUE), keyword_pattern(F.lit([keyword])))
+    missing_terms = F.array_except(search_terms(F.lit(keyword)), search_terms(F.lower(VALUE)))
     assert evaluate(spark, has_keyword(VALUE, [keyword.upper()]), texts) == expected
-    assert evaluate(spark, by_substring, texts) == expected
+    assert evaluate(spark, by_pattern, texts) == expected
+    assert evaluate(spark, by_pattern & (F.array_size(missing_terms) == 0), texts) == expected
 
 
 def test_a_short_keyword_does_not_hide_a_longer_one(spark):
@@ -76,7 +82,7 @@ def test_only_exactly_one_json_object_is_an_object(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": {"b": [1]}}']
     bad = [None, "", "null", "[]", "[{}]", '"{}"', "{} x", "{}{}", "{},1", "{}]", "{},1]", '{"a": 1,}']
     bad += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "﻿{}", "[" * 5000]
-    verdicts = evaluate(spark, json_values.is_object(json_values.parse_document(VALUE)), good + bad)
+    verdicts = evaluate(spark, json_values.is_object(document()), good + bad)
     assert verdicts == [True] * len(good) + [False] * len(bad)
 
 
@@ -92,13 +98,13 @@ def test_only_exactly_one_json_object_is_an_object(spark):
 def test_accessors_take_only_their_own_type(spark, accessor, expected):
     values = ["null", '"5"', str(-(2**63)), "5.0", "5e2", "true", "[5]"]
     documents = ['{"a": {"B": 1}}'] + [f'{{"a": {{"b": {value}}}}}' for value in values]
-    assert evaluate(spark, accessor(json_values.parse_document(VALUE), "a.b"), documents) == expected
+    assert evaluate(spark, accessor(document(), "a.b"), documents) == expected
 
 
 def test_times_must_be_real_and_written_in_one_way(spark):
     written = ["2024-02-29T23:59:59Z", "2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z"]
     written += ["2024-01-01T00:00:60Z", "2024-01-01T00:00:00Z\n", "2024-01-01T00:00:00.5Z", 1]
-    time = json_values.utc_time_at(json_values.parse_document(VALUE), "ts")
+    time = json_values.utc_time_at(document(), "ts")
     found = evaluate(spark, time, [json.dumps({"ts": value}) for value in written])
     assert found == [datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC)] + [None] * 6
 
@@ -121,6 +127,15 @@ def test_a_snapshot_survives_encoding_in_order(spark, texts):
     assert evaluate(spark, entries, [names], "array<string>") == [expected]
 
 
+def test_one_value_that_is_no_integer_spoils_the_whole_snapshot(spark):
+    odd_values = ["null", "1.0", "1e2", '"3"', '""', "true", "[1]", '{"a": 1}', "{}", "NaN"]
+    shapes = ['{"#x": %s}', '{"#x": %s, "#a": 1}', '{"#a": 1, "#x": %s, "#b": 2}']
+    texts = [shape % value for shape in shapes for value in odd_values]
+    texts += [None, "", "null", '""', "7", "[]", '[{"#a": 1}]', '{"#a": 1} x', "{'#a': 1}", "{},{}"]
+    found = evaluate(spark, wire.decode_snapshot(F.col(VALUE)), [*texts, "{}"])
+    assert found == [None] * len(texts) + [[]]
+
+
 def test_calendar_is_utc_also_before_1970(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2024, 3, 1, tzinfo=UTC)]
     assert evaluate(spark, utc_date(VALUE), times, "timestamp") == [date(1969, 12, 31), date(2024, 3, 1)]

@@ -6,6 +6,7 @@ job, and the second one dies after every single commit and has to be restarted.
 
 from collections.abc import Callable
 from datetime import timedelta
+from operator import methodcaller
 from typing import Any, NamedTuple
 
 import pytest
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tagtide.defaults import DASHBOARD_SUBSCRIPTION, DASHBOARD_TOPIC
 from tagtide.functions.tokens import HASHTAGS
-from tagtide.operators.occurrences import record_text
 from tagtide.operators.snapshots import unpack_ranked
 from tagtide.queries import ready_made_queries
 from tagtide.sources.catalog import read_table, stream_table
@@ -35,17 +35,14 @@ from tests.support import assert_same_rows, connect, land, run_despite_crashes,
 class Case(NamedTuple):
     table: str
     job: type
-    result: Callable
     needs: str | None = None
     options: dict[str, Any] | None = None
-
-
-def published_texts(job):
-    return record_text(job.topics.read(["hashtag", "mention"]), "text").select("topic", "text")
+    result: Callable = methodcaller("result")
 
 
 def published_snapshots(job):
-    return unpack_ranked(job.topics.last_batch(DASHBOARD_TOPIC), F.col("record_value").cast("string"))
+    records = job.topics.last_batch(DASHBOARD_TOPIC)
+    return unpack_ranked(records, F.col("record_value").cast("string"))
 
 
 def published_rows(job):
@@ -54,42 +51,30 @@ def published_rows(job):
 
 
 CASES = {
-    "ingest_route_envelopes": Case("feed_messages", EnvelopeIngest, published_texts, "topics"),
-    "ingest_clean_text": Case("feed_messages", CleanTextIngest, lambda j: j.audit.read(), "topics"),
+    "ingest_route_envelopes": Case("feed_messages", EnvelopeIngest, "topics"),
+    "ingest_clean_text": Case("feed_messages", CleanTextIngest, "topics"),
     "stream_snapshot_leaderboards": Case(
-        "envelope_records", SnapshotLeaderboards, published_snapshots, "topics"
+        "envelope_records", SnapshotLeaderboards, "topics", result=published_snapshots
     ),
     "stream_keyed_leaderboard": Case(
-        "text_records", KeyedLeaderboard, published_rows, "topics", {"decode": False}
-    ),
-    "dashboard_chart_series": Case("snapshot_records", ChartSeries, lambda j: j.charts.read()),
-    "compact_keyed_rows": Case("keyed_records", LatestCounts, lambda j: j.counts.read()),
-    "stream_running_totals": Case("envelope_records", RunningTotals, lambda j: j.totals.read()),
-    "stream_batch_sql": Case(
-        "posts", StandingQuestion, lambda j: j.answer.read(), None, {"question": FREQUENCY_HISTOGRAM}
+        "text_records", KeyedLeaderboard, "topics", {"decode": False}, published_rows
     ),
-    "stream_dedup_counts": Case("posts", DistinctPostTotals, lambda j: j.totals()),
-    "stream_tumbling_leaderboards": Case("posts", WindowLeaderboards, lambda j: j.boards.read()),
+    "dashboard_chart_series": Case("snapshot_records", ChartSeries),
+    "compact_keyed_rows": Case("keyed_records", LatestCounts),
+    "stream_running_totals": Case("envelope_records", RunningTotals),
+    "stream_batch_sql": Case("posts", StandingQuestion, options={"question": FREQUENCY_HISTOGRAM}),
+    "stream_dedup_counts": Case("posts", DistinctPostTotals),
+    "stream_tumbling_leaderboards": Case("posts", WindowLeaderboards),
     "stream_sliding_leaderboard": Case(
-        "posts",
-        WindowLeaderboards,
-        lambda j: j.boards.read().drop("kind"),
-        options={"slide": timedelta(minutes=10), "rule": HASHTAGS},
-    ),
-    "stream_late_counts": Case("posts", ClosedHourCounts, lambda j: j.counts.read()),
-    "stream_hashtag_sessions": Case("posts", HashtagSessions, lambda j: j.sessions.read()),
-    "stream_decayed_leaderboard": Case("posts", DecayedLeaderboards, lambda j: j.boards.read()),
-    "stream_expiring_totals": Case("posts", ExpiringTotals, lambda j: j.totals()),
-    "stream_threshold_alerts": Case(
-        "envelope_records",
-        ThresholdAlerts,
-        lambda j: j.alerts.read().select("token", "threshold"),
-        "saved_totals",
-    ),
-    "stream_subscription_routing": Case(
-        "posts", SubscriptionDelivery, lambda j: j.deliveries(), "subscriptions"
+        "posts", WindowLeaderboards, options={"slide": timedelta(minutes=10), "rule": HASHTAGS}
     ),
-    "stream_early_reposts": Case("posts", EarlyReposts, lambda j: j.originals.read()),
+    "stream_late_counts": Case("posts", ClosedHourCounts),
+    "stream_hashtag_sessions": Case("posts", HashtagSessions),
+    "stream_decayed_leaderboard": Case("posts", DecayedLeaderboards),
+    "stream_expiring_totals": Case("posts", ExpiringTotals),
+    "stream_threshold_alerts": Case("envelope_records", ThresholdAlerts, "saved_totals"),
+    "stream_subscription_routing": Case("posts", SubscriptionDelivery, "subscriptions"),
+    "stream_early_reposts": Case("posts", EarlyReposts),
 }
 
 
