@@ -3,12 +3,31 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tagtide.cli.arguments import parse_arguments
+from tagtide.queries import ready_made_queries
+from tagtide.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv`, or else the process's arguments, describe."""
-    arguments = parse_arguments(argv)
+    args = parse_arguments(argv)
+    if args.command == "list":
+        for name, query in ready_made_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
-    arguments.run(arguments)
+    owns_session = SparkSession.getActiveSession() is None
+    spark = build_session(f"tagtide {args.command}")
+    try:
+        result = args.run(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
+    finally:
+        if owns_session:
+            spark.stop()

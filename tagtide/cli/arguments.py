@@ -5,120 +5,155 @@ a command applies to that command alone. Anything on the command line replaces b
 """
 
 import tomllib
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
 from tagtide import defaults
-from tagtide.cli import commands
+from tagtide.cli import batch, live
 from tagtide.functions.tokens import HASHTAG, MENTION
 from tagtide.operators.matching import Box, Subscription
 from tagtide.operators.occurrences import ENVELOPE_TOPICS
+from tagtide.operators.ranking import BOARD_SIZE
 from tagtide.queries import ready_made_queries
 
+# Each flag with its arguments to `add_argument`. Groups of options are combined with `|`.
 Options = dict[str, dict[str, Any]]
 
+RESULT: Options = {
+    "--output": {"help": "new folder for the whole result, as plain Parquet"},
+    "--rows": {"type": int, "default": 20, "help": "rows to print without --output"},
+}
 DATA: Options = {"--data": {"required": True, "help": "folder that holds the input tables"}}
-FOLDER: Options = {"--folder": {"required": True, "help": "folder for checkpoints and outputs"}}
+FOLDER: Options = {"--folder": {"required": True, "help": "folder for checkpoints and tables"}}
+FEED: Options = DATA | {
+    "--json-lines": {"action": "store_true", "help": "DATA holds raw messages, one per line"},
+}
+TOP: Options = {"--top": {"type": int, "default": BOARD_SIZE, "help": "entries per leaderboard"}}
 TRANSPORT: Options = {
-    "--topics": {"help": "folder of the topics (default: FOLDER/topics)"},
+    "--topics": {"help": "folder of the topics, if not FOLDER/topics"},
     "--brokers": {"help": "Kafka bootstrap servers, to use instead of a folder of topics"},
+    "--kafka-options": {
+        "nargs": "*",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "further options for Spark's Kafka connector",
+    },
 }
 ROUTES: Options = {
-    "--hashtag-topic": {"default": ENVELOPE_TOPICS[HASHTAG]},
-    "--mention-topic": {"default": ENVELOPE_TOPICS[MENTION]},
+    "--hashtag-topic": {"default": ENVELOPE_TOPICS[HASHTAG], "help": "topic of posts with a #"},
+    "--mention-topic": {"default": ENVELOPE_TOPICS[MENTION], "help": "topic of posts with an @"},
+}
+SNAPSHOTS: Options = {
+    "--dashboard-topic": {"default": defaults.DASHBOARD_TOPIC, "help": "topic of the snapshots"},
+}
+TEXTS: Options = {"--text-topic": {"default": defaults.TEXT_TOPIC, "help": "topic of clean texts"}}
+RANKING: Options = {
+    "--ranking-topic": {"default": defaults.RANKING_TOPIC, "help": "topic of the keyed records"},
 }
-SNAPSHOTS: Options = {"--dashboard-topic": {"default": defaults.DASHBOARD_TOPIC}}
-TEXTS: Options = {"--text-topic": {"default": defaults.TEXT_TOPIC}}
-RANKING: Options = {"--ranking-topic": {"default": defaults.RANKING_TOPIC}}
 
 
-def _live(interval: str) -> Options:
+def _schedule(interval: str) -> Options:
     return FOLDER | {
-        "--interval": {"default": interval, "help": "time between batches (default: %(default)s)"},
+        "--interval": {"default": interval, "help": "time between batches"},
         "--once": {"action": "store_true", "help": "process the available input and stop"},
+        "--peek": {"action": "store_true", "help": "only read the job's current result"},
     }
 
 
-def _feed(subscription: Subscription) -> Options:
-    return DATA | {
-        "keywords": {
-            "nargs": "*",
-            "default": list(subscription.keywords),
-            "help": "words to track instead of the configured ones (default: %(default)s)",
-        },
-        "--languages": {"nargs": "*", "default": list(subscription.languages)},
+def _subscription(default: Subscription) -> Options:
+    return {
+        "keywords": {"nargs": "*", "default": default.keywords, "help": "words to track"},
+        "--languages": {"nargs": "*", "default": default.languages, "help": "none means all"},
         "--box": {"nargs": 4, "type": float, "metavar": Box._fields, "help": "also track a place"},
-        "--json-lines": {"action": "store_true", "help": "DATA holds raw messages, one per line"},
     }
 
 
-def _commands() -> dict[str, tuple[Any, Options]]:
-    live = _live(defaults.DASHBOARD_INTERVAL)
-    fast, slow = live | TRANSPORT, _live(defaults.RANKING_INTERVAL) | TRANSPORT
-    plain, full = _feed(defaults.DASHBOARD_SUBSCRIPTION), _feed(defaults.FULL_TEXT_SUBSCRIPTION)
-    query = {
-        "name": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "see `list`"},
-        "--output": {"help": "new folder for the whole result, as Parquet"},
-        "--rows": {"type": int, "default": 20, "help": "rows to show without --output"},
-    }
-    split = {"--mention-dashboard-topic": {"help": "publish mentions apart from hashtags"}}
+def _commands() -> dict[str, tuple[Callable, Options]]:
+    fast, slow = _schedule(defaults.DASHBOARD_INTERVAL), _schedule(defaults.RANKING_INTERVAL)
+    plain = _subscription(defaults.DASHBOARD_SUBSCRIPTION)
+    full = _subscription(defaults.FULL_TEXT_SUBSCRIPTION)
+    routing = FEED | plain | fast | TRANSPORT | ROUTES
+    cleaning = FEED | full | slow | TRANSPORT | TEXTS
+
+    name = {"name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see `list`"}}
+    tokens = {"--of": {"choices": batch.TOKEN_CHOICES, "default": "hashtags", "help": "tokens"}}
+    table = {"table": {"choices": batch.DERIVED_TABLES, "help": "written to FOLDER/table"}}
+    before = {"--before": {"type": date.fromisoformat, "help": "first open day, if not today"}}
+    apart = {"--mention-dashboard-topic": {"help": "publish mentions apart from hashtags"}}
     undecoded = {"--undecoded": {"action": "store_true", "help": "keep quotes and escapes"}}
-    window = {"--minutes": {"type": int, "default": 60}, "--slide-minutes": {"type": int}}
-    before = {
-        "--before": {
-            "type": date.fromisoformat,
-            "default": datetime.now(UTC).date(),
-            "help": "first day that is not complete (default: today, in UTC)",
-        }
+    question = {"question": {"help": "a SELECT statement"}}
+    window = {
+        "--minutes": {"type": int, "default": 60, "help": "length of a window"},
+        "--slide-minutes": {"type": int, "help": "time between starts, if windows overlap"},
+        "--late-minutes": {"type": int, "help": "ignore later posts, to bound the state"},
+    }
+    follower = {
+        "job": {"choices": live.FOLLOWERS, "help": "kept in FOLDER/job"},
+        "--from-topics": {"nargs": "+", "help": "read these topics instead of the stored log"},
     }
     return {
-        "list": (commands.list_queries, {}),
-        "query": (commands.query, DATA | query),
-        "dashboard": (commands.dashboard, plain | fast | ROUTES | SNAPSHOTS),
-        "route": (commands.route, plain | fast | ROUTES),
-        "rank": (commands.rank, fast | ROUTES | SNAPSHOTS | split),
-        "chart": (commands.chart, fast | SNAPSHOTS),
-        "full-text": (commands.full_text, full | slow | TEXTS | RANKING),
-        "clean": (commands.clean, full | slow | TEXTS),
-        "rank-keyed": (commands.rank_keyed, slow | TEXTS | RANKING | undecoded),
-        "ask": (commands.ask, DATA | live | {"question": {}}),
-        "windows": (commands.windows, DATA | live | window),
-        "follow": (commands.follow, DATA | live | {"job": {"choices": list(commands.FOLLOWERS)}}),
-        "merge-totals": (commands.merge_totals, DATA | FOLDER),
-        "merge-feed": (commands.merge_feed, DATA | FOLDER),
-        "retract": (commands.retract, DATA | FOLDER),
-        "load-daily": (commands.load_daily, DATA | FOLDER | before),
+        "query": (batch.query, DATA | name),
+        "leaderboard": (batch.leaderboard, DATA | plain | tokens | TOP),
+        "build": (batch.build, DATA | FOLDER | table),
+        "merge-totals": (batch.merge_totals, DATA | FOLDER),
+        "merge-feed": (batch.merge_feed, DATA | FOLDER),
+        "retract": (batch.retract, DATA | FOLDER),
+        "load-daily": (batch.load_daily, DATA | FOLDER | before),
+        "dashboard": (live.dashboard, routing | SNAPSHOTS | TOP),
+        "route": (live.route, routing),
+        "rank": (live.rank, fast | TRANSPORT | ROUTES | SNAPSHOTS | apart | TOP),
+        "chart": (live.chart, fast | TRANSPORT | SNAPSHOTS),
+        "full-text": (live.full_text, cleaning | RANKING | TOP),
+        "clean": (live.clean, cleaning),
+        "rank-keyed": (live.rank_keyed, slow | TRANSPORT | TEXTS | RANKING | undecoded | TOP),
+        "ask": (live.ask, DATA | fast | question),
+        "windows": (live.windows, DATA | fast | window | TOP),
+        "follow": (live.follow, DATA | fast | TRANSPORT | follower),
     }
 
 
+def _add_options(command: ArgumentParser, options: Options, settings: Mapping[str, Any]) -> None:
+    """Add `options`. One that is in `settings` takes its default from there."""
+    for flag, details in options.items():
+        key = flag.removeprefix("--")
+        if key in settings:
+            details = {**details, "default": settings[key]}
+            details.pop("required", None)
+        command.add_argument(flag, **details)
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
-    """Parse a command line. The result's `run` is the command, to be called with the result."""
+    """Parse a command line. The result's `run` takes a session and the result itself."""
     config_option = ArgumentParser(add_help=False, allow_abbrev=False)
     config_option.add_argument("--config", type=Path, help="TOML file with defaults for options")
     config_file = config_option.parse_known_args(argv)[0].config
-    config = tomllib.loads(config_file.read_text(encoding="utf-8")) if config_file else {}
 
     parser = ArgumentParser(prog="tagtide", description="Hashtag and mention trends on Spark.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    try:
+        config = tomllib.loads(config_file.read_text(encoding="utf-8")) if config_file else {}
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        parser.error(f"cannot read {config_file}: {error}")
+
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    subparsers.add_parser("list", help="List the ready-made queries.")
     unknown = set(config)
-    for name, (run, options) in _commands().items():
+    for name, (run, own_options) in _commands().items():
         command = subparsers.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=[config_option]
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            parents=[config_option],
+            formatter_class=ArgumentDefaultsHelpFormatter,
         )
         command.set_defaults(run=run)
-        keys = {flag: flag.removeprefix("--") for flag in options}
-        own = config.get(name, {})
-        configured = config | own
-        for flag, key in keys.items():
-            override = {"default": configured[key]} if key in configured else {}
-            if override and options[flag].get("required"):
-                override["required"] = False
-            command.add_argument(flag, **options[flag] | override)
-        unknown -= {name, *keys.values()}
-        unknown |= {f"{name}.{key}" for key in own if key not in keys.values()}
+        options, own_settings = own_options | RESULT, config.get(name, {})
+        _add_options(command, options, config | own_settings)
+        keys = {flag.removeprefix("--") for flag in options}
+        unknown -= {name, *keys}
+        unknown |= {f"{name}.{key}" for key in own_settings.keys() - keys}
     if unknown:
         parser.error(f"unknown settings in {config_file}: {', '.join(sorted(unknown))}")
     return parser.parse_args(argv)

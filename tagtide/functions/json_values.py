@@ -2,12 +2,14 @@
 
 `from_json` reads the number 5 as the string "5" and cannot tell an absent key from a null
 one. Both differences decide whether a message is accepted, so the jobs use these instead.
-Paths are dotted keys from the top of the document; the empty path is the document itself.
+A *document* is a JSON object as a map from its keys to variants, or null for any other text.
+Paths are dotted keys from the top of the document.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DOCUMENT_TYPE = "map<string, variant>"
 UTC_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,15 +26,15 @@ def _sealed(text: Column | str) -> Column:
 
 
 def parse_sealed(text: Column | str) -> Column:
-    """Parse text as far as Spark does by itself. `unseal` turns the result into a document."""
+    """Parse text as far as Spark does by itself. `unseal` completes the work."""
     items = F.try_parse_json(_sealed(text))
     return F.struct(items.alias("items"), F.xxhash64(text).alias("seal"))
 
 
-def unseal(parsed: Column) -> Column:
-    """Return a document for the accessors below; null unless the text was exactly one value."""
+def unseal(parsed: Column, data_type: str = DOCUMENT_TYPE) -> Column:
+    """Return the parsed value as `data_type`; null unless the text was exactly one such value."""
     is_whole = F.try_variant_get(parsed["items"], "$[1].seal", "bigint") == parsed["seal"]
-    return F.when(is_whole, parsed["items"])
+    return F.when(is_whole, F.try_variant_get(parsed["items"], "$[0]", data_type))
 
 
 def parse_integer_map(text: Column | str) -> Column:
@@ -47,41 +49,45 @@ def parse_integer_map(text: Column | str) -> Column:
     return F.get(F.flatten(F.filter(F.array(parsed), is_valid)), 0)
 
 
-def _at(document: Column, path: str, data_type: str) -> Column:
-    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", data_type)
+def as_string(value: Column) -> Column:
+    """Return a variant's decoded JSON string, or null if it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(_at(document, path, "variant"))
+def _value_at(document: Column, path: str) -> Column:
+    key, _, rest = path.partition(".")
+    return F.try_variant_get(document[key], f"$.{rest}", "variant") if rest else document[key]
 
 
 def is_object(document: Column) -> Column:
-    """Tell whether the document is a JSON object. Never null."""
-    return _at(document, "", "struct<>").isNotNull()
+    """Tell whether the parsed text was a JSON object. Never null."""
+    return document.isNotNull()
 
 
 def has_key(document: Column, path: str) -> Column:
     """Tell whether `path` is present, even if it holds null. Never null."""
-    return _at(document, path, "variant").isNotNull()
+    return _value_at(document, path).isNotNull()
 
 
-def string_at(document: Column, path: str = "") -> Column:
+def string_at(document: Column, path: str) -> Column:
     """Return the decoded JSON string at `path`, or null for anything else."""
-    return F.when(_type_at(document, path) == "STRING", _at(document, path, "string"))
+    return as_string(_value_at(document, path))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """Return the JSON integer at `path`, or null for anything else."""
-    return F.when(_type_at(document, path) == "BIGINT", _at(document, path, "bigint"))
+    value = _value_at(document, path)
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def number_at(document: Column, path: str) -> Column:
     """Return the JSON number at `path` as a double, or null for anything else."""
-    is_number = _type_at(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, _at(document, path, "double"))
+    value = _value_at(document, path)
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))
 
 
 def utc_time_at(document: Column, path: str) -> Column:
     """Return the valid time written like `2024-01-31T23:59:59Z` at `path`, or null."""
-    written = F.regexp_substr(_at(document, path, "string"), F.lit(UTC_TIME_SHAPE))
-    return written.try_cast("timestamp")
+    written = _value_at(document, path).try_cast("string")
+    return F.regexp_extract(written, UTC_TIME_SHAPE, 0).try_cast("timestamp")

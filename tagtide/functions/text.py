@@ -63,5 +63,6 @@ def search_terms(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """Return the lower-cased words of `text`, leaving out hashtags, mentions and links."""
-    prose = F.regexp_replace(text, "(?<![^ ])[^ ]*?(?:[#@]|://)[^ ]*", "")
+    links_marked = F.replace(text, F.lit("://"), F.lit("#"))
+    prose = F.regexp_replace(F.concat(F.lit(" "), links_marked), " [^ #@]*+[#@][^ ]*", "")
     return F.regexp_extract_all(F.lower(prose), F.lit(r"\p{L}[\p{L}\p{M}\p{N}_]+"), 0)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tagtide.functions.json_values import parse_integer_map
 
 
-def utf8_text(value: Column) -> Column:
-    """Decode bytes as UTF-8; invalid bytes give null."""
-    return F.try_validate_utf8(value.cast("string"))
+def utf8_text(column: str) -> Column:
+    """Decode a column of bytes as UTF-8; invalid bytes give null."""
+    return F.try_validate_utf8(F.col(column).cast("string"))
 
 
 def encode_envelope(text: Column) -> Column:

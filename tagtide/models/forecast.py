@@ -12,6 +12,31 @@ from tagtide.models.holdout import hold_out_last_day
 from tagtide.operators.occurrences import dated, hashtags
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import read_table
+from tagtide.workspace import materialize
+
+
+def typical_counts(hourly: DataFrame, days: int, reach_hours: int) -> DataFrame:
+    """Learn each `token`'s `predicted` count per `hour_of_day` from `days` of hourly counts.
+
+    Counts up to `reach_hours` away take part, with weights that fall off linearly. Hours whose
+    median is zero are left out.
+    """
+    shifts = F.explode(F.sequence(F.lit(-reach_hours), F.lit(reach_hours)))
+    votes = hourly.withColumn("shift", shifts).select(
+        "token",
+        F.pmod(F.col("hour") + F.col("shift"), F.lit(HOURS_PER_DAY)).alias("hour_of_day"),
+        "frequency",
+        (reach_hours + 1 - F.abs("shift")).alias("weight"),
+    )
+    # Silent hours have no rows but count in the total weight, as votes for zero.
+    total_weight = days * (reach_hours + 1) ** 2
+    from_highest = Window.partitionBy("token", "hour_of_day").orderBy(F.desc("frequency"))
+    return (
+        votes.withColumn("at_least", F.sum("weight").over(from_highest))
+        .where(2 * F.col("at_least") > total_weight)
+        .groupBy("token", "hour_of_day")
+        .agg(F.max("frequency").alias("predicted"))
+    )
 
 
 def forecast_last_day(
@@ -19,8 +44,7 @@ def forecast_last_day(
 ) -> DataFrame:
     """Predict the latest day from the earlier ones: `token`, `hour_start`, `actual`, `predicted`.
 
-    Covers the hashtags with `min_uses` earlier occurrences. Counts up to `reach_hours` from the
-    predicted hour take part, with weights that fall off linearly.
+    Covers the hashtags with `min_uses` earlier occurrences.
     """
     split = hold_out_last_day(posts)
     recent = split.training_days[-recent_days:]
@@ -30,30 +54,25 @@ def forecast_last_day(
     hourly = count_by(hashtags(dated(posts), period_no("ts", HOUR).alias("hour")), "token", "hour")
     # One row per hour is all that is left of a hot hashtag, so it fits one task from here on.
     earlier_uses = F.sum(F.when(hour < first_hour, frequency)).over(Window.partitionBy("token"))
-    established = hourly.withColumn("uses", earlier_uses).where(F.col("uses") >= min_uses)
-
-    history = established.where(hour.between(min(recent, default=0) * HOURS_PER_DAY, first_hour - 1))
-    shift = F.explode(F.sequence(F.lit(-reach_hours), F.lit(reach_hours)))
-    votes = history.withColumn("shift", shift).select(
-        "token",
-        (first_hour + F.pmod(hour + F.col("shift"), F.lit(HOURS_PER_DAY))).alias("hour"),
-        "frequency",
-        (reach_hours + 1 - F.abs("shift")).alias("weight"),
+    established = materialize(
+        hourly.withColumn("uses", earlier_uses).where(F.col("uses") >= min_uses)
     )
-    # Silent hours have no rows but count in the total weight, as votes for zero.
-    total_weight = len(recent) * (reach_hours + 1) ** 2
-    at_least = F.sum("weight").over(Window.partitionBy("token", "hour").orderBy(frequency.desc()))
-    backed = votes.withColumn("at_least", at_least).where(2 * F.col("at_least") > total_weight)
-    medians = backed.groupBy("token", "hour").agg(F.max(frequency).alias("predicted"))
-
-    day_hours = F.sequence(F.lit(first_hour), F.lit(first_hour + HOURS_PER_DAY - 1))
-    grid = established.select("token").distinct().withColumn("hour", F.explode(day_hours))
-    filled = grid.join(established, ["token", "hour"], "left").join(medians, ["token", "hour"], "left")
-    return filled.select(
-        "token",
-        start_of_period(hour, HOUR).alias("hour_start"),
-        F.coalesce(frequency, F.lit(0)).alias("actual"),
-        F.coalesce("predicted", F.lit(0)).cast("double").alias("predicted"),
+    is_recent = hour.between(min(recent, default=0) * HOURS_PER_DAY, first_hour - 1)
+    typical = typical_counts(established.where(is_recent), len(recent), reach_hours)
+
+    return (
+        established.select("token")
+        .distinct()
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .withColumn("hour", first_hour + F.col("hour_of_day"))
+        .join(established, ["token", "hour"], "left")
+        .join(typical, ["token", "hour_of_day"], "left")
+        .select(
+            "token",
+            start_of_period(hour, HOUR).alias("hour_start"),
+            F.coalesce(frequency, F.lit(0)).alias("actual"),
+            F.coalesce("predicted", F.lit(0)).cast("double").alias("predicted"),
+        )
     )
 
 

@@ -48,8 +48,12 @@ def _companions(posts: DataFrame, candidates: Lookup) -> DataFrame:
     pairs = Baskets(members.toDF("basket", "item")).frequent_pairs().toDF("src", "dst", "together")
     links = materialize(both_ways(pairs, "together"))
     totals = links.groupBy("src").agg((F.sum("together") + PAIRING_PRIOR).alias("pairings"))
-    shares = lookup(links, totals, ["src"]).select("src", "dst", F.col("together") / F.col("pairings"))
-    return shares.toDF("token", "companion", "share").where(F.col("share") >= MIN_COMPANION_SHARE)
+    shares = lookup(links, totals, ["src"]).select(
+        F.col("src").alias("token"),
+        F.col("dst").alias("companion"),
+        (F.col("together") / F.col("pairings")).alias("share"),
+    )
+    return shares.where(F.col("share") >= MIN_COMPANION_SHARE)
 
 
 def _places_up_to(authors: DataFrame, last: str) -> DataFrame:
@@ -75,13 +79,15 @@ def recommend(posts: DataFrame, k: int = BOARD_SIZE, min_authors: int = 5) -> Da
     # than their history holds, so the best k unused ones lie within the first history + k.
     places = _places_up_to(histories.rows.withColumn("last", F.col("history") + k), "last")
     popular = candidates.join(places, ["place"]).select("user_id", "token")
-    options = related.unionByName(popular, allowMissingColumns=True).unionByName(
-        used.withColumn("used", F.lit(True)), allowMissingColumns=True
-    )
-    merged = options.groupBy("user_id", "token").agg(
-        F.coalesce(F.sum("share"), F.lit(0.0)).alias("affinity"), F.max("used").alias("used")
+    options = (
+        related.unionByName(popular.withColumn("share", F.lit(0.0)))
+        .unionByName(used.withColumn("used", F.lit(True)), allowMissingColumns=True)
+        .groupBy("user_id", "token")
+        .agg(F.sum("share").alias("affinity"), F.max("used").alias("used"))
+        .where(F.col("used").isNull())
     )
-    unused = histories.join(candidates.join(merged.where(F.col("used").isNull()), ["token"]), ["user_id"])
+
+    unused = histories.join(candidates.join(options, ["token"]), ["user_id"])
     affinity = F.col("affinity") / (F.col("history") + HISTORY_PRIOR)
     popularity = F.col("popularity") / candidates.metrics["total"]
     scored = unused.withColumn("score", F.round(affinity + POPULARITY_WEIGHT * popularity, 12))

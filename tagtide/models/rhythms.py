@@ -1,14 +1,12 @@
 """Hashtags grouped by the time of day at which they are used, to tell habits from trends."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import HOUR, HOURS_PER_DAY, period_no
 from tagtide.operators.occurrences import dated, hashtags
+from tagtide.operators.vectors import k_means
 from tagtide.sources.catalog import read_table
-from tagtide.workspace import materialize_counted
 
 MAX_STEPS = 100
 
@@ -17,19 +15,17 @@ def daily_rhythms(posts: DataFrame, min_uses: int = 10) -> DataFrame:
     """Give each hashtag with `min_uses` its `frequency` and `rhythm`: 24 shares by UTC hour."""
     hour_of_day = F.pmod(period_no("ts", HOUR), F.lit(HOURS_PER_DAY)).alias("hour")
     shares = [F.count_if(F.col("hour") == hour) / F.count("*") for hour in range(HOURS_PER_DAY)]
-    rhythms = hashtags(dated(posts), hour_of_day).groupBy("token").agg(
-        F.count("*").alias("frequency"), F.array(*shares).alias("rhythm")
+    return (
+        hashtags(dated(posts), hour_of_day)
+        .groupBy("token")
+        .agg(F.count("*").alias("frequency"), F.array(*shares).alias("rhythm"))
+        .where(F.col("frequency") >= min_uses)
     )
-    return rhythms.where(F.col("frequency") >= min_uses)
 
 
 def cluster_rhythms(rhythms: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Group `daily_rhythms` by k-means: `token`, `frequency`, `cluster_no`."""
-    points, size = materialize_counted(rhythms.withColumn("features", array_to_vector(F.col("rhythm"))))
-    if size:
-        points = KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS).fit(points).transform(points)
-    cluster_no = F.col("prediction") if size else F.lit(None)
-    return points.select("token", "frequency", cluster_no.cast("long").alias("cluster_no"))
+    return k_means(rhythms.withColumnRenamed("rhythm", "vector"), clusters, MAX_STEPS, seed=seed)
 
 
 def cluster_hashtag_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ from tagtide.sources.catalog import read_table
 from tagtide.workspace import materialize
 
 
+def _per_word(posts: DataFrame) -> DataFrame:
+    """Repeat each post for every distinct plain word in it, as `context`."""
+    return posts.withColumn("context", F.explode(F.array_distinct(plain_words("text"))))
+
+
 class HashtagSuggester:
     """Learns the `labels` hashtags that are in most posts of `training`, one row per post."""
 
@@ -30,8 +35,7 @@ class HashtagSuggester:
 
         own_labels = F.array_intersect(used, self._labels())
         labelled = with_computed(training, labels=own_labels).where(F.array_size("labels") > 0)
-        words = labelled.withColumn("context", F.explode(F.array_distinct(plain_words("text"))))
-        pairs = words.select("lang", F.explode("labels").alias("item"), "context")
+        pairs = _per_word(labelled).select("lang", F.explode("labels").alias("item"), "context")
         self._cues = Lookup(associations(pairs).select("item", "context", "weight"))
 
     def _labels(self, count: int | None = None) -> Column:
@@ -39,8 +43,7 @@ class HashtagSuggester:
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
         """Rank the `k` likeliest labels of each post: `post_id`, `rank`, `token`."""
-        words = posts.select("post_id", F.explode(F.array_distinct(plain_words("text"))).alias("context"))
-        cued = self._cues.join(words, ["context"]).select("post_id", "item", "weight")
+        cued = self._cues.join(_per_word(posts), ["context"]).select("post_id", "item", "weight")
         # Cues only add, so of the labels without one, only the k most common can rank.
         common = posts.select("post_id", F.explode(self._labels(k)), F.lit(0.0))
         evidence = cued.union(common).groupBy("post_id", F.col("item").alias("token"))
@@ -49,7 +52,7 @@ class HashtagSuggester:
         scored = evidence.agg(F.sum("weight").alias("weight")).withColumn(
             "score", F.round(prior + F.col("weight"), 9)
         )
-        return top_k(scored, ["post_id"], k, by=["score", "token"]).select("post_id", "rank", "token")
+        return top_k(scored, ["post_id"], k, by=["score", "token"]).drop("weight", "score")
 
 
 def suggest_for_last_day(posts: DataFrame, labels: int = 100, k: int = 3) -> DataFrame:

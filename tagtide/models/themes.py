@@ -5,8 +5,6 @@ themes. A post belongs to the theme that its words support most. Words that go w
 have no clear associations and drop out by themselves, so no language needs a stop list.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +16,13 @@ from tagtide.operators.joins import Lookup
 from tagtide.operators.occurrences import first_deliveries, original_texts
 from tagtide.operators.projection import with_computed
 from tagtide.operators.ranking import BOARD_SIZE, leaderboard, top_k
-from tagtide.operators.vectors import embed
+from tagtide.operators.vectors import embed, k_means
 from tagtide.sources.catalog import read_table
-from tagtide.workspace import materialize, materialize_counted
+from tagtide.workspace import materialize
 
 NEARBY_WORDS = 4
 DIMENSIONS = 32
+MAX_STEPS = 20
 
 # Millions of word pairs are tested, so an association must be both repeated and far from chance.
 MIN_TOGETHER = 3
@@ -41,20 +40,19 @@ def learn_themes(posts: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame
     )
     links = materialize(associations(pairs, MIN_Z).where(F.col("observed") >= MIN_TOGETHER))
     weights = links.groupBy("item").agg(F.sum("weight").alias("strength"))
-    words, size = materialize_counted(
-        embed(links, DIMENSIONS).join(weights, "item").withColumn("features", array_to_vector(F.col("vector")))
-    )
-    if size:
-        words = KMeans(k=themes, seed=seed, weightCol="strength").fit(words).transform(words)
-    theme_no = F.col("prediction") if size else F.lit(None)
-    return words.select(F.col("item").alias("word"), theme_no.cast("long").alias("theme_no"), "strength")
+    words = embed(links, DIMENSIONS).join(weights, "item")
+    clustered = k_means(words, themes, MAX_STEPS, weight="strength", seed=seed)
+    return clustered.withColumnsRenamed({"item": "word", "cluster_no": "theme_no"})
 
 
 def assign_themes(posts: DataFrame, model: Lookup) -> DataFrame:
     """Add `theme_no` to rows with a unique `post_id` and a `text`; null if no word is telling."""
     words = posts.select("post_id", F.explode(F.array_distinct(plain_words("text"))).alias("word"))
-    support = model.join(words, ["word"]).groupBy("post_id", "theme_no").agg(
-        F.round(F.sum("strength"), 9).alias("support")
+    # Rounding keeps the order of a floating-point sum from deciding a tie.
+    support = (
+        model.join(words, ["word"])
+        .groupBy("post_id", "theme_no")
+        .agg(F.round(F.sum("strength"), 9).alias("support"))
     )
     best = top_k(support, ["post_id"], 1, by=["support", "theme_no"])
     return posts.join(best.select("post_id", "theme_no"), "post_id", "left")
@@ -80,10 +78,11 @@ def describe_themes(posts: DataFrame, themes: int = 20, k: int = BOARD_SIZE) ->
     )
     top_words = top_k(model.rows, ["theme_no"], k, by=["strength", "word"])
     top_tags = leaderboard(assigned.withColumn("token", F.explode("tags")), ["theme_no"], k)
-    daily = assigned.dropna(subset=["day"]).groupBy("theme_no", "day").agg(F.count("*").alias("post_count"))
+    daily = assigned.groupBy("theme_no", "day").agg(F.count("*").alias("post_count"))
     share = F.col("post_count") / F.sum("post_count").over(Window.partitionBy("day"))
     return (
-        daily.withColumn("post_share", share)
+        daily.dropna(subset=["day"])
+        .withColumn("post_share", share)
         .join(_as_list(top_words, "word", "top_words"), "theme_no")
         .join(_as_list(top_tags, "token", "top_hashtags"), "theme_no", "left")
         .withColumn("top_hashtags", F.coalesce("top_hashtags", F.array()))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import string_at
+from tagtide.functions.json_values import as_string
 from tagtide.functions.text import clean_text, full_text
 from tagtide.functions.tokens import (
     HASHTAG,
@@ -17,7 +17,7 @@ from tagtide.functions.tokens import (
     kind_of,
 )
 from tagtide.functions.wire import utf8_text
-from tagtide.operators.projection import with_document
+from tagtide.operators.projection import with_json
 
 # The topic that carries each kind of token, unless a job is given other names.
 ENVELOPE_TOPICS = {HASHTAG: "hashtag", MENTION: "mention"}
@@ -57,7 +57,7 @@ def original_texts(posts: DataFrame) -> DataFrame:
 
 
 def with_full_text(posts: DataFrame) -> DataFrame:
-    """Replace `text` by the uncut text, dropping posts without an author as full-text ingest does."""
+    """Replace `text` by the uncut text. Like full-text ingest, drop posts without an author."""
     return posts.where(F.col("screen_name").isNotNull()).withColumn("text", full_text())
 
 
@@ -67,16 +67,16 @@ def cleaned_hashtags(rows: DataFrame) -> DataFrame:
     return occurrences(marked.select(clean_text("text").alias("text")), HASHTAGS_OF_ANY_LENGTH)
 
 
-def record_text(records: DataFrame, path: str | None) -> DataFrame:
-    """Add `text`: the JSON string at `path` of the value, or the undecoded value if `path` is None.
+def envelope_texts(records: DataFrame) -> DataFrame:
+    """Add the `text` of each envelope; null for a value that is not valid UTF-8 or no envelope."""
+    parsed = with_json(records, "text", utf8_text("record_value"), "struct<text: variant>")
+    return parsed.withColumn("text", as_string(F.col("text.text")))
 
-    Values that are not valid UTF-8, or not of that shape, give null.
-    """
-    value = utf8_text(F.col("record_value"))
-    if path is None:
-        return records.withColumn("text", value)
-    parsed = with_document(records, value)
-    return parsed.withColumn("text", string_at(F.col("document"), path)).drop("document")
+
+def literal_texts(records: DataFrame) -> DataFrame:
+    """Add the decoded `text` of each JSON string literal; null for any other value."""
+    parsed = with_json(records, "text", utf8_text("record_value"), "variant")
+    return parsed.withColumn("text", as_string(F.col("text")))
 
 
 def envelope_tokens(
@@ -86,7 +86,7 @@ def envelope_tokens(
 
     A text that travels on both topics therefore counts once.
     """
-    envelopes = record_text(records.where(F.col("topic").isin(*topics.values())), "text")
+    envelopes = envelope_texts(records.where(F.col("topic").isin(*topics.values())))
     topic_of = F.create_map(*[F.lit(name) for route in topics.items() for name in route])
     found = tokens(envelopes, *keep, F.col("topic").alias("_topic"))
     return found.where(topic_of[F.col("kind")] == F.col("_topic")).drop("_topic")
@@ -98,4 +98,8 @@ def literal_hashtags(records: DataFrame, *keep: Column | str, decode: bool = Tru
     Without `decode` the quotes stay part of the text: a leading hashtag is missed and a
     trailing one ends in a quote.
     """
-    return occurrences(record_text(records, "" if decode else None), HASHTAGS_OF_ANY_LENGTH, *keep)
+    if decode:
+        texts = literal_texts(records)
+    else:
+        texts = records.withColumn("text", utf8_text("record_value"))
+    return occurrences(texts, HASHTAGS_OF_ANY_LENGTH, *keep)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import parse_sealed, unseal
+from tagtide.functions.json_values import DOCUMENT_TYPE, parse_sealed, unseal
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -17,8 +17,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_document(rows: DataFrame, text: Column | str = "payload") -> DataFrame:
-    """Parse `text` once per row into `document`, for the accessors of `json_values`."""
-    named = rows.withColumn("_json", F.col(text) if isinstance(text, str) else text)
-    parsed = named.withColumn("_json", parse_sealed("_json"))
-    return with_computed(parsed, document=unseal(F.col("_json"))).drop("_json")
+def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Parse `text` once per row into the column `name`; null unless it is one `data_type` value."""
+    parsed = rows.withColumn("_json", text).withColumn("_json", parse_sealed("_json"))
+    return with_computed(parsed, **{name: unseal(F.col("_json"), data_type)}).drop("_json")
+
+
+def with_document(messages: DataFrame) -> DataFrame:
+    """Parse each `payload` into `document`, for the accessors of `json_values`."""
+    return with_json(messages, "document", F.col("payload"), DOCUMENT_TYPE)

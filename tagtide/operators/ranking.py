@@ -60,6 +60,7 @@ def advance_leaderboard(
     needed for the new one. The work follows the change instead of the vocabulary, and applying
     the same change twice is harmless.
     """
-    reports = reduce(DataFrame.union, [rows.select(*per, "token", "frequency") for rows in contenders])
+    columns = [*per, "token", "frequency"]
+    reports = reduce(DataFrame.union, [rows.select(*columns) for rows in contenders])
     totals = reports.groupBy(*per, "token").agg(F.max("frequency").alias("frequency"))
     return top_k(totals, per, k)

@@ -19,7 +19,9 @@ def partial_runs(occurrences: DataFrame, time: str, gap: timedelta) -> DataFrame
     """
     periods = occurrences.groupBy("token", period_no(time, gap).alias("period"))
     return periods.agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.count("*").alias("frequency")
+        F.min(time).alias("first_seen"),
+        F.max(time).alias("last_seen"),
+        F.count("*").alias("frequency"),
     ).drop("period")
 
 

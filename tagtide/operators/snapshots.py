@@ -29,7 +29,7 @@ def unpack_ranked(rows: DataFrame, snapshot: Column, *keep: str) -> DataFrame:
 
 def with_entries(records: DataFrame) -> DataFrame:
     """Add each record's snapshot `entries`; null if the record is not a snapshot."""
-    return with_computed(records, entries=decode_snapshot(utf8_text(F.col("record_value"))))
+    return with_computed(records, entries=decode_snapshot(utf8_text("record_value")))
 
 
 def dashboard_boards(records: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ FREQUENCY_SKETCH = CountMin()
 
 
 def write_frequency_summaries(posts: DataFrame, path: str) -> DataFrame:
-    """Store one fixed-size count-min grid of all tokens per day of arrival, and return the table."""
+    """Store one fixed-size count-min grid per day of arrival, and return the table."""
     found = tokens(posts, utc_date("received_at").alias("day"))
     return save(FREQUENCY_SKETCH.summarise(found, ["day"]), path, partition_by=["day"])
 
@@ -53,7 +53,8 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
     """Give, per kind and hour, the exact occurrences and the estimated distinct tokens so far."""
     found = envelope_tokens(records, utc_hour("sent_at").alias("hour_start"))
     # Counting first means one partial sketch per shuffle partition instead of one per input file.
-    hourly = count_by(found, "kind", "hour_start", "token").groupBy("kind", "hour_start").agg(
+    counts = count_by(found, "kind", "hour_start", "token")
+    hourly = counts.groupBy("kind", "hour_start").agg(
         F.sum("frequency").alias("occurrences"),
         F.hll_sketch_agg("token", HLL_PRECISION).alias("sketch"),
     )
@@ -94,7 +95,8 @@ def approx_token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hashtag_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people use each hashtag per day and to date, estimated from stored summaries."""
     posts = read_table(spark, data_dir, "posts")
-    return estimate_authors(write_author_summaries(posts, new_run_folder(spark, "author_summaries")))
+    summaries = write_author_summaries(posts, new_run_folder(spark, "author_summaries"))
+    return estimate_authors(summaries)
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

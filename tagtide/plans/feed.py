@@ -17,7 +17,7 @@ from tagtide.operators.ordered import number_rows
 from tagtide.operators.projection import with_document
 from tagtide.sources.catalog import read_table
 from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER
-from tagtide.sources.tables import save
+from tagtide.sources.tables import Screened, save, save_screened
 from tagtide.workspace import cached, new_run_folder
 
 _TYPED_COLUMNS = {
@@ -36,21 +36,18 @@ _TYPED_COLUMNS = {
 }
 
 
-def write_typed_feed(messages: DataFrame, folder: str) -> DataFrame:
-    """Write JSON objects to `folder/typed`, which is returned, and the rest to `folder/quarantine`.
+def write_typed_feed(messages: DataFrame, path: str) -> Screened:
+    """Write the feed's JSON objects as typed rows, and quarantine all other messages.
 
     A field of the wrong type becomes null without affecting the others.
     """
     document = F.col("document")
     parsed = with_document(messages).select(
         "message_id",
-        *[read(document, path).alias(name) for name, (read, path) in _TYPED_COLUMNS.items()],
+        *[read(document, key).alias(name) for name, (read, key) in _TYPED_COLUMNS.items()],
         F.when(~is_object(document), F.struct(*messages.columns)).alias("rejected"),
     )
-    with cached(parsed):
-        rejected = F.col("rejected").isNotNull()
-        save(parsed.where(rejected).select("rejected.*"), f"{folder}/quarantine")
-        return save(parsed.where(~rejected).drop("rejected"), f"{folder}/typed")
+    return save_screened(parsed, path)
 
 
 def find_rejects(messages: DataFrame) -> DataFrame:
@@ -67,6 +64,11 @@ def find_rejects(messages: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def write_rejects(messages: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with `find_rejects`, and return it."""
+    return save(find_rejects(messages), path)
+
+
 def forwarding_milestones(messages: DataFrame, every: int = 100) -> DataFrame:
     """Find the message with which each topic's count of posts reached each multiple of `every`."""
     routes = F.array(*[F.when(is_routed_as(kind), kind) for kind in MARKS])
@@ -86,12 +88,13 @@ def hourly_health(messages: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     # Payloads are compared by their SHA-256, and copies within an hour collapse before the
     # shuffle, so the window sees at most a few rows per hour even for a payload that floods.
-    groups = PLAIN_READER.read(messages).groupBy(
+    outcomes = PLAIN_READER.read(messages).select(
         F.when(accepted, F.unhex(F.sha2("payload", 256))).alias("digest"),
         utc_hour("received_at").alias("hour_start"),
         "reason",
         *[is_routed_as(kind).alias(kind) for kind in MARKS],
-    ).agg(F.count("*").alias("copies"))
+    )
+    groups = outcomes.groupBy(*outcomes.columns).agg(F.count("*").alias("copies"))
     first_hour = F.min("hour_start").over(Window.partitionBy("digest"))
     flagged = groups.withColumn("is_first", accepted & (F.col("hour_start") == first_hour))
 
@@ -113,13 +116,13 @@ def hourly_health(messages: DataFrame) -> DataFrame:
 def json_parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as a written, typed table that tells absent keys from null ones."""
     messages = read_table(spark, data_dir, "feed_messages")
-    return write_typed_feed(messages, new_run_folder(spark, "typed_feed"))
+    return write_typed_feed(messages, new_run_folder(spark, "typed_feed")).accepted
 
 
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written quarantine of the messages that either ingest job drops, with the reason."""
-    rejects = find_rejects(read_table(spark, data_dir, "feed_messages"))
-    return save(rejects, new_run_folder(spark, "rejects"))
+    messages = read_table(spark, data_dir, "feed_messages")
+    return write_rejects(messages, new_run_folder(spark, "rejects"))
 
 
 def progress_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def rank_tokens(
 def rank_full_text_hashtags(
     posts: DataFrame, subscription: Subscription, k: int = BOARD_SIZE
 ) -> DataFrame:
-    """Rank the hashtags of a subscription in uncut, cleaned text; a repost counts as its original."""
+    """Rank a subscription's hashtags in uncut, cleaned text; a repost counts as its original."""
     return leaderboard(cleaned_hashtags(with_full_text(posts).where(subscription.matches())), k=k)
 
 

@@ -3,7 +3,6 @@
 Every operation can be run again after a failure, or by mistake, without changing the outcome.
 """
 
-import uuid
 from datetime import date
 from typing import Self
 
@@ -65,19 +64,24 @@ class MergedTotals:
     def merge(self, records: DataFrame) -> Self:
         """Add the tokens of the `records` that lie beyond the merged offsets."""
         partition = ["topic", "partition_no"]
-        merged = Lookup(self.merged_offsets())
-        unseen = F.col("merged_to").isNull() | (F.col("offset_no") > F.col("merged_to"))
-        fresh = merged.join(records, partition, "left").where(unseen)
-
-        # The offsets go first, under the id of this merge. They take effect only when the totals
-        # are committed under the same id, so a failure in between leaves both as they were.
-        merge_id = uuid.uuid4().hex
-        reached = fresh.select(*partition, F.col("offset_no").alias("merged_to"))
-        offsets = reached.unionByName(merged.rows).groupBy(*partition).agg(
-            F.max("merged_to").alias("merged_to")
+        ranges = Lookup(
+            records.groupBy(*partition)
+            .agg(F.max("offset_no").alias("latest"))
+            .join(self.merged_offsets().withColumnRenamed("merged_to", "after"), partition, "full")
+            .select(*partition, "after", F.greatest("after", "latest").alias("merged_to")),
+            digest=F.hex(F.bit_xor(F.xxhash64(*partition, "merged_to"))),
         )
-        self._offsets.append(offsets.withColumn("merge_id", F.lit(merge_id)))
-
+        # A merge is named after the offsets that it reaches, so a repeat is recognised.
+        merge_id = ranges.metrics["digest"]
+        if merge_id is None or self._totals.has(merge_id):
+            return self
+        # The offsets go first. They take effect only when the totals are committed under the
+        # same name, so a failure in between leaves both as they were.
+        self._offsets.append(ranges.rows.withColumn("merge_id", F.lit(merge_id)), merge_id)
+
+        offset_no, after = F.col("offset_no"), F.col("after")
+        in_range = (after.isNull() | (offset_no > after)) & (offset_no <= F.col("merged_to"))
+        fresh = ranges.join(records, partition).where(in_range)
         added = envelope_tokens(fresh).groupBy("token").agg(F.count("*").alias("added"))
         changed = added.join(self.read(), "token", "left").select(
             "token",
@@ -109,8 +113,8 @@ class CurrentPosts:
     def seed(self, posts: DataFrame) -> Self:
         """Start from the latest delivery of each archived post, unless the table exists already."""
         if self._posts.last_commit() is None:
-            rows = posts.withColumns({"message_id": F.lit(None).cast("long"), "outcome": F.lit(KEPT)})
-            self._posts.upsert(self._latest(rows), _SEED)
+            latest = self._latest(posts.withColumn("message_id", F.lit(None).cast("long")))
+            self._posts.upsert(latest.withColumn("outcome", F.lit(KEPT)), _SEED)
         return self
 
     def merge(self, messages: DataFrame) -> Self:

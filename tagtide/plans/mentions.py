@@ -14,17 +14,17 @@ from tagtide.workspace import new_run_folder
 
 def _mentions(posts: DataFrame, *keep: str) -> DataFrame:
     """Give one row from author `src` to account `dst` for each mention of someone else."""
-    named = posts.select(
-        F.lower("screen_name").alias("src"), F.explode(mentioned_accounts("text")).alias("dst"), *keep
+    return (
+        posts.withColumn("name", F.explode(mentioned_accounts("text")))
+        .select(F.lower("screen_name").alias("src"), F.lower("name").alias("dst"), *keep)
+        .where(F.col("src") != F.col("dst"))
     )
-    return named.withColumn("dst", F.lower("dst")).where(F.col("src") != F.col("dst"))
 
 
 def mention_links(posts: DataFrame) -> DataFrame:
     """Summarise each link from `author` to `target`, and whether it is `mutual`."""
-    links = _mentions(posts, "post_id", "ts").groupBy(
-        F.col("src").alias("author"), F.col("dst").alias("target")
-    ).agg(
+    found = _mentions(posts, "post_id", "ts").withColumnsRenamed({"src": "author", "dst": "target"})
+    links = found.groupBy("author", "target").agg(
         F.count_distinct("post_id").alias("post_count"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
@@ -33,6 +33,11 @@ def mention_links(posts: DataFrame) -> DataFrame:
     return links.withColumn("mutual", F.count("*").over(pair) == 2)
 
 
+def write_mention_links(posts: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with `mention_links`, and return it."""
+    return save(mention_links(posts), path)
+
+
 def rank_accounts(posts: DataFrame, steps: int = 20) -> DataFrame:
     """Score each `account` by PageRank over distinct links, and count its `mentioners`."""
     with Graph(_mentions(posts).distinct()) as graph:
@@ -40,20 +45,24 @@ def rank_accounts(posts: DataFrame, steps: int = 20) -> DataFrame:
 
 
 def distance_from_leaders(posts: DataFrame, leaders: int = BOARD_SIZE) -> DataFrame:
-    """Give each `account` its `hops` from the nearest much-mentioned `leader`; null if unreachable."""
+    """Give each `account` its `hops` from the nearest much-mentioned `leader` that reaches it."""
     with Graph(_mentions(posts).distinct()) as graph:
         accounts = graph.degrees()
         reached = nearest_source(graph, top_k(accounts, k=leaders, by=["in_degree", "vertex"]))
-    return accounts.select("vertex").join(reached, "vertex", "left").toDF("account", "hops", "leader")
+    everyone = accounts.select("vertex").join(reached, "vertex", "left")
+    return everyone.toDF("account", "hops", "leader")
 
 
 def conversation_circles(posts: DataFrame, steps: int = 10) -> DataFrame:
     """Group the accounts that mention each other into communities by label propagation."""
     forward = F.col("src") < F.col("dst")
-    pairs = _mentions(posts).groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(
-        F.bool_or(forward) & F.bool_or(~forward)
+    mutual_pairs = (
+        _mentions(posts)
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg((F.bool_or(forward) & F.bool_or(~forward)).alias("mutual"))
+        .where("mutual")
     )
-    with Graph(both_ways(pairs.toDF("src", "dst", "mutual").where("mutual"))) as graph:
+    with Graph(both_ways(mutual_pairs)) as graph:
         labels = propagate_labels(graph, steps).toDF("account", "community")
     sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
     return lookup(labels, sizes, ["community"]).select("account", "community", "members")
@@ -61,8 +70,8 @@ def conversation_circles(posts: DataFrame, steps: int = 10) -> DataFrame:
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written who-mentions-whom table behind the mention leaderboard."""
-    links = mention_links(read_table(spark, data_dir, "posts"))
-    return save(links, new_run_folder(spark, "mention_links"))
+    posts = read_table(spark, data_dir, "posts")
+    return write_mention_links(posts, new_run_folder(spark, "mention_links"))
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,25 +20,32 @@ from tagtide.operators.ordered import (
 )
 from tagtide.operators.snapshots import dashboard_boards, with_entries
 from tagtide.sources.catalog import read_table
-from tagtide.sources.tables import save
-from tagtide.workspace import cached, new_run_folder
+from tagtide.sources.tables import Screened, save_screened
+from tagtide.workspace import materialize, new_run_folder
 
 _CHART = ["topic", "kind"]
 
 
-def write_entry_history(records: DataFrame, folder: str) -> DataFrame:
-    """Write snapshot entries to `folder/entries`, which is returned, the rest to `folder/quarantine`."""
-    position = ["topic", "partition_no", "offset_no", "sent_at"]
-    with cached(with_entries(records)) as parsed:
-        save(parsed.where(F.col("entries").isNull()).drop("entries"), f"{folder}/quarantine")
-        placed = parsed.select(*position, F.posexplode("entries").alias("place", "entry"))
-        entries = placed.select(
-            *position,
-            (F.col("place") + 1).cast("long").alias("entry_no"),
-            kind_of("entry.token").alias("kind"),
-            "entry.*",
-        )
-        return save(entries, f"{folder}/entries")
+def write_entry_history(records: DataFrame, path: str) -> Screened:
+    """Write one row per snapshot entry, and quarantine the records that are no snapshots."""
+    is_invalid = F.col("entries").isNull()
+    rows = (
+        with_entries(records)
+        .where(is_invalid | (F.array_size("entries") > 0))
+        .withColumn("rejected", F.when(is_invalid, F.struct(*records.columns)))
+        .select("*", F.posexplode_outer("entries").alias("place", "entry"))
+    )
+    entries = rows.select(
+        "topic",
+        "partition_no",
+        "offset_no",
+        "sent_at",
+        (F.col("place") + 1).cast("long").alias("entry_no"),
+        kind_of("entry.token").alias("kind"),
+        "entry.*",
+        "rejected",
+    )
+    return save_screened(entries, path)
 
 
 def count_resets(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -66,24 +73,30 @@ def rank_changes(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Dat
     def place(labels: Column) -> Column:
         return F.nullif(F.array_position(labels, F.col("token")), F.lit(0))
 
-    involved = paired.where(before != after).withColumn("token", F.explode(F.array_union(before, after)))
-    moves = involved.select(
-        *_CHART, "offset_no", "token", place(before).alias("old_rank"), place(after).alias("new_rank")
+    return (
+        paired.where(before != after)
+        .withColumn("token", F.explode(F.array_union(before, after)))
+        .withColumns({"old_rank": place(before), "new_rank": place(after)})
+        .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+        .drop("labels", "previous")
     )
-    return moves.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
 
 
 def board_stays(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """List each unbroken run of boards that hold a token, with its length and best rank."""
     boards = dashboard_boards(records).select(*_CHART, "offset_no", "labels")
-    numbered = number_in_blocks(boards, _CHART, ["offset_no"], offset_block(block_size))
+    # Numbering reads its input twice; storing the boards saves parsing them again.
+    numbered = number_in_blocks(
+        materialize(boards), _CHART, ["offset_no"], offset_block(block_size)
+    )
     entries = numbered.select("*", F.posexplode("labels").alias("place", "token"))
 
     # Within a block of boards, the board number minus the token's own count is fixed along a stay.
     per_block = [*_CHART, "token", "block"]
     appearance = F.row_number().over(Window.partitionBy(*per_block).orderBy("row_no"))
     blocked = entries.withColumn("block", floor_div(F.col("row_no"), block_size))
-    fragments = blocked.withColumn("run", F.col("row_no") - appearance).groupBy(*per_block, "run").agg(
+    runs = blocked.withColumn("run", F.col("row_no") - appearance)
+    fragments = runs.groupBy(*per_block, "run").agg(
         F.min("row_no").alias("first_no"),
         F.max("row_no").alias("last_no"),
         F.min("offset_no").alias("first_offset"),
@@ -126,7 +139,7 @@ def stale_spells(records: DataFrame, patience: timedelta = timedelta(minutes=1))
 def unpack_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history of every published snapshot's entries, in order and classified."""
     records = read_table(spark, data_dir, "snapshot_records")
-    return write_entry_history(records, new_run_folder(spark, "snapshot_entries"))
+    return write_entry_history(records, new_run_folder(spark, "snapshot_entries")).accepted
 
 
 def snapshot_count_resets(spark: SparkSession, data_dir: str) -> DataFrame:

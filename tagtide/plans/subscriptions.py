@@ -33,7 +33,9 @@ def select_posts(posts: DataFrame, subscription: Subscription) -> DataFrame:
     return flagged.where(F.col("by_keyword") | F.col("by_box"))
 
 
-def rank_per_subscription(posts: DataFrame, subscriptions: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+def rank_per_subscription(
+    posts: DataFrame, subscriptions: DataFrame, k: int = BOARD_SIZE
+) -> DataFrame:
     """Rank hashtags and mentions for all subscriptions in one pass over the posts."""
     matches = SubscriptionIndex(subscriptions).match(_with_found(posts, TOKENS))
     found = matches.select("subscription_id", F.explode("found").alias("token"))
@@ -41,9 +43,9 @@ def rank_per_subscription(posts: DataFrame, subscriptions: DataFrame, k: int = B
 
 
 def rank_per_keyword(posts: DataFrame, subscriptions: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
-    """Rank hashtags per tracked keyword. `lift` is a hashtag's share there over its share overall."""
+    """Rank hashtags per keyword. `lift` is a hashtag's share there over its share overall."""
     matches = KeywordIndex(subscriptions).match(_with_found(posts, HASHTAGS))
-    counts = count_by(matches.select("keyword", F.explode("found").alias("token")), "keyword", "token")
+    counts = count_by(matches.withColumn("token", F.explode("found")), "keyword", "token")
     totals = counts.groupBy("keyword").agg(F.sum("frequency").alias("keyword_total"))
     leaders = top_k(counts, ["keyword"], k).join(totals, "keyword")
 
@@ -136,7 +138,7 @@ def keyword_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts per hour for each tracked keyword and their share of all posts, quiet hours included."""
+    """Each tracked keyword's posts per hour and share of all posts, quiet hours included."""
     return hourly_keyword_volume(
         read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "subscriptions")
     )

@@ -16,7 +16,9 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "tagtide", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tagtide", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Return the active session as it is, or start one with `DEFAULTS` and `settings`."""
     if active := SparkSession.getActiveSession():
         return active

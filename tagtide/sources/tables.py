@@ -28,6 +28,10 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     row = F.lit(None).cast(_as_struct(schema)).alias("row")
@@ -56,7 +60,8 @@ class Commit(NamedTuple):
 class Table:
     """Rows that are appended to, or replaced as a whole.
 
-    Without `compact`, a table that is only appended to is an ordinary Parquet folder.
+    Without `compact`, a table that is only appended to is an ordinary Parquet folder. With
+    `rebalance`, rows are shuffled to their `partition_by` folders, so that each gets few files.
     """
 
     def __init__(
@@ -66,12 +71,15 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         compact: bool = False,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = _as_struct(schema)
         self.partition_by = tuple(partition_by)
         self.compact = compact
+        self.rebalance = rebalance
+        self._columns = [_quoted(name) for name in self.schema.names]
         self._files = FileSystem(spark, path)
         self._made_here: set[Commit] = set()
 
@@ -127,6 +135,10 @@ class Table:
         """List the labels of the commits that make up the table, oldest first."""
         return [commit.label for commit in self._live()]
 
+    def live_folders(self) -> list[str]:
+        """List the folders that make up the table. Any other commit folder is superseded."""
+        return [f"{self.path}/{commit.name}" for commit in self._live()]
+
     def _live(self) -> list[Commit]:
         live: list[Commit] = []
         commits = map(Commit.parse, self._files.names(self.path, "commit=*"))
@@ -144,13 +156,14 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits).select(*self.schema.names)
+        return self._scan(commits).select(*self._columns)
 
     def _stage(self, rows: DataFrame, *split_by: str) -> str:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names, *split_by)
-        if layout := [*split_by, *self.partition_by]:
-            # Rebalancing gives each folder few files, yet splits a folder too big for one task.
+        rows = rows.select(*self._columns, *split_by)
+        layout = [*split_by, *self.partition_by]
+        if layout and self.rebalance:
+            # Unlike `repartition`, this splits a folder that is too big for one task.
             rows = rows.hint("rebalance", *layout)
         rows.write.partitionBy(*layout).parquet(staged)
         return staged
@@ -212,7 +225,7 @@ class KeyedTable(Table):
         if commits and commits[0].first == 1:
             # A removal has to be remembered only while older commits lie beneath it.
             rows = rows.where(~F.col("deleted"))
-        return rows.select(*self.schema.names)
+        return rows.select(*self._columns)
 
 
 class RollupTable(Table):
@@ -236,9 +249,32 @@ class RollupTable(Table):
             keys = [name for name in self.schema.names if name not in self.folds]
             folded = [fold(name).alias(name) for name, fold in self.folds.items()]
             rows = rows.groupBy(*keys).agg(*folded)
-        return rows.select(*self.schema.names)
+        return rows.select(*self._columns)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as read back."""
     return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows).read()
+
+
+class Screened(NamedTuple):
+    """The two parts of a table that keeps unusable input apart."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def save_screened(rows: DataFrame, path: str) -> Screened:
+    """Replace the table at `path`, quarantining the rows whose `rejected` struct is set.
+
+    The two parts are folders of one write, so the input is parsed once and never cached.
+    """
+    status = F.when(F.col("rejected").isNull(), "accepted").otherwise("quarantined")
+    screened = rows.withColumn("status", status)
+    table = Table(rows.sparkSession, path, screened.schema, ["status"], rebalance=False)
+    stored = table.replace(screened).read()
+    is_accepted = F.col("status") == "accepted"
+    return Screened(
+        accepted=stored.where(is_accepted).drop("status", "rejected"),
+        quarantined=stored.where(~is_accepted).select("rejected.*"),
+    )

@@ -125,7 +125,7 @@ class KafkaTopics:
         return self._as_log(reader.load(format="kafka", **self._subscription(names)))
 
     def publish(self, name: str, records: DataFrame, label: str, ordered: bool = False) -> None:
-        """Append one batch. The label travels in a `batch` header, so consumers can spot retries."""
+        """Append one batch. Consumers can spot a retry by the label in the `batch` header."""
         header = F.struct(F.lit("batch").alias("key"), F.lit(label.encode()).alias("value"))
         outgoing = records.select(
             F.col("record_key").alias("key"),

@@ -4,7 +4,8 @@ The stages are separate queries joined only by topics. Each has its own checkpoi
 them can be stopped, restarted or moved to another cluster without the others noticing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tagtide.defaults import (
 )
 from tagtide.operators.matching import Subscription
 from tagtide.operators.occurrences import ENVELOPE_TOPICS
+from tagtide.operators.ranking import BOARD_SIZE
 from tagtide.sources.catalog import stream_table
 from tagtide.sources.topics import FileTopics, Topics
 from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest
@@ -48,9 +50,23 @@ def catch_up(stages: Sequence[Stage]) -> None:
         job.catch_up(source)
 
 
-def start(stages: Sequence[Stage], interval: str) -> list[StreamingQuery]:
-    """Run all stages side by side, each with a batch every `interval`."""
-    return [job.start(source, interval) for job, source in stages]
+@contextmanager
+def running(stages: Sequence[Stage], interval: str) -> Iterator[list[StreamingQuery]]:
+    """Run all stages side by side, each with a batch every `interval`, until the block ends."""
+    with ExitStack() as cleanup:
+        queries = []
+        for job, source in stages:
+            queries.append(job.start(source, interval))
+            cleanup.callback(queries[-1].stop)
+        yield queries
+
+
+def keep_running(stages: Sequence[Stage], interval: str) -> None:
+    """Run all stages until a query of the session stops; if it failed, raise its error."""
+    streams = stages[0].job.spark.streams
+    streams.resetTerminated()
+    with running(stages, interval):
+        streams.awaitAnyTermination()
 
 
 def dashboard_stages(
@@ -60,11 +76,14 @@ def dashboard_stages(
     subscription: Subscription = DASHBOARD_SUBSCRIPTION,
     routes: Mapping[str, str] = ENVELOPE_TOPICS,
     dashboard_topic: str = DASHBOARD_TOPIC,
+    k: int = BOARD_SIZE,
 ) -> list[Stage]:
     """Wire routing, ranking and charting: from the feed to a hashtag chart and a mention chart."""
     spark = feed.sparkSession
     routing = EnvelopeIngest(spark, f"{folder}/{ROUTING}", topics, subscription, routes)
-    ranking = SnapshotLeaderboards(spark, f"{folder}/{RANKING}", topics, routes, dashboard_topic)
+    ranking = SnapshotLeaderboards(
+        spark, f"{folder}/{RANKING}", topics, routes, dashboard_topic, k=k
+    )
     return [
         Stage(routing, feed),
         Stage(ranking, topics.stream(list(routes.values()))),
@@ -79,11 +98,12 @@ def keyed_stages(
     subscription: Subscription = FULL_TEXT_SUBSCRIPTION,
     text_topic: str = TEXT_TOPIC,
     ranking_topic: str = RANKING_TOPIC,
+    k: int = BOARD_SIZE,
 ) -> list[Stage]:
     """Wire full-text ingest and keyed ranking: from the feed to a published, printed top ten."""
     spark = feed.sparkSession
     cleaning = CleanTextIngest(spark, f"{folder}/{CLEANING}", topics, subscription, text_topic)
-    ranking = KeyedLeaderboard(spark, f"{folder}/{KEYED_RANKING}", topics, ranking_topic)
+    ranking = KeyedLeaderboard(spark, f"{folder}/{KEYED_RANKING}", topics, ranking_topic, k=k)
     return [Stage(cleaning, feed), Stage(ranking, topics.stream([text_topic], tolerate_loss=True))]
 
 

@@ -12,7 +12,7 @@ from tagtide.functions.text import clean_text
 from tagtide.functions.tokens import is_routed_as
 from tagtide.functions.wire import encode_envelope, encode_literal
 from tagtide.operators.matching import Subscription
-from tagtide.operators.occurrences import ENVELOPE_TOPICS, record_text
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_texts
 from tagtide.sources.catalog import SCHEMAS, stream_table
 from tagtide.sources.feed import FULL_READER, PLAIN_READER, FeedReader
 from tagtide.sources.tables import RollupTable, Table
@@ -92,7 +92,7 @@ class EnvelopeIngest(Ingest):
     def result(self) -> DataFrame:
         """Return the `topic` and decoded `text` of everything that the topics hold."""
         records = self.topics.read(list(self.routes.values()))
-        return record_text(records, "text").select("topic", "text")
+        return envelope_texts(records).select("topic", "text")
 
 
 class CleanTextIngest(Ingest):

@@ -25,7 +25,7 @@ def replay(rows: DataFrame, slice_no: Column, slices: int, folder: str) -> Itera
     rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting)
     files = FileSystem(spark, folder)
     files.make(landed)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landed)
+    stream = spark.readStream.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
     for number in range(slices):
         name = f"slice={number}"
         files.make(f"{waiting}/{name}")

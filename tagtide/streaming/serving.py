@@ -68,7 +68,7 @@ class LatestCounts(StreamJob):
     def plan(self, source: DataFrame) -> DataFrame:
         digits = F.regexp_substr(F.col("record_value").cast("string"), F.lit(r"\A[0-9]{1,18}\z"))
         return source.withColumns(
-            {"token": utf8_text(F.col("record_key")), "frequency": digits.cast("long")}
+            {"token": utf8_text("record_key"), "frequency": digits.cast("long")}
         )
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
@@ -94,7 +94,8 @@ class LatestCounts(StreamJob):
         leaders = top_k(current, self._PARTITION, self.k).select(*self._KEY, "rank")
         on_board = F.col("rank").isNotNull()
         ranked = current.join(leaders, list(self._KEY), "left")
-        return ranked.where(~on_board.eqNullSafe(F.col("on_board"))).withColumn("on_board", on_board)
+        changed = ranked.where(~on_board.eqNullSafe(F.col("on_board")))
+        return changed.withColumn("on_board", on_board)
 
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ class StandingQuestion(StreamJob):
         # Unlike a temporary view, a name that is local to the statement clashes with no other job.
         question = self.question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         statement = f"WITH totals AS (SELECT * FROM {{rows}}) SELECT * FROM (\n{question}\n)"
-        return self.spark.sql(statement, rows=totals)
+        # `sql` drops the cache of any DataFrame that it is given; the filter shields the batch's.
+        return self.spark.sql(statement, rows=totals.where(F.lit(True)))
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,13 +109,13 @@ class ClosedHourCounts(StreamJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         is_late = F.col("is_late")
-        with cached(rows):
-            self.late_posts.append(rows.where(is_late), label)
-            found = hashtags(rows, "window_start", "is_late").groupBy("window_start", "token")
-            counts = found.agg(
-                F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
-            )
-            self.counts.append(counts, label)
+        self.late_posts.append(rows.where(is_late), label)
+        counts = (
+            hashtags(rows, "window_start", "is_late")
+            .groupBy("window_start", "token")
+            .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
+        )
+        self.counts.append(counts, label)
 
     def result(self) -> DataFrame:
         """Return the `on_time` and `late` occurrences per hour and hashtag."""

@@ -17,7 +17,8 @@ Row = dict[str, Any]
 PIECES = [
     *"#aa #aa #aa #bb #bb #cc #dd #ee #Aa #aa, #a # ## #aa#bb a#b (#cc) #日本 #😀 #😀😀 #～～".split(),
     *"@ann @ann @Ann: @bob @cy_1 @dee @a @ @@ x@y.example @bob@ann @é".split(),
-    *"vaccine vaccine Vaccine! #VACCINE vaccines _vaccine évaccine 𝐀vaccine vaccine² vaccine😀".split(),
+    *"vaccine vaccine Vaccine! #VACCINE vaccines _vaccine".split(),
+    *"évaccine 𝐀vaccine vaccine² vaccine😀".split(),
     *"penguin penguin PENGUIN, penguins pénguin c++ c+ a.b axb two words ÉTÉ".split(),
     *["#café", "#café", '#q"x', "#b\\s", "x\n#nl", "#t\tab", "#nb sp", "#z​w", ""],
     *["two words", "≠#sign", "#end\n"],
@@ -27,7 +28,8 @@ LANGUAGES = ["en"] * 6 + ["EN", "es", "und", None]
 PLACES = [
     *[(None, None)] * 6,
     *[(-122.75, 36.8), (-121.75, 37.8), (-122.3, 37.0), (-122.3, None), (37.0, -122.3)],
-    *[(180.0, 90.0), (-180.0, -90.0), (-0.0, 0.0), (200.0, 95.0), (math.nan, 37.0), (math.inf, 0.0)],
+    *[(180.0, 90.0), (-180.0, -90.0), (-0.0, 0.0), (200.0, 95.0)],
+    *[(math.nan, 37.0), (math.inf, 0.0)],
 ]
 WRONG_VALUES = [None, 5, 1.0, True, "text", ["#aa"], {}, {"text": None}, {"full_text": 7}]
 NOT_OBJECTS = [None, "", " ", "null", "[]", '[{"text": "#aa"}]', '"#aa"', "7", '{"text": "#aa"} x']
@@ -46,7 +48,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
         "keyed_records": _log(rng, ["ranking_0", "ranking_1"], _keyed),
         "saved_totals": [
             {"token": token, "frequency": frequency}
-            for token, frequency in {"#aa": 99, "#bb": 10, "@ann": 10**10 - 1, "#old": 1, "#cc": 0}.items()
+            for token, frequency in {
+                "#aa": 99,
+                "#bb": 10,
+                "@ann": 10**10 - 1,
+                "#old": 1,
+                "#cc": 0,
+            }.items()
         ],
         "subscriptions": _subscriptions(rng),
     }
@@ -67,7 +75,10 @@ def _posts(rng: Random) -> list[Row]:
         created = _time(rng)
         lon, lat = rng.choice(PLACES)
         extensions = [None, None, {"full_text": None}, {"full_text": _text(rng)}]
-        original = {"text": rng.choice([None, _text(rng)]), "extended_tweet": rng.choice(extensions)}
+        original = {
+            "text": rng.choice([None, _text(rng)]),
+            "extended_tweet": rng.choice(extensions),
+        }
         row = {
             "post_id": rng.choice([-1, rng.randrange(20), *rng.sample(range(300), 4)]),
             "ts": rng.choice([None, *[created] * 15]),
@@ -91,7 +102,9 @@ def _payload(rng: Random) -> str | None:
     if rng.random() < 0.1:
         return rng.choice(NOT_OBJECTS)
     if rng.random() < 0.1:
-        notice = json.dumps({"delete": {"post_id": rng.choice([rng.randrange(400), "3", 4.0, None])}})
+        notice = json.dumps(
+            {"delete": {"post_id": rng.choice([rng.randrange(400), "3", 4.0, None])}}
+        )
         return notice.replace("d", "\\u0064", rng.randrange(2))
     message = {
         "post_id": rng.randrange(400),
@@ -134,7 +147,9 @@ def _literal(rng: Random) -> tuple[bytes | None, str]:
 
 
 def _snapshot(rng: Random) -> tuple[bytes | None, str]:
-    names = rng.sample(["#zz", "#aa", "#é", '#q"', "@zz", "@aa", "plain", "", "a.b"], rng.randrange(9))
+    names = rng.sample(
+        ["#zz", "#aa", "#é", '#q"', "@zz", "@aa", "plain", "", "a.b"], rng.randrange(9)
+    )
     entries = {name: rng.choice([-1, 0, 1, 2, 3, 2**62]) for name in names}
     if rng.random() < 0.15:
         entries["#odd"] = rng.choice([None, 1.0, "3", True, [1], {"a": 1}])
@@ -153,16 +168,23 @@ def _log(rng: Random, topics: list[str], make: Any) -> list[Row]:
             for _ in range(80):
                 offset_no += rng.choice([*[1] * 20, 2, 2**17])
                 key, text = make(rng)
-                broken = [text.encode() + b"\xff", *[bad and bad.encode() or None for bad in NOT_OBJECTS], b""]
+                broken = [
+                    text.encode() + b"\xff",
+                    *[bad and bad.encode() or None for bad in NOT_OBJECTS],
+                    b"",
+                ]
                 value = rng.choice(broken) if rng.random() < 0.1 else text.encode()
                 position = {"topic": topic, "partition_no": partition_no, "offset_no": offset_no}
-                rows.append({**position, "sent_at": _time(rng), "record_key": key, "record_value": value})
+                rows.append(
+                    {**position, "sent_at": _time(rng), "record_key": key, "record_value": value}
+                )
     rng.shuffle(rows)
     return rows
 
 
 def _subscriptions(rng: Random) -> list[Row]:
-    keywords = [None, "", " ", "#", "++", "c++", "a.b", "two words", "été", "#AA", "@ann", "Vaccine", "vaccine"]
+    keywords = [None, "", " ", "#", "++", "c++", "a.b", "two words"]
+    keywords += ["été", "#AA", "@ann", "Vaccine", "vaccine"]
     boxes = [
         *[(None, None, None, None)] * 3,
         (-122.75, 36.8, -121.75, 37.8),

@@ -55,7 +55,10 @@ def propagate_labels(edges: Edges, steps: int) -> dict[str, str]:
     neighbours = adjacency(edges, both_ways=True)
     labels = {vertex: vertex for vertex in neighbours}
     for _ in range(steps):
-        votes = {vertex: Counter(labels[v] for v in others | {vertex}) for vertex, others in neighbours.items()}
+        votes = {
+            vertex: Counter(labels[v] for v in others | {vertex})
+            for vertex, others in neighbours.items()
+        }
         labels = {vertex: max(sorted(tally), key=tally.get) for vertex, tally in votes.items()}
     return labels
 

@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -66,6 +68,17 @@ def small(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, columns))
 
 
+def envelopes(*texts: str, topic: str = "hashtag", first_offset: int = 0) -> list[dict[str, Any]]:
+    """Describe consecutive records that each wrap a text."""
+    values = [json.dumps({"text": text}) for text in texts]
+    return [record(topic, offset_no, value) for offset_no, value in enumerate(values, first_offset)]
+
+
+def raw_post(text: str, **keys: Any) -> str:
+    """Write an English post as the feed would send it."""
+    return json.dumps({"text": text, "lang": "en", "user": {"screen_name": "someone"}, **keys})
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict[str, Any]]:
     """Read an input table without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
@@ -121,6 +134,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_text(result: DataFrame) -> str:
+    """Return a query's physical plan; once it has run, the plan that Spark settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return its physical plan."""
+    result.toArrow()
+    return plan_text(result)
+
+
 def _type_name(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_type_name(data_type.value_type)}"
@@ -135,7 +161,9 @@ def _same(left: Any, right: Any) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows, in any order of rows."""
-    columns = [[(field.name, _type_name(field.type)) for field in t.schema] for t in (actual, expected)]
+    columns = [
+        [(field.name, _type_name(field.type)) for field in t.schema] for t in (actual, expected)
+    ]
     assert columns[0] == columns[1], columns
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
@@ -160,7 +188,7 @@ def crash_after_each_commit() -> Iterator[None]:
 
 
 def run_despite_crashes(attempt: Callable[[], Any]) -> int:
-    """Repeat `attempt`, crashing it after each new commit, until it is through. Count the crashes."""
+    """Crash `attempt` after each new commit until it gets through, and count the crashes."""
     with crash_after_each_commit():
         for crashes in range(30):
             try:

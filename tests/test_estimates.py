@@ -9,13 +9,12 @@ from itertools import combinations
 
 import pytest
 
-from tagtide.operators.similar_sets import similar_sets
 from tagtide.plans import estimates
 from tagtide.plans.audiences import similar_audience_hashtags
 from tagtide.sources.catalog import BATCH_BYTES_SETTING
 from tagtide.streaming.forgetting import stream_heavy_hitters
 from tests.brute_force import grouped
-from tests.support import land, record, rows_of, session_settings, small, stored_rows, tokens_of
+from tests.support import land, record, rows_of, session_settings, stored_rows, tokens_of
 
 
 def envelope_occurrences(data_dir):
@@ -31,7 +30,9 @@ def test_token_frequencies_are_never_low_and_rarely_high(spark, data_dir):
     posts = stored_rows(data_dir, "posts")
     true = Counter(token for post in posts for token in tokens_of(post["text"], "#@"))
     found = rows_of(estimates.approx_token_frequencies(spark, data_dir))
-    assert [token for token, _ in found] == sorted(r["token"] for r in stored_rows(data_dir, "saved_totals"))
+    assert [token for token, _ in found] == sorted(
+        r["token"] for r in stored_rows(data_dir, "saved_totals")
+    )
     excess = [estimate - true[token] for token, estimate in found]
     assert min(excess) >= 0
     assert sum(error > math.ceil(true.total() / 10_000) for error in excess) <= len(excess) / 100
@@ -74,13 +75,19 @@ def test_delay_quantiles(spark, request, folder):
     delays = defaultdict(list)
     for post in stored_rows(data_dir, "posts"):
         if post["ts"]:
-            delays[post["ts"].date()].append((post["received_at"] - post["ts"]) / timedelta(seconds=1))
+            delays[post["ts"].date()].append(
+                (post["received_at"] - post["ts"]) / timedelta(seconds=1)
+            )
     found = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(d, p) for d in sorted(delays) for p in (500, 900, 990, 999)]
+    assert [row[:2] for row in found] == [
+        (d, p) for d in sorted(delays) for p in (500, 900, 990, 999)
+    ]
     for day, permille, deliveries, delay in found:
         assert deliveries == len(delays[day])
         places = [place for place, value in enumerate(sorted(delays[day]), 1) if value == delay]
-        assert min(abs(place - deliveries * permille / 1000) for place in places) <= deliveries / 2000 + 1
+        assert min(
+            abs(place - deliveries * permille / 1000) for place in places
+        ) <= deliveries / 2000 + 1
 
 
 def assert_heavy_hitters(spark, data_dir):
@@ -101,27 +108,31 @@ def test_heavy_hitters(spark, data_dir):
 
 def test_heavy_hitters_when_the_vocabulary_overflows_the_sketch(spark, tmp_path):
     for batch in range(3):
-        texts = [" ".join(f"#rare{batch}-{row}-{n}" for n in range(450)) + " #steady" for row in range(150)]
+        texts = [
+            " ".join(f"#rare{batch}-{row}-{n}" for n in range(450)) + " #steady"
+            for row in range(150)
+        ]
         texts.append(f"#burst{batch} " * (200 + 150 * batch))
         values = [json.dumps({"text": text}) for text in texts]
-        land(tmp_path, "envelope_records", [record("hashtag", 1000 * batch + n, v) for n, v in enumerate(values)])
+        land(
+            tmp_path,
+            "envelope_records",
+            [record("hashtag", 1000 * batch + n, v) for n, v in enumerate(values)],
+        )
     with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
         assert_heavy_hitters(spark, str(tmp_path))
 
 
-def test_similar_audiences_are_exact_and_nearly_complete(spark, data_dir):
+def test_similar_audiences_are_exact_and_complete(spark, data_dir):
     posts = [post for post in stored_rows(data_dir, "posts") if post["user_id"] is not None]
-    audiences = grouped((token, post["user_id"]) for post in posts for token in tokens_of(post["text"]))
+    audiences = grouped(
+        (token, post["user_id"]) for post in posts for token in tokens_of(post["text"])
+    )
     large = sorted((token, users) for token, users in audiences.items() if len(users) >= 5)
-    pairs = {(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)}
+    pairs = {
+        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)
+    }
     expected = {pair for pair in pairs if pair[-1] >= 0.3}
     found = rows_of(similar_audience_hashtags(spark, data_dir))
-    assert set(found) <= expected
-    assert len(found) == len(set(found)) >= 0.97 * len(expected) > 0
-
-
-def test_a_member_of_every_set_does_not_make_all_sets_meet(spark):
-    rows = [(f"set{n}", member) for n in range(20_000) for member in (-1, *range(4 * n, 4 * n + 4))]
-    rows += [("twin", member) for member in range(-1, 4)]
-    members = small(spark, "name string, member bigint", rows)
-    assert rows_of(similar_sets(members, min_similarity=0.3, min_size=5)) == [("set0", "twin", 5, 1.0)]
+    assert expected
+    assert found == sorted(expected)

@@ -41,10 +41,13 @@ CASES = [
 
 @pytest.mark.parametrize(("reader", "place"), [(PLAIN_READER, 1), (FULL_READER, 2)])
 def test_reader_accepts_and_tokenises_as_specified(spark, reader, place):
-    found = TOKENS.find("text") if reader is PLAIN_READER else HASHTAGS_OF_ANY_LENGTH.find(clean_text("text"))
+    cleaned = HASHTAGS_OF_ANY_LENGTH.find(clean_text("text"))
+    found = TOKENS.find("text") if reader is PLAIN_READER else cleaned
     feed = frame(spark, "feed_messages", messages(case[0] for case in CASES))
     read = reader.read(feed).select("message_id", "reason", found)
-    assert [reason or tokens for _, reason, tokens in rows_of(read)] == [case[place] for case in CASES]
+    assert [
+        reason or tokens for _, reason, tokens in rows_of(read)
+    ] == [case[place] for case in CASES]
 
 
 def test_undecoded_literals_lose_a_leading_hashtag_and_quote_a_trailing_one(spark):

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import json_values, wire
 from tagtide.functions.clock import floor_div, utc_date, utc_hour
-from tagtide.functions.text import clean_text, has_keyword, keyword_pattern, plain_words, search_terms
+from tagtide.functions.text import (
+    clean_text,
+    has_keyword,
+    keyword_pattern,
+    plain_words,
+    search_terms,
+)
 from tagtide.functions.tokens import HASHTAGS_OF_ANY_LENGTH, TOKENS, TokenRule, mentioned_accounts
 from tests.support import small, tokens_of
 
@@ -80,7 +86,8 @@ def test_plain_words_leave_out_tokens_and_links(spark):
 
 def test_only_exactly_one_json_object_is_an_object(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": {"b": [1]}}']
-    bad = [None, "", "null", "[]", "[{}]", '"{}"', "{} x", "{}{}", "{},1", "{}]", "{},1]", '{"a": 1,}']
+    bad = [None, "", "null", "[]", "[{}]", '"{}"', "{} x", "{}{}"]
+    bad += ["{},1", "{}]", "{},1]", '{"a": 1,}']
     bad += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "﻿{}", "[" * 5000]
     verdicts = evaluate(spark, json_values.is_object(document()), good + bad)
     assert verdicts == [True] * len(good) + [False] * len(bad)
@@ -138,11 +145,15 @@ def test_one_value_that_is_no_integer_spoils_the_whole_snapshot(spark):
 
 def test_calendar_is_utc_also_before_1970(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2024, 3, 1, tzinfo=UTC)]
-    assert evaluate(spark, utc_date(VALUE), times, "timestamp") == [date(1969, 12, 31), date(2024, 3, 1)]
+    assert evaluate(
+        spark, utc_date(VALUE), times, "timestamp"
+    ) == [date(1969, 12, 31), date(2024, 3, 1)]
     hours = [time.replace(minute=0, second=0, microsecond=0) for time in times]
     assert evaluate(spark, utc_hour(VALUE), times, "timestamp") == hours
 
 
 def test_floor_division_is_exact_for_all_64_bit_numbers(spark):
     numbers = [-(2**63), -8, -7, -1, 0, 6, 7, 2**63 - 1]
-    assert evaluate(spark, floor_div(F.col(VALUE), 7), numbers, "bigint") == [n // 7 for n in numbers]
+    assert evaluate(
+        spark, floor_div(F.col(VALUE), 7), numbers, "bigint"
+    ) == [n // 7 for n in numbers]

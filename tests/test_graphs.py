@@ -59,7 +59,8 @@ def test_core_numbers(spark, data_dir):
     posts = stored_rows(data_dir, "posts")
     members = [(post["post_id"], token) for post in posts for token in tokens_of(post["text"])]
     edges = [pair for pair, shared in brute_force.subset_counts(members, 2).items() if shared >= 2]
-    neighbours, cores = brute_force.adjacency(edges, both_ways=True), brute_force.core_numbers(edges)
+    neighbours = brute_force.adjacency(edges, both_ways=True)
+    cores = brute_force.core_numbers(edges)
     expected = sorted((token, len(neighbours[token]), core) for token, core in cores.items())
     assert rows_of(hashtag_core_numbers(spark, data_dir)) == expected
 
@@ -70,9 +71,13 @@ def test_widening_a_subscription(spark, data_dir):
     tracked, expected = set(), []
     for step in range(1, 6):
         caught = [text for text in texts if keyword.search(text) or tracked & set(tokens_of(text))]
-        counts = Counter(token for text in caught for token in tokens_of(text) if token not in tracked)
+        counts = Counter(
+            token for text in caught for token in tokens_of(text) if token not in tracked
+        )
         best = sorted(counts, key=lambda token: (counts[token], token), reverse=True)[:10]
-        expected += [(step, rank, token, counts[token], len(caught)) for rank, token in enumerate(best, 1)]
+        expected += [
+            (step, rank, token, counts[token], len(caught)) for rank, token in enumerate(best, 1)
+        ]
         tracked.update(best)
     assert rows_of(expand_tracked_hashtags(spark, data_dir)) == expected
 

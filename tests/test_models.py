@@ -32,7 +32,8 @@ def has_signal(request):
 def split_by_day(posts):
     dated = [row for row in posts if row["ts"]]
     last = max(row["ts"] for row in dated).date()
-    return [row for row in dated if row["ts"].date() < last], [row for row in dated if row["ts"].date() == last]
+    earlier = [row for row in dated if row["ts"].date() < last]
+    return earlier, [row for row in dated if row["ts"].date() == last]
 
 
 def ranked(counts):
@@ -55,7 +56,12 @@ def test_forecast_beats_the_baselines(spark, data_dir, has_signal):
         assert hour.date() == held_out[0]["ts"].date()
         assert actual == hourly[token, hour] and predicted >= 0
         yesterday = hourly[token, hour - timedelta(days=1)]
-        guesses = {"model": predicted, "yesterday": yesterday, "mean": uses[token] / hours, "zero": 0}
+        guesses = {
+            "model": predicted,
+            "yesterday": yesterday,
+            "mean": uses[token] / hours,
+            "zero": 0,
+        }
         errors.update({name: abs(actual - guess) for name, guess in guesses.items()})
     if has_signal:
         assert errors.pop("model") < 0.8 * min(errors.values())
@@ -73,12 +79,20 @@ def test_forecast_ignores_bursts_and_the_held_out_day(spark):
 
 
 def test_suggestions_beat_the_most_common_labels(spark, data_dir, has_signal):
-    deliveries = sorted(stored_rows(data_dir, "posts"), key=lambda row: row["received_at"], reverse=True)
+    deliveries = sorted(
+        stored_rows(data_dir, "posts"), key=lambda row: row["received_at"], reverse=True
+    )
     firsts = {row["post_id"]: row for row in deliveries}.values()
-    earlier, held_out = split_by_day(r for r in firsts if r["retweeted_id"] is None and r["text"] is not None)
-    labels = ranked(Counter(token for row in earlier for token in set(tokens_of(row["text"]))))[:100]
+    earlier, held_out = split_by_day(
+        r for r in firsts if r["retweeted_id"] is None and r["text"] is not None
+    )
+    labels = ranked(
+        Counter(token for row in earlier for token in set(tokens_of(row["text"])))
+    )[:100]
     found = rows_of(suggest_hashtags(spark, data_dir))
-    assert [row[:2] for row in found] == sorted((r["post_id"], rank) for r in held_out for rank in (1, 2, 3))
+    assert [row[:2] for row in found] == sorted(
+        (r["post_id"], rank) for r in held_out for rank in (1, 2, 3)
+    )
     suggested = grouped((post_id, token) for post_id, _, token in found)
     assert all(len(tokens & set(labels)) == 3 for tokens in suggested.values())
     hits = sum(not suggested[row["post_id"]].isdisjoint(tokens_of(row["text"])) for row in held_out)
@@ -103,7 +117,9 @@ def test_recommendations_are_unused_complete_and_beat_popularity(spark, data_dir
     )
     authors = Counter(token for tokens in used.values() for token in tokens)
     candidates = [token for token in ranked(authors) if authors[token] >= 5]
-    found = grouped((user, (rank, token)) for user, rank, token in rows_of(recommend_hashtags(spark, data_dir)))
+    found = grouped(
+        (user, (rank, token)) for user, rank, token in rows_of(recommend_hashtags(spark, data_dir))
+    )
     assert found.keys() <= used.keys()
     hits = baseline = 0
     for user, own in used.items():
@@ -123,7 +139,9 @@ def test_rhythm_clusters_are_tight(spark, data_dir, has_signal):
     uses = Counter(token for token, _ in hourly.elements())
     found = rows_of(cluster_hashtag_rhythms(spark, data_dir))
     assert [row[:2] for row in found] == sorted(item for item in uses.items() if item[1] >= 10)
-    rhythms = np.array([[hourly[token, hour] / total for hour in range(24)] for token, total, _ in found])
+    rhythms = np.array(
+        [[hourly[token, hour] / total for hour in range(24)] for token, total, _ in found]
+    )
     clusters = np.array([row[2] for row in found])
     assert set(clusters) == {0, 1, 2, 3}
 
@@ -131,10 +149,14 @@ def test_rhythm_clusters_are_tight(spark, data_dir, has_signal):
     assert (((rhythms[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == clusters).mean() >= 0.99
 
     def spread(groups):
-        return sum(rhythms[groups == n].var(axis=0).sum() * (groups == n).sum() for n in set(groups))
+        return sum(
+            rhythms[groups == n].var(axis=0).sum() * (groups == n).sum() for n in set(groups)
+        )
 
     if has_signal:
-        assert spread(clusters) <= 1.1 * spread(rhythms.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))
+        assert spread(clusters) <= 1.1 * spread(
+            rhythms.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)
+        )
 
 
 @pytest.fixture
@@ -191,6 +213,8 @@ def test_neighbour_search_against_brute_force(spark, leaf_size, recall):
 
 
 def test_identical_vectors_are_divided_among_leaves(spark):
-    vectors = small(spark, "item string, vector array<double>", [(str(n), [1.0, 0.0]) for n in range(900)])
+    vectors = small(
+        spark, "item string, vector array<double>", [(str(n), [1.0, 0.0]) for n in range(900)]
+    )
     found = nearest_neighbours(vectors, k=2, leaf_size=50).collect()
     assert Counter(row.item for row in found) == {str(n): 2 for n in range(900)}

@@ -15,7 +15,9 @@ from tests.support import rows_of, session_settings, small
 def test_ties_go_to_the_greater_token_in_byte_order(spark):
     # In UTF-16 order the full-width sign would come before the emoji.
     tokens = ["#😀", "#～", "#zebra", "#apple", "#Zebra", '#Apple"']
-    counts = small(spark, "token string, frequency bigint", [(token, 6) for token in sorted(tokens)])
+    counts = small(
+        spark, "token string, frequency bigint", [(token, 6) for token in sorted(tokens)]
+    )
     assert [token for _, token, _ in rows_of(top_k(counts))] == tokens
 
 
@@ -70,7 +72,9 @@ def test_previous_row_is_found_across_blocks(spark, block_size):
     rows = small(spark, "topic string, offset_no bigint", [(t, n) for t in "ab" for n in offsets])
     paired = with_previous(rows, ["topic"], ["offset_no"], offset_block(block_size))
     expected = [(t, n, before) for t in "ab" for n, before in zip(offsets, [None, *offsets])]
-    assert rows_of(paired.select("topic", "offset_no", F.col("previous.offset_no").alias("before"))) == expected
+    assert rows_of(
+        paired.select("topic", "offset_no", F.col("previous.offset_no").alias("before"))
+    ) == expected
 
 
 def test_rows_are_numbered_across_ranges(spark):
@@ -81,7 +85,14 @@ def test_rows_are_numbered_across_ranges(spark):
 
 
 def test_intervals_merge_up_to_the_gap_and_past_contained_ones(spark):
-    intervals = [("a", 0, 10), ("a", 1, 2), ("a", 12, 13), ("a", 16, 16), ("a", 16, 16), ("b", 11, 11)]
+    intervals = [
+        ("a", 0, 10),
+        ("a", 1, 2),
+        ("a", 12, 13),
+        ("a", 16, 16),
+        ("a", 16, 16),
+        ("b", 11, 11),
+    ]
     rows = small(spark, "key string, first bigint, last bigint", intervals)
     merged = merge_intervals(rows, ["key"], "first", "last", F.lit(2), F.count("*"))
     assert rows_of(merged) == [("a", 0, 13, 3), ("a", 16, 16, 2), ("b", 11, 11, 1)]

@@ -1,23 +1,52 @@
 """Every ready-made query against its plain SQL statement, and on empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tagtide.queries import ready_made_queries
 from tagtide.standard_sql import statement_for
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, plan_text
 
 QUERIES = ready_made_queries()
+CATALOGUE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
+def assert_agrees_with_sql(spark, data_dir, name):
     with connect(data_dir) as duck:
         expected = duck.sql(statement_for(QUERIES[name])).to_arrow_table()
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(result))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_agrees_with_its_sql(spark, data_dir, name):
+    assert_agrees_with_sql(spark, data_dir, name)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "account_mention_totals",
+        "hashtag_components",
+        "keyword_leaderboards",
+        "retract_deleted_posts",
+        "similar_audience_hashtags",
+        "stream_early_reposts",
+        "stream_subscription_routing",
+    ],
+)
+def test_query_agrees_with_its_sql_without_broadcasts(spark, awkward_dir, name):
+    assert_agrees_with_sql(spark, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_the_documented_columns_and_no_rows(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {', '.join(result.columns)} |" in CATALOGUE

@@ -45,7 +45,9 @@ def test_a_long_run_removes_its_own_old_versions_only(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     for version in "abcd":
         table.replace(spark.range(1), version)
-    assert [path.name.split("-")[-1] for path in sorted(tmp_path.glob("commit=*"))] == ["earlier", "c", "d"]
+    folders = sorted(tmp_path.glob("commit=*"))
+    assert [path.name.split("-")[-1] for path in folders] == ["earlier", "c", "d"]
+    assert table.live_folders() == [str(folders[-1])]
 
 
 @pytest.mark.usefixtures("early_compaction")
@@ -55,7 +57,9 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
         *written, removed = rng.sample("abcdef", 3)
         changes = dict.fromkeys(written, rng.choice([version, None]))
-        table.upsert(small(spark, SCHEMA, changes.items()), delete=small(spark, "key string", [(removed,)]))
+        table.upsert(
+            small(spark, SCHEMA, changes.items()), delete=small(spark, "key string", [(removed,)])
+        )
         expected |= changes
         expected.pop(removed, None)
         assert rows_of(table.read()) == sorted(expected.items())

@@ -30,7 +30,9 @@ def test_file_topics_keep_order_and_drop_retries(spark, tmp_path):
 
     log = topics.read(["one"]).orderBy("offset_no").collect()
     assert [int(row.record_value) for row in log] == list(range(6))
-    assert {(row.topic, row.partition_no, row.record_key) for row in log} == {("one", 0, "é".encode())}
+    assert {
+        (row.topic, row.partition_no, row.record_key) for row in log
+    } == {("one", 0, "é".encode())}
     assert topics.last_batch("one").count() == 3
     positions = topics.read(["one", "two", "unused"]).select("topic", "partition_no", "offset_no")
     assert len(set(rows_of(positions))) == 106
@@ -49,7 +51,9 @@ def stand_in_connector():
 
         def write(self, iterator):
             rows = [[row.key.decode(), row.value.decode(), row.partition] for row in iterator]
-            Path(self.options["kafka.client.id"], self.options["topic"]).write_text(json.dumps(rows))
+            Path(
+                self.options["kafka.client.id"], self.options["topic"]
+            ).write_text(json.dumps(rows))
             return WriterCommitMessage()
 
     class Connector(DataSource):
@@ -58,7 +62,10 @@ def stand_in_connector():
             return "kafka"
 
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+            return (
+                "key binary, value binary, topic string, "
+                "partition int, offset bigint, timestamp timestamp"
+            )
 
         def reader(self, schema):
             return Echo(self.options)
@@ -76,7 +83,9 @@ def test_kafka_topics_map_options_and_columns(spark, tmp_path):
     (row,) = topics.read(["one", "two"]).collect()
     assert (row.topic, row.partition_no, row.offset_no, row.record_key) == ("one", 3, 2**40, b"key")
     options = json.loads(row.record_value)
-    assert (options["subscribe"], options["kafka.bootstrap.servers"]) == ("one,two", "broker.example:9092")
+    assert (
+        options["subscribe"], options["kafka.bootstrap.servers"]
+    ) == ("one,two", "broker.example:9092")
     stream = topics.stream(["one"], tolerate_loss=True)
     assert stream.isStreaming and stream.schema == StructType.fromDDL(RECORD_SCHEMA)
 
