@@ -53,11 +53,12 @@ def keyword_pattern(keywords: Column | str) -> Column:
 
 
 def search_terms(text: Column | str) -> Column:
-    """Return the distinct words of `text`, and the other characters that no word follows.
+    """Return the distinct words of `text`, and the other characters that touch no word.
 
-    A text that holds a keyword as a whole word has all of the keyword's terms.
+    A text that holds a keyword as a whole word has all of the keyword's terms, and each of a
+    text's terms is in it as a whole word.
     """
-    pattern = f"(?s)[{_WORD_CHARACTERS}]+|.(?![{_WORD_CHARACTERS}])"
+    pattern = f"(?s)[{_WORD_CHARACTERS}]+|(?=.{_NO_WORD_AFTER}){_NO_WORD_BEFORE}."
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 

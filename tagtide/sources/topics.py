@@ -95,6 +95,8 @@ class KafkaTopics:
     published again, which is harmless for leaderboards but counts the batch's texts twice.
     """
 
+    FORMAT = "kafka"
+
     def __init__(
         self, spark: SparkSession, bootstrap_servers: str, options: Mapping[str, str] | None = None
     ):
@@ -117,12 +119,12 @@ class KafkaTopics:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Return everything that the topics hold now."""
-        return self._as_log(self.spark.read.load(format="kafka", **self._subscription(names)))
+        return self._as_log(self.spark.read.load(format=self.FORMAT, **self._subscription(names)))
 
     def stream(self, names: Sequence[str], tolerate_loss: bool = False) -> DataFrame:
         """Follow the topics; with `tolerate_loss`, carry on when offsets have expired."""
         reader = self.spark.readStream.option("failOnDataLoss", not tolerate_loss)
-        return self._as_log(reader.load(format="kafka", **self._subscription(names)))
+        return self._as_log(reader.load(format=self.FORMAT, **self._subscription(names)))
 
     def publish(self, name: str, records: DataFrame, label: str, ordered: bool = False) -> None:
         """Append one batch. Consumers can spot a retry by the label in the `batch` header."""
@@ -134,4 +136,4 @@ class KafkaTopics:
         )
         if ordered:
             outgoing = outgoing.coalesce(1).withColumn("partition", F.lit(0))
-        outgoing.write.save(format="kafka", mode="append", topic=name, **self.options)
+        outgoing.write.save(format=self.FORMAT, mode="append", topic=name, **self.options)

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from random import Random
 from typing import Any
 
-from tests.support import at
+from tests.support import at, post, record
 
 Row = dict[str, Any]
 
@@ -40,9 +40,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
     """Build all input tables from a seed."""
     rng = Random(seed)
     return {
-        "posts": _posts(rng),
+        "posts": _posts(rng) + _shortened_posts(),
         "feed_messages": _feed(rng),
-        "envelope_records": _log(rng, ["hashtag", "mention", "other"], _envelope),
+        "envelope_records": _log(rng, ["hashtag", "mention", "other"], _envelope) + _retries(),
         "text_records": _log(rng, ["clean_text"], _literal),
         "snapshot_records": _log(rng, ["board_0", "board_1"], _snapshot),
         "keyed_records": _log(rng, ["ranking_0", "ranking_1"], _keyed),
@@ -98,6 +98,24 @@ def _posts(rng: Random) -> list[Row]:
     return rows + rng.choices(rows, k=40)
 
 
+def _shortened_posts() -> list[Row]:
+    endings = ["#whole", "#wh", "#other", "#who…", ""]
+    rows = [post(1000, "x #wh… #…"), post(1001, "@an…", retweeted_status={"text": "@ann"})]
+    for number, ending in enumerate(endings):
+        uncut = f"x {ending}".strip()
+        rows.append(post(1010 + number, "x #wh… link", extended_tweet={"full_text": uncut}))
+        rows.append(post(1020 + number, "RT @ann: x #wh…", retweeted_status={"text": uncut}))
+    return rows
+
+
+def _retries() -> list[Row]:
+    times = [at(), at(), at(seconds=1), at(seconds=2, microseconds=1), at(seconds=1.5)]
+    return [
+        record("hashtag", offset_no, '{"text": "#again"}', partition_no=2, sent_at=time)
+        for offset_no, time in enumerate(times, 2**16 - 1)
+    ]
+
+
 def _payload(rng: Random) -> str | None:
     if rng.random() < 0.1:
         return rng.choice(NOT_OBJECTS)

@@ -65,6 +65,11 @@ def test_both_keyword_tests_mean_whole_word(spark, keyword, texts):
     assert evaluate(spark, by_pattern & (F.array_size(missing_terms) == 0), texts) == expected
 
 
+def test_a_sign_is_a_search_term_only_if_it_touches_no_word(spark):
+    found = evaluate(spark, search_terms(VALUE), ["a+", "+a", "𝐀+", "a++", "😀+"])
+    assert found == [["a"], ["a"], ["𝐀"], ["a", "+"], ["😀", "+"]]
+
+
 def test_a_short_keyword_does_not_hide_a_longer_one(spark):
     texts = ["ab", "abc", "abcd", "𝐀ab", "😀ab", None]
     found = evaluate(spark, has_keyword(VALUE, ["ab", "abc", ""]), texts)

@@ -66,7 +66,10 @@ CASES = {
     "stream_dedup_counts": Case("posts", DistinctPostTotals),
     "stream_tumbling_leaderboards": Case("posts", WindowLeaderboards),
     "stream_sliding_leaderboard": Case(
-        "posts", WindowLeaderboards, options={"slide": timedelta(minutes=10), "rule": HASHTAGS}
+        "posts",
+        WindowLeaderboards,
+        options={"slide": timedelta(minutes=10), "rule": HASHTAGS},
+        result=lambda job: job.result().drop("kind"),
     ),
     "stream_late_counts": Case("posts", ClosedHourCounts),
     "stream_hashtag_sessions": Case("posts", HashtagSessions),

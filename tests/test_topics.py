@@ -39,7 +39,7 @@ def test_file_topics_keep_order_and_drop_retries(spark, tmp_path):
 
 
 def stand_in_connector():
-    """Build a source named `kafka` that echoes its options and files what is written to it."""
+    """Build a source with Kafka's columns that echoes its options and files what it is sent."""
 
     class Echo(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
@@ -59,7 +59,7 @@ def stand_in_connector():
     class Connector(DataSource):
         @classmethod
         def name(cls):
-            return "kafka"
+            return "stand_in"
 
         def schema(self):
             return (
@@ -76,7 +76,8 @@ def stand_in_connector():
     return Connector
 
 
-def test_kafka_topics_map_options_and_columns(spark, tmp_path):
+def test_kafka_topics_map_options_and_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KafkaTopics, "FORMAT", "stand_in")
     spark.dataSource.register(stand_in_connector())
     topics = KafkaTopics(spark, "broker.example:9092", {"kafka.client.id": str(tmp_path)})
 
