@@ -15,7 +15,7 @@ from tagtide.operators.associations import associations
 from tagtide.operators.joins import Lookup
 from tagtide.operators.occurrences import first_deliveries, original_texts
 from tagtide.operators.projection import with_computed
-from tagtide.operators.ranking import BOARD_SIZE, leaderboard, top_k
+from tagtide.operators.ranking import BOARD_SIZE, count_by, top_k
 from tagtide.operators.vectors import embed, k_means
 from tagtide.sources.catalog import read_table
 from tagtide.workspace import materialize
@@ -58,6 +58,17 @@ def assign_themes(posts: DataFrame, model: Lookup) -> DataFrame:
     return posts.join(best.select("post_id", "theme_no"), "post_id", "left")
 
 
+def _typical_hashtags(assigned: DataFrame, k: int) -> DataFrame:
+    """Rank each theme's hashtags by their posts there, times the theme's share of their posts.
+
+    Counts alone would put the same few favourites at the head of every theme.
+    """
+    counts = count_by(assigned.withColumn("token", F.explode("tags")), "theme_no", "token")
+    share = F.col("frequency") / F.sum("frequency").over(Window.partitionBy("token"))
+    scored = counts.withColumn("score", F.col("frequency") * share)
+    return top_k(scored, ["theme_no"], k, by=["score", "token"])
+
+
 def _as_list(ranked: DataFrame, column: str, name: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank", column)))[column]
     return ranked.groupBy("theme_no").agg(in_order.alias(name))
@@ -77,7 +88,7 @@ def describe_themes(posts: DataFrame, themes: int = 20, k: int = BOARD_SIZE) ->
         )
     )
     top_words = top_k(model.rows, ["theme_no"], k, by=["strength", "word"])
-    top_tags = leaderboard(assigned.withColumn("token", F.explode("tags")), ["theme_no"], k)
+    top_tags = _typical_hashtags(assigned, k)
     daily = assigned.groupBy("theme_no", "day").agg(F.count("*").alias("post_count"))
     share = F.col("post_count") / F.sum("post_count").over(Window.partitionBy("day"))
     return (

@@ -115,7 +115,10 @@ class KafkaTopics:
         )
 
     def _subscription(self, names: Sequence[str]) -> dict[str, str]:
-        return {"startingOffsets": "earliest", **self.options, "subscribe": ",".join(names)}
+        # Without `minPartitions`, a topic with one busy partition would be parsed by one task.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        defaults = {"startingOffsets": "earliest", "minPartitions": tasks}
+        return {**defaults, **self.options, "subscribe": ",".join(names)}
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Return everything that the topics hold now."""

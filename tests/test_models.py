@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -9,11 +10,13 @@ import pytest
 
 from tagtide.models.embeddings import related_hashtags
 from tagtide.models.forecast import forecast_hashtag_volume, forecast_last_day
+from tagtide.models.holdout import hold_out_last_day
 from tagtide.models.recommendations import recommend_hashtags
 from tagtide.models.rhythms import cluster_hashtag_rhythms
 from tagtide.models.suggestions import suggest_for_last_day, suggest_hashtags
 from tagtide.models.themes import describe_themes, discover_post_themes
-from tagtide.operators.vectors import nearest_neighbours
+from tagtide.operators.neighbours import nearest_neighbours
+from tagtide.sources.catalog import read_table
 from tests.brute_force import grouped
 from tests.support import at, frame, post, rows_of, small, stored_rows, tokens_of
 
@@ -199,6 +202,32 @@ def test_nearest_hashtags_share_their_subject(planted, tmp_path):
     assert all(row.token[:4] == row.neighbour[:4] and row.token != row.neighbour for row in found)
 
 
+def test_neighbours_foretell_which_hashtags_meet_on_the_held_out_day(
+    spark, large_sample_dir, tmp_path
+):
+    training = hold_out_last_day(read_table(spark, large_sample_dir, "posts")).training
+    found = set(rows_of(related_hashtags(training, str(tmp_path)).select("token", "neighbour")))
+    candidates = {neighbour for _, neighbour in found}
+    earlier, held_out = (
+        {pair for row in part for pair in permutations(candidates & set(tokens_of(row["text"])), 2)}
+        for part in split_by_day(stored_rows(large_sample_dir, "posts"))
+    )
+    new_pairs = held_out - earlier
+    by_chance = len(new_pairs) * 10 / len(candidates)
+    assert len(new_pairs & found) > 2 * by_chance
+
+
+@pytest.mark.parametrize("leaf_size", [4, 100])
+def test_every_item_gets_neighbours_from_a_few_candidates(spark, leaf_size):
+    rows = [(str(n), [np.cos(n / 1000), np.sin(n / 1000)]) for n in range(300)]
+    vectors = small(spark, "item string, vector array<double>", rows)
+    found = nearest_neighbours(
+        vectors, 1, vectors.item.endswith("0"), leaf_size=leaf_size
+    ).collect()
+    assert len(found) == 300
+    assert all(row.neighbour.endswith("0") and row.neighbour != row.item for row in found)
+
+
 @pytest.mark.parametrize(("leaf_size", "recall"), [(4096, 1.0), (200, 0.9)])
 def test_neighbour_search_against_brute_force(spark, leaf_size, recall):
     rng = np.random.default_rng(0)
