@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import Lookup, SaltedRows, lookup
-from tagtide.workspace import materialize, materialize_counted
+from tagtide.workspace import materialize, write_scratch_table
 
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -28,7 +28,7 @@ class Graph:
     """Distinct directed edges, stored for repeated traversal. Use it as a context manager."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = materialize(edges.select("src", "dst"))
+        self.edges = write_scratch_table(edges.select("src", "dst"))
         self._pinned: SaltedRows | None = None
 
     def __enter__(self) -> Self:
@@ -152,22 +152,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor, so even a long chain takes a logarithmic number of steps (Bögeholz et
     al., "In-database Connected Component Analysis").
     """
-    edges, remaining = materialize_counted(edges.select("src", "dst"))
     merges: list[Lookup] = []
-    while remaining or not merges:
-        priorities = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("into"))
-            for end in ("src", "dst")
-        ]
-        neighbours = both_ways(edges).groupBy(F.col("src").alias("vertex"))
-        merges.append(Lookup(neighbours.agg(F.min(F.least(*priorities)).into.alias("into"))))
-        for end in ("src", "dst"):
-            moved = merges[-1].join(edges, [end], rename={"vertex": end})
-            edges = moved.withColumn(end, F.col("into")).drop("into")
-        between = edges.where(F.col("src") != F.col("dst")).select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        )
-        edges, remaining = materialize_counted(between.distinct())
+    while not merges or merges[-1].count:
+        edges = write_scratch_table(edges.select("src", "dst"))
+        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges))))
+        edges = _contract(edges, merges[-1])
 
     # Following the merges backwards joins the small late steps first.
     roots = merges.pop()
@@ -176,3 +165,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = Lookup(followed.select("vertex", F.coalesce("root", "into").alias("into")))
     names = roots.rows.groupBy("into").agg(F.min("vertex").alias("component"))
     return lookup(roots.rows, names, ["into"]).select("vertex", "component")
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Choose for each `vertex` the one to merge `into`: itself or a neighbour, by lowest hash."""
+    choices = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("into"))
+        for end in ("src", "dst")
+    ]
+    neighbours = both_ways(edges).groupBy(F.col("src").alias("vertex"))
+    return neighbours.agg(F.min(F.least(*choices)).into.alias("into"))
+
+
+def _contract(edges: DataFrame, merges: Lookup) -> DataFrame:
+    """Move both ends of every edge to their merged vertices, and drop loops and repeats."""
+    for end in ("src", "dst"):
+        moved = merges.join(edges, [end], rename={"vertex": end})
+        edges = moved.withColumn(end, F.col("into")).drop("into")
+    return (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
+    )

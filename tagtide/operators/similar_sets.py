@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.joins import Lookup, lookup, tiled_join
 from tagtide.operators.ranking import top_k
-from tagtide.workspace import materialize
+from tagtide.workspace import write_scratch_table
 
 # The most members that one set leaves out of its signatures. It does not affect results.
 MOST_LEFT_OUT = 16
@@ -33,11 +33,11 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     """
     if math.ceil(2 * min_size * min_similarity / (1 + min_similarity) - _ROUNDING_MARGIN) < 2:
         raise ValueError("Sets this small could qualify with one shared member; raise min_size.")
-    distinct = materialize(members.select("name", "member").distinct())
+    distinct = write_scratch_table(members.select("name", "member").distinct())
     sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
     sets = Lookup(lookup(distinct, sizes.where(F.col("size") >= min_size), ["name"]))
-    signatures = materialize(_signatures(sets.rows, min_similarity, min_size))
-    candidates = materialize(_meetings(signatures, min_similarity))
+    signatures = write_scratch_table(_signatures(sets.rows, min_similarity, min_size))
+    candidates = write_scratch_table(_meetings(signatures, min_similarity))
 
     trials = tiled_join(candidates, sets.rows.drop("size"), ["name"])
     common = sets.join(trials, ["other", "member"], "left_semi", rename={"name": "other"})

@@ -56,6 +56,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["size"]
 
 
+def write_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for large results that are read several times.
+
+    Readers can skip columns, and the planner sees the true size. A checkpoint keeps the estimate
+    of its plan instead, which a loop of self-joins inflates until planning itself hangs.
+    """
+    path = new_run_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block; lost partitions are computed again."""

@@ -112,6 +112,12 @@ def test_undirected_algorithms_on_hard_shapes(spark, shapes):
     assert dict(rows_of(found)) == brute_force.components(shapes)
 
 
+def test_planning_does_not_stall_on_a_graph_that_needs_many_steps(spark):
+    chain = spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst")
+    sizes = graph.connected_components(chain).groupBy("component").count()
+    assert rows_of(sizes) == [(0, 200_001)]
+
+
 def test_components_follow_a_chain_of_thousands(spark):
     chain = [str(number) for number in Random(0).sample(range(3000), 3000)]
     found = graph.connected_components(small(spark, EDGES, pairwise(chain)))
