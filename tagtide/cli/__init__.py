@@ -21,7 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
     owns_session = SparkSession.getActiveSession() is None
-    spark = build_session(f"tagtide {args.command}")
+    settings = dict(setting.split("=", 1) for setting in args.spark_conf)
+    spark = build_session(f"tagtide {args.command}", settings)
     try:
         result = args.run(spark, args)
         if args.output:

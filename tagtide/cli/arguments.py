@@ -22,9 +22,10 @@ from tagtide.queries import ready_made_queries
 # Each flag with its arguments to `add_argument`. Groups of options are combined with `|`.
 Options = dict[str, dict[str, Any]]
 
-RESULT: Options = {
+COMMON: Options = {
     "--output": {"help": "new folder for the whole result, as plain Parquet"},
     "--rows": {"type": int, "default": 20, "help": "rows to print without --output"},
+    "--spark-conf": {"nargs": "*", "default": [], "metavar": "KEY=VALUE", "help": "Spark settings"},
 }
 DATA: Options = {"--data": {"required": True, "help": "folder that holds the input tables"}}
 FOLDER: Options = {"--folder": {"required": True, "help": "folder for checkpoints and tables"}}
@@ -149,7 +150,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
             formatter_class=ArgumentDefaultsHelpFormatter,
         )
         command.set_defaults(run=run)
-        options, own_settings = own_options | RESULT, config.get(name, {})
+        options, own_settings = own_options | COMMON, config.get(name, {})
         _add_options(command, options, config | own_settings)
         keys = {flag.removeprefix("--") for flag in options}
         unknown -= {name, *keys}

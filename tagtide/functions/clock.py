@@ -1,6 +1,7 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +46,22 @@ def utc_hour(time: Column | str) -> Column:
 def utc_date(time: Column | str) -> Column:
     """Return the UTC date of `time`."""
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
+
+
+def start_of_day(day: date) -> Column:
+    """Return the first instant of a UTC date."""
+    return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+
+
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """Tell whether `time` lies on one of the UTC `days`.
+
+    Consecutive days become one range of the bare column, which Parquet statistics can answer.
+    """
+    chosen = set(days)
+    starts = sorted(day for day in chosen if day - DAY not in chosen)
+    ends = sorted(day + DAY for day in chosen if day + DAY not in chosen)
+    inside = F.lit(False)
+    for start, end in zip(starts, ends, strict=True):
+        inside |= (F.col(time) >= start_of_day(start)) & (F.col(time) < start_of_day(end))
+    return inside

@@ -4,37 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import utc_hour
-from tagtide.functions.json_values import (
-    has_key,
-    integer_at,
-    is_object,
-    number_at,
-    string_at,
-    utc_time_at,
-)
+from tagtide.functions.json_values import is_object
 from tagtide.functions.tokens import HASHTAG, MARKS, MENTION, is_routed_as
 from tagtide.operators.ordered import number_rows
-from tagtide.operators.projection import with_document
+from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import read_table
-from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER
+from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER, as_post
 from tagtide.sources.tables import Screened, save, save_screened
 from tagtide.workspace import cached, new_run_folder
 
-_TYPED_COLUMNS = {
-    "post_id": (integer_at, "post_id"),
-    "ts": (utc_time_at, "ts"),
-    "screen_name": (string_at, "user.screen_name"),
-    "lang": (string_at, "lang"),
-    "lon": (number_at, "lon"),
-    "lat": (number_at, "lat"),
-    "text": (string_at, "text"),
-    "full_text": (string_at, "extended_tweet.full_text"),
-    "repost_text": (string_at, "retweeted_status.text"),
-    "repost_full_text": (string_at, "retweeted_status.extended_tweet.full_text"),
-    "has_extended": (has_key, "extended_tweet"),
-    "has_repost": (has_key, "retweeted_status"),
-}
-
 
 def write_typed_feed(messages: DataFrame, path: str) -> Screened:
     """Write the feed's JSON objects as typed rows, and quarantine all other messages.
@@ -42,9 +20,16 @@ def write_typed_feed(messages: DataFrame, path: str) -> Screened:
     A field of the wrong type becomes null without affecting the others.
     """
     document = F.col("document")
-    parsed = with_document(messages).select(
+    extension, original = F.col("post.extended_tweet"), F.col("post.retweeted_status")
+    parsed = with_computed(with_document(messages), post=as_post(document)).select(
         "message_id",
-        *[read(document, key).alias(name) for name, (read, key) in _TYPED_COLUMNS.items()],
+        *[f"post.{name}" for name in ("post_id", "ts", "screen_name", "lang", "lon", "lat")],
+        "post.text",
+        extension.full_text.alias("full_text"),
+        original.text.alias("repost_text"),
+        original.extended_tweet.full_text.alias("repost_full_text"),
+        extension.isNotNull().alias("has_extended"),
+        original.isNotNull().alias("has_repost"),
         F.when(~is_object(document), F.struct(*messages.columns)).alias("rejected"),
     )
     return save_screened(parsed, path)

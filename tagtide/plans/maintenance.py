@@ -9,13 +9,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import utc_date
-from tagtide.functions.json_values import has_key, integer_at, number_at, string_at, utc_time_at
+from tagtide.functions.clock import on_days, start_of_day, utc_date
+from tagtide.functions.json_values import integer_at
 from tagtide.operators.joins import Lookup, lookup
 from tagtide.operators.occurrences import dated, envelope_tokens, tokens
-from tagtide.operators.projection import with_document
+from tagtide.operators.projection import with_computed, with_document
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import SCHEMAS, read_table
+from tagtide.sources.feed import as_post
 from tagtide.sources.tables import KeyedTable, RollupTable, Table, save
 from tagtide.workspace import cached, new_run_folder
 
@@ -119,10 +120,9 @@ class CurrentPosts:
 
     def merge(self, messages: DataFrame) -> Self:
         """Upsert the feed's posts. On equal times the feed wins, then the higher message id."""
-        document = F.col("document")
-        post = self._as_post(document)
+        post = F.col("post")
         is_post = post.post_id.isNotNull() & post.text.isNotNull()
-        parsed = with_document(messages).select(
+        parsed = with_computed(with_document(messages), post=as_post(F.col("document"))).select(
             "message_id",
             "received_at",
             F.when(is_post, post).alias("post"),
@@ -146,30 +146,6 @@ class CurrentPosts:
         latest = F.max_by(F.struct("*"), F.struct("received_at", "message_id")).alias("latest")
         return deliveries.groupBy("post_id").agg(latest).select("latest.*")
 
-    @staticmethod
-    def _as_post(document: Column) -> Column:
-        def extension(path: str) -> Column:
-            body = F.struct(string_at(document, f"{path}.full_text").alias("full_text"))
-            return F.when(has_key(document, path), body).alias("extended_tweet")
-
-        original = F.struct(
-            string_at(document, "retweeted_status.text").alias("text"),
-            extension("retweeted_status.extended_tweet"),
-        )
-        return F.struct(
-            integer_at(document, "post_id").alias("post_id"),
-            utc_time_at(document, "ts").alias("ts"),
-            integer_at(document, "user.id").alias("user_id"),
-            string_at(document, "user.screen_name").alias("screen_name"),
-            string_at(document, "lang").alias("lang"),
-            number_at(document, "lon").alias("lon"),
-            number_at(document, "lat").alias("lat"),
-            string_at(document, "text").alias("text"),
-            extension("extended_tweet"),
-            integer_at(document, "retweeted_status.post_id").alias("retweeted_id"),
-            F.when(has_key(document, "retweeted_status"), original).alias("retweeted_status"),
-        )
-
 
 def apply_delete_notices(posts: DataFrame, messages: DataFrame, archive_path: str) -> DataFrame:
     """Write `posts` without those that the feed deletes, and report the tokens that lose uses.
@@ -223,12 +199,12 @@ class DailyCounts:
         A day is loaded once, so it must be complete; `before` leaves out days still arriving.
         Any number of days is counted in one pass.
         """
-        load = utc_date("received_at")
-        label = load.cast("string")
+        loaded = map(date.fromisoformat, self._counts.labels())
+        pending = posts.where(~on_days("received_at", loaded))
         if before is not None:
-            posts = posts.where(load < F.lit(before))
-        pending = posts.where(~label.isin(self._counts.labels()))
-        self._undated.append_each(pending.where(F.col("ts").isNull()), label)
+            pending = pending.where(F.col("received_at") < start_of_day(before))
+        load = utc_date("received_at")
+        self._undated.append_each(pending.where(F.col("ts").isNull()), load.cast("string"))
         found = tokens(dated(pending), load.alias("last_load"), utc_date("ts").alias("day"))
         increments = count_by(found, "last_load", "day", "kind", "token")
         self._counts.append_each(increments, F.col("last_load").cast("string"))

@@ -77,6 +77,32 @@ def hourly_keyword_volume(posts: DataFrame, subscriptions: DataFrame) -> DataFra
     return filled.select("keyword", "hour_start", "post_count", share.alias("post_share"))
 
 
+def audit_subscriptions(posts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Give every subscription its `deliveries`, the time of the last, and any twin as `same_as`.
+
+    Subscriptions that get exactly the same deliveries all name the smallest id among them.
+    Deliveries are compared by their count and a sum of hashes, so no two lists ever meet.
+    """
+    code = F.xxhash64("post_id", "received_at").cast("decimal(20, 0)")
+    matches = SubscriptionIndex(subscriptions).match(posts)
+    served = materialize(
+        matches.groupBy("subscription_id").agg(
+            F.count("*").alias("deliveries"),
+            F.max("received_at").alias("last_delivery"),
+            F.sum(code).alias("digest"),
+        )
+    )
+    contents = ["deliveries", "digest"]
+    firsts = served.groupBy(*contents).agg(F.min("subscription_id").alias("first"))
+    compared = subscriptions.join(lookup(served, firsts, contents), "subscription_id", "left")
+    return compared.select(
+        "subscription_id",
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+        "last_delivery",
+        F.nullif(F.col("first"), F.col("subscription_id")).alias("same_as"),
+    )
+
+
 def widen_subscription(
     posts: DataFrame, subscription: Subscription, steps: int = 5, k: int = BOARD_SIZE
 ) -> DataFrame:
@@ -130,6 +156,13 @@ def subscription_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscription_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each subscription receives, to find those that match nothing or repeat another."""
+    return audit_subscriptions(
+        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "subscriptions")
+    )
+
+
 def keyword_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked keyword's ten leading hashtags, and how typical of the keyword they are."""
     return rank_per_keyword(

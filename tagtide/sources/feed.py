@@ -10,7 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_values import has_key, is_object, number_at, string_at
+from tagtide.functions.json_values import (
+    has_key,
+    integer_at,
+    is_object,
+    number_at,
+    string_at,
+    utc_time_at,
+)
 from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import file_stream
 
@@ -32,6 +39,35 @@ def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def as_post(document: Column) -> Column:
+    """Read a parsed message as a struct with the archive's columns, all but `received_at`.
+
+    A field of the wrong type is null. A nested struct is null only if its key is absent.
+    """
+
+    def extension(path: str) -> Column:
+        body = F.struct(string_at(document, f"{path}.full_text").alias("full_text"))
+        return F.when(has_key(document, path), body).alias("extended_tweet")
+
+    original = F.struct(
+        string_at(document, "retweeted_status.text").alias("text"),
+        extension("retweeted_status.extended_tweet"),
+    )
+    return F.struct(
+        integer_at(document, "post_id").alias("post_id"),
+        utc_time_at(document, "ts").alias("ts"),
+        integer_at(document, "user.id").alias("user_id"),
+        string_at(document, "user.screen_name").alias("screen_name"),
+        string_at(document, "lang").alias("lang"),
+        number_at(document, "lon").alias("lon"),
+        number_at(document, "lat").alias("lat"),
+        string_at(document, "text").alias("text"),
+        extension("extended_tweet"),
+        integer_at(document, "retweeted_status.post_id").alias("retweeted_id"),
+        F.when(has_key(document, "retweeted_status"), original).alias("retweeted_status"),
+    )
+
+
 def _top_level_text(document: Column) -> Column:
     return string_at(document, "text")
 

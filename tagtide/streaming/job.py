@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger and labelled batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.sources.tables import no_rows
-from tagtide.workspace import cached, shuffle_partitions
+from tagtide.workspace import cached, is_single_process, shuffle_partitions
 
 # A vocabulary of totals outgrows the heap. RocksDB keeps it on disk and, with a change log,
 # checkpoints only the keys that a batch touched. A session that sets these keeps its choice.
@@ -22,7 +22,12 @@ STATE_DEFAULTS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings while a query starts and takes its own copy of them."""
+    settings = dict(STATE_DEFAULTS)
+    if is_single_process(spark):
+        # Spark never merges state partitions, and its default of 200 stores swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -68,7 +73,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _defaults(source.sparkSession, STATE_DEFAULTS):
+        with _state_defaults(source.sparkSession):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> Self:

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Tell whether the session runs in local mode, without separate executors."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below `spark.checkpoint.dir`.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_process(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tagtide-")
         context.setCheckpointDir(folder)

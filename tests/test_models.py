@@ -21,7 +21,7 @@ from tests.brute_force import grouped
 from tests.support import at, frame, post, rows_of, small, stored_rows, tokens_of
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+@pytest.fixture(params=["large_sample_dir", "sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -29,6 +29,12 @@ def data_dir(request):
 @pytest.fixture
 def has_signal(request):
     """Whether the posts follow patterns. The awkward ones are random and test only the shape."""
+    return request.node.callspec.params["data_dir"] != "awkward_dir"
+
+
+@pytest.fixture
+def is_large(request):
+    """Whether there are enough posts to require a clear margin over the baselines."""
     return request.node.callspec.params["data_dir"] == "large_sample_dir"
 
 
@@ -43,7 +49,7 @@ def ranked(counts):
     return sorted(counts, key=lambda token: (counts[token], token), reverse=True)
 
 
-def test_forecast_beats_the_baselines(spark, data_dir, has_signal):
+def test_forecast_beats_the_baselines(spark, data_dir, has_signal, is_large):
     earlier, held_out = split_by_day(stored_rows(data_dir, "posts"))
     uses = Counter(token for row in earlier for token in tokens_of(row["text"]))
     hourly = Counter(
@@ -67,7 +73,7 @@ def test_forecast_beats_the_baselines(spark, data_dir, has_signal):
         }
         errors.update({name: abs(actual - guess) for name, guess in guesses.items()})
     if has_signal:
-        assert errors.pop("model") < 0.8 * min(errors.values())
+        assert errors.pop("model") < (0.8 if is_large else 1) * min(errors.values())
 
 
 def test_forecast_ignores_bursts_and_the_held_out_day(spark):
@@ -81,7 +87,7 @@ def test_forecast_ignores_bursts_and_the_held_out_day(spark):
     assert found == [("#steady", at(days=5, hours=hour), 99, 4.0) for hour in range(24)]
 
 
-def test_suggestions_beat_the_most_common_labels(spark, data_dir, has_signal):
+def test_suggestions_beat_the_most_common_labels(spark, data_dir, has_signal, is_large):
     deliveries = sorted(
         stored_rows(data_dir, "posts"), key=lambda row: row["received_at"], reverse=True
     )
@@ -101,7 +107,7 @@ def test_suggestions_beat_the_most_common_labels(spark, data_dir, has_signal):
     hits = sum(not suggested[row["post_id"]].isdisjoint(tokens_of(row["text"])) for row in held_out)
     baseline = sum(not set(labels[:3]).isdisjoint(tokens_of(row["text"])) for row in held_out)
     if has_signal:
-        assert hits > 1.2 * baseline
+        assert hits > (1.2 if is_large else 1) * baseline
 
 
 def test_suggestions_do_not_peek_at_hashtags(spark):
@@ -112,7 +118,9 @@ def test_suggestions_do_not_peek_at_hashtags(spark):
     assert found == [(-2, 1, "#winter"), (-2, 2, "#beach"), (-1, 1, "#beach"), (-1, 2, "#winter")]
 
 
-def test_recommendations_are_unused_complete_and_beat_popularity(spark, data_dir, has_signal):
+def test_recommendations_are_unused_complete_and_beat_popularity(
+    spark, data_dir, has_signal, is_large
+):
     signed = [row for row in stored_rows(data_dir, "posts") if row["user_id"] is not None]
     used, later = (
         grouped((row["user_id"], token) for row in part for token in tokens_of(row["text"]))
@@ -133,7 +141,7 @@ def test_recommendations_are_unused_complete_and_beat_popularity(spark, data_dir
         hits += not later.get(user, set()).isdisjoint(picks.values())
         baseline += not later.get(user, set()).isdisjoint(unused[:10])
     if has_signal:
-        assert hits > 1.15 * baseline
+        assert hits > (1.15 if is_large else 1) * baseline
 
 
 def test_rhythm_clusters_are_tight(spark, data_dir, has_signal):
@@ -187,12 +195,12 @@ def test_themes_follow_subjects_not_languages(planted):
         assert row.post_share == pytest.approx(1 / 3, abs=0.01)
 
 
-def test_theme_shares_never_exceed_the_day(spark, data_dir, has_signal):
+def test_theme_shares_never_exceed_the_day(spark, data_dir, is_large):
     shares = Counter()
     for row in discover_post_themes(spark, data_dir).collect():
         shares[row.day] += row.post_share
     assert all(share <= 1 + 1e-9 for share in shares.values())
-    if has_signal:
+    if is_large:
         assert len(shares) == 7 and min(shares.values()) > 0.7
 
 

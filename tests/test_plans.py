@@ -1,17 +1,20 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.functions.clock import on_days, utc_date
 from tagtide.plans import leaderboards, snapshots, topic_logs, vocabulary
 from tagtide.plans.feed import find_rejects
 from tagtide.plans.subscriptions import subscription_leaderboards
 from tagtide.sources.catalog import read_table
 from tagtide.sources.tables import KeyedTable
 from tagtide.workspace import new_run_folder
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 def test_a_leaderboard_prunes_pushes_down_and_never_sorts_the_vocabulary(spark, sample_dir):
@@ -47,6 +50,14 @@ def test_one_day_and_kind_of_the_token_index_can_be_read_alone(spark, sample_dir
     assert re.search(r"PartitionFilters: \[isnotnull\(day.*isnotnull\(kind", plan)
 
 
+def test_choosing_days_is_pushed_down_to_the_files(spark, sample_dir):
+    days = [date(2024, 2, 27), date(2024, 2, 29), date(2024, 3, 1)]
+    posts = read_table(spark, sample_dir, "posts").where(on_days("received_at", days))
+    found = posts.select(utc_date("received_at")).distinct()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(received_at" in executed_plan(found)
+    assert rows_of(found) == [(day,) for day in days]
+
+
 def test_small_subscriptions_are_broadcast(spark, sample_dir):
     assert "BroadcastHashJoin" in executed_plan(subscription_leaderboards(spark, sample_dir))
 
@@ -67,3 +78,9 @@ def test_a_small_change_does_not_make_readers_shuffle_a_keyed_table(spark, tmp_p
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_run_folder(spark, "run")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_run_folder(cluster, "run")
