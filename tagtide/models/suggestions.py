@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import plain_words
 from tagtide.functions.tokens import HASHTAGS
 from tagtide.models.holdout import hold_out_last_day
-from tagtide.operators.associations import associations
+from tagtide.operators.associations import associations, count_pairs
 from tagtide.operators.joins import Lookup
 from tagtide.operators.occurrences import dated, first_deliveries
 from tagtide.operators.projection import with_computed
@@ -19,40 +19,47 @@ from tagtide.operators.ranking import leaderboard, top_k
 from tagtide.sources.catalog import read_table
 from tagtide.workspace import materialize
 
+# Every post is given this word, which cues the labels that are suggested for want of better ones.
+_ANY_POST = ""
 
-def _per_word(posts: DataFrame) -> DataFrame:
-    """Repeat each post for every distinct plain word in it, as `context`."""
-    return posts.withColumn("context", F.explode(F.array_distinct(plain_words("text"))))
+
+def _words() -> Column:
+    return F.array_distinct(plain_words("text"))
 
 
 class HashtagSuggester:
     """Learns the `labels` hashtags that are in most posts of `training`, one row per post."""
 
-    def __init__(self, training: DataFrame, labels: int = 100):
+    def __init__(self, training: DataFrame, labels: int = 100, k: int = 3):
+        self.k = k
         used = F.array_distinct(HASHTAGS.find("text"))
         board = leaderboard(training.select(F.explode(used).alias("token")), k=labels)
-        self.posts_per_label = {row.token: row.frequency for row in sorted(board.collect())}
-
-        own_labels = F.array_intersect(used, self._labels())
-        labelled = with_computed(training, labels=own_labels).where(F.array_size("labels") > 0)
-        pairs = _per_word(labelled).select("lang", F.explode("labels").alias("item"), "context")
-        self._cues = Lookup(associations(pairs).select("item", "context", "weight"))
+        self._labels = Lookup(board.select("token", "rank", F.log("frequency").alias("prior")))
 
-    def _labels(self, count: int | None = None) -> Column:
-        return F.lit(list(self.posts_per_label)[:count]).cast("array<string>")
+        names = self._labels.rows.select(F.collect_list("token")).scalar()
+        pairs = (
+            with_computed(training.withColumn("names", names), own=F.array_intersect(used, "names"))
+            .where(F.array_size("own") > 0)
+            .select("lang", "own", F.explode(_words()).alias("context"))
+            .select("lang", F.explode("own").alias("item"), "context")
+        )
+        learnt = associations(count_pairs(pairs)).select("item", "context", "weight")
+        # Cues only add, so of the labels without one, only the k most common can rank.
+        common = self._labels.rows.where(F.col("rank") <= k)
+        fallback = common.select("token", F.lit(_ANY_POST), F.lit(0.0))
+        self._cues = Lookup(learnt.union(fallback).toDF("token", "word", "weight"))
 
-    def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
+    def suggest(self, posts: DataFrame) -> DataFrame:
         """Rank the `k` likeliest labels of each post: `post_id`, `rank`, `token`."""
-        cued = self._cues.join(_per_word(posts), ["context"]).select("post_id", "item", "weight")
-        # Cues only add, so of the labels without one, only the k most common can rank.
-        common = posts.select("post_id", F.explode(self._labels(k)), F.lit(0.0))
-        evidence = cued.union(common).groupBy("post_id", F.col("item").alias("token"))
-        counts = F.lit(list(self.posts_per_label.values())).cast("array<bigint>")
-        prior = F.log(F.map_from_arrays(self._labels(), counts)[F.col("token")])
-        scored = evidence.agg(F.sum("weight").alias("weight")).withColumn(
-            "score", F.round(prior + F.col("weight"), 9)
+        # Moving the posts now spares a shuffle of their many more cues later.
+        words = posts.repartition("post_id").select(
+            "post_id", F.explode(F.array_append(_words(), _ANY_POST)).alias("word")
         )
-        return top_k(scored, ["post_id"], k, by=["score", "token"]).drop("weight", "score")
+        cued = self._cues.join(words, ["word"])
+        evidence = cued.groupBy("post_id", "token").agg(F.sum("weight").alias("weight"))
+        score = F.round(F.col("prior") + F.col("weight"), 9).alias("score")
+        scored = self._labels.join(evidence, ["token"]).select("post_id", "token", score)
+        return top_k(scored, ["post_id"], self.k, by=["score", "token"]).drop("score")
 
 
 def suggest_for_last_day(posts: DataFrame, labels: int = 100, k: int = 3) -> DataFrame:
@@ -60,7 +67,7 @@ def suggest_for_last_day(posts: DataFrame, labels: int = 100, k: int = 3) -> Dat
     firsts = first_deliveries(posts, "ts", "lang", "text", "retweeted_id")
     originals = dated(firsts).where(F.col("retweeted_id").isNull() & F.col("text").isNotNull())
     split = hold_out_last_day(materialize(originals))
-    return HashtagSuggester(split.training, labels).suggest(split.held_out, k)
+    return HashtagSuggester(split.training, labels, k).suggest(split.held_out)
 
 
 def suggest_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

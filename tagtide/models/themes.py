@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import utc_date
 from tagtide.functions.text import full_text, plain_words
 from tagtide.functions.tokens import HASHTAGS
-from tagtide.operators.associations import associations
+from tagtide.operators.associations import associations, count_pairs
 from tagtide.operators.joins import Lookup
 from tagtide.operators.occurrences import first_deliveries, original_texts
 from tagtide.operators.projection import with_computed
@@ -29,16 +29,24 @@ MIN_TOGETHER = 3
 MIN_Z = 4.0
 
 
-def learn_themes(posts: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
-    """Assign each telling `word` to a `theme_no`, with the `strength` of its associations."""
-    texts = with_computed(original_texts(posts), words=plain_words("text"))
-    placed = texts.select("lang", "words", F.posexplode("words").alias("place", "first"))
+def _nearby_words(posts: DataFrame) -> DataFrame:
+    """Count how often two different words stand near each other, for both of their orders."""
     following = F.slice("words", F.col("place") + 2, NEARBY_WORDS)
-    near = placed.select("lang", "first", F.explode(following).alias("second"))
-    pairs = near.where(F.col("first") != F.col("second")).select(
-        "lang", F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "context")
+    near = (
+        with_computed(original_texts(posts), words=plain_words("text"))
+        .select("lang", "words", F.posexplode("words").alias("place", "word"))
+        .select("lang", "word", F.explode(following).alias("other"))
+        .where(F.col("word") != F.col("other"))
+        .withColumns({"item": F.least("word", "other"), "context": F.greatest("word", "other")})
     )
-    links = materialize(associations(pairs, MIN_Z).where(F.col("observed") >= MIN_TOGETHER))
+    both_orders = F.stack(F.lit(2), "item", "context", "context", "item").alias("item", "context")
+    return count_pairs(near).select("lang", both_orders, "count")
+
+
+def learn_themes(posts: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
+    """Assign each telling `word` to a `theme_no`, with the `strength` of its associations."""
+    associated = associations(_nearby_words(posts), MIN_Z)
+    links = materialize(associated.where(F.col("observed") >= MIN_TOGETHER))
     weights = links.groupBy("item").agg(F.sum("weight").alias("strength"))
     words = embed(links, DIMENSIONS).join(weights, "item")
     clustered = k_means(words, themes, MAX_STEPS, weight="strength", seed=seed)

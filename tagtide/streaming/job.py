@@ -12,12 +12,14 @@ from tagtide.sources.tables import no_rows
 from tagtide.workspace import cached, is_single_process, shuffle_partitions
 
 # A vocabulary of totals outgrows the heap. RocksDB keeps it on disk and, with a change log,
-# checkpoints only the keys that a batch touched. A session that sets these keeps its choice.
+# checkpoints only the keys that a batch touched. Counting its rows for the progress report would
+# cost a read per write. A session that sets any of these keeps its own choice.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

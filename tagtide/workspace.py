@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not is_single_process(spark):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tagtide-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if current is None or urlsplit(named).path not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not is_single_process(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()
 
 

@@ -170,6 +170,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as the loss of all executors would."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 class InjectedCrash(Exception):
     """A failure that a test causes on purpose."""
 

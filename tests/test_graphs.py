@@ -13,7 +13,7 @@ from tagtide.plans.cooccurrence import hashtag_core_numbers
 from tagtide.plans.mentions import mention_communities, mention_hops, mention_influence
 from tagtide.plans.subscriptions import expand_tracked_hashtags
 from tests import brute_force
-from tests.support import rows_of, small, stored_rows, tokens_of
+from tests.support import lose_executor_data, rows_of, small, stored_rows, tokens_of
 
 EDGES = "src string, dst string"
 
@@ -112,6 +112,18 @@ def test_undirected_algorithms_on_hard_shapes(spark, shapes):
     assert dict(rows_of(found)) == brute_force.components(shapes)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_iteration_survives_losing_the_executors_before_every_step(spark, shapes):
+    class UnluckyGraph(graph.Graph):
+        def send(self, state):
+            lose_executor_data(spark)
+            return super().send(state)
+
+    with UnluckyGraph(small(spark, EDGES, shapes)) as directed:
+        scores = {row.vertex: row.score for row in graph.page_rank(directed, 3).collect()}
+    assert scores == pytest.approx(brute_force.page_rank(shapes, 3), rel=1e-10)
+
+
 def test_planning_does_not_stall_on_a_graph_that_needs_many_steps(spark):
     chain = spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst")
     sizes = graph.connected_components(chain).groupBy("component").count()
