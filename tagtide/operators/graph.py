@@ -11,8 +11,9 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.forests import merge_in_one_task
 from tagtide.operators.joins import Lookup, SaltedRows, lookup
-from tagtide.workspace import materialize, write_scratch_table
+from tagtide.workspace import materialize, scratch_tables, write_scratch_table
 
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -145,21 +146,23 @@ def core_numbers(graph: Graph) -> DataFrame:
             return state.rows
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """Return each `vertex` of undirected `edges` with its `component`'s smallest vertex.
 
     Each step merges every vertex into the neighbour with the lowest hash. That shrinks the graph
     by a constant factor, so even a long chain takes a logarithmic number of steps (Bögeholz et
-    al., "In-database Connected Component Analysis").
+    al., "In-database Connected Component Analysis"). Once a step leaves no more than `task_edges`
+    edges, one task merges what they connect.
     """
     merges: list[Lookup] = []
-    while not merges or merges[-1].count:
-        edges = write_scratch_table(edges.select("src", "dst"))
-        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges))))
-        edges = _contract(edges, merges[-1])
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges.select("src", "dst"))
+        while not merges or edges.count() > task_edges:
+            merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges))))
+            edges = store(_contract(edges, merges[-1]))
+        roots = Lookup(merge_in_one_task(edges))
 
     # Following the merges backwards joins the small late steps first.
-    roots = merges.pop()
     for earlier in reversed(merges):
         followed = roots.join(earlier.rows, ["into"], "left", {"into": "root", "vertex": "into"})
         roots = Lookup(followed.select("vertex", F.coalesce("root", "into").alias("into")))

@@ -1,16 +1,27 @@
 """Intermediate results that outlive any executor, kept under `spark.checkpoint.dir`."""
 
 import re
+import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.sources.folders import FileSystem
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Make a module's or package's code travel with the tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Tell whether the session runs in local mode, without separate executors."""
@@ -69,9 +80,32 @@ def write_scratch_table(rows: DataFrame) -> DataFrame:
     Readers can skip columns, and the planner sees the true size. A checkpoint keeps the estimate
     of its plan instead, which a loop of self-joins inflates until planning itself hangs.
     """
-    path = new_run_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_run_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give the block a `write_scratch_table` whose tables are removed when the block ends.
+
+    Whatever is needed afterwards must be stored in some other way before then.
+    """
+    folder = new_run_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Store `rows`, and have Spark free the shuffle files that nothing needs after that."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
