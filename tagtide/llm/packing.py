@@ -17,21 +17,25 @@ from tagtide.llm.byte_bpe import ID_BYTES, pack_ids
 
 SEQUENCE_LENGTH = 2048
 
+_LAST_RESORT = 2.0**60
+
 
 class SumOfSquaresPacker:
     """Places items into bins so that the sum over all gaps of (open bins with that gap)² is least.
 
     That keeps a few bins ready for every size of item, and few bins in all (Csirik et al., "On the
-    Sum-of-Squares Algorithm for Bin Packing"). Among equally good bins the fullest wins.
+    Sum-of-Squares Algorithm for Bin Packing"). Among equally good bins the fullest wins. Items come
+    in falling sizes, so there is no later, larger item to open a bin for: a new bin is taken only
+    if no open one has room.
     """
 
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.bin_count = 0
         self._bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]
-        # How the sum changes when a gap gains a bin or loses one. Full and new bins do not count.
+        # How the sum changes when a gap gains a bin or loses one. Full bins do not count.
         self._on_gain = np.append(0.0, np.ones(capacity))
-        self._on_loss = np.append(np.full(capacity, np.inf), 0.0)
+        self._on_loss = np.append(np.full(capacity, np.inf), _LAST_RESORT)
 
     def place(self, size: int) -> tuple[int, int]:
         """Return the number of the bin that takes an item, and the item's offset in it."""
