@@ -1,7 +1,7 @@
 """Toxicity by category, from a classifier chain over the words of whole texts.
 
-A feature is the presence of a word or of its first letters, in any language that separates its
-words. Presence is not divided by length, so one slur counts in a long text as in a short one.
+A feature counts a word or its first letters, up to three times, in any language that separates its
+words. Counts are not divided by length, so abuse weighs as much in a long text as in a short one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,6 +28,7 @@ CATEGORY_SEEDS = {
 CATEGORIES = (*CATEGORY_SEEDS, "toxic")
 
 _STEM_LENGTHS = (4, 5, 6)
+_HIGHEST_COUNT = 3
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class ToxicityModel:
         """Return a struct with each category's probability. A null text counts as empty."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            inputs = _presence(*_read_words(texts), self.features, len(texts))
+            inputs = _count(*_read_words(texts), self.features, len(texts))
             return pa.StructArray.from_arrays(predict_chain(self.links, inputs), self.categories)
 
         fields = ", ".join(f"`{category}` double" for category in self.categories)
@@ -87,7 +88,7 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = 4096,
     folds: int = 4,
-    penalty: float = 0.5,
+    penalty: float = 0.2,
 ) -> ToxicityModel:
     """Learn the 0/1 columns `categories`, in that order, from `text`. Put the overall one last.
 
@@ -104,16 +105,18 @@ def fit_toxicity(
         features = _telling_features(texts, F.array_max(F.array(*labels)), max_features)
 
         def known_features(values: pa.Array) -> pa.Array:
-            found = _presence(*_read_words(values), features, len(values))
-            return as_lists(np.bincount(found.rows, minlength=len(values)), found.columns)
+            found = _count(*_read_words(values), features, len(values))
+            entries = pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
+            return as_lists(np.bincount(found.rows, minlength=len(values)), entries)
 
-        columns = apply_in_slices(known_features, F.col("text"), "array<bigint>").alias("columns")
-        rows = store(texts.select(F.xxhash64("text").alias("hash"), columns, *labels))
+        entry_type = "array<struct<column: bigint, value: double>>"
+        entries = apply_in_slices(known_features, F.col("text"), entry_type).alias("entries")
+        rows = store(texts.select(F.xxhash64("text").alias("hash"), entries, *labels))
         sample = collect_sample(rows, max_examples)
 
-    lists = sample["columns"].combine_chunks()
-    entries = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    inputs = SparseInputs((len(sample), len(features)), *entries, np.ones(len(entries[0])))
+    lists = sample["entries"].combine_chunks()
+    parts = [pc.list_parent_indices(lists), *lists.flatten().flatten()]
+    inputs = SparseInputs((len(sample), len(features)), *(part.to_numpy() for part in parts))
     targets = [sample[label].to_numpy() for label in labels]
     links = fit_chain(inputs, targets, sample["hash"].to_numpy() % folds, penalty)
     return ToxicityModel(tuple(categories), features, links)
@@ -127,7 +130,7 @@ def _telling_features(
     def all_features(values: pa.Array) -> pa.Array:
         words, hashes = _read_words(values)
         features = np.unique(hashes)
-        found = _presence(words, hashes, features, len(values))
+        found = _count(words, hashes, features, len(values))
         return as_lists(np.bincount(found.rows, minlength=len(values)), features[found.columns])
 
     share = texts.select(F.avg(positive)).first()[0]
@@ -158,12 +161,13 @@ def _read_words(texts: pa.Array) -> tuple[Pieces, np.ndarray]:
     return words, np.column_stack(hashes)
 
 
-def _presence(words: Pieces, hashes: np.ndarray, features: np.ndarray, height: int) -> SparseInputs:
-    """Mark which of the sorted `features` each of `height` texts has."""
+def _count(words: Pieces, hashes: np.ndarray, features: np.ndarray, height: int) -> SparseInputs:
+    """Count the sorted `features` in each of `height` texts."""
     places = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1)
     columns = places.to_numpy().reshape(hashes.shape)
     telling = (columns >= 0).any(axis=1)[words.codes]
     found = columns[words.codes[telling]]
     owners = np.broadcast_to(words.owners[telling, None], found.shape)
-    rows, columns, _ = count_pairs(owners[found >= 0], found[found >= 0])
-    return SparseInputs((height, len(features)), rows, columns, np.ones(len(rows)))
+    rows, columns, counts = count_pairs(owners[found >= 0], found[found >= 0])
+    values = np.minimum(counts, _HIGHEST_COUNT).astype(float)
+    return SparseInputs((height, len(features)), rows, columns, values)
