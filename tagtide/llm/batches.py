@@ -40,11 +40,6 @@ def apply_in_slices(
     return F.arrow_udf(in_slices, returns)(values)
 
 
-def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """Deal consecutive `values` out to lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
 def once_per_worker(
     spark: SparkSession, build: Callable[[Any], Any], source: Any
 ) -> Callable[[], Any]:

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from tagtide.llm.batches import Memo, apply_in_slices, as_lists, once_per_worker, whole_text
+from tagtide.llm.batches import Memo, apply_in_slices, once_per_worker, whole_text
+from tagtide.operators.matrices import as_lists
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

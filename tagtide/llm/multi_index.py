@@ -7,13 +7,11 @@ codebooks make a fine grid, and a vector's distance to a cell is the sum over it
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from zlib import crc32
 
 import numpy as np
 
-from tagtide.llm.vectors import squared_distances, squared_norms
-
-_LLOYD_STEPS = 12
-_ROWS_AT_ONCE = 1024
+from tagtide.operators.matrices import fit_centres, in_parts, squared_distances, squared_norms
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -38,7 +36,7 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, codewords: int) -> "MultiIndex":
         """Run k-means on each half of the sample's directions."""
         halves = np.array_split(unit_vectors(sample), 2, axis=1)
-        return cls(*(_k_means(half, codewords) for half in halves))
+        return cls(*(fit_centres(half, codewords) for half in halves))
 
     @property
     def width(self) -> int:
@@ -71,7 +69,7 @@ class MultiIndex:
 
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """Return a row of `count` cells for each vector, beginning with its own."""
-        walks = (islice(self.traverse(part), count) for part in _in_parts(vectors))
+        walks = (islice(self.traverse(part), count) for part in in_parts(vectors))
         return np.vstack([np.column_stack(list(walk)) for walk in walks])
 
     def probes_for(self, sample: np.ndarray, cosine: float, recall: float) -> int:
@@ -81,7 +79,8 @@ class MultiIndex:
         random direction. A pair meets when either vector visits the other's cell.
         """
         units = unit_vectors(sample)
-        noise = np.random.default_rng(0).normal(size=units.shape)
+        # Seeding by the sample is repeatable, and cannot reproduce the sample's own directions.
+        noise = np.random.default_rng(crc32(units.tobytes())).normal(size=units.shape)
         aside = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
         pairs = np.vstack([units, cosine * units + np.sqrt(1 - cosine**2) * aside])
         partner_cells = np.roll(self.nearest_cells(pairs, 1)[:, 0], len(units))
@@ -91,24 +90,3 @@ class MultiIndex:
             if met.mean() >= recall:
                 return probes
         return self.cell_count
-
-
-def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))
-
-
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    """Seed by k-means++, so that a crowd of near copies takes one codeword and not most of them."""
-    random = np.random.default_rng(0)
-    seeds, nearest = [points[0]], squared_norms(points - points[0])
-    while len(seeds) < count and nearest.any():
-        seeds.append(points[random.choice(len(points), p=nearest / nearest.sum())])
-        nearest = np.minimum(nearest, squared_norms(points - seeds[-1]))
-    centres = np.array(seeds)
-    for _ in range(_LLOYD_STEPS):
-        closest = [squared_distances(part, centres).argmin(axis=1) for part in _in_parts(points)]
-        owners = np.concatenate(closest)
-        sizes = np.bincount(owners, minlength=len(centres))[:, None]
-        sums = np.column_stack([np.bincount(owners, axis, len(centres)) for axis in points.T])
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-    return centres

@@ -13,17 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import as_lists
-from tagtide.llm.training import collect_sample
-from tagtide.llm.vectors import (
-    TILE_ROWS,
-    as_matrix,
-    compare_in_tiles,
-    finite_or_null,
-    one_vector_per_id,
-    squared_distances,
-    squared_norms,
-)
+from tagtide.llm.vectors import TILE_ROWS, finite_or_null, one_vector_per_id
+from tagtide.operators.matrices import as_lists, as_matrix, squared_distances, squared_norms
+from tagtide.operators.tiles import collect_sample, compare_in_tiles
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 # The relative error that bounds allow for; distances are stored as 32-bit floats.
@@ -125,6 +117,7 @@ def top_inner_products(
     found = compare_in_tiles(
         members,
         queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        "vec_id",
         lambda candidates, visitors: _search_tile(candidates, visitors, k, *pivots.shape),
         "query_id bigint, vec_id bigint, score bigint",
         tile_rows,

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.additive import AdditiveModel, fit_additive
-from tagtide.llm.batches import Pieces, apply_in_slices, as_lists, count_pairs, whole_text
-from tagtide.llm.training import MAX_EXAMPLES, collect_sample
+from tagtide.llm.batches import Pieces, apply_in_slices, count_pairs, whole_text
+from tagtide.llm.training import MAX_EXAMPLES
+from tagtide.operators.matrices import as_lists
+from tagtide.operators.tiles import collect_sample
 
 MIN_SCORE = 0.7
 

@@ -14,9 +14,11 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import Pieces, apply_in_slices, as_lists, count_pairs, whole_text
+from tagtide.llm.batches import Pieces, apply_in_slices, count_pairs, whole_text
 from tagtide.llm.chains import Link, SparseInputs, fit_chain, predict_chain
-from tagtide.llm.training import MAX_EXAMPLES, collect_sample
+from tagtide.llm.training import MAX_EXAMPLES
+from tagtide.operators.matrices import as_lists
+from tagtide.operators.tiles import collect_sample
 from tagtide.workspace import scratch_tables
 
 # English words that tell the category of a text which is already labelled as toxic.

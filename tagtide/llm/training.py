@@ -1,7 +1,6 @@
 """Choosing the bounded sample of labelled documents that a classifier learns from."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +34,6 @@ def labelled_texts(
     return texts.select(whole_text("text").alias("text"), *names)
 
 
-def collect_sample(rows: DataFrame, max_rows: int) -> pa.Table:
-    """Fetch at most `max_rows` rows, chosen and ordered by a hash of their content."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
-
-
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Turn log odds into probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

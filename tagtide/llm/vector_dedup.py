@@ -10,19 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import as_lists
 from tagtide.llm.multi_index import MultiIndex, rescaled
-from tagtide.llm.training import collect_sample
-from tagtide.llm.vectors import (
-    TILE_ROWS,
-    as_matrix,
-    compare_in_tiles,
-    finite_or_null,
-    one_vector_per_id,
-    squared_norms,
-)
+from tagtide.llm.vectors import TILE_ROWS, finite_or_null, one_vector_per_id
 from tagtide.operators.forests import unite
 from tagtide.operators.graph import connected_components
+from tagtide.operators.matrices import as_lists, as_matrix, squared_norms
+from tagtide.operators.tiles import collect_sample, compare_in_tiles
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 _PAIRS_AT_ONCE = 2**20
@@ -39,7 +32,7 @@ class CellSearch:
     min_cosine: float
 
     def linked(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Tell for each row of `left` which rows of `right` reach the cosine, in double precision."""
+        """Tell for each row of `left` with which rows of `right` it reaches the cosine."""
         lengths = np.sqrt(np.outer(squared_norms(left), squared_norms(right)))
         return left @ right.T / lengths >= self.min_cosine
 
@@ -165,7 +158,8 @@ def near_duplicate_vectors(
             codewords = min(ceil(sqrt(count / cell_rows)), sample_rows // _SAMPLE_ROWS_PER_CODEWORD)
             index = MultiIndex.fit(as_matrix(sample["vector"], max(width, 2)), codewords)
             search, recall = _calibrate(index, distinct, sample, min_cosine, target_recall)
-            blocks = max(ceil(2 * count / tile_rows), rows.sparkSession.sparkContext.defaultParallelism)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            blocks = max(ceil(2 * count / tile_rows), cores)
             outcomes = _link(distinct, search, blocks, tile_rows, store)
 
         classes = distinct.join(outcomes, "vec_id", "left").select(
@@ -220,9 +214,15 @@ def _link(
     )
     home = F.col("way.cells")[0].alias("home")
     visitors = indexed.select(*distinct.columns, home, F.inline("way.stops"))
-    returns = "vec_id bigint, links bigint, root bigint"
     found = store(
-        compare_in_tiles(members, visitors, lambda a, b: search.verify(a, b), returns, tile_rows)
+        compare_in_tiles(
+            members,
+            visitors,
+            "vec_id",
+            lambda hosts, guests: search.verify(hosts, guests),
+            "vec_id bigint, links bigint, root bigint",
+            tile_rows,
+        )
     )
     components = connected_components(found.select("vec_id", "root").toDF("src", "dst"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -1,16 +1,8 @@
-"""Reading vector columns, and comparing two sets of vectors tile by tile."""
+"""Reading the vector column of an embedding table."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import Lookup
-from tagtide.workspace import shuffle_partitions
-
 TILE_ROWS = 32_768
 
 
@@ -23,59 +15,3 @@ def one_vector_per_id(rows: DataFrame, vector: Column) -> DataFrame:
     """Return each non-null `vec_id` once, with the greatest non-null `vector` of its rows."""
     named = rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return named.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:
-    """Stack non-null vectors, filling short ones up with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), dtype)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def squared_norms(matrix: np.ndarray) -> np.ndarray:
-    """Return each row's inner product with itself."""
-    return np.einsum("ij,ij->i", matrix, matrix)
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Return the squared Euclidean distance from each of `points` to each of `others`."""
-    sums = squared_norms(points)[:, None] + squared_norms(others)
-    return np.maximum(sums - 2 * points @ others.T, 0)
-
-
-def compare_in_tiles(
-    members: DataFrame,
-    visitors: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    returns: str,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Let `compare` see every member and every visitor of the same `block` together exactly once.
-
-    Where a block has more than `tile_rows` rows on a side, that side is dealt into parts by a hash
-    of `vec_id`, and each pair of parts is a call of its own. So no call gets many more rows.
-    """
-    sides = members.select("block", F.lit(True).alias("is_member")).union(
-        visitors.select("block", F.lit(False))
-    )
-    counted = sides.groupBy("block").agg(
-        F.ceil(F.count_if("is_member") / tile_rows).alias("member_parts"),
-        F.ceil(F.count_if(~F.col("is_member")) / tile_rows).alias("visitor_parts"),
-    )
-    parts = Lookup(counted.where(F.least("member_parts", "visitor_parts") > 0))
-    tile = ["block", "member_part", "visitor_part"]
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = parts.join(rows, ["block"]).select(
-            *rows.columns,
-            F.pmod(F.xxhash64("vec_id", "block"), F.col(f"{own}_parts")).alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-        )
-        # A fixed partition count stops Spark from merging tiles because their input is small.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
-
-    left, right = dealt(members, "member", "visitor"), dealt(visitors, "visitor", "member")
-    # Both sides may come from one table, and need columns of their own to be told apart.
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (left, right))
-    return left.cogroup(right).applyInArrow(compare, returns)
