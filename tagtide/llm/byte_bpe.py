@@ -94,7 +94,8 @@ class Codec:
         ids = unpack_ids(packed)
         flat = ids.flatten().to_numpy()
         tokens = self._tokens.take(pa.array(flat, mask=flat >= len(self._tokens)))
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens, mask=ids.is_null()), b"")
+        by_row = pa.ListArray.from_arrays(ids.offsets, tokens, mask=ids.is_null())
+        return pc.binary_join(by_row, b"")
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the neighbouring parts with the lowest rank until no two have one.

@@ -139,10 +139,8 @@ def _choose_spans(blocks: DataFrame, budget: WindowBudget) -> DataFrame:
 
     def opened_at(start: Column) -> Column:
         options = F.sequence(F.greatest(pinned, start - budget.history_turns), start)
-        fitting = F.filter(
-            options,
-            lambda at: (tokens(at, start) <= budget.history_tokens) & (tokens(at, start + 1) <= room),
-        )
+        spare = F.least(room - tokens(start, start + 1), F.lit(budget.history_tokens))
+        fitting = F.filter(options, lambda history: tokens(history, start) <= spare)
         return F.struct(F.coalesce(F.get(fitting, 0), start).alias("history"), start.alias("start"))
 
     def take(spans: Column, turn: Column) -> Column:

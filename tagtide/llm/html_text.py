@@ -23,10 +23,8 @@ _UNSEEN = frozenset(
     template title video""".split()
 )
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
-_LINE_BREAKS = {
-    **dict.fromkeys(BLOCKS | {"caption", "option"}, 1),
-    **dict.fromkeys(HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}, 2),
-}
+_SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
+_LINE_BREAKS = dict.fromkeys(BLOCKS | {"caption", "option"}, 1) | dict.fromkeys(_SET_OFF, 2)
 
 # Limits on padding, which keep the output in proportion to the input. They never remove text.
 _WIDEST_COLUMN = 60

@@ -21,7 +21,9 @@ from tagtide.operators.joins import Lookup, lookup, tiled_join
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 
-def near_duplicate_groups(docs: DataFrame, sketcher: ParitySketcher = ParitySketcher()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, sketcher: ParitySketcher = ParitySketcher()
+) -> DataFrame:
     """Return each `doc_id` with `n_shingles`, `component_id`, `class_id` and `n_rows`.
 
     Two documents link if their similarity reaches the sketcher's; a tie with it links.
@@ -46,11 +48,10 @@ def near_duplicate_groups(docs: DataFrame, sketcher: ParitySketcher = ParitySket
         bridges = store(join.verified(join.close_across_components(placed)))
         if not bridges.isEmpty():
             components = connected_components(links.union(bridges))
-        return write_scratch_table(
-            _with_component(join.members, "class_id", components).select(
-                "doc_id", "n_shingles", F.col("component").alias("component_id"), "class_id", "n_rows"
-            )
+        grouped = _with_component(join.members, "class_id", components).selectExpr(
+            "doc_id", "n_shingles", "component AS component_id", "class_id", "n_rows"
         )
+        return write_scratch_table(grouped)
 
 
 def similar_pairs(
@@ -115,7 +116,7 @@ class _SketchJoin:
         self._sets = store(self._suspects(census.dropna()))
         bands = self._sets.select("doc_id", F.explode("bands").alias("in_band"))
         self._sketches = bands.select("doc_id", "in_band.band", "in_band.size", "in_band.sketch")
-        shared = census.where(F.col("doc_id").isNull()).select("key", F.col("count").alias("holders"))
+        shared = census.where("doc_id IS NULL").select("key", F.col("count").alias("holders"))
         self.postings = store(self._rarest_blocks(bands, shared))
 
     def _classes(self) -> DataFrame:

@@ -108,7 +108,8 @@ def test_a_turn_beyond_the_budget_is_kept_whole_and_marked(spark):
     windows = format_conversations(small(spark, TURNS, rows))
     targets = [target for window in read_back(windows) for target in window[3]]
     assert targets == [text or "" for text in ODD_TEXTS]
-    assert [row[1] for row in rows_of(windows.select("first_turn", "over_budget"))] == [False, True, True]
+    marks = rows_of(windows.select("first_turn", "over_budget"))
+    assert marks == [(0, False), (9, True), (10, True)]
 
 
 def test_no_turns_give_no_windows(spark):

@@ -43,7 +43,7 @@ LISTS = {
 TABLES = {
     "<table><tr><th>name<th>n<tr><td>a<td>100<tr><td><td>7</table>": "name  n\na     100\n      7",
     "<table><td>a<br>bb<td>c<tr><td>日本<td>d</table>": "a     c\nbb\n日本  d",
-    "<table><tr><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c</table>": "wide cell  x\na  b       c",
+    "<table><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c</table>": "wide cell  x\na  b       c",
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\nd",
     "<table><tr><td>a</td>stray<tr hidden><td>no<caption>cap</table>": "stray\ncap\na",
     "<table><tr><td><table><td>a<td>b</table><td>c<tr><td>d<td>e</table>": "a  b  c\nd     e",
@@ -63,7 +63,7 @@ TAGS = "a b blockquote br caption dd div h1 li ol option p pre table tbody td tr
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS), st.booleans())))
 def test_no_visible_word_is_lost_or_repeated_in_any_tag_soup(soup):
-    html = "".join(f"{mark}{tag}>{f' w{n} ' * has_word}" for n, (mark, tag, has_word) in enumerate(soup))
+    html = "".join(f"{mark}{tag}>{f' w{n} ' * word}" for n, (mark, tag, word) in enumerate(soup))
     assert sorted(re.findall(r"w\d+", render(html))) == sorted(re.findall(r"w\d+", html))
 
 

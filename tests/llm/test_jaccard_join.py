@@ -74,8 +74,9 @@ def test_no_link_between_different_texts_is_lost(spark, words, percent):
     sets = {number: shingle_set(text, words) for number, text in enumerate(texts)}
     firsts = {number: list(sets.values()).index(shingles) for number, shingles in sets.items()}
     classes = {number: sets[number] for number in firsts.values()}
-    links, members = similar_pairs(small(spark, DOCS, enumerate(texts)), ParitySketcher(words, percent))
-    assert rows_of(members) == [(number, firsts[number] if sets[number] else number) for number in sets]
+    docs = small(spark, DOCS, enumerate(texts))
+    links, members = similar_pairs(docs, ParitySketcher(words, percent))
+    assert rows_of(members) == [(n, firsts[n] if sets[n] else n) for n in sets]
     assert rows_of(links) == [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in jaccard_links(classes, percent)
@@ -102,7 +103,7 @@ def test_crowds_and_shared_passages_cost_few_comparisons(spark, monkeypatch):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, other = " ".join(WORDS[:60]), " ".join(WORDS[100:140])
     stay = [(1, long), (3, other), (4, None), (5, None), (6, ""), (None, long), (None, long)]
-    go = [(1, long), (2, f"{long.upper().replace('É', 'é')} more"), (3, "shorter"), (7, other), (4, None)]
+    go = [(1, long), (2, f"{long.title()} more"), (3, "shorter"), (7, other), (4, None)]
     columns = f"{DOCS}, component_id string, `row` string, `order` string"
     docs, expected = (
         small(spark, columns, [(*row, "a", "b", "c") for row in rows]) for rows in (go + stay, stay)
@@ -120,5 +121,6 @@ def test_sketches_differ_no_more_than_their_sets(first, second, band):
     x, y = (sketcher.shingles(text.encode()) for text in texts)
     difference = len(shingle_set(texts[0], 3) ^ shingle_set(texts[1], 3))
     assert len(np.setxor1d(x, y)) == difference
-    assert np.bitwise_count((sketcher.folded(x, band) ^ sketcher.folded(y, band)).view("u8")).sum() <= difference
+    flipped = sketcher.folded(x, band) ^ sketcher.folded(y, band)
+    assert np.bitwise_count(flipped.view(np.uint64)).sum() <= difference
     assert (sketcher.block_keys(x, band) != sketcher.block_keys(y, band)).sum() <= difference

@@ -44,7 +44,9 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, empty_corpus, query):
     assert result.collect() == []
 
 
-def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, labelled_corpus, tmp_path):
+def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(
+    spark, labelled_corpus, tmp_path
+):
     tables = {
         name: [tuple(row.values()) for row in stored_rows(labelled_corpus, name)]
         for name in ("documents", "labels")

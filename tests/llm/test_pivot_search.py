@@ -56,7 +56,8 @@ def test_repeated_ids_ragged_vectors_and_overflows(spark):
     usable = {1: [2, 1], 2: [3], 3: [], 4: [1, 1, 5]}
     others = [(1, [2, 1]), (1, [0, 9]), (2, None), (None, [9]), (5, [2**31]), (6, [None])]
     rows = small(spark, VECTORS, [*usable.items(), *others])
-    assert rows_of(top_inner_products(rows, F.col("block"), rows)) == brute_force(usable, usable, 20)
+    found = top_inner_products(rows, F.col("block"), rows)
+    assert rows_of(found) == brute_force(usable, usable, 20)
 
 
 def test_bounds_eliminate_most_candidates_of_low_dimension():

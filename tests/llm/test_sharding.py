@@ -58,7 +58,9 @@ def test_documents_fill_eight_shards_as_evenly_as_their_order_allows(spark, samp
     assert not re.search("Python|Pandas|Arrow", plan_text(result))
 
 
-@pytest.mark.parametrize(("groups", "shards", "hot"), [(200, 40, 0), (200, 8, 100), (3, 8, 0), (9, 1, 0)])
+@pytest.mark.parametrize(
+    ("groups", "shards", "hot"), [(200, 40, 0), (200, 8, 100), (3, 8, 0), (9, 1, 0)]
+)
 def test_the_search_is_exact_across_many_pages(spark, groups, shards, hot):
     rng = Random(groups)
     rows = [(number, str(number), rng.choice([1, 5, 5, 60, 900])) for number in range(groups)]
