@@ -22,11 +22,18 @@ class TokenRule:
     marks: str
     min_length: int = 3
 
+    @property
+    def _pattern(self) -> str:
+        # Matching the mark before looking behind it lets the scan skip ordinary words cheaply.
+        return f"[{re.escape(self.marks)}](?<![^ ].)[^ ]{{{self.min_length - 1},}}"
+
     def find(self, text: Column | str) -> Column:
         """Return the array of tokens in `text`, in order and with repeats."""
-        # Matching the mark before looking behind it lets the scan skip ordinary words cheaply.
-        pattern = f"[{re.escape(self.marks)}](?<![^ ].)[^ ]{{{self.min_length - 1},}}"
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
+        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+
+    def between(self, text: Column | str) -> Column:
+        """Return the stretches of `text` before, between and after its tokens."""
+        return F.split(text, self._pattern)
 
     def accepts(self, piece: Column | str) -> Column:
         """Tell whether a single piece is a token."""

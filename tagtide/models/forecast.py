@@ -1,35 +1,46 @@
 """Tomorrow's hourly counts of established hashtags.
 
-The forecast for an hour is the weighted median of the counts around that hour on recent days.
-A median minimises absolute error and ignores one-off bursts, which would drag a mean along.
+The forecast for an hour is the weighted median of the counts around that hour on all earlier days,
+of which recent ones weigh more. A median minimises absolute error and ignores one-off bursts, which
+would drag a mean along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, HOURS_PER_DAY, period_no, start_of_period
+from tagtide.functions.clock import HOUR, HOURS_PER_DAY, floor_div, period_no, start_of_period
 from tagtide.models.holdout import hold_out_last_day
 from tagtide.operators.occurrences import dated, hashtags
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import read_table
 from tagtide.workspace import materialize
 
+# Weights are whole numbers, so that the order of a sum cannot tip a median.
+_FULL_WEIGHT = 10**6
+
 
-def typical_counts(hourly: DataFrame, days: int, reach_hours: int) -> DataFrame:
-    """Learn each `token`'s `predicted` count per `hour_of_day` from `days` of hourly counts.
+def typical_counts(
+    hourly: DataFrame, days: Sequence[int], reach_hours: int, half_weight_days: int
+) -> DataFrame:
+    """Learn each `token`'s `predicted` count per `hour_of_day` from the hourly counts of `days`.
 
-    Counts up to `reach_hours` away take part, with weights that fall off linearly. Hours whose
-    median is zero are left out.
+    Counts up to `reach_hours` away take part, with weights that fall off linearly. A day that is
+    `half_weight_days` older than the last weighs a half, one twice as old a third, and so on.
+    Hours whose median is zero are left out.
     """
+    scale, origin = _FULL_WEIGHT * half_weight_days, max(days, default=0) + half_weight_days
+    day_weight = F.floor(scale / (origin - floor_div(F.col("hour"), HOURS_PER_DAY)))
     shifts = F.explode(F.sequence(F.lit(-reach_hours), F.lit(reach_hours)))
     votes = hourly.withColumn("shift", shifts).select(
         "token",
         F.pmod(F.col("hour") + F.col("shift"), F.lit(HOURS_PER_DAY)).alias("hour_of_day"),
         "frequency",
-        (reach_hours + 1 - F.abs("shift")).alias("weight"),
+        (day_weight * (reach_hours + 1 - F.abs("shift"))).alias("weight"),
     )
     # Silent hours have no rows but count in the total weight, as votes for zero.
-    total_weight = days * (reach_hours + 1) ** 2
+    total_weight = sum(scale // (origin - day) for day in days) * (reach_hours + 1) ** 2
     from_highest = Window.partitionBy("token", "hour_of_day").orderBy(F.desc("frequency"))
     return (
         votes.withColumn("at_least", F.sum("weight").over(from_highest))
@@ -40,14 +51,13 @@ def typical_counts(hourly: DataFrame, days: int, reach_hours: int) -> DataFrame:
 
 
 def forecast_last_day(
-    posts: DataFrame, min_uses: int = 20, recent_days: int = 14, reach_hours: int = 3
+    posts: DataFrame, min_uses: int = 20, reach_hours: int = 3, half_weight_days: int = 28
 ) -> DataFrame:
     """Predict the latest day from the earlier ones: `token`, `hour_start`, `actual`, `predicted`.
 
     Covers the hashtags with `min_uses` earlier occurrences.
     """
     split = hold_out_last_day(posts)
-    recent = split.training_days[-recent_days:]
     first_hour = split.held_out_day * HOURS_PER_DAY
     hour, frequency = F.col("hour"), F.col("frequency")
 
@@ -57,8 +67,8 @@ def forecast_last_day(
     established = materialize(
         hourly.withColumn("uses", earlier_uses).where(F.col("uses") >= min_uses)
     )
-    is_recent = hour.between(min(recent, default=0) * HOURS_PER_DAY, first_hour - 1)
-    typical = typical_counts(established.where(is_recent), len(recent), reach_hours)
+    earlier = established.where(hour < first_hour)
+    typical = typical_counts(earlier, split.training_days, reach_hours, half_weight_days)
 
     return (
         established.select("token")

@@ -1,11 +1,15 @@
 """Hashtags that an author has not used yet but probably will.
 
-A candidate's score adds two shares. Affinity is how often the author's own hashtags are written
-together with it. Steady popularity is its share of daily authors, with bursts damped, since a
+A candidate's score adds two shares. Affinity is its largest share of the pairings of one of the
+author's own hashtags. Steady popularity is its share of daily authors, with bursts damped, since a
 past burst is no reason to recommend a hashtag.
+
+Every pair of hashtags counts, yet few are looked at. Each hashtag ranks its companions once, for
+all authors. An author cannot have used more of them than their history holds, so their best k lie
+within the first history + k places of those lists and of the list by popularity alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import DAY, period_no
@@ -19,14 +23,11 @@ from tagtide.operators.ranking import BOARD_SIZE, top_k
 from tagtide.sources.catalog import read_table
 from tagtide.workspace import materialize
 
-# A companion with less than this share of a hashtag's pairings is noise and carries no affinity.
-MIN_COMPANION_SHARE = 0.01
-
-# Added to a hashtag's pairings and an author's hashtags, so that thin evidence counts for little.
+# Added to a hashtag's pairings, so that thin evidence counts for little.
 PAIRING_PRIOR = 10
-HISTORY_PRIOR = 2
 
-POPULARITY_WEIGHT = 0.5
+# The largest of several shares overstates affinity, so popularity counts several times.
+POPULARITY_WEIGHT = 4.0
 
 _PLACES_PER_CHUNK = 1024
 
@@ -41,19 +42,26 @@ def _rank_candidates(uses: DataFrame, min_authors: int) -> DataFrame:
     return numbered.select("token", "popularity", F.col("row_no").alias("place"))
 
 
-def _companions(posts: DataFrame, candidates: Lookup) -> DataFrame:
-    """Give each `companion` its `share` of the pairings of a `token` in original posts."""
+def _popularity_score(candidates: Lookup) -> Column:
+    return POPULARITY_WEIGHT * F.col("popularity") / candidates.metrics["total"]
+
+
+def _rank_companions(posts: DataFrame, candidates: Lookup) -> DataFrame:
+    """Give each `token` that is written with a `source` hashtag its `score` and `place` there.
+
+    `places` is the length of the source's list.
+    """
     found = hashtags(posts.where(F.col("retweeted_id").isNull()), "post_id")
     members = candidates.join(found, ["token"], "left_semi").select("post_id", "token")
     pairs = Baskets(members.toDF("basket", "item")).frequent_pairs().toDF("src", "dst", "together")
-    links = materialize(both_ways(pairs, "together"))
-    totals = links.groupBy("src").agg((F.sum("together") + PAIRING_PRIOR).alias("pairings"))
-    shares = lookup(links, totals, ["src"]).select(
-        F.col("src").alias("token"),
-        F.col("dst").alias("companion"),
-        (F.col("together") / F.col("pairings")).alias("share"),
+    links = materialize(both_ways(pairs, "together").toDF("source", "token", "together"))
+    totals = links.groupBy("source").agg((F.sum("together") + PAIRING_PRIOR).alias("pairings"))
+    score = F.round(F.col("together") / F.col("pairings") + _popularity_score(candidates), 12)
+    scored = candidates.join(lookup(links, totals, ["source"]), ["token"]).select(
+        "source", "token", score.alias("score")
     )
-    return shares.where(F.col("share") >= MIN_COMPANION_SHARE)
+    ranked = number_rows(scored, ["source"], [F.desc("score"), F.desc("token")])
+    return ranked.withColumnsRenamed({"row_no": "place", "row_count": "places"})
 
 
 def _places_up_to(authors: DataFrame, last: str) -> DataFrame:
@@ -70,28 +78,23 @@ def recommend(posts: DataFrame, k: int = BOARD_SIZE, min_authors: int = 5) -> Da
     uses = materialize(hashtags(signed, "user_id", period_no("ts", DAY).alias("day")).distinct())
     used = uses.select("user_id", "token").distinct()
     candidates = Lookup(_rank_candidates(uses, min_authors), total=F.sum("popularity"))
-    histories = Lookup(used.groupBy("user_id").agg(F.count("*").alias("history")))
-
-    related = lookup(used, _companions(signed, candidates), ["token"]).select(
-        "user_id", F.col("companion").alias("token"), "share"
-    )
-    # Without affinity, candidates rank by popularity. An author cannot have used more of them
-    # than their history holds, so the best k unused ones lie within the first history + k.
-    places = _places_up_to(histories.rows.withColumn("last", F.col("history") + k), "last")
-    popular = candidates.join(places, ["place"]).select("user_id", "token")
-    options = (
-        related.unionByName(popular.withColumn("share", F.lit(0.0)))
+    companions = Lookup(_rank_companions(signed, candidates))
+    depths = Lookup(used.groupBy("user_id").agg((F.count("*") + k).alias("last")))
+
+    lists = companions.rows.where("place = 1").select("source", "places")
+    sources = lookup(used.withColumnRenamed("token", "source"), lists, ["source"])
+    reach = depths.join(sources, ["user_id"]).withColumn("last", F.least("last", "places"))
+    related = companions.join(_places_up_to(reach.drop("places"), "last"), ["source", "place"])
+    popular = candidates.join(_places_up_to(depths.rows, "last"), ["place"])
+    unused = (
+        related.select("user_id", "token", "score")
+        .union(popular.select("user_id", "token", F.round(_popularity_score(candidates), 12)))
         .unionByName(used.withColumn("used", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "token")
-        .agg(F.sum("share").alias("affinity"), F.max("used").alias("used"))
+        .agg(F.max("score").alias("score"), F.max("used").alias("used"))
         .where(F.col("used").isNull())
     )
-
-    unused = histories.join(candidates.join(options, ["token"]), ["user_id"])
-    affinity = F.col("affinity") / (F.col("history") + HISTORY_PRIOR)
-    popularity = F.col("popularity") / candidates.metrics["total"]
-    scored = unused.withColumn("score", F.round(affinity + POPULARITY_WEIGHT * popularity, 12))
-    return top_k(scored, ["user_id"], k, by=["score", "token"]).select("user_id", "rank", "token")
+    return top_k(unused, ["user_id"], k, by=["score", "token"]).select("user_id", "rank", "token")
 
 
 def recommend_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from tagtide.functions.text import full_text, plain_words
 from tagtide.functions.tokens import HASHTAGS
 from tagtide.operators.associations import associations, count_pairs
 from tagtide.operators.joins import Lookup
-from tagtide.operators.occurrences import first_deliveries, original_texts
+from tagtide.operators.occurrences import first_deliveries
 from tagtide.operators.projection import with_computed
 from tagtide.operators.ranking import BOARD_SIZE, count_by, top_k
 from tagtide.operators.vectors import embed, k_means
 from tagtide.sources.catalog import read_table
-from tagtide.workspace import materialize
+from tagtide.workspace import materialize, write_scratch_table
 
 NEARBY_WORDS = 4
 DIMENSIONS = 32
@@ -29,11 +29,11 @@ MIN_TOGETHER = 3
 MIN_Z = 4.0
 
 
-def _nearby_words(posts: DataFrame) -> DataFrame:
+def _nearby_words(texts: DataFrame) -> DataFrame:
     """Count how often two different words stand near each other, for both of their orders."""
     following = F.slice("words", F.col("place") + 2, NEARBY_WORDS)
     near = (
-        with_computed(original_texts(posts), words=plain_words("text"))
+        with_computed(texts, words=plain_words("text"))
         .select("lang", "words", F.posexplode("words").alias("place", "word"))
         .select("lang", "word", F.explode(following).alias("other"))
         .where(F.col("word") != F.col("other"))
@@ -43,9 +43,9 @@ def _nearby_words(posts: DataFrame) -> DataFrame:
     return count_pairs(near).select("lang", both_orders, "count")
 
 
-def learn_themes(posts: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
-    """Assign each telling `word` to a `theme_no`, with the `strength` of its associations."""
-    associated = associations(_nearby_words(posts), MIN_Z)
+def learn_themes(texts: DataFrame, themes: int = 20, seed: int = 0) -> DataFrame:
+    """From rows of `lang` and `text`, give each telling `word` a `theme_no` and a `strength`."""
+    associated = associations(_nearby_words(texts), MIN_Z)
     links = materialize(associated.where(F.col("observed") >= MIN_TOGETHER))
     weights = links.groupBy("item").agg(F.sum("weight").alias("strength"))
     words = embed(links, DIMENSIONS).join(weights, "item")
@@ -87,14 +87,12 @@ def describe_themes(posts: DataFrame, themes: int = 20, k: int = BOARD_SIZE) ->
 
     A share is out of all that day's posts, reposts and posts without a theme included.
     """
-    model = Lookup(learn_themes(posts, themes))
-    text = F.coalesce(full_text(), "text").alias("text")
-    distinct = first_deliveries(posts, utc_date("ts").alias("day"), text)
-    assigned = materialize(
-        assign_themes(distinct, model).select(
-            "theme_no", "day", F.array_distinct(HASHTAGS.find("text")).alias("tags")
-        )
-    )
+    day, text = utc_date("ts").alias("day"), F.coalesce(full_text(), "text").alias("text")
+    distinct = write_scratch_table(first_deliveries(posts, "retweeted_id", "lang", day, text))
+    # Reposts only echo, so they get a theme but do not shape one.
+    model = Lookup(learn_themes(distinct.where(F.col("retweeted_id").isNull()), themes))
+    tagged = distinct.withColumn("tags", F.array_distinct(HASHTAGS.find("text")))
+    assigned = materialize(assign_themes(tagged, model).select("theme_no", "day", "tags"))
     top_words = top_k(model.rows, ["theme_no"], k, by=["strength", "word"])
     top_tags = _typical_hashtags(assigned, k)
     daily = assigned.groupBy("theme_no", "day").agg(F.count("*").alias("post_count"))

@@ -8,15 +8,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from tagtide.models.embeddings import related_hashtags
+from tagtide.models.embeddings import hashtag_vectors, related_hashtags
 from tagtide.models.forecast import forecast_hashtag_volume, forecast_last_day
 from tagtide.models.holdout import hold_out_last_day
-from tagtide.models.recommendations import recommend_hashtags
+from tagtide.models.recommendations import recommend, recommend_hashtags
 from tagtide.models.rhythms import cluster_hashtag_rhythms
 from tagtide.models.suggestions import suggest_for_last_day, suggest_hashtags
 from tagtide.models.themes import describe_themes, discover_post_themes
 from tagtide.operators.neighbours import nearest_neighbours
 from tagtide.sources.catalog import read_table
+from tagtide.workspace import materialize
 from tests.brute_force import grouped
 from tests.support import at, frame, post, rows_of, small, stored_rows, tokens_of
 
@@ -87,6 +88,16 @@ def test_forecast_ignores_bursts_and_the_held_out_day(spark):
     assert found == [("#steady", at(days=5, hours=hour), 99, 4.0) for hour in range(24)]
 
 
+def test_days_older_than_a_fortnight_shape_the_forecast(spark):
+    rows = [
+        post(24 * day + hour, "#seasonal " * 4 * (day < 20), ts=at(days=day, hours=hour))
+        for day in range(30)
+        for hour in range(24)
+    ]
+    found = forecast_last_day(frame(spark, "posts", rows))
+    assert rows_of(found.select("predicted")) == [(4.0,)] * 24
+
+
 def test_suggestions_beat_the_most_common_labels(spark, data_dir, has_signal, is_large):
     deliveries = sorted(
         stored_rows(data_dir, "posts"), key=lambda row: row["received_at"], reverse=True
@@ -144,6 +155,17 @@ def test_recommendations_are_unused_complete_and_beat_popularity(
         assert hits > (1.15 if is_large else 1) * baseline
 
 
+def test_a_hub_with_hundreds_of_equal_companions_still_gives_affinity(spark):
+    texts = [f"#hub #c{number}" for number in range(200)] + [f"#z{number}" for number in range(20)]
+    rows = [
+        post(5 * number + copy, text, user_id=5 * number + copy)
+        for number, text in enumerate(texts)
+        for copy in range(5)
+    ]
+    found = recommend(frame(spark, "posts", [*rows, post(-1, "#hub", user_id=-1)]))
+    assert [row.token[:2] for row in found.where("user_id = -1").collect()] == ["#c"] * 10
+
+
 def test_rhythm_clusters_are_tight(spark, data_dir, has_signal):
     posts = [row for row in stored_rows(data_dir, "posts") if row["ts"]]
     hourly = Counter((token, row["ts"].hour) for row in posts for token in tokens_of(row["text"]))
@@ -210,6 +232,25 @@ def test_nearest_hashtags_share_their_subject(planted, tmp_path):
     assert all(row.token[:4] == row.neighbour[:4] and row.token != row.neighbour for row in found)
 
 
+def test_every_hashtag_with_a_word_around_it_gets_a_vector(spark):
+    texts = ["word " * 64 + "#late", "#early " + "@ann " * 100 + "word", "word #plain", "#bare 1"]
+    found = hashtag_vectors(frame(spark, "posts", [post(*row) for row in enumerate(texts)]))
+    lengths = {row.item: np.linalg.norm(row.vector) for row in found.collect()}
+    assert lengths == pytest.approx({"#late": 1, "#early": 1, "#plain": 1})
+
+
+def test_recall_holds_for_real_vectors_in_many_leaves(spark, large_sample_dir):
+    vectors = materialize(hashtag_vectors(read_table(spark, large_sample_dir, "posts")))
+    rows = vectors.collect()
+    offered = [row for row in rows if row.uses >= 5]
+    similarity = np.array([row.vector for row in rows]) @ np.array([c.vector for c in offered]).T
+    similarity[np.flatnonzero([row.uses >= 5 for row in rows]), range(len(offered))] = -2
+    tenth = dict(zip([row.item for row in rows], np.sort(similarity)[:, -10] - 1e-9, strict=True))
+    found = rows_of(nearest_neighbours(vectors, 10, vectors.uses >= 5, len(offered) // 25))
+    assert len(found) == 10 * len(rows)
+    assert np.mean([value >= tenth[item] for item, _, _, value in found]) >= 0.9
+
+
 def test_neighbours_foretell_which_hashtags_meet_on_the_held_out_day(
     spark, large_sample_dir, tmp_path
 ):
@@ -237,7 +278,8 @@ def test_every_item_gets_neighbours_from_a_few_candidates(spark, leaf_size):
 
 
 @pytest.mark.parametrize(("leaf_size", "recall"), [(4096, 1.0), (200, 0.9)])
-def test_neighbour_search_against_brute_force(spark, leaf_size, recall):
+def test_neighbour_search_against_brute_force(spark, monkeypatch, leaf_size, recall):
+    monkeypatch.setattr("tagtide.operators.neighbours._TILE_ROWS", 400)
     rng = np.random.default_rng(0)
     points = rng.normal(size=(20, 16)).repeat(60, axis=0) + 0.4 * rng.normal(size=(1200, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -249,7 +291,7 @@ def test_neighbour_search_against_brute_force(spark, leaf_size, recall):
     assert len(expected & set(rows_of(found))) >= recall * len(expected)
 
 
-def test_identical_vectors_are_divided_among_leaves(spark):
+def test_identical_vectors_all_get_neighbours(spark):
     vectors = small(
         spark, "item string, vector array<double>", [(str(n), [1.0, 0.0]) for n in range(900)]
     )
