@@ -5,9 +5,10 @@ then holds two of the shared members, so the two sets are sure to meet on a *sig
 members from one bin. Bins hold about ten members whatever the size of the set, which keeps the
 work linear and spreads a huge set over many tasks.
 
-Half of the `n` members suffice for that argument, so each set first leaves out a few of its
-most widespread members (a prefix filter; Chaudhuri et al., 2006). Accounts that are in nearly
-every set thus do not make all sets meet. Sets that meet are compared member by member.
+Widespread members, such as bots, form no such signatures, since they would make all sets meet. A
+set that has too many of them for the argument above takes an asymmetric prefix filter instead
+(Bayardo et al., 2007): it leaves out its `n - 1` commonest members, and meets the larger sets that
+hold one of the others. Sets that meet are compared member by member.
 """
 
 import math
@@ -16,12 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import Lookup, lookup, tiled_join
-from tagtide.operators.ranking import top_k
+from tagtide.operators.ordered import number_rows
 from tagtide.workspace import write_scratch_table
 
-# The most members that one set leaves out of its signatures. It does not affect results.
-MOST_LEFT_OUT = 16
-
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -35,9 +33,12 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
         raise ValueError("Sets this small could qualify with one shared member; raise min_size.")
     distinct = write_scratch_table(members.select("name", "member").distinct())
     sizes = distinct.groupBy("name").agg(F.count("*").alias("size"))
-    sets = Lookup(lookup(distinct, sizes.where(F.col("size") >= min_size), ["name"]))
-    signatures = write_scratch_table(_signatures(sets.rows, min_similarity, min_size))
-    candidates = write_scratch_table(_meetings(signatures, min_similarity))
+    large = Lookup(sizes.where(F.col("size") >= min_size))
+    sets = Lookup(large.join(distinct, ["name"]))
+    # Two members that are each in more sets than this are together in some by chance alone.
+    widespread = math.isqrt(large.count) + 1
+    met = _meetings(sets.rows, min_similarity, min_size, widespread)
+    candidates = write_scratch_table(_candidates(met, min_similarity))
 
     trials = tiled_join(candidates, sets.rows.drop("size"), ["name"])
     common = sets.join(trials, ["other", "member"], "left_semi", rename={"name": "other"})
@@ -56,44 +57,62 @@ def _least_shared(size: Column, other_size: Column, min_similarity: float) -> Co
     return F.ceil((size + other_size) * min_similarity / (1 + min_similarity) - _ROUNDING_MARGIN)
 
 
-def _signatures(sets: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
-    """List each set's signatures, with its `slack`: the shared members that may yield none."""
+def _meetings(sets: DataFrame, min_similarity: float, min_size: int, widespread: int) -> DataFrame:
+    """Give a row for each signature on which a set `name` meets a set `other`.
+
+    `slack` and `other_slack` together are how many shared members may lead to no meeting.
+    """
+    size = F.col("size")
+    needed = _least_shared(size, size, min_similarity)
+    spread = sets.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+    shareable = write_scratch_table(lookup(sets, spread, ["member"]))
+    is_widespread = F.col("sets") > widespread
+    held = Lookup(shareable.groupBy("name").agg(F.count_if(is_widespread).alias("slack")))
+    has_few = 2 * F.col("slack") < needed
+
+    pairs = write_scratch_table(
+        _member_pairs(shareable.where(~is_widespread), min_similarity, min_size)
+    )
+    singles = shareable.withColumns({"signature": F.xxhash64("member"), "bins": F.lit(0)})
+    crowded = held.join(singles, ["name"]).where(~has_few)
+    prefixes = number_rows(crowded, ["name"], [F.desc("sets"), "member"])
+    asking = held.join(pairs, ["name"]).where(has_few).select("signature", "name", "size", "slack")
+    asking = asking.union(
+        prefixes.where(F.col("row_no") >= needed).select("signature", "name", "size", needed - 1)
+    )
+    offered = pairs.union(singles.select(pairs.columns))
+    others = offered.toDF("signature", "other", "other_size", "other_slack")
+    return tiled_join(write_scratch_table(asking), others, ["signature"])
+
+
+def _member_pairs(sets: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
+    """List each set's pairs of members from one bin as a `signature`, with its number of `bins`."""
     size = F.col("size")
     smallest_partner = F.greatest(size * min_similarity, F.lit(min_size))
-    needed = _least_shared(size, smallest_partner, min_similarity)
-    half = F.shiftright(needed, 1)
+    half = F.shiftright(_least_shared(size, smallest_partner, min_similarity), 1)
     # With powers of two, members that share a bin in one set share one in every smaller set.
     bins = F.pow(2, F.length(F.bin(half)) - 1).cast("long")
-    left_out = F.least(needed - half - 1, F.lit(MOST_LEFT_OUT))
-
-    spread = sets.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    shareable = lookup(sets, spread, ["member"])
-    widespread = top_k(shareable, ["name"], MOST_LEFT_OUT, by=["sets", "member"])
-    skipped = widespread.where(F.col("rank") <= left_out).select("name", "member")
-    binned = (
-        shareable.join(skipped, ["name", "member"], "left_anti")
-        .groupBy("name", "size", F.pmod(F.xxhash64("member"), bins))
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .withColumn("slack", left_out + bins)
+    binned = sets.groupBy("name", "size", F.pmod(F.xxhash64("member"), bins)).agg(
+        F.sort_array(F.collect_list("member")).alias("members")
     )
     later = F.slice("members", F.col("place") + 2, F.array_size("members"))
+    signature = F.xxhash64("first", "second").alias("signature")
     return (
         binned.select("*", F.posexplode("members").alias("place", "first"))
         .withColumn("second", F.explode(later))
-        .select(F.xxhash64("first", "second").alias("signature"), "name", "size", "slack")
+        .select(signature, "name", "size", bins.alias("bins"))
     )
 
 
-def _meetings(signatures: DataFrame, min_similarity: float) -> DataFrame:
-    """List the pairs that share enough signatures to qualify; `other` is the larger set."""
+def _candidates(meetings: DataFrame, min_similarity: float) -> DataFrame:
+    """List the pairs that meet often enough to qualify; `other` is the larger set."""
     size, other_size = F.col("size"), F.col("other_size")
     in_order = (size < other_size) | ((size == other_size) & (F.col("name") < F.col("other")))
-    others = signatures.withColumnsRenamed({"name": "other", "size": "other_size"})
+    most_shared = F.count("*") + F.max(F.col("slack") + F.col("other_slack"))
     return (
-        tiled_join(signatures.drop("slack"), others, ["signature"])
-        .where(in_order & (size / other_size >= min_similarity))
-        .groupBy("name", "size", "other", "other_size", "slack")
-        .count()
-        .where(F.col("count") + F.col("slack") >= _least_shared(size, other_size, min_similarity))
-        .drop("slack", "count")
+        meetings.where(in_order & (size / other_size >= min_similarity))
+        .groupBy("name", "size", "other", "other_size")
+        .agg(most_shared.alias("most_shared"))
+        .where(F.col("most_shared") >= _least_shared(size, other_size, min_similarity))
+        .drop("most_shared")
     )

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tagtide.operators import similar_sets as module
 from tagtide.operators.similar_sets import similar_sets
 from tests.support import rows_of, small
 
@@ -37,6 +38,24 @@ def test_members_of_every_set_do_not_make_all_sets_meet(spark, everywhere):
     assert rows_of(found) == [("set0", "twin", 5, 1.0)]
 
 
+@pytest.mark.parametrize(("sets", "size", "bots"), [(20_000, 8, 3), (3000, 40, 18)])
+def test_meetings_stay_linear_with_almost_enough_bots_to_qualify(
+    spark, monkeypatch, sets, size, bots
+):
+    candidates, meetings = module._candidates, []
+
+    def counting(met, min_similarity):
+        meetings.append(met.count())
+        return candidates(met, min_similarity)
+
+    monkeypatch.setattr(module, "_candidates", counting)
+    # Sets come as twins, and have nothing else in common with each other but the bots.
+    member = f"if(id % {size} < {bots}, -1 - id % {size}, id div {2 * size} * {size} + id % {size})"
+    rows = spark.range(sets * size).selectExpr(f"string(id div {size})", member)
+    assert similar_sets(rows.toDF("name", "member"), 0.3, min_size=5).count() == sets // 2
+    assert meetings[0] <= 2 * sets * size
+
+
 def test_sets_too_small_for_signatures_are_refused(spark):
     with pytest.raises(ValueError, match="min_size"):
         similar_sets(small(spark, SCHEMA, []), min_similarity=0.3, min_size=2)
