@@ -41,15 +41,13 @@ def has_keyword(text: Column | str, keywords: Iterable[str]) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
 
 
-def keyword_pattern(keywords: Column | str) -> Column:
-    """Build the pattern that finds any of an array of lower-cased keywords as a whole word.
+def with_word_edges(lowered: Column | str) -> Column:
+    """Write `S` wherever a whole word may start in a lower-cased text, and `E` where one may end.
 
-    It is meant for lower-cased text. An empty array gives null.
+    A text holds a keyword as a whole word exactly if its marked form contains the keyword's.
     """
-    # A lower-cased keyword cannot hold the `\E` that would end its quoting.
-    choices = F.concat(F.lit(r"\Q"), F.array_join(keywords, r"\E|\Q"), F.lit(r"\E"))
-    template = f"(?=%1$s){_NO_WORD_BEFORE}(?:%1$s){_NO_WORD_AFTER}"
-    return F.when(F.array_size(keywords) > 0, F.format_string(template, choices))
+    marked = F.regexp_replace(lowered, f"[^{_WORD_CHARACTERS}]", "E$0S")
+    return F.concat(F.lit("S"), marked, F.lit("E"))
 
 
 def search_terms(text: Column | str) -> Column:

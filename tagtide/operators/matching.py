@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import has_keyword, keyword_pattern, search_terms
+from tagtide.functions.text import has_keyword, search_terms, with_word_edges
 from tagtide.operators.joins import Lookup
 from tagtide.operators.projection import with_computed
 
@@ -29,9 +29,9 @@ class Box(NamedTuple):
 
 @dataclass(frozen=True)
 class Subscription:
-    """What one user tracks. Without `languages`, every language is wanted."""
+    """What one user tracks. No `languages` means all, and None for `keywords` means any text."""
 
-    keywords: Sequence[str]
+    keywords: Sequence[str] | None
     languages: Sequence[str] = ("en",)
     box: Box | None = None
 
@@ -45,7 +45,7 @@ class Subscription:
 
     def by_keyword(self) -> Column:
         """Tell whether `text` holds a keyword. Never null."""
-        return has_keyword("text", self.keywords)
+        return F.lit(True) if self.keywords is None else has_keyword("text", self.keywords)
 
     def by_box(self) -> Column:
         """Tell whether `lon` and `lat` lie in the box. Never null."""
@@ -70,19 +70,19 @@ def _usable_keywords() -> Column:
 
 
 def _file_by_term(keywords: DataFrame) -> DataFrame:
-    """Add each `keyword`'s longest search `_term`, and the `_pattern` that confirms a match."""
+    """Add each `keyword`'s longest search `_term`, and the `_marked` form that confirms a match."""
     sized = F.transform(
         search_terms("keyword"), lambda term: F.struct(F.length(term), term.alias("term"))
     )
     return keywords.withColumns(
-        {"_term": F.array_max(sized).term, "_pattern": keyword_pattern(F.array("keyword"))}
+        {"_term": F.array_max(sized).term, "_marked": with_word_edges("keyword")}
     )
 
 
 def _holds_keyword() -> Column:
     """Confirm a match found by term. A keyword that is a single term needs no second look."""
     text, keyword = F.col("_lowered"), F.col("keyword")
-    in_full = text.contains(keyword) & F.regexp_like(text, "_pattern")
+    in_full = text.contains(keyword) & with_word_edges(text).contains(F.col("_marked"))
     return (keyword == F.col("_term")) | in_full
 
 
@@ -122,22 +122,15 @@ class KeywordIndex:
 class SubscriptionIndex:
     """A subscription table, filed by keyword and by map cell for an equi-join with posts.
 
-    Every entry yields to the keywords that stand before it in its subscription. A post that
-    matches in several ways thus comes out once, without a shuffle to remove duplicates.
+    There is one small entry per keyword and per cell, so neither the size of the index nor the cost
+    of a match depends on how many other keywords a subscription has.
     """
 
     def __init__(self, subscriptions: DataFrame):
-        prepared = with_computed(subscriptions, _keywords=_usable_keywords())
-        entries = self._keyword_entries(prepared).unionByName(
-            self._box_entries(prepared), allowMissingColumns=True
-        )
-        self._index = Lookup(entries)
-
-    @staticmethod
-    def _keyword_entries(subscriptions: DataFrame) -> DataFrame:
-        keywords = subscriptions.select("*", F.posexplode("_keywords").alias("_place", "keyword"))
-        earlier = keyword_pattern(F.slice("_keywords", 1, F.col("_place"))).alias("_yields_to")
-        return _file_by_term(keywords.select("subscription_id", "languages", earlier, "keyword"))
+        keyword = F.explode(_usable_keywords()).alias("keyword")
+        keywords = _file_by_term(subscriptions.select("subscription_id", "languages", keyword))
+        boxes = self._box_entries(subscriptions)
+        self.entries = Lookup(keywords.unionByName(boxes, allowMissingColumns=True))
 
     @staticmethod
     def _box_entries(subscriptions: DataFrame) -> DataFrame:
@@ -156,14 +149,14 @@ class SubscriptionIndex:
         return cells.select(
             "subscription_id",
             "languages",
-            keyword_pattern("_keywords").alias("_yields_to"),
             _cell_term(F.col("_column"), F.col("_row")).alias("_term"),
             *Box._fields,
         )
 
     def match(self, posts: DataFrame) -> DataFrame:
         """Repeat each row of `posts` once per matching `subscription_id`, adding `by_keyword`."""
-        lowered = posts.withColumn("_lowered", F.coalesce(F.lower("text"), F.lit("")))
+        numbered = posts.withColumn("_row", F.monotonically_increasing_id())
+        lowered = numbered.withColumn("_lowered", F.coalesce(F.lower("text"), F.lit("")))
         located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
         cell = F.when(located, _cell_term(_grid_line("lon"), _grid_line("lat")))
         prepared = with_computed(lowered, _words=search_terms("_lowered"), _cell=cell)
@@ -173,7 +166,9 @@ class SubscriptionIndex:
         wanted = any_language | F.array_contains("languages", F.col("lang"))
         by_keyword = F.col("keyword").isNotNull()
         holds = F.when(by_keyword, _holds_keyword()).otherwise(_inside(*map(F.col, Box._fields)))
-        is_first = F.col("_yields_to").isNull() | ~F.regexp_like("_lowered", "_yields_to")
-        near = self._index.join(terms, ["_term"]).where(wanted)
-        matches = with_computed(near, _matches=holds & is_first).where("_matches")
-        return matches.select("subscription_id", *posts.columns, by_keyword.alias("by_keyword"))
+        near = self.entries.join(terms, ["_term"]).where(wanted)
+        matches = with_computed(near, _matches=holds).where("_matches")
+        # A post that matches in several ways is reduced to one row before it is shuffled.
+        columns = [F.any_value(name).alias(name) for name in posts.columns]
+        ways = matches.groupBy("_row", "subscription_id")
+        return ways.agg(*columns, F.max(by_keyword).alias("by_keyword")).drop("_row")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tagtide.defaults import BAY_AREA, DASHBOARD_SUBSCRIPTION
 from tagtide.functions.clock import utc_date, utc_hour
 from tagtide.functions.tokens import HASHTAGS, TOKENS, TokenRule, kind_of
-from tagtide.operators.joins import lookup
+from tagtide.operators.joins import Lookup, lookup
 from tagtide.operators.matching import KeywordIndex, Subscription, SubscriptionIndex
 from tagtide.operators.occurrences import dated, hashtags
 from tagtide.operators.projection import with_computed
 from tagtide.operators.ranking import BOARD_SIZE, count_by, leaderboard, top_k
 from tagtide.sources.catalog import read_table
-from tagtide.workspace import materialize
+from tagtide.workspace import materialize, shuffle_partitions
 
 
 def _with_found(posts: DataFrame, rule: TokenRule) -> DataFrame:
@@ -64,14 +64,15 @@ def hourly_keyword_volume(posts: DataFrame, subscriptions: DataFrame) -> DataFra
     matching = index.match(hourly).groupBy("keyword", "hour_start").agg(
         F.count_distinct("post_id").alias("post_count")
     )
-    hours = materialize(
+    hours = Lookup(
         hourly.groupBy("hour_start")
         .agg(F.count_distinct("post_id").alias("all_posts"))
         .withColumn("day", utc_date("hour_start"))
     )
     # Each keyword gets the list of days, which the calendar bounds, and joins to their hours.
-    days = hours.select(F.collect_set("day")).scalar()
-    axis = index.keywords().withColumn("day", F.explode(days)).join(hours, "day")
+    days = hours.rows.select(F.collect_set("day")).scalar()
+    keywords = index.keywords().repartition(shuffle_partitions(posts.sparkSession), "keyword")
+    axis = hours.join(keywords.withColumn("day", F.explode(days)), ["day"])
     filled = axis.join(matching, ["keyword", "hour_start"], "left").fillna({"post_count": 0})
     share = F.col("post_count") / F.col("all_posts")
     return filled.select("keyword", "hour_start", "post_count", share.alias("post_share"))

@@ -14,9 +14,9 @@ from tagtide.functions.clock import floor_div, utc_date, utc_hour
 from tagtide.functions.text import (
     clean_text,
     has_keyword,
-    keyword_pattern,
     plain_words,
     search_terms,
+    with_word_edges,
 )
 from tagtide.functions.tokens import HASHTAGS_OF_ANY_LENGTH, TOKENS, TokenRule, mentioned_accounts
 from tests.support import small, tokens_of
@@ -58,11 +58,11 @@ def test_account_names_end_at_punctuation(spark):
 def test_both_keyword_tests_mean_whole_word(spark, keyword, texts):
     pattern = rf"(?<![\p{{L}}\p{{N}}_]){regex.escape(keyword)}(?![\p{{L}}\p{{N}}_])"
     expected = [bool(regex.search(pattern, text.lower())) for text in texts]
-    by_pattern = F.regexp_like(F.lower(VALUE), keyword_pattern(F.lit([keyword])))
+    by_edges = with_word_edges(F.lower(VALUE)).contains(with_word_edges(F.lit(keyword)))
     missing_terms = F.array_except(search_terms(F.lit(keyword)), search_terms(F.lower(VALUE)))
     assert evaluate(spark, has_keyword(VALUE, [keyword.upper()]), texts) == expected
-    assert evaluate(spark, by_pattern, texts) == expected
-    assert evaluate(spark, by_pattern & (F.array_size(missing_terms) == 0), texts) == expected
+    assert evaluate(spark, by_edges, texts) == expected
+    assert evaluate(spark, by_edges & (F.array_size(missing_terms) == 0), texts) == expected
 
 
 def test_a_sign_is_a_search_term_only_if_it_touches_no_word(spark):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import on_days, utc_date
+from tagtide.operators.matching import SubscriptionIndex
 from tagtide.plans import leaderboards, snapshots, topic_logs, vocabulary
 from tagtide.plans.feed import find_rejects
-from tagtide.plans.subscriptions import subscription_leaderboards
+from tagtide.plans.subscriptions import keyword_hourly_volume, subscription_leaderboards
 from tagtide.sources.catalog import read_table
 from tagtide.sources.tables import KeyedTable
 from tagtide.workspace import new_run_folder
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, frame, post, rows_of, session_settings
 
 
 def test_a_leaderboard_prunes_pushes_down_and_never_sorts_the_vocabulary(spark, sample_dir):
@@ -67,6 +68,23 @@ def test_large_subscriptions_are_not(spark, sample_dir):
     assert "SortMergeJoin" in executed_plan(subscription_leaderboards(spark, sample_dir))
 
 
+def test_a_long_keyword_list_makes_a_small_index_and_no_pattern_per_row(spark):
+    keywords = [f"word{number} more" for number in range(400)]
+    subscription = {"subscription_id": 1, "keywords": keywords}
+    index = SubscriptionIndex(frame(spark, "subscriptions", [subscription]))
+    assert sum(len(str(tuple(row))) for row in index.entries.rows.collect()) < 100 * len(keywords)
+    posts = [*[post(1, "word0 more, word399 more")] * 2, post(2, "word399 moreover")]
+    matches = index.match(frame(spark, "posts", posts)).select("post_id")
+    assert rows_of(matches) == [(1,), (1,)]
+    assert not re.search("RLIKE|REGEXP_LIKE", executed_plan(matches), re.IGNORECASE)
+
+
+def test_the_grid_of_keywords_and_hours_is_not_made_day_by_day(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(keyword_hourly_volume(spark, sample_dir))
+    assert not re.search(r"hashpartitioning\(day#\d+, \d+\)", plan)
+
+
 def test_a_small_change_does_not_make_readers_shuffle_a_keyed_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
     for version, size in enumerate([1000, 3]):
