@@ -127,23 +127,54 @@ def propagate_labels(graph: Graph, steps: int) -> DataFrame:
 def core_numbers(graph: Graph) -> DataFrame:
     """Return each `vertex` with its `degree` and exact `core` number. Edges must run both ways.
 
-    Starting from the degrees, every vertex repeatedly takes the h-index of its neighbours'
-    values, which falls to the core number (Montresor et al., "Distributed k-Core Decomposition").
+    A change would travel along a chain of vertices with two neighbours one step at a time. All
+    vertices of a chain have the same core number, so each chain is first shrunk to one of them.
+    """
+    degrees = Lookup(graph.degrees().select("vertex", F.col("out_degree").alias("degree")))
+    inner = graph.edges.where(F.col("src") < F.col("dst"))
+    for end in ("src", "dst"):
+        inner = degrees.join(inner, [end], rename={"vertex": end})
+        inner = inner.where(F.col("degree") == 2).drop("degree")
+    chains = Lookup(connected_components(inner))
+    edges = graph.edges
+    for end in ("src", "dst"):
+        moved = chains.join(edges, [end], "left", {"vertex": end})
+        edges = moved.withColumn(end, F.coalesce("component", end)).drop("component")
+    with Graph(edges.where(F.col("src") != F.col("dst"))) as shrunk:
+        cores = _lower_to_cores(shrunk)
+
+    members = chains.join(degrees.rows, ["vertex"], "left")
+    members = members.withColumn("component", F.coalesce("component", "vertex"))
+    # A chain that is a ring has shrunk to nothing.
+    return cores.join(members, ["component"], "left", {"vertex": "component"}).select(
+        "vertex", "degree", F.coalesce("core", F.lit(2)).alias("core")
+    )
+
+
+def _lower_to_cores(graph: Graph) -> Lookup:
+    """Give each `vertex` its `core` number; an edge that is there twice counts twice.
+
+    Starting from its degree, a vertex takes the h-index of its neighbours' values whenever one of
+    them has fallen. That ends at the core numbers (Montresor et al., "Distributed k-Core
+    Decomposition"), and after the first steps only the few edges around a change carry messages.
     """
-    degrees = graph.edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("core"))
-    total = F.sum("core")
     # The window sees a histogram: one row per distinct value, however many neighbours share it.
-    from_highest = Window.partitionBy("vertex").orderBy(F.desc("core"))
+    from_highest = Window.partitionBy("asker").orderBy(F.desc("core"))
     supported = F.least("core", F.sum("count").over(from_highest))
-    h_index = [F.sum("count").alias("degree"), F.max("supported").alias("core")]
-    state = Lookup(degrees, total=total)
+    degrees = graph.edges.groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("core"))
+    state = Lookup(degrees)
+    heard = graph.send(state).withColumnRenamed("vertex", "asker")
     while True:
-        before = state.metrics["total"]
-        histogram = graph.send(state).groupBy("vertex", "core").count()
-        lowered = histogram.withColumn("supported", supported).groupBy("vertex").agg(*h_index)
-        state = Lookup(lowered, total=total)
-        if state.metrics["total"] == before:
-            return state.rows
+        histogram = heard.groupBy("asker", "core").count().withColumn("core", supported)
+        h_indexes = histogram.groupBy("asker").agg(F.max("core"))
+        versions = state.rows.select("vertex", "core").union(h_indexes).groupBy("vertex")
+        fell = (F.min("core") < F.max("core")).alias("fell")
+        state = Lookup(versions.agg(F.min("core").alias("core"), fell), fallen=F.count_if("fell"))
+        if not state.metrics["fallen"]:
+            return state
+        stirred = graph.send(Lookup(state.rows.where("fell").select("vertex"))).distinct()
+        questions = graph.send(Lookup(stirred.withColumn("asker", F.col("vertex"))))
+        heard = state.join(questions, ["vertex"])
 
 
 def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:

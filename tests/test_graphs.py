@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 import regex
@@ -12,6 +13,8 @@ from tagtide.operators import graph
 from tagtide.plans.cooccurrence import hashtag_core_numbers
 from tagtide.plans.mentions import mention_communities, mention_hops, mention_influence
 from tagtide.plans.subscriptions import expand_tracked_hashtags
+from tagtide.sources.folders import FileSystem
+from tagtide.workspace import shared_folder
 from tests import brute_force
 from tests.support import lose_executor_data, rows_of, small, stored_rows, tokens_of
 
@@ -126,11 +129,34 @@ def test_iteration_survives_losing_the_executors_before_every_step(spark, shapes
 
 def test_planning_does_not_stall_on_a_graph_that_needs_many_steps(spark):
     chain = spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst")
-    sizes = graph.connected_components(chain).groupBy("component").count()
+    sizes = graph.connected_components(chain, task_edges=0).groupBy("component").count()
     assert rows_of(sizes) == [(0, 200_001)]
 
 
-def test_components_follow_a_chain_of_thousands(spark):
+@pytest.mark.parametrize("task_edges", [300, 10**6])
+def test_components_follow_a_chain_of_thousands(spark, task_edges):
     chain = [str(number) for number in Random(0).sample(range(3000), 3000)]
-    found = graph.connected_components(small(spark, EDGES, pairwise(chain)))
+    folder = shared_folder(spark)
+    scratch_before = FileSystem(spark, folder).names(folder, "scratch-*")
+    found = graph.connected_components(small(spark, EDGES, pairwise(chain)), task_edges)
     assert dict(rows_of(found)) == dict.fromkeys(chain, "0")
+    assert FileSystem(spark, folder).names(folder, "scratch-*") == scratch_before
+
+
+def test_long_chains_cost_core_numbers_a_few_steps(spark, monkeypatch):
+    def path(name, length):
+        return [f"{name}{number}" for number in range(length)]
+
+    edges = [
+        *combinations(path("clique", 6), 2),
+        *pairwise(["clique0", *path("tail", 1000)]),
+        *pairwise(["clique1", *path("stem", 50), "knot", *path("loop", 50), "knot"]),
+        *pairwise([*path("ring", 50), "ring0"]),
+        *pairwise(path("line", 50)),
+    ]
+    send = Mock(side_effect=graph.Graph.send)
+    monkeypatch.setattr(graph.Graph, "send", lambda *arguments: send(*arguments))
+    with graph.Graph(graph.both_ways(small(spark, EDGES, edges))) as undirected:
+        cores = {row.vertex: row.core for row in graph.core_numbers(undirected).collect()}
+    assert cores == brute_force.core_numbers(edges)
+    assert send.call_count < 10
