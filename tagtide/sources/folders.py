@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         self._fs = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _glob(self, folder: str, pattern: str) -> Any:
@@ -31,6 +33,18 @@ class FileSystem:
         """Return the bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path_type(path)).getLength()
 
+    def read_note(self, path: str) -> str | None:
+        """Return the text of a small file, or None if it is missing."""
+        if not self._fs.exists(file := self._path_type(path)):
+            return None
+        with closing(self._fs.open(file)) as stream:
+            return bytes(self._streams.readFullyToByteArray(stream)).decode()
+
+    def write_note(self, path: str, text: str) -> None:
+        """Write a small file, replacing any that is there."""
+        with closing(self._fs.create(self._path_type(path), True)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def make(self, folder: str) -> None:
         """Create a folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path_type(folder))

@@ -5,8 +5,9 @@ A failed write leaves the table as it was, and a write whose label is already th
 which is what makes a retried micro-batch harmless. `first` is the oldest commit that the
 folder stands for: 1 for a replacement, its own number for a plain append.
 
-A table has one writer at a time. Like Spark's streaming checkpoints, it needs a file system
-that renames atomically.
+A table has one writer at a time, which signs the note `_writer`. As long as its name stands there
+it knows all commits without listing them. Like Spark's streaming checkpoints, a table needs a file
+system that renames atomically.
 """
 
 import uuid
@@ -82,6 +83,9 @@ class Table:
         self._columns = [_quoted(name) for name in self.schema.names]
         self._files = FileSystem(spark, path)
         self._made_here: set[Commit] = set()
+        self._signature: str | None = None
+        self._labels: set[str] = set()
+        self._last_number = 0
 
     def read(self) -> DataFrame:
         """Return the table as it stands now; later commits do not change the result."""
@@ -97,15 +101,19 @@ class Table:
         last = self.last_commit()
         return self._combine([last] if last else [])
 
+    def read_commit(self, label: str) -> DataFrame:
+        """Return only the rows of the live commit with this label."""
+        return self._combine([commit for commit in self._live() if commit.label == label])
+
     def has(self, label: str) -> bool:
-        """Tell whether a write with this label was committed."""
-        digits = "?" * 10
-        return self._files.last_name(self.path, f"commit={digits}-{digits}-{label}") is not None
+        """Tell the writer whether a write with this label was committed."""
+        self._take_over()
+        return label in self._labels
 
     def next_number(self) -> int:
-        """Return the number that the next commit will get."""
-        last = self.last_commit()
-        return last.number + 1 if last else 1
+        """Tell the writer the number that its next commit will get."""
+        self._take_over()
+        return self._last_number + 1
 
     def append(self, rows: DataFrame, label: str | None = None) -> Self:
         """Add `rows`, unless `label` was committed before."""
@@ -139,6 +147,16 @@ class Table:
         """List the folders that make up the table. Any other commit folder is superseded."""
         return [f"{self.path}/{commit.name}" for commit in self._live()]
 
+    def _take_over(self) -> None:
+        """Become the table's writer and learn its commits, unless that is so already."""
+        note = f"{self.path}/_writer"
+        if self._signature is None or self._files.read_note(note) != self._signature:
+            commits = [Commit.parse(name) for name in self._files.names(self.path, "commit=*")]
+            self._labels = {commit.label for commit in commits}
+            self._last_number = commits[-1].number if commits else 0
+            self._signature = uuid.uuid4().hex
+            self._files.write_note(note, self._signature)
+
     def _live(self) -> list[Commit]:
         live: list[Commit] = []
         commits = map(Commit.parse, self._files.names(self.path, "commit=*"))
@@ -183,7 +201,11 @@ class Table:
         # Superseded folders stay until the next superseding write, for readers that are still
         # on them. Folders from earlier runs are never removed.
         spent = self._made_here - set(self._live()) if commit.first < commit.number else set()
+        # If the move reports a failure, it is open whether it happened, until the next listing.
+        signature, self._signature = self._signature, None
         self._files.move(staged, f"{self.path}/{commit.name}")
+        self._signature, self._last_number = signature, commit.number
+        self._labels.add(commit.label)
         self._made_here = (self._made_here - spent) | {commit}
         for old in spent:
             self._files.remove(f"{self.path}/{old.name}")

@@ -1,12 +1,14 @@
 """Committed Parquet tables: atomic, repeatable, and compact over many commits."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.sources import tables
+from tagtide.sources.folders import FileSystem
 from tagtide.sources.tables import KeyedTable, RollupTable, Table, save
 from tests.support import rows_of, small
 
@@ -24,6 +26,16 @@ def test_a_label_is_committed_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path)).select("value")) == [(1,), (3,), (4,)]
 
 
+def test_a_writer_lists_the_commits_only_when_another_has_written(spark, tmp_path):
+    first, second = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
+    first.append(spark.range(1), "a")
+    with patch.object(FileSystem, "_glob", side_effect=AssertionError("listed")):
+        first.append(spark.range(1), "a").append(spark.range(1), "b")
+    second.append(spark.range(1), "c")
+    first.append(spark.range(1), "c").append(spark.range(1), "d")
+    assert first.labels() == ["a", "b", "c", "d"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint").replace(spark.range(2))
     failing = spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())
