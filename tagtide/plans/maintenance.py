@@ -3,6 +3,7 @@
 Every operation can be run again after a failure, or by mistake, without changing the outcome.
 """
 
+import logging
 from datetime import date
 from typing import Self
 
@@ -13,6 +14,7 @@ from tagtide.functions.clock import on_days, start_of_day, utc_date
 from tagtide.functions.json_values import integer_at
 from tagtide.operators.joins import Lookup, lookup
 from tagtide.operators.occurrences import dated, envelope_tokens, tokens
+from tagtide.operators.ordered import merge_intervals, offset_block
 from tagtide.operators.projection import with_computed, with_document
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import SCHEMAS, read_table
@@ -20,6 +22,8 @@ from tagtide.sources.feed import as_post
 from tagtide.sources.tables import KeyedTable, RollupTable, Table, save
 from tagtide.workspace import cached, new_run_folder
 
+log = logging.getLogger(__name__)
+
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
@@ -33,16 +37,23 @@ def _outcome_after_change(before: Column) -> Column:
 
 
 class MergedTotals:
-    """All-time totals that start from saved ones and take in the envelope topics piece by piece."""
+    """All-time totals that start from saved ones and take in the envelope topics piece by piece.
+
+    Every merge records the ranges of offsets that it adds, so records may come in any order.
+    """
+
+    _BLOCK = ("topic", "partition_no", "block")
+    _OFFSETS_PER_BLOCK = 4096
 
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = KeyedTable(
             spark, f"{folder}/totals", "token string, frequency bigint, outcome string", ["token"]
         )
-        self._offsets = Table(
+        self._ranges = Table(
             spark,
-            f"{folder}/offsets",
-            "merge_id string, topic string, partition_no bigint, merged_to bigint",
+            f"{folder}/ranges",
+            "merge_no bigint, attempt_no bigint, topic string, partition_no bigint, block bigint, "
+            "ranges array<struct<first: bigint, last: bigint>>",
             compact=True,
         )
 
@@ -51,10 +62,10 @@ class MergedTotals:
         return self._totals.read()
 
     def merged_offsets(self) -> DataFrame:
-        """Return the highest offset that the totals include, per topic and partition."""
-        last = self._totals.last_commit()
-        current = F.col("merge_id") == (last.label if last else _SEED)
-        return self._offsets.read().where(current).drop("merge_id")
+        """Return the `first` and `last` offset of each range that the totals include."""
+        partition = self._BLOCK[:-1]
+        ranges = self._merged().select(*partition, F.inline("ranges"))
+        return merge_intervals(ranges, partition, "first", "last", F.lit(1))
 
     def seed(self, saved: DataFrame) -> Self:
         """Start from a copy of `saved`, unless the table exists already."""
@@ -62,27 +73,42 @@ class MergedTotals:
             self._totals.upsert(saved.withColumn("outcome", F.lit(KEPT)), _SEED)
         return self
 
+    def _merged(self) -> DataFrame:
+        """Return each block's `ranges` from the last attempt at every merge that was committed."""
+        last = self._totals.last_commit()
+        recorded = self._ranges.read().where(F.col("merge_no") <= (last.number if last else 0))
+        attempts = recorded.groupBy("merge_no").agg(F.max("attempt_no").alias("attempt_no"))
+        valid = recorded.join(attempts, "attempt_no", "left_semi")
+        return valid.groupBy(*self._BLOCK).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+
     def merge(self, records: DataFrame) -> Self:
-        """Add the tokens of the `records` that lie beyond the merged offsets."""
-        partition = ["topic", "partition_no"]
-        ranges = Lookup(
-            records.groupBy(*partition)
-            .agg(F.max("offset_no").alias("latest"))
-            .join(self.merged_offsets().withColumnRenamed("merged_to", "after"), partition, "full")
-            .select(*partition, "after", F.greatest("after", "latest").alias("merged_to")),
-            digest=F.hex(F.bit_xor(F.xxhash64(*partition, "merged_to"))),
+        """Add the tokens of the `records` whose offsets are not merged yet."""
+        offset_no = F.col("offset_no")
+        in_ranges = F.exists("ranges", lambda span: offset_no.between(span.first, span.last))
+        blocked = records.withColumn("block", offset_block(self._OFFSETS_PER_BLOCK))
+        positions = lookup(blocked, self._merged(), self._BLOCK, "left")
+        unmerged = positions.where(F.col("ranges").isNull() | ~in_ranges).select(
+            *self._BLOCK, offset_no.alias("first"), offset_no.alias("last")
+        )
+        new = Lookup(
+            merge_intervals(unmerged, self._BLOCK, "first", "last", F.lit(1))
+            .groupBy(*self._BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges")),
+            digest=F.hex(F.bit_xor(F.xxhash64(*self._BLOCK, "ranges"))),
         )
-        # A merge is named after the offsets that it reaches, so a repeat is recognised.
-        merge_id = ranges.metrics["digest"]
-        if merge_id is None or self._totals.has(merge_id):
+        if not new.count:
             return self
-        # The offsets go first. They take effect only when the totals are committed under the
-        # same name, so a failure in between leaves both as they were.
-        self._offsets.append(ranges.rows.withColumn("merge_id", F.lit(merge_id)), merge_id)
-
-        offset_no, after = F.col("offset_no"), F.col("after")
-        in_range = (after.isNull() | (offset_no > after)) & (offset_no <= F.col("merged_to"))
-        fresh = ranges.join(records, partition).where(in_range)
+        # The ranges go first. They take effect only when the totals are committed under the same
+        # number, so a failure in between leaves both as they were.
+        numbers = {"merge_no": self._totals.next_number(), "attempt_no": self._ranges.next_number()}
+        merge_id = f"{numbers['merge_no']}-{new.metrics['digest']}"
+        last_attempt = self._ranges.last_commit()
+        if not (last_attempt and last_attempt.label.startswith(f"{merge_id}-")):
+            columns = {name: F.lit(number).cast("long") for name, number in numbers.items()}
+            label = f"{merge_id}-{numbers['attempt_no']}"
+            self._ranges.append(new.rows.withColumns(columns), label)
+
+        fresh = new.join(blocked, self._BLOCK).where(in_ranges)
         added = envelope_tokens(fresh).groupBy("token").agg(F.count("*").alias("added"))
         changed = added.join(self.read(), "token", "left").select(
             "token",
@@ -184,6 +210,7 @@ class DailyCounts:
             compact=False,
         )
         self._undated = Table(spark, f"{folder}/quarantine", SCHEMAS["posts"])
+        self._loads = Table(spark, f"{folder}/loads", "load date, loaded_rows bigint")
 
     def read(self) -> DataFrame:
         """Return the `frequency` per day, kind and token, and the `last_load` that added to it."""
@@ -193,17 +220,31 @@ class DailyCounts:
         """Return the posts that could not be counted because they have no creation time."""
         return self._undated.read()
 
+    def missed(self, posts: DataFrame) -> DataFrame:
+        """Return each `load` whose day has more rows in `posts` now, with the `missed_rows`."""
+        landed = posts.where(self._is_loaded()).groupBy(utc_date("received_at").alias("load"))
+        missed_rows = (F.col("count") - F.col("loaded_rows")).alias("missed_rows")
+        compared = landed.count().join(self._loads.read(), "load").select("load", missed_rows)
+        return compared.where(F.col("missed_rows") > 0)
+
+    def _is_loaded(self) -> Column:
+        return on_days("received_at", map(date.fromisoformat, self._counts.labels()))
+
     def load(self, posts: DataFrame, before: date | None = None) -> Self:
         """Commit, oldest first, each day of arrival in `posts` that is not loaded yet.
 
         A day is loaded once, so it must be complete; `before` leaves out days still arriving.
-        Any number of days is counted in one pass.
+        Rows that land for it later are not counted, but logged as a warning. Any number of days is
+        counted in one pass.
         """
-        loaded = map(date.fromisoformat, self._counts.labels())
-        pending = posts.where(~on_days("received_at", loaded))
+        for day, rows in sorted(self.missed(posts).collect()):
+            log.warning("%d rows landed for %s after it was loaded, and are not counted", rows, day)
+        pending = posts.where(~self._is_loaded())
         if before is not None:
             pending = pending.where(F.col("received_at") < start_of_day(before))
         load = utc_date("received_at")
+        sizes = pending.groupBy(load.alias("load")).agg(F.count("*").alias("loaded_rows"))
+        self._loads.append_each(sizes, F.col("load").cast("string"))
         self._undated.append_each(pending.where(F.col("ts").isNull()), load.cast("string"))
         found = tokens(dated(pending), load.alias("last_load"), utc_date("ts").alias("day"))
         increments = count_by(found, "last_load", "day", "kind", "token")

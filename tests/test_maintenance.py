@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.plans.feed import write_typed_feed
@@ -10,7 +11,9 @@ from tagtide.plans.snapshots import write_entry_history
 from tagtide.sources.catalog import SCHEMAS
 from tagtide.sources.tables import Table
 from tests.support import (
+    InjectedCrash,
     at,
+    crash_after_each_commit,
     envelopes,
     frame,
     messages,
@@ -33,7 +36,7 @@ def test_overlapping_and_crashing_merges_count_each_record_once(spark, tmp_path)
 
     assert run_despite_crashes(lambda: merge(log[:2])) == 3
     totals = merge(log[1:])
-    assert rows_of(totals.merged_offsets()) == [("hashtag", 0, 2)]
+    assert rows_of(totals.merged_offsets()) == [("hashtag", 0, 0, 2)]
     assert rows_of(totals.read()) == [
         ("#idle", 1, "kept"),
         ("#new", 2, "inserted"),
@@ -42,6 +45,30 @@ def test_overlapping_and_crashing_merges_count_each_record_once(spark, tmp_path)
     ]
 
 
+def test_records_that_fill_a_gap_count_once_also_after_an_abandoned_merge(spark, tmp_path):
+    log = envelopes("#first", "#second", "#third", "#fourth", first_offset=4094)
+
+    def merge(*places):
+        records = frame(spark, "envelope_records", [log[place] for place in places])
+        return MergedTotals(spark, str(tmp_path)).merge(records)
+
+    merge(0, 2)
+    with crash_after_each_commit(), pytest.raises(InjectedCrash):
+        merge(3)
+    assert run_despite_crashes(lambda: merge(0, 1, 2)) == 2
+    totals = merge(0, 1, 2, 3)
+    assert rows_of(totals.read().select("frequency")) == [(1,)] * 4
+    assert rows_of(totals.merged_offsets()) == [("hashtag", 0, 4094, 4097)]
+
+
+def test_rows_that_land_for_a_loaded_day_are_reported(spark, tmp_path, caplog):
+    rows, counts = [post(number, "#one") for number in range(3)], DailyCounts(spark, str(tmp_path))
+    counts.load(frame(spark, "posts", rows[:1]))
+    assert "landed" not in caplog.text
+    counts.load(frame(spark, "posts", rows))
+    assert "2 rows landed for 2024-02-26 after it was loaded" in caplog.text
+
+
 def test_the_latest_delivery_wins_whichever_feed_is_merged_last(spark, tmp_path):
     archived = [post(1, "tied", received_at=at(seconds=5)), post(2, "late", received_at=at(days=1))]
     newer = messages([raw_post("newer", post_id=number) for number in (1, 2, 3)], first_id=5)
@@ -79,7 +106,7 @@ def test_a_daily_load_writes_only_the_days_that_it_touches(spark, tmp_path):
         return DailyCounts(spark, str(tmp_path)).load(frame(spark, "posts", rows), before)
 
     assert load(before=date(2024, 2, 27)).read().select(F.sum("frequency")).first()[0] == 1
-    assert run_despite_crashes(load) == 3
+    assert run_despite_crashes(load) == 5
     counts = load()
     assert rows_of(counts.read().select("day", "frequency", "last_load")) == [
         (date(2024, 2, 26), 3, date(2024, 2, 28)),
