@@ -12,12 +12,17 @@ from tagtide.sources.folders import FileSystem
 from tagtide.sources.tables import Table
 
 
-def as_records(rows: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
-    """Project `rows` to the `record_key` and `record_value` bytes that `publish` takes."""
-    key = F.lit(None) if key is None else key
+def as_records(
+    rows: DataFrame, value: Column, key: Column | None = None, identity: Column | None = None
+) -> DataFrame:
+    """Project `rows` to the `record_key` and `record_value` bytes that `publish` takes.
+
+    `identity` tells a record from the others of its batch, and is the same when that is retried.
+    """
     return rows.select(
-        key.cast("string").cast("binary").alias("record_key"),
+        F.lit(key).cast("string").cast("binary").alias("record_key"),
         value.cast("string").cast("binary").alias("record_value"),
+        F.lit(identity).cast("string").alias("identity"),
     )
 
 
@@ -50,14 +55,25 @@ class FileTopics:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._logs: dict[str, Table] = {}
 
     def _log(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", RECORD_SCHEMA)
+        if name not in self._logs:
+            self._logs[name] = Table(self.spark, f"{self.root}/{name}", RECORD_SCHEMA)
+        return self._logs[name]
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Return everything that the topics hold now."""
         return reduce(DataFrame.unionByName, [self._log(name).read() for name in names])
 
+    def labels(self, name: str) -> list[str]:
+        """List the labels of a topic's batches, oldest first."""
+        return self._log(name).labels()
+
+    def batch(self, name: str, label: str) -> DataFrame:
+        """Return the records that were published under a label."""
+        return self._log(name).read_commit(label)
+
     def last_batch(self, name: str) -> DataFrame:
         """Return the records that were published last."""
         return self._log(name).read_last_commit()
@@ -91,52 +107,76 @@ class FileTopics:
 class KafkaTopics:
     """Topics on a Kafka cluster, through Spark's `spark-sql-kafka-0-10` connector.
 
-    `options` go to the connector as they are. Kafka output is at least once: a retried batch is
-    published again, which is harmless for leaderboards but counts the batch's texts twice.
+    `options` go to the connector as they are. Kafka output is at least once, so every record has
+    an id in a header, and reading drops the records whose id has come before. A stream remembers
+    the ids in its state: for good, or for `retry_window`, such as "1 day". The window also drops
+    records that are read that much later than newer ones, so make it longer than any backlog.
     """
 
     FORMAT = "kafka"
+    ID_HEADER = "record_id"
+    _RECORDS_PER_CORE = 2_000_000
 
     def __init__(
-        self, spark: SparkSession, bootstrap_servers: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        bootstrap_servers: str,
+        options: Mapping[str, str] | None = None,
+        retry_window: str | None = None,
     ):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
+        self.retry_window = retry_window
 
-    @staticmethod
-    def _as_log(rows: DataFrame) -> DataFrame:
-        return rows.select(
+    def _as_log(self, rows: DataFrame) -> DataFrame:
+        sent_id = F.get(F.filter("headers", lambda header: header.key == self.ID_HEADER), 0).value
+        # A record from another producer has only its position to go by.
+        record_id = F.coalesce(sent_id.cast("string"), F.concat_ws("@", "offset", "partition"))
+        records = rows.select(
             F.col("offset").alias("offset_no"),
             "topic",
             F.col("partition").cast("long").alias("partition_no"),
             F.col("timestamp").alias("sent_at"),
             F.col("key").alias("record_key"),
             F.col("value").alias("record_value"),
+            record_id.alias("record_id"),
         )
+        same = ["topic", "record_id"]
+        if records.isStreaming and self.retry_window:
+            recent = records.withWatermark("sent_at", self.retry_window)
+            return recent.dropDuplicatesWithinWatermark(same).drop("record_id")
+        return records.dropDuplicates(same).drop("record_id")
 
     def _subscription(self, names: Sequence[str]) -> dict[str, str]:
         # Without `minPartitions`, a topic with one busy partition would be parsed by one task.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         defaults = {"startingOffsets": "earliest", "minPartitions": tasks}
-        return {**defaults, **self.options, "subscribe": ",".join(names)}
+        return {**defaults, **self.options, "includeHeaders": "true", "subscribe": ",".join(names)}
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Return everything that the topics hold now."""
         return self._as_log(self.spark.read.load(format=self.FORMAT, **self._subscription(names)))
 
     def stream(self, names: Sequence[str], tolerate_loss: bool = False) -> DataFrame:
-        """Follow the topics; with `tolerate_loss`, carry on when offsets have expired."""
-        reader = self.spark.readStream.option("failOnDataLoss", not tolerate_loss)
+        """Follow the topics in bounded batches; with `tolerate_loss`, skip expired offsets."""
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.options(
+            failOnDataLoss=not tolerate_loss, maxOffsetsPerTrigger=self._RECORDS_PER_CORE * cores
+        )
         return self._as_log(reader.load(format=self.FORMAT, **self._subscription(names)))
 
     def publish(self, name: str, records: DataFrame, label: str, ordered: bool = False) -> None:
-        """Append one batch. Consumers can spot a retry by the label in the `batch` header."""
-        header = F.struct(F.lit("batch").alias("key"), F.lit(label.encode()).alias("value"))
-        outgoing = records.select(
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
-            F.array(header).alias("headers"),
-        )
+        """Append one batch. A record's id is the label with its identity, or else its place."""
         if ordered:
-            outgoing = outgoing.coalesce(1).withColumn("partition", F.lit(0))
+            records = records.coalesce(1).withColumn("partition", F.lit(0))
+        # The content guards against a retry that has its records in other places.
+        place = F.concat_ws("/", "place", F.xxhash64("record_key", "record_value"))
+        record_id = F.concat(F.lit(f"{label}/"), F.coalesce("identity", place)).cast("binary")
+        header = F.struct(F.lit(self.ID_HEADER).alias("key"), record_id.alias("value"))
+        outgoing = (
+            records.withColumn("place", F.monotonically_increasing_id())
+            .withColumn("headers", F.array(header))
+            .withColumnsRenamed({"record_key": "key", "record_value": "value"})
+            .drop("place", "identity")
+        )
         outgoing.write.save(format=self.FORMAT, mode="append", topic=name, **self.options)

@@ -1,20 +1,29 @@
 """Both topic transports. Kafka is checked against a made-up stand-in for its connector."""
 
 import json
+import pickle
+import time
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 from pyspark.sql.types import StructType
 
+from tagtide.functions.wire import encode_envelope
 from tagtide.sources.catalog import RECORD_SCHEMA
+from tagtide.sources.folders import FileSystem
 from tagtide.sources.topics import FileTopics, KafkaTopics, as_records
+from tagtide.streaming.totals import RunningTotals
 from tests.support import rows_of
 
 
@@ -38,57 +47,107 @@ def test_file_topics_keep_order_and_drop_retries(spark, tmp_path):
     assert len(set(rows_of(positions))) == 106
 
 
-def stand_in_connector():
-    """Build a source with Kafka's columns that echoes its options and files what it is sent."""
+def test_publishing_does_not_list_the_earlier_batches(spark, tmp_path):
+    topics = FileTopics(spark, str(tmp_path))
+    topics.publish("one", numbers(spark, 0, 1), "a")
+    with patch.object(FileSystem, "_glob", side_effect=AssertionError("listed")):
+        topics.publish("one", numbers(spark, 1, 2), "b")
+    assert topics.labels("one") == ["a", "b"]
+
+
+def stand_in_connector(folder: Path):
+    """Build a source with Kafka's columns that keeps its records and last options in a folder."""
+
+    def stored(options):
+        (folder / "options.json").write_text(json.dumps(options))
+        files = sorted(folder.glob("*.sent"))
+        rows = [row for file in files for row in pickle.loads(file.read_bytes())]
+        sent_at = datetime(2024, 1, 1, tzinfo=UTC)
+        return [(*row[:4], 2**40 + place, sent_at, row[4]) for place, row in enumerate(rows)]
 
-    class Echo(DataSourceReader, DataSourceWriter):
+    class Log(DataSourceReader, DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
 
         def read(self, partition):
-            sent_at = datetime(2024, 1, 1, tzinfo=UTC)
-            yield b"key", json.dumps(self.options).encode(), "one", 3, 2**40, sent_at
+            yield from stored(self.options)
 
         def write(self, iterator):
-            rows = [[row.key.decode(), row.value.decode(), row.partition] for row in iterator]
-            Path(
-                self.options["kafka.client.id"], self.options["topic"]
-            ).write_text(json.dumps(rows))
+            topic = self.options["topic"]
+            rows = [
+                (row.key, row.value, topic, row.asDict().get("partition", 3), row.headers)
+                for row in iterator
+            ]
+            (folder / f"{time.time_ns()}.sent").write_bytes(pickle.dumps(rows))
             return WriterCommitMessage()
 
+    class Tail(DataSourceStreamReader):
+        def __init__(self, options):
+            self.options = dict(options)
+
+        def initialOffset(self):
+            return {"place": 0}
+
+        def latestOffset(self):
+            return {"place": len(stored(self.options))}
+
+        def partitions(self, start, end):
+            return [InputPartition(slice(start["place"], end["place"]))]
+
+        def read(self, partition):
+            yield from stored(self.options)[partition.value]
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
             return "stand_in"
 
         def schema(self):
+            headers = ", headers array<struct<key: string, value: binary>>"
             return (
-                "key binary, value binary, topic string, "
-                "partition int, offset bigint, timestamp timestamp"
+                "key binary, value binary, topic string, partition int, offset bigint, "
+                f"timestamp timestamp{headers if self.options.get('includeHeaders') else ''}"
             )
 
         def reader(self, schema):
-            return Echo(self.options)
+            return Log(self.options)
 
         def writer(self, schema, overwrite):
-            return Echo(self.options)
+            return Log(self.options)
+
+        def streamReader(self, schema):
+            return Tail(self.options)
 
     return Connector
 
 
-def test_kafka_topics_map_options_and_columns(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def kafka(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KafkaTopics, "FORMAT", "stand_in")
-    spark.dataSource.register(stand_in_connector())
-    topics = KafkaTopics(spark, "broker.example:9092", {"kafka.client.id": str(tmp_path)})
-
-    (row,) = topics.read(["one", "two"]).collect()
-    assert (row.topic, row.partition_no, row.offset_no, row.record_key) == ("one", 3, 2**40, b"key")
-    options = json.loads(row.record_value)
-    assert (
-        options["subscribe"], options["kafka.bootstrap.servers"]
-    ) == ("one,two", "broker.example:9092")
-    stream = topics.stream(["one"], tolerate_loss=True)
-    assert stream.isStreaming and stream.schema == StructType.fromDDL(RECORD_SCHEMA)
-
-    topics.publish("board", numbers(spark, 0, 2), "label", ordered=True)
-    assert json.loads((tmp_path / "board").read_text()) == [["é", "0", 0], ["é", "1", 0]]
+    spark.dataSource.register(stand_in_connector(tmp_path))
+    return KafkaTopics(spark, "broker.example:9092")
+
+
+def test_kafka_topics_map_options_and_columns(spark, tmp_path, kafka):
+    for _ in range(2):
+        kafka.publish("one", numbers(spark, 0, 2), "label", ordered=True)
+    log = kafka.read(["one", "two"]).drop("sent_at")
+    assert rows_of(log) == [(2**40 + n, "one", 0, "é".encode(), b"%d" % n) for n in (0, 1)]
+    options = json.loads((tmp_path / "options.json").read_text())
+    assert options["subscribe"] == "one,two"
+    assert options["kafka.bootstrap.servers"] == "broker.example:9092"
+
+
+@pytest.mark.parametrize("retry_window", [None, "1 day"])
+def test_a_batch_that_kafka_gets_again_counts_once(spark, tmp_path, kafka, retry_window):
+    kafka.retry_window = retry_window
+    stream = kafka.stream(["hashtag"], tolerate_loss=True)
+    assert stream.schema.simpleString() == StructType.fromDDL(RECORD_SCHEMA).simpleString()
+    twins = as_records(spark.range(0, 2, 1, 1), encode_envelope(F.lit("#aa")), identity=F.col("id"))
+    for labels, total in [(["a"], 2), (["a", "b"], 4)]:
+        for label in labels:
+            kafka.publish("hashtag", twins, label)
+        totals = RunningTotals(spark, str(tmp_path / "job")).catch_up(stream).result()
+        assert rows_of(totals) == [("hashtag", "#aa", total)]
+    options = json.loads((tmp_path / "options.json").read_text())
+    assert options["failondataloss"] == "false" and int(options["maxoffsetspertrigger"]) > 0
