@@ -14,6 +14,15 @@ UTC_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON's names for the types of variants, other than the numeric ones.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def _sealed(text: Column | str) -> Column:
     """Wrap `text` as `[text, {"seal": hash}]`, so that trailing junk can be detected.
@@ -54,6 +63,13 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def json_type(value: Column) -> Column:
+    """Name a variant's JSON type: object, array, string, number, boolean or null."""
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(names[spark_type], F.lit("number"))
+
+
 def _value_at(document: Column, path: str) -> Column:
     key, _, rest = path.partition(".")
     return F.try_variant_get(document[key], f"$.{rest}", "variant") if rest else document[key]

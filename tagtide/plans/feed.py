@@ -1,17 +1,20 @@
 """Typing, screening and accounting for the raw feed as it was landed."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import utc_hour
-from tagtide.functions.json_values import is_object
+from tagtide.functions.clock import utc_date, utc_hour
+from tagtide.functions.json_values import DOCUMENT_TYPE, integer_at, is_object, json_type, string_at
 from tagtide.functions.tokens import HASHTAG, MARKS, MENTION, is_routed_as
+from tagtide.operators.joins import lookup
 from tagtide.operators.ordered import number_rows
 from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import read_table
 from tagtide.sources.feed import FULL_READER, MALFORMED, NO_TEXT, PLAIN_READER, as_post
 from tagtide.sources.tables import Screened, save, save_screened
-from tagtide.workspace import cached, new_run_folder
+from tagtide.workspace import cached, materialize_with, new_run_folder
 
 
 def write_typed_feed(messages: DataFrame, path: str) -> Screened:
@@ -98,6 +101,76 @@ def hourly_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def withheld_per_hour(messages: DataFrame) -> DataFrame:
+    """Count each hour's limit notices, the posts that they say were withheld, and those delivered.
+
+    `withheld_share` is the withheld part of the hour's posts, `share_to_date` that of all so far.
+    """
+    document, track = F.col("document"), F.col("track")
+    read = with_computed(
+        with_document(messages),
+        track=integer_at(document, "limit.track"),
+        is_post=string_at(document, "text").isNotNull(),
+    )
+    relevant = read.where((track >= 0) | F.col("is_post"))
+    hours = relevant.groupBy(utc_hour("received_at").alias("hour_start")).agg(
+        F.count_if(track >= 0).alias("notices"),
+        F.count_if("is_post").alias("delivered"),
+        F.sum(F.greatest(track, F.lit(0))).alias("withheld"),
+    )
+    # The window sees one row per hour, so the calendar bounds it.
+    so_far = Window.orderBy("hour_start")
+    withheld = F.col("withheld").cast("double")
+    posts = withheld + F.col("delivered")
+    return hours.withColumns(
+        {
+            "withheld_share": F.try_divide(withheld, posts),
+            "share_to_date": F.try_divide(F.sum(withheld).over(so_far), F.sum(posts).over(so_far)),
+        }
+    )
+
+
+def profile_fields(messages: DataFrame) -> DataFrame:
+    """Count each day's JSON objects by the `path` and `json_type` of their fields, at any depth.
+
+    Paths are JSON pointers, and arrays are not entered. The feed is parsed once. After that, each
+    pass opens one more level of just the nested objects, of which equal ones are opened once.
+    """
+    objects = with_document(messages).where(is_object(F.col("document"))).select(
+        utc_date("received_at").alias("day"),
+        F.lit("").alias("path"),
+        "document",
+        F.lit(1).alias("messages"),
+    )
+    # One more entry, with a null key, stands for the message itself and counts the day's rows.
+    entries = F.array_append(F.map_entries("document"), F.lit(None))
+    step = F.replace(F.replace("key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    levels, unopened = [], 1
+    while unopened:
+        fields = objects.select("day", "path", "messages", F.inline(entries)).withColumns(
+            {"path": F.concat("path", F.lit("/"), step), "json_type": json_type(F.col("value"))}
+        )
+        nested = F.when(F.col("json_type") == "object", F.to_json("value")).alias("nested")
+        groups = fields.groupBy("day", "path", "json_type", nested)
+        level, counts = materialize_with(
+            groups.agg(F.sum("messages").alias("messages")), nested=F.count("nested")
+        )
+        levels.append(level)
+        objects = level.dropna(subset="nested").withColumn(
+            "document", F.parse_json("nested").cast(DOCUMENT_TYPE)
+        )
+        entries, unopened = F.map_entries("document"), counts["nested"]
+
+    totals = reduce(DataFrame.union, levels).groupBy("day", "path", "json_type")
+    profile = totals.agg(F.sum("messages").alias("messages")).dropna(subset="path")
+    days = levels[0].where("path IS NULL").select("day", F.col("messages").alias("day_total"))
+    firsts = profile.groupBy("path", "json_type").agg(F.min("day").alias("first_day"))
+    share = (F.col("messages") / F.col("day_total")).alias("message_share")
+    return lookup(profile.join(firsts, ["path", "json_type"]), days, ["day"]).select(
+        "day", "path", "json_type", "messages", share, "first_day"
+    )
+
+
 def json_parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed as a written, typed table that tells absent keys from null ones."""
     messages = read_table(spark, data_dir, "feed_messages")
@@ -118,3 +191,13 @@ def progress_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages landed, dropped, repeated and routed, hour by hour."""
     return hourly_health(read_table(spark, data_dir, "feed_messages"))
+
+
+def feed_withheld_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that the feed says it held back, hour by hour, beside those that it delivered."""
+    return withheld_per_hour(read_table(spark, data_dir, "feed_messages"))
+
+
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in each day's feed, with its first day, to spot format changes."""
+    return profile_fields(read_table(spark, data_dir, "feed_messages"))

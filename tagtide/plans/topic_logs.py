@@ -16,7 +16,8 @@ from tagtide.functions.clock import (
     period_no,
     start_of_period,
 )
-from tagtide.operators.occurrences import envelope_tokens
+from tagtide.functions.tokens import HASHTAG, MENTION, is_routed_as
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_texts, envelope_tokens
 from tagtide.operators.ordered import OFFSETS_PER_BLOCK, offset_block, with_previous
 from tagtide.operators.ranking import BOARD_SIZE, advance_leaderboard, count_by, top_k
 from tagtide.operators.snapshots import pack_snapshots, unpack_ranked
@@ -123,6 +124,19 @@ def retried_tokens(
     return counts.where(F.col("retried") > 0)
 
 
+def unevenly_routed(records: DataFrame, routes: Mapping[str, str] = ENVELOPE_TOPICS) -> DataFrame:
+    """List the texts with both marks that one envelope topic has more often than the other."""
+    envelopes = envelope_texts(records.where(F.col("topic").isin(*routes.values())))
+    texts = envelopes.where(is_routed_as(HASHTAG) & is_routed_as(MENTION)).groupBy("text")
+    counted = texts.agg(
+        F.count_if(F.col("topic") == routes[HASHTAG]).alias("hashtag_records"),
+        F.count_if(F.col("topic") == routes[MENTION]).alias("mention_records"),
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
+    )
+    return counted.where(F.col("hashtag_records") != F.col("mention_records"))
+
+
 def count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope topics as 10-second batches, with each token's count and total by then."""
     return replay_batches(read_table(spark, data_dir, "envelope_records"))
@@ -143,3 +157,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each token's all-time total comes from records that a producer sent twice."""
     return retried_tokens(read_table(spark, data_dir, "envelope_records"))
+
+
+def reconcile_routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that belong on both envelope topics but reached one more often than the other."""
+    return unevenly_routed(read_table(spark, data_dir, "envelope_records"))

@@ -13,13 +13,16 @@ RECORD_SCHEMA = (
 
 TOPIC_LOGS = ("envelope_records", "text_records", "snapshot_records", "keyed_records")
 
+POST_SCHEMA = (
+    "post_id bigint, ts timestamp, received_at timestamp, user_id bigint, "
+    "screen_name string, lang string, lon double, lat double, text string, "
+    "extended_tweet struct<full_text: string>, retweeted_id bigint, "
+    "retweeted_status struct<text: string, extended_tweet: struct<full_text: string>>"
+)
+
 SCHEMAS = {
-    "posts": (
-        "post_id bigint, ts timestamp, received_at timestamp, user_id bigint, "
-        "screen_name string, lang string, lon double, lat double, text string, "
-        "extended_tweet struct<full_text: string>, retweeted_id bigint, "
-        "retweeted_status struct<text: string, extended_tweet: struct<full_text: string>>"
-    ),
+    "posts": POST_SCHEMA,
+    "campaign_posts": POST_SCHEMA,
     "feed_messages": "message_id bigint, received_at timestamp, payload string",
     "saved_totals": "token string, frequency bigint",
     "subscriptions": (
@@ -63,9 +66,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, tolerate_loss: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    tolerate_loss: bool = False,
+    whole_backlog: bool = False,
 ) -> DataFrame:
-    """Read a table in place as a stream, including files that are added to it later."""
+    """Read a table in place as a stream, including files that are added to it later.
+
+    Stored files are in no particular order. A job whose batches must follow each other in time
+    takes the `whole_backlog` as one batch.
+    """
+    reader = file_stream(spark, tolerate_loss)
+    if whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", 2**62)
     # A stream cannot start from the path of a single file, but it can from a glob that matches it.
-    glob = table_path(data_dir, f"{{{name}}}")
-    return file_stream(spark, tolerate_loss).schema(SCHEMAS[name]).parquet(glob)
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

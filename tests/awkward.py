@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from random import Random
 from typing import Any
 
-from tests.support import at, post, record
+from tests.support import at, messages, post, record
 
 Row = dict[str, Any]
 
@@ -41,7 +41,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
     rng = Random(seed)
     return {
         "posts": _posts(rng) + _shortened_posts(),
-        "feed_messages": _feed(rng),
+        "feed_messages": _feed(rng) + _notices(),
         "envelope_records": _log(rng, ["hashtag", "mention", "other"], _envelope) + _retries(),
         "text_records": _log(rng, ["clean_text"], _literal),
         "snapshot_records": _log(rng, ["board_0", "board_1"], _snapshot),
@@ -57,6 +57,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
             }.items()
         ],
         "subscriptions": _subscriptions(rng),
+        "campaign_posts": _campaign(rng),
     }
 
 
@@ -108,6 +109,33 @@ def _shortened_posts() -> list[Row]:
     return rows
 
 
+def _campaign(rng: Random) -> list[Row]:
+    slogans = ["go #aa #aa #bb", " go  #aa #aa http://x #bb https://y", "Go #aa #aa #bb", "no tag"]
+    rows = []
+    for number in range(900):
+        created = at(minutes=5 * rng.randrange(-40, 40), microseconds=rng.choice([0, 0, 0, 1, -1]))
+        columns = {
+            "ts": rng.choice([None, *[created] * 20]),
+            "received_at": at(days=1, seconds=rng.randrange(10**6), microseconds=number),
+            "user_id": rng.choice([None, *range(9)]),
+            "retweeted_id": rng.choice([1, *[None] * 12]),
+        }
+        rows.append(post(rng.randrange(2000), rng.choice([None, *slogans * 3]), **columns))
+    flood = [post(-number, "#cc", user_id=number, ts=at(seconds=number)) for number in range(1, 60)]
+    return rows + rng.choices(rows, k=40) + flood
+
+
+def _notices() -> list[Row]:
+    objects: list[Any] = [{"limit": {"track": track}} for track in (0, 7, 7, -1, 2**53, 1.0, "3")]
+    objects += [
+        {"limit": {"track": 2}, "text": ""},
+        {"post_id": 1000, "text": "#both", "delete": {"post_id": 1001}},
+        {"a/b~": {"": {"é.x": {"deep": [{"unseen": 1}], "no": False}}, "A": {}, "a": -1e-9}},
+    ]
+    rows = messages(map(json.dumps, objects), first_id=1000)
+    return [row | {"received_at": at(days=-1, minutes=40 * n + 30)} for n, row in enumerate(rows)]
+
+
 def _retries() -> list[Row]:
     times = [at(), at(), at(seconds=1), at(seconds=2, microseconds=1), at(seconds=1.5)]
     return [

@@ -33,7 +33,9 @@ def test_query_agrees_with_its_sql(spark, data_dir, name):
     "name",
     [
         "account_mention_totals",
+        "coordinated_posting",
         "hashtag_components",
+        "keyword_hourly_volume",
         "keyword_leaderboards",
         "retract_deleted_posts",
         "similar_audience_hashtags",
