@@ -29,7 +29,9 @@ COMMON: Options = {
 }
 DATA: Options = {"--data": {"required": True, "help": "folder that holds the input tables"}}
 FOLDER: Options = {"--folder": {"required": True, "help": "folder for checkpoints and tables"}}
-FEED: Options = DATA | {
+FEED: Options = {
+    "--data": {"help": "folder that holds the input tables"},
+    "--raw-topic": {"help": "topic of raw messages, to read instead of DATA"},
     "--json-lines": {"action": "store_true", "help": "DATA holds raw messages, one per line"},
 }
 TOP: Options = {"--top": {"type": int, "default": BOARD_SIZE, "help": "entries per leaderboard"}}
@@ -42,6 +44,7 @@ TRANSPORT: Options = {
         "metavar": "KEY=VALUE",
         "help": "further options for Spark's Kafka connector",
     },
+    "--retry-window": {"help": "how long to remember Kafka records, like '1 day', if not for good"},
 }
 ROUTES: Options = {
     "--hashtag-topic": {"default": ENVELOPE_TOPICS[HASHTAG], "help": "topic of posts with a #"},
@@ -85,6 +88,7 @@ def _commands() -> dict[str, tuple[Callable, Options]]:
     before = {"--before": {"type": date.fromisoformat, "help": "first open day, if not today"}}
     apart = {"--mention-dashboard-topic": {"help": "publish mentions apart from hashtags"}}
     undecoded = {"--undecoded": {"action": "store_true", "help": "keep quotes and escapes"}}
+    ticks = {"--every-tick": {"action": "store_true", "help": "publish also while no input comes"}}
     question = {"question": {"help": "a SELECT statement"}}
     window = {
         "--minutes": {"type": int, "default": 60, "help": "length of a window"},
@@ -103,16 +107,18 @@ def _commands() -> dict[str, tuple[Callable, Options]]:
         "merge-feed": (batch.merge_feed, DATA | FOLDER),
         "retract": (batch.retract, DATA | FOLDER),
         "load-daily": (batch.load_daily, DATA | FOLDER | before),
-        "dashboard": (live.dashboard, routing | SNAPSHOTS | TOP),
+        "dashboard": (live.dashboard, routing | SNAPSHOTS | TOP | ticks),
         "route": (live.route, routing),
-        "rank": (live.rank, fast | TRANSPORT | ROUTES | SNAPSHOTS | apart | TOP),
+        "rank": (live.rank, fast | TRANSPORT | ROUTES | SNAPSHOTS | apart | TOP | ticks),
         "chart": (live.chart, fast | TRANSPORT | SNAPSHOTS),
         "full-text": (live.full_text, cleaning | RANKING | TOP),
         "clean": (live.clean, cleaning),
         "rank-keyed": (live.rank_keyed, slow | TRANSPORT | TEXTS | RANKING | undecoded | TOP),
+        "ingest": (live.ingest, routing | _subscription(defaults.WHOLE_FEED) | TEXTS),
+        "correct": (live.correct, DATA | fast | TRANSPORT | SNAPSHOTS | TOP),
         "ask": (live.ask, DATA | fast | question),
         "windows": (live.windows, DATA | fast | window | TOP),
-        "follow": (live.follow, DATA | fast | TRANSPORT | follower),
+        "follow": (live.follow, DATA | fast | TRANSPORT | ROUTES | follower),
     }
 
 

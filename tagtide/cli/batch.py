@@ -31,8 +31,10 @@ DERIVED_TABLES: dict[str, tuple[str, Callable[[DataFrame, str], DataFrame | Scre
 
 
 def subscription_of(args: Namespace) -> Subscription:
-    """Return the subscription that the command line describes."""
-    return Subscription(args.keywords, args.languages, Box(*args.box) if args.box else None)
+    """Return the subscription that the command line describes; any text if it tracks nothing."""
+    if args.box:
+        return Subscription(args.keywords or (), args.languages, Box(*args.box))
+    return Subscription(args.keywords or None, args.languages)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

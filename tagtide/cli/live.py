@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.cli.batch import subscription_of
 from tagtide.functions.tokens import HASHTAG, MENTION
 from tagtide.sources.catalog import TOPIC_LOGS, read_table, stream_table
-from tagtide.sources.feed import stream_json_lines
+from tagtide.sources.feed import stream_json_lines, topic_messages
 from tagtide.sources.topics import FileTopics, KafkaTopics, Topics
 from tagtide.streaming import end_to_end
 from tagtide.streaming.alerts import ThresholdAlerts
+from tagtide.streaming.corrections import CorrectedLeaderboards
 from tagtide.streaming.deduplication import DistinctPostTotals
 from tagtide.streaming.delivery import SubscriptionDelivery
 from tagtide.streaming.end_to_end import Stage
 from tagtide.streaming.forgetting import DecayedLeaderboards, ExpiringTotals, HeavyHitters
-from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest
+from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest, WholeIngest
 from tagtide.streaming.job import StreamJob
 from tagtide.streaming.leaderboards import KeyedLeaderboard, SnapshotLeaderboards
 from tagtide.streaming.reposts import EarlyReposts
@@ -45,11 +46,15 @@ FOLLOWERS: dict[str, tuple[Callable[..., StreamJob], str, list[str]]] = {
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.brokers:
         options = dict(option.split("=", 1) for option in args.kafka_options)
-        return KafkaTopics(spark, args.brokers, options)
+        return KafkaTopics(spark, args.brokers, options, args.retry_window)
     return FileTopics(spark, args.topics or f"{args.folder}/topics")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.raw_topic:
+        return topic_messages(_topics(spark, args).stream([args.raw_topic]))
+    if not args.data:
+        raise SystemExit("Give the feed with --data or --raw-topic.")
     if args.json_lines:
         return stream_json_lines(spark, args.data)
     return stream_table(spark, args.data, "feed_messages")
@@ -80,6 +85,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
         _routes(args),
         args.dashboard_topic,
         args.top,
+        args.every_tick,
     )
     return _run(args, *stages)
 
@@ -95,9 +101,8 @@ def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the hashtag and mention topics and publish both leaderboards as JSON snapshots."""
     folder = f"{args.folder}/{end_to_end.RANKING}"
     topics, routes = _topics(spark, args), _routes(args)
-    job = SnapshotLeaderboards(
-        spark, folder, topics, routes, args.dashboard_topic, args.mention_dashboard_topic, args.top
-    )
+    outputs = args.dashboard_topic, args.mention_dashboard_topic
+    job = SnapshotLeaderboards(spark, folder, topics, routes, *outputs, args.top, args.every_tick)
     return _run(args, Stage(job, topics.stream(list(routes.values()))))
 
 
@@ -137,6 +142,22 @@ def rank_keyed(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(args, Stage(job, topics.stream([args.text_topic], tolerate_loss=True)))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run route and clean together, and drop messages that the feed sends again."""
+    folder, topics = f"{args.folder}/ingest", _topics(spark, args)
+    job = WholeIngest(spark, folder, topics, subscription_of(args), _routes(args), args.text_topic)
+    return _run(args, Stage(job, _feed(spark, args)))
+
+
+def correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start from the archive and keep the boards right as the feed edits and deletes posts."""
+    folder, topics = f"{args.folder}/corrected", _topics(spark, args)
+    job = CorrectedLeaderboards(spark, folder, topics, args.dashboard_topic, args.top)
+    if not args.peek:
+        job.seed(read_table(spark, args.data, "posts"))
+    return _run(args, Stage(job, stream_table(spark, args.data, "feed_messages")))
+
+
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a SQL question over totals(kind, token, frequency) after every batch of posts."""
     job = StandingQuestion(spark, f"{args.folder}/question", args.question)
@@ -160,11 +181,15 @@ def windows(spark: SparkSession, args: Namespace) -> DataFrame:
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the other live jobs on a growing table or on topics."""
     build, streamed, fixed = FOLLOWERS[args.job]
+    options = {"routes": _routes(args)} if streamed == "envelope_records" else {}
     if not args.from_topics:
-        source = stream_table(spark, args.data, streamed)
-    elif streamed in TOPIC_LOGS:
-        source = _topics(spark, args).stream(args.from_topics)
-    else:
+        source = stream_table(spark, args.data, streamed, whole_backlog=build is ExpiringTotals)
+    elif streamed not in TOPIC_LOGS:
         raise SystemExit(f"{args.job} reads the table {streamed}, not topics")
+    elif options and (unknown := set(args.from_topics) - set(_routes(args).values())):
+        names = ", ".join(sorted(unknown))
+        raise SystemExit(f"Say with --hashtag-topic or --mention-topic what to count in: {names}")
+    else:
+        source = _topics(spark, args).stream(args.from_topics)
     tables = [read_table(spark, args.data, name) for name in fixed]
-    return _run(args, Stage(build(spark, f"{args.folder}/{args.job}", *tables), source))
+    return _run(args, Stage(build(spark, f"{args.folder}/{args.job}", *tables, **options), source))

@@ -4,10 +4,12 @@ from tagtide.operators.matching import Box, Subscription
 
 DASHBOARD_SUBSCRIPTION = Subscription(keywords=("vaccine",), languages=("en",))
 FULL_TEXT_SUBSCRIPTION = Subscription(keywords=("penguin",), languages=("en",))
+WHOLE_FEED = Subscription(keywords=None, languages=())
 
 # The area south of San Francisco.
 BAY_AREA = Box(west=-122.75, south=36.8, east=-121.75, north=37.8)
 
+RAW_TOPIC = "raw_feed"
 DASHBOARD_TOPIC = "dashboard"
 TEXT_TOPIC = "clean_text"
 RANKING_TOPIC = "ranking"

@@ -4,9 +4,11 @@ Two readers take posts from it. The plain reader wants the top-level text. The f
 wants an author and the uncut text, chosen by which keys are present, and has no fallback.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tagtide.functions.json_values import (
     string_at,
     utc_time_at,
 )
+from tagtide.functions.wire import utf8_text
 from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import file_stream
 
@@ -29,13 +32,44 @@ NO_TEXT = "no_text"
 def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of landed text files, one raw message per line, as feed messages.
 
-    Lines carry no number of their own, so `message_id` is a hash of the file and the line.
+    Lines carry no number of their own, so `message_id` is a hash of the line's place in its file.
     """
-    lines = file_stream(spark).text(folder)
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
+
+    def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read: Counter[int] = Counter()
+        for batch in batches:
+            parts = batch.groupby("part")
+            yield batch.assign(line_no=batch["part"].map(read) + parts.cumcount())
+            read.update(parts.size().to_dict())
+
+    # One task reads each part of a file, from its first line to its last.
+    lines = (
+        file_stream(spark)
+        .text(folder)
+        .select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
+            F.unix_micros("_metadata.file_modification_time").alias("landed"),
+            F.col("value").cast("binary").alias("line"),
+        )
+    )
+    schema = "part bigint, landed bigint, line binary, line_no bigint"
+    return lines.mapInPandas(number_lines, schema).select(
+        F.xxhash64("part", "line_no").alias("message_id"),
+        F.timestamp_micros("landed").alias("received_at"),
+        F.col("line").cast("string").alias("payload"),
+    )
+
+
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Read the records of a raw topic as feed messages.
+
+    A key that is a decimal number is the `message_id`. Other records get one from their position.
+    """
+    position = F.xxhash64("topic", "partition_no", "offset_no")
+    return records.select(
+        F.coalesce(utf8_text("record_key").try_cast("long"), position).alias("message_id"),
+        F.col("sent_at").alias("received_at"),
+        utf8_text("record_value").alias("payload"),
     )
 
 

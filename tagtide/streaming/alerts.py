@@ -1,9 +1,11 @@
 """Alerts when a token's all-time total reaches a power of ten."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.occurrences import envelope_tokens
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_tokens
 from tagtide.sources.catalog import read_table, stream_table
 from tagtide.sources.tables import Table
 from tagtide.streaming.job import StreamJob
@@ -20,9 +22,17 @@ class ThresholdAlerts(StreamJob):
     """
 
     output_mode = "update"
+    fixed_options = ("routes",)
 
-    def __init__(self, spark: SparkSession, folder: str, saved: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        saved: DataFrame,
+        routes: Mapping[str, str] = ENVELOPE_TOPICS,
+    ):
         super().__init__(spark, folder)
+        self.routes = dict(routes)
         self.saved = saved.select("token", F.col("frequency").alias("saved"))
         self.alerts = Table(
             spark,
@@ -32,7 +42,8 @@ class ThresholdAlerts(StreamJob):
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return envelope_tokens(source).groupBy("token").agg(F.count("*").alias("streamed"))
+        found = envelope_tokens(source, topics=self.routes)
+        return found.groupBy("token").agg(F.count("*").alias("streamed"))
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         # The joins follow the aggregation, so they see each changed token once, hot or not.

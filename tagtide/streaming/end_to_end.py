@@ -77,12 +77,13 @@ def dashboard_stages(
     routes: Mapping[str, str] = ENVELOPE_TOPICS,
     dashboard_topic: str = DASHBOARD_TOPIC,
     k: int = BOARD_SIZE,
+    every_tick: bool = False,
 ) -> list[Stage]:
     """Wire routing, ranking and charting: from the feed to a hashtag chart and a mention chart."""
     spark = feed.sparkSession
     routing = EnvelopeIngest(spark, f"{folder}/{ROUTING}", topics, subscription, routes)
     ranking = SnapshotLeaderboards(
-        spark, f"{folder}/{RANKING}", topics, routes, dashboard_topic, k=k
+        spark, f"{folder}/{RANKING}", topics, routes, dashboard_topic, k=k, every_tick=every_tick
     )
     return [
         Stage(routing, feed),

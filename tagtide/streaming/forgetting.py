@@ -1,26 +1,29 @@
 """Counters that let go of the past: by fading it, by expiring idle tokens, or by sketching."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import DAY, floor_div, floor_time, micros
+from tagtide.functions.clock import DAY, floor_time, micros
 from tagtide.functions.tokens import TOKENS, kind_of
-from tagtide.operators.occurrences import dated, envelope_tokens
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, dated, envelope_tokens
 from tagtide.operators.ranking import BOARD_SIZE, top_k
 from tagtide.operators.runs import RUN_SCHEMA, merge_runs, partial_runs
-from tagtide.sources.catalog import batch_bytes, read_table, stream_table, table_path
-from tagtide.sources.folders import FileSystem
-from tagtide.sources.tables import Table
+from tagtide.sources.catalog import stream_table
+from tagtide.sources.tables import KeyedTable, Table
 from tagtide.streaming.job import StreamJob
-from tagtide.streaming.replay import replay, time_span
 from tagtide.workspace import cached, new_run_folder
 
+# No real token is empty, so rows with this one can keep a job's clock beside its totals.
+_CLOCK = ""
+
 
 def _ticks(posts: DataFrame, time: str) -> DataFrame:
-    """List occurrences by `time`. A post without tokens gives a null token: it moves the clock."""
-    return posts.select(time, F.explode_outer(TOKENS.find("text")).alias("token"))
+    """List occurrences by `time`. A post without tokens gives a row that only moves the clock."""
+    found = posts.select(time, F.explode_outer(TOKENS.find("text")).alias("token"))
+    return found.fillna({"token": _CLOCK})
 
 
 class DecayedLeaderboards(StreamJob):
@@ -29,9 +32,15 @@ class DecayedLeaderboards(StreamJob):
     Weights are summed as they stand at the start of a fixed era, and scaled to the newest post
     only for ranking (Cormode et al., "Forward Decay"). So the state is a plain sum, which needs
     no refreshing and does not care about order. Eras keep the sums within floating-point range.
+
+    Fading keeps idle tokens in order, so a batch ranks only its own tokens and the last leaders, of
+    which twice as many are kept as are shown. All totals are ranked only when rounding makes the
+    last of those tie with the last one shown.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
+    fixed_options = ("half_life", "k")
+    _SUMS = "token string, era bigint, weight double, frequency bigint, latest bigint"
     _HALF_LIVES_PER_ERA = 512
     _TIE_DECIMALS = 6
 
@@ -45,6 +54,8 @@ class DecayedLeaderboards(StreamJob):
         super().__init__(spark, folder)
         self.half_life = half_life
         self.k = k
+        self.totals = KeyedTable(spark, f"{folder}/totals", self._SUMS, ["token", "era"])
+        self._leaders = Table(spark, f"{folder}/leaders", self._SUMS)
         self.boards = Table(
             spark,
             f"{folder}/boards",
@@ -62,15 +73,32 @@ class DecayedLeaderboards(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        now = rows.select(F.max("latest")).scalar()
+        self.totals.upsert(rows, label)
+        known = rows.unionByName(self._leaders.read())
+        clocks = known.groupBy("era").agg(F.max("latest").alias("latest"))
+        eras = dict(clocks.collect())
+        now = max(eras.values(), default=0)
+        if len(eras) > 1:
+            known = known.unionByName(self.totals.read().join(rows, "token", "left_semi"))
+        # Sums only rise, so the highest version of each is the current one.
+        highest = [F.max(name).alias(name) for name in ("weight", "frequency")]
+        sums = known.groupBy("token", "era").agg(*highest)
+        with cached(top_k(self._scores(sums, now), ["kind"], 2 * self.k, ["score"])) as leaders:
+            rounded = F.round("score", self._TIE_DECIMALS)
+            ends = leaders.where(F.col("rank").isin(self.k, 2 * self.k)).select("kind", rounded)
+            is_tied = len(set(found := ends.collect())) < len(found)
+            contenders = self._scores(self.totals.read(), now) if is_tied else leaders
+            self.boards.replace(top_k(contenders, ["kind"], self.k, [rounded, "token"]), label)
+            kept = sums.join(leaders, "token", "left_semi").unionByName(
+                clocks.withColumn("token", F.lit(_CLOCK)), allowMissingColumns=True
+            )
+            self._leaders.replace(kept, label)
+
+    def _scores(self, sums: DataFrame, now: int) -> DataFrame:
         faded = F.col("weight") * F.pow(0.5, (now - F.col("era")) / micros(self.half_life))
-        eras = rows.where(F.col("token").isNotNull()).withColumn("score", faded)
-        scores = eras.groupBy("token").agg(
-            F.sum("score").alias("score"), F.sum("frequency").alias("frequency")
-        )
-        order = [F.round("score", self._TIE_DECIMALS), "token"]
-        ranked = top_k(scores.withColumn("kind", kind_of("token")), ["kind"], self.k, order)
-        self.boards.replace(ranked, label)
+        tokens = sums.where(F.col("token") != _CLOCK).groupBy("token")
+        scores = tokens.agg(F.sum(faded).alias("score"), F.sum("frequency").alias("frequency"))
+        return scores.withColumn("kind", kind_of("token"))
 
     def result(self) -> DataFrame:
         """Return the boards of the last batch."""
@@ -80,31 +108,52 @@ class DecayedLeaderboards(StreamJob):
 class ExpiringTotals(StreamJob):
     """Keeps totals only for the tokens used within `idle` of the latest `received_at`.
 
-    A token that returns after a longer silence starts from zero. Batches must come in the order
-    of `received_at`, as they do from a live feed; the order within a batch does not matter.
+    A token that returns after a longer silence starts from zero. A batch writes just the tokens
+    that it uses and those that expire. What is forgotten cannot be joined to a post that turns up
+    afterwards, so a batch that goes back before an earlier one stops the job. The order within a
+    batch does not matter.
     """
 
+    fixed_options = ("idle",)
+
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = DAY):
         super().__init__(spark, folder)
         self.idle = idle
-        self._runs = Table(spark, f"{folder}/totals", RUN_SCHEMA)
+        # With the end in the key, the search for expired runs reaches the files.
+        self.runs = KeyedTable(spark, f"{folder}/runs", RUN_SCHEMA, ["token", "last_seen"])
 
     def plan(self, source: DataFrame) -> DataFrame:
         return _ticks(source, "received_at")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
+        if self.runs.has(label):
+            return
+        stored, is_clock = self.runs.read(), F.col("token") == _CLOCK
+        start, end = F.unix_micros(F.min("first_seen")), F.unix_micros(F.max("last_seen"))
         with cached(partial_runs(rows, "received_at", self.idle)) as arrived:
-            known = self._runs.read().unionByName(arrived)
-            now = known.select(F.max(F.unix_micros("last_seen"))).scalar()
-            runs = merge_runs(known.where(F.col("token").isNotNull()), self.idle)
-            remembered = runs.where(now - F.unix_micros("last_seen") <= micros(self.idle))
-            self._runs.replace(remembered, label)
+            first, now = arrived.select(start, end).first()
+            if now is None:
+                return
+            (clock,) = stored.where(is_clock).select(end).first()
+            if clock is not None and first < clock:
+                raise ValueError(
+                    f"A batch goes {timedelta(microseconds=clock - first)} back before the posts "
+                    f"counted in {self.folder}. Start again in a new folder to include it."
+                )
+            expired = F.col("last_seen") < F.timestamp_micros(F.lit(now - micros(self.idle)))
+            used = arrived.where(~is_clock)
+            touched = stored.join(used, "token", "left_semi")
+            new_clock = arrived.select(F.lit(_CLOCK), F.lit(None), F.max("last_seen"), F.lit(0))
+            runs = merge_runs(touched.unionByName(used), self.idle).where(~expired).union(new_clock)
+            outdated = touched.union(stored.where(expired | is_clock)).select(self.runs.keys)
+            self.runs.upsert(runs, label, delete=outdated.subtract(runs.select(self.runs.keys)))
 
     def result(self) -> DataFrame:
         """Return each remembered token with the start, end and `frequency` of its current run."""
         since = F.col("first_seen").alias("counted_since")
         kind = kind_of("token").alias("kind")
-        return self._runs.read().select(kind, "token", since, "last_seen", "frequency")
+        runs = self.runs.read().where(F.col("token") != _CLOCK)
+        return runs.select(kind, "token", since, "last_seen", "frequency")
 
 
 class HeavyHitters(StreamJob):
@@ -115,12 +164,20 @@ class HeavyHitters(StreamJob):
     """
 
     output_mode = "complete"
+    fixed_options = ("share", "routes")
 
     # A sketch that tracks n items is off by at most this many n-ths of the total.
     _SKETCH_ERROR = 3.5
 
-    def __init__(self, spark: SparkSession, folder: str, share: float = 0.002):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        share: float = 0.002,
+        routes: Mapping[str, str] = ENVELOPE_TOPICS,
+    ):
         super().__init__(spark, folder)
+        self.routes = dict(routes)
         self.share = share
         self.leaders = Table(
             spark, f"{folder}/leaders", "kind string, token string, estimate bigint, total bigint"
@@ -130,7 +187,7 @@ class HeavyHitters(StreamJob):
         most_reported = int(2 / self.share)
         tracked = int(4 * self._SKETCH_ERROR / self.share)
         sketch = F.call_function("approx_top_k", "token", F.lit(most_reported), F.lit(tracked))
-        kinds = envelope_tokens(source).groupBy("kind")
+        kinds = envelope_tokens(source, topics=self.routes).groupBy("kind")
         return kinds.agg(sketch.alias("leaders"), F.count("*").alias("total"))
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
@@ -152,18 +209,7 @@ def stream_decayed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals still kept after streaming the archive, when a day of silence forgets a token."""
     job = ExpiringTotals(spark, new_run_folder(spark, "expiring_totals"))
-    path = table_path(data_dir, "posts")
-    batches = -(-FileSystem(spark, path).size(path) // batch_bytes(spark))
-    if batches <= 1:
-        return job.catch_up(stream_table(spark, data_dir, "posts")).result()
-
-    # Stored files are in no particular order, so a table beyond one batch is sliced by time.
-    posts = read_table(spark, data_dir, "posts").select("received_at", "text")
-    first, last = time_span(posts, "received_at")
-    slice_no = floor_div(F.unix_micros("received_at") - first, (last - first) // batches + 1)
-    for stream in replay(posts, slice_no, batches, f"{job.folder}/source"):
-        job.catch_up(stream)
-    return job.result()
+    return job.catch_up(stream_table(spark, data_dir, "posts", whole_backlog=True)).result()
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,23 @@ import logging
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.defaults import DASHBOARD_SUBSCRIPTION, FULL_TEXT_SUBSCRIPTION, TEXT_TOPIC
+from tagtide.defaults import (
+    DASHBOARD_SUBSCRIPTION,
+    FULL_TEXT_SUBSCRIPTION,
+    RAW_TOPIC,
+    TEXT_TOPIC,
+    WHOLE_FEED,
+)
 from tagtide.functions.text import clean_text
 from tagtide.functions.tokens import is_routed_as
 from tagtide.functions.wire import encode_envelope, encode_literal
 from tagtide.operators.matching import Subscription
-from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_texts
-from tagtide.sources.catalog import SCHEMAS, stream_table
-from tagtide.sources.feed import FULL_READER, PLAIN_READER, FeedReader
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_texts, literal_texts
+from tagtide.sources.catalog import SCHEMAS, read_table, stream_table
+from tagtide.sources.feed import FULL_READER, PLAIN_READER, FeedReader, topic_messages
 from tagtide.sources.tables import RollupTable, Table
 from tagtide.sources.topics import FileTopics, Topics, as_records
 from tagtide.streaming.job import StreamJob
@@ -24,18 +30,38 @@ log = logging.getLogger(__name__)
 
 REJECT_SCHEMA = f"{SCHEMAS['feed_messages']}, reason string"
 
+MILESTONE_POSTS = 100
+
+
+def publish_messages(
+    topics: Topics, messages: DataFrame, label: str, topic: str = RAW_TOPIC
+) -> None:
+    """Send landed messages to a raw topic, untouched and keyed by their `message_id`."""
+    message_id = F.col("message_id")
+    topics.publish(topic, as_records(messages, F.col("payload"), message_id, message_id), label)
+
 
 class Ingest(StreamJob):
-    """Parses each message once, records the rejected ones and forwards the subscribed posts."""
+    """Parses each message once, records the rejected ones and forwards the subscribed posts.
+
+    If the job is `keyed`, every record has its `message_id` as its key.
+    """
 
     reader: FeedReader
+    streams_through = False
 
     def __init__(
-        self, spark: SparkSession, folder: str, topics: Topics, subscription: Subscription
+        self,
+        spark: SparkSession,
+        folder: str,
+        topics: Topics,
+        subscription: Subscription,
+        keyed: bool = False,
     ):
         super().__init__(spark, folder)
         self.topics = topics
         self.subscription = subscription
+        self.keyed = keyed
         self.rejects = Table(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
     @abstractmethod
@@ -49,15 +75,20 @@ class Ingest(StreamJob):
         return kept.select("message_id", "received_at", payload, "reason", "screen_name", "text")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        with cached(rows):
-            self.rejects.append(rows.where(F.col("reason").isNotNull()), label)
-            self.forward(rows.where(F.col("reason").isNull()), label)
+        self.rejects.append(rows.where(F.col("reason").isNotNull()), label)
+        self.forward(rows.where(F.col("reason").isNull()), label)
+
+    def _publish(self, topic: str, posts: DataFrame, value: Column, label: str) -> None:
+        message_id = F.col("message_id")
+        records = as_records(posts, value, message_id if self.keyed else None, message_id)
+        self.topics.publish(topic, records, label)
 
 
 class EnvelopeIngest(Ingest):
     """Publishes each post's untouched text to the topic of every mark that it contains.
 
-    `routes` maps kinds of token to topics. The table `forwarded` counts the posts per topic.
+    `routes` maps kinds of token to topics. The table `forwarded` counts the posts per topic, and
+    each hundred that a count reaches is logged.
     """
 
     reader = PLAIN_READER
@@ -69,8 +100,9 @@ class EnvelopeIngest(Ingest):
         topics: Topics,
         subscription: Subscription = DASHBOARD_SUBSCRIPTION,
         routes: Mapping[str, str] = ENVELOPE_TOPICS,
+        keyed: bool = False,
     ):
-        super().__init__(spark, folder, topics, subscription)
+        super().__init__(spark, folder, topics, subscription, keyed)
         if len(set(routes.values())) < len(routes):
             raise ValueError("Each kind of token needs a topic of its own.")
         self.routes = dict(routes)
@@ -80,14 +112,22 @@ class EnvelopeIngest(Ingest):
 
     def forward(self, posts: DataFrame, label: str) -> None:
         targets = [F.when(is_routed_as(kind), topic) for kind, topic in self.routes.items()]
-        routed = posts.select(F.explode(F.array(*targets)).alias("topic"), "text").dropna()
+        routed = posts.withColumn("topic", F.explode(F.array(*targets))).dropna(subset="topic")
         for topic in self.routes.values():
             texts = routed.where(F.col("topic") == topic)
-            self.topics.publish(topic, as_records(texts, encode_envelope(F.col("text"))), label)
-        self.forwarded.append(routed.groupBy("topic").agg(F.count("*").alias("posts")), label)
-        if log.isEnabledFor(logging.INFO):
-            for topic, total in self.forwarded.read().collect():
-                log.info("%d posts forwarded to %s so far", total, topic)
+            self._publish(topic, texts, encode_envelope(F.col("text")), label)
+        counts = routed.groupBy("topic").agg(F.count("*").alias("posts"))
+        if log.isEnabledFor(logging.INFO) and not self.forwarded.has(label):
+            self._log_milestones(counts)
+        self.forwarded.append(counts, label)
+
+    def _log_milestones(self, counts: DataFrame) -> None:
+        totals = dict(self.forwarded.read().collect())
+        for topic, added in sorted(counts.collect()):
+            before = totals.get(topic, 0)
+            first = before - before % MILESTONE_POSTS + MILESTONE_POSTS
+            for milestone in range(first, before + added + 1, MILESTONE_POSTS):
+                log.info("%d posts forwarded to %s", milestone, topic)
 
     def result(self) -> DataFrame:
         """Return the `topic` and decoded `text` of everything that the topics hold."""
@@ -107,8 +147,9 @@ class CleanTextIngest(Ingest):
         topics: Topics,
         subscription: Subscription = FULL_TEXT_SUBSCRIPTION,
         topic: str = TEXT_TOPIC,
+        keyed: bool = False,
     ):
-        super().__init__(spark, folder, topics, subscription)
+        super().__init__(spark, folder, topics, subscription, keyed)
         self.topic = topic
         self.audit = Table(
             spark, f"{folder}/audit", "message_id bigint, screen_name string, clean_text string"
@@ -117,14 +158,56 @@ class CleanTextIngest(Ingest):
     def forward(self, posts: DataFrame, label: str) -> None:
         cleaned = posts.withColumn("clean_text", clean_text("text"))
         self.audit.append(cleaned, label)
-        literals = as_records(cleaned, encode_literal(F.col("clean_text")))
-        self.topics.publish(self.topic, literals, label)
+        self._publish(self.topic, cleaned, encode_literal(F.col("clean_text")), label)
 
     def result(self) -> DataFrame:
         """Return the audit table."""
         return self.audit.read()
 
 
+class WholeIngest(StreamJob):
+    """Feeds the hashtag, mention and text topics from one stream in which messages may be re-sent.
+
+    Spark's state store remembers every `message_id`, so each counts once across batches and
+    restarts. The two parts, `routing` and `cleaning`, keep their own rejects and counts.
+    """
+
+    streams_through = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topics: Topics,
+        subscription: Subscription = WHOLE_FEED,
+        routes: Mapping[str, str] = ENVELOPE_TOPICS,
+        text_topic: str = TEXT_TOPIC,
+    ):
+        super().__init__(spark, folder)
+        self.topics = topics
+        self.routing = EnvelopeIngest(
+            spark, f"{folder}/routing", topics, subscription, routes, keyed=True
+        )
+        self.cleaning = CleanTextIngest(
+            spark, f"{folder}/cleaning", topics, subscription, text_topic, keyed=True
+        )
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return source.dropDuplicates(["message_id"])
+
+    def write_batch(self, rows: DataFrame, label: str) -> None:
+        for part in (self.routing, self.cleaning):
+            with cached(part.plan(rows)) as screened:
+                part.write_batch(screened, label)
+
+    def result(self) -> DataFrame:
+        """Return the `topic`, `message_id` and decoded `text` of all that the three topics hold."""
+        envelopes = envelope_texts(self.topics.read(list(self.routing.routes.values())))
+        literals = literal_texts(self.topics.read([self.cleaning.topic]))
+        message_id = F.col("record_key").cast("string").try_cast("long").alias("message_id")
+        return envelopes.unionByName(literals).select("topic", message_id, "text")
+
+
 def ingest_route_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribed texts that ingest published to the hashtag and mention topics, read back."""
     folder = new_run_folder(spark, "envelope_ingest")
@@ -137,3 +220,14 @@ def ingest_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "clean_text_ingest")
     job = CleanTextIngest(spark, folder, FileTopics(spark, f"{folder}/topics"))
     return job.catch_up(stream_table(spark, data_dir, "feed_messages")).result()
+
+
+def ingest_feed_topic(spark: SparkSession, data_dir: str, sends: int = 2) -> DataFrame:
+    """All three text topics, read back after ingesting a raw topic that has each message twice."""
+    folder = new_run_folder(spark, "whole_ingest")
+    topics = FileTopics(spark, f"{folder}/topics")
+    messages = read_table(spark, data_dir, "feed_messages")
+    for number in range(sends):
+        publish_messages(topics, messages, f"send-{number}")
+    raw = topic_messages(topics.stream([RAW_TOPIC]))
+    return WholeIngest(spark, folder, topics).catch_up(raw).result()

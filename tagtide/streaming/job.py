@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, a trigger and labelled batches."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.sources.folders import FileSystem
 from tagtide.sources.tables import no_rows
 from tagtide.workspace import cached, is_single_process, shuffle_partitions
 
@@ -40,13 +42,28 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def batch_label(query_id: str, batch_id: int) -> str:
+    """Name a batch the same in every attempt.
+
+    Batch ids start again under a new checkpoint. The query id, which lives as long as the
+    checkpoint does, keeps such batches from being taken for retries.
+    """
+    return f"{query_id[:8]}-{batch_id}"
+
+
 class StreamJob(ABC):
     """One streaming query whose checkpoint and tables lie under `folder`.
 
-    A job that is built again on the same folder carries on where the last one stopped.
+    A job that is built again on the same folder carries on where the last one stopped. It refuses
+    to start if one of the attributes named in `fixed_options` has changed, since what is stored
+    would then give wrong results.
     """
 
     output_mode = "append"
+    fixed_options: tuple[str, ...] = ()
+
+    # Whether a job in append mode writes straight from its source, which must then keep no state.
+    streams_through = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -66,6 +83,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`; without one, take the available input and stop."""
+        self._check_options()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.plan(source)
@@ -83,17 +101,28 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self
 
+    def _check_options(self) -> None:
+        if not self.fixed_options:
+            return
+        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/options.json"
+        text = json.dumps({name: getattr(self, name) for name in self.fixed_options}, default=str)
+        if not (stored := files.read_note(path)):
+            files.write_note(path, text)
+        elif json.loads(stored) != json.loads(text):
+            raise ValueError(
+                f"The job in {self.folder} was started with {stored} and cannot carry on with "
+                f"{text}. Keep its options, or give it a new folder."
+            )
+
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch ids start again under a new checkpoint. The query id, which lives as long as
-        # the checkpoint does, keeps such batches from being taken for retries.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"{query_id[:8]}-{batch_id}"
-        if self.output_mode == "append":
+        label = batch_label(query_id, batch_id)
+        if self.output_mode == "append" and self.streams_through:
             self.write_batch(rows, label)
             return
         # State is committed by evaluating the whole batch. That must happen exactly once, also
         # when the writes use the rows several times or, on a retry, not at all.
-        with cached(self._detached(rows)) as batch:
+        with cached(rows if self.output_mode == "append" else self._detached(rows)) as batch:
             batch.count()
             self.write_batch(batch, label)
 

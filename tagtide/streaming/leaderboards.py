@@ -6,6 +6,7 @@ has grown.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,35 @@ from tagtide.operators.snapshots import pack_snapshots, unpack_ranked
 from tagtide.sources.catalog import stream_table
 from tagtide.sources.tables import Table
 from tagtide.sources.topics import FileTopics, Topics, as_records
-from tagtide.streaming.job import StreamJob
+from tagtide.streaming.job import StreamJob, batch_label
 from tagtide.workspace import new_run_folder
 
 BOARD_COLUMNS = "rank bigint, token string, frequency bigint"
 
 
+def publish_snapshots(
+    topics: Topics, boards: DataFrame, outputs: Mapping[str, str], label: str
+) -> None:
+    """Send each kind's board, if it has one, to its topic in `outputs` as one JSON snapshot."""
+    # The boards have 2k rows at most, so packing them in one task saves a shuffle.
+    snapshots = pack_snapshots(boards.coalesce(1), ["kind"])
+    for topic in dict.fromkeys(outputs.values()):
+        kinds = [kind for kind, output in outputs.items() if output == topic]
+        records = as_records(snapshots.where(F.col("kind").isin(kinds)), F.col("snapshot"))
+        topics.publish(topic, records, label, ordered=True)
+
+
 class SnapshotLeaderboards(StreamJob):
     """Counts the envelope topics and publishes each kind's board as one JSON snapshot.
 
     Both kinds share `dashboard_topic`, unless mentions are given a `mention_topic`.
+
+    With `every_tick` the boards are also published while no input comes, so that a dashboard can
+    tell a quiet feed from a dead job. The ticks are part of the counting query and end with it.
     """
 
     output_mode = "update"
+    fixed_options = ("routes", "k", "every_tick")
 
     def __init__(
         self,
@@ -41,26 +58,28 @@ class SnapshotLeaderboards(StreamJob):
         dashboard_topic: str = DASHBOARD_TOPIC,
         mention_topic: str | None = None,
         k: int = BOARD_SIZE,
+        every_tick: bool = False,
     ):
         super().__init__(spark, folder)
         self.topics = topics
         self.routes = dict(routes)
         self.outputs = {HASHTAG: dashboard_topic, MENTION: mention_topic or dashboard_topic}
         self.k = k
+        self.every_tick = every_tick
         self.boards = Table(spark, f"{folder}/boards", f"kind string, {BOARD_COLUMNS}")
 
     def plan(self, source: DataFrame) -> DataFrame:
+        if self.every_tick:
+            # Spark skips a trigger without input, so each gets one record that is on no topic.
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            blanks = ticks.select(F.col("value").alias("offset_no"))
+            source = source.unionByName(blanks, allowMissingColumns=True)
         return count_by(envelope_tokens(source, topics=self.routes), "kind", "token")
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         advanced = advance_leaderboard(self.boards.read(), rows, per=["kind"], k=self.k)
         self.boards.replace(advanced, label)
-        # The boards have 2k rows at most, so packing them in one task saves a shuffle.
-        snapshots = pack_snapshots(self.boards.read().coalesce(1), ["kind"])
-        for topic in dict.fromkeys(self.outputs.values()):
-            kinds = [kind for kind, output in self.outputs.items() if output == topic]
-            records = as_records(snapshots.where(F.col("kind").isin(kinds)), F.col("snapshot"))
-            self.topics.publish(topic, records, label, ordered=True)
+        publish_snapshots(self.topics, self.boards.read(), self.outputs, label)
 
     def result(self) -> DataFrame:
         """Return the boards of the last batch."""
@@ -75,6 +94,7 @@ class KeyedLeaderboard(StreamJob):
     """
 
     output_mode = "update"
+    fixed_options = ("decode", "k")
 
     def __init__(
         self,
@@ -142,3 +162,33 @@ def stream_keyed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("token").alias("record_key"),
         F.col("frequency").cast("string").alias("record_value"),
     )
+
+
+def _run_until_idle(job: SnapshotLeaderboards, records: DataFrame, ticks: int) -> list[str]:
+    """Run a job until it has published on `ticks` ticks without input, and return their labels."""
+    # A tick that was cut short by the last stop runs again, but may have published already.
+    published, idle = set(job.topics.labels(DASHBOARD_TOPIC)), []
+    query = job.start(records, "1 second")
+    try:
+        while len(idle) < ticks and not query.awaitTermination(0.05):
+            quiet = [tick for tick in query.recentProgress if not tick.sources[0].numInputRows]
+            labels = (batch_label(query.id, tick.batchId) for tick in quiet)
+            idle = [label for label in labels if label not in published]
+    finally:
+        query.stop()
+    return idle[:ticks]
+
+
+def stream_idle_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of the first two ticks without input, before and after a restart."""
+    folder = new_run_folder(spark, "idle_snapshots")
+    topics = FileTopics(spark, f"{folder}/topics")
+    ticks = []
+    for run_no in (1, 2):
+        job = SnapshotLeaderboards(spark, folder, topics, every_tick=True)
+        labels = _run_until_idle(job, stream_table(spark, data_dir, "envelope_records"), 2)
+        for tick_no, label in enumerate(labels, 1):
+            numbers = f"{run_no}L AS run_no", f"{tick_no}L AS tick_no"
+            ticks.append(topics.batch(DASHBOARD_TOPIC, label).selectExpr(*numbers, "record_value"))
+    snapshot = F.col("record_value").cast("string")
+    return unpack_ranked(reduce(DataFrame.union, ticks), snapshot, "run_no", "tick_no")

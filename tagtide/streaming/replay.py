@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.sources.catalog import file_stream
 from tagtide.sources.folders import FileSystem
 
 
@@ -17,7 +18,7 @@ def time_span(rows: DataFrame, time: str) -> tuple[int, int]:
 def replay(rows: DataFrame, slice_no: Column, slices: int, folder: str) -> Iterator[DataFrame]:
     """Land the slices of `rows`, numbered from 0, one at a time, and yield the stream after each.
 
-    The rows are copied once, and every slice is one micro-batch. Like a topic with a short
+    The rows are copied once, and read in batches of bounded size. Like a topic with a short
     retention, the source loses each slice as soon as the caller has finished with it.
     """
     spark = rows.sparkSession
@@ -25,7 +26,7 @@ def replay(rows: DataFrame, slice_no: Column, slices: int, folder: str) -> Itera
     rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(waiting)
     files = FileSystem(spark, folder)
     files.make(landed)
-    stream = spark.readStream.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
+    stream = file_stream(spark).schema(rows.schema).parquet(landed, recursiveFileLookup=True)
     for number in range(slices):
         name = f"slice={number}"
         files.make(f"{waiting}/{name}")

@@ -25,6 +25,8 @@ class EarlyReposts(StreamJob):
     in a narrow table, of which a batch reads only the periods and posts that it touches.
     """
 
+    fixed_options = ("within",)
+
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = HOUR):
         super().__init__(spark, folder)
         self.within = within

@@ -10,7 +10,7 @@ from tagtide.operators.snapshots import dashboard_boards
 from tagtide.sources.catalog import RECORD_SCHEMA, stream_table
 from tagtide.sources.tables import KeyedTable, Table
 from tagtide.streaming.job import StreamJob
-from tagtide.workspace import cached, new_run_folder
+from tagtide.workspace import new_run_folder
 
 
 class ChartSeries(StreamJob):
@@ -50,6 +50,8 @@ class LatestCounts(StreamJob):
     Records without a UTF-8 key and a decimal count go to the table `quarantine`.
     """
 
+    fixed_options = ("k",)
+    streams_through = False
     _PARTITION = ("topic", "partition_no")
     _KEY = (*_PARTITION, "token")
 
@@ -73,9 +75,8 @@ class LatestCounts(StreamJob):
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         valid = F.col("token").isNotNull() & F.col("frequency").isNotNull()
-        with cached(rows):
-            self.quarantine.append(rows.where(~valid), label)
-            self.counts.upsert(self._changes(rows.where(valid)), label)
+        self.quarantine.append(rows.where(~valid), label)
+        self.counts.upsert(self._changes(rows.where(valid)), label)
 
     def result(self) -> DataFrame:
         """Return the serving table."""

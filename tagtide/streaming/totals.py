@@ -1,12 +1,13 @@
 """All-time totals that never expire: as a table, across restarts, and under a user's own SQL."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.tokens import kind_of
-from tagtide.operators.occurrences import envelope_tokens, literal_hashtags, tokens
+from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_tokens, literal_hashtags, tokens
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import read_table, stream_table
 from tagtide.sources.tables import KeyedTable, Table, no_rows
@@ -26,19 +27,23 @@ GROUP BY kind, frequency
 class RunningTotals(StreamJob):
     """Keeps the table `totals`, writing only the tokens that each batch changes.
 
-    `find_tokens` turns the source into one `token` row per occurrence.
+    The source holds envelopes on the topics that `routes` names, unless `find_tokens` is given to
+    turn it into one `token` row per occurrence.
     """
 
     output_mode = "update"
+    fixed_options = ("routes",)
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        find_tokens: Callable[[DataFrame], DataFrame] = envelope_tokens,
+        find_tokens: Callable[[DataFrame], DataFrame] | None = None,
+        routes: Mapping[str, str] = ENVELOPE_TOPICS,
     ):
         super().__init__(spark, folder)
-        self.find_tokens = find_tokens
+        self.routes = dict(routes)
+        self.find_tokens = find_tokens or partial(envelope_tokens, topics=self.routes)
         self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, ["kind", "token"])
 
     def plan(self, source: DataFrame) -> DataFrame:

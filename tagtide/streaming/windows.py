@@ -34,6 +34,7 @@ class WindowLeaderboards(StreamJob):
     """
 
     output_mode = "update"
+    fixed_options = ("length", "slide", "rule", "k")
     _BOARD = ("window_start", "kind")
 
     def __init__(
@@ -91,6 +92,8 @@ class ClosedHourCounts(StreamJob):
     with the live run.
     """
 
+    fixed_options = ("grace",)
+
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         self.grace = grace
@@ -130,6 +133,8 @@ class HashtagSessions(StreamJob):
     reach, and those that it joins together are deleted in the same commit.
     """
 
+    fixed_options = ("gap",)
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap

@@ -11,7 +11,9 @@ from tagtide.cli.arguments import parse_arguments
 from tagtide.cli.batch import DERIVED_TABLES
 from tagtide.cli.live import FOLLOWERS
 from tagtide.queries import ready_made_queries
-from tests.support import land, messages, post, raw_post, rows_of
+from tagtide.sources.topics import FileTopics
+from tagtide.streaming.ingest import publish_messages
+from tests.support import frame, land, messages, post, raw_post, rows_of
 
 EXAMPLE_CONFIG = str(Path(__file__).parent.parent / "conf" / "example.toml")
 
@@ -111,6 +113,47 @@ def test_full_text_ranking_of_json_lines(run, tmp_path, capsys):
     assert run("rank-keyed", "--once") == [(1, "#caf", 2), (2, "#lead", 1)]
 
 
+def test_equal_json_lines_are_different_messages(run, tmp_path):
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    (landed / "lines.jsonl").write_text(f"{raw_post('owl')}\n" * 2)
+    audit = run("clean", "owl", "--data", landed, "--json-lines", "--once")
+    assert len({row[0] for row in audit}) == 2
+
+
+def test_the_feed_can_come_from_a_topic(run, spark, tmp_path):
+    payloads = [raw_post("owl #aa"), raw_post("@bb", lang="es")]
+    sent = frame(spark, "feed_messages", messages(payloads))
+    publish_messages(FileTopics(spark, str(tmp_path / "jobs" / "topics")), sent, "first", "raw")
+    assert run("route", "owl", "--raw-topic", "raw", "--once") == [("hashtag", "owl #aa")]
+    assert run("clean", "owl", "--raw-topic", "raw", "--once") == [(1, "someone", "owl #aa")]
+    names = ["--hashtag-topic", "a", "--mention-topic", "b", "--text-topic", "c"]
+    everything = run("ingest", "--raw-topic", "raw", *names, "--once")
+    assert [row[:2] for row in everything] == [("a", 1), ("b", 2), ("c", 1), ("c", 2)]
+
+
+def test_jobs_follow_renamed_topics_and_refuse_one_without_a_kind(run, tmp_path):
+    land(tmp_path, "feed_messages", messages([raw_post("owl #one @ann")] * 10))
+    land(tmp_path, "saved_totals", [])
+    names = ["--hashtag-topic", "tags", "--mention-topic", "names"]
+    run("route", "owl", "--data", tmp_path, *names, "--once")
+    source = ["--data", tmp_path, "--from-topics", "tags", "names", "--once"]
+    for job in ("totals", "alerts", "heavy-hitters"):
+        found = run("follow", job, *source, *names, read=lambda rows: rows_of(rows.select("token")))
+        assert found == [("#one",), ("@ann",)]
+    with pytest.raises(SystemExit, match="names, tags"):
+        run("follow", "totals", *source)
+
+
+@pytest.mark.parametrize("command", ["rank", "rank-keyed", "windows"])
+def test_a_restart_with_another_board_size_is_refused(run, tmp_path, command):
+    land(tmp_path, "posts", [])
+    arguments = [command, "--once", *(["--data", tmp_path] if command == "windows" else [])]
+    run(*arguments, "--top", 2)
+    with pytest.raises(ValueError, match='"k": 2.*"k": 3'):
+        run(*arguments, "--top", 3)
+
+
 def test_a_question_and_windows_of_ones_own(run, tmp_path):
     land(tmp_path, "posts", [post(1, "#one #one @ann")])
     question = "SELECT sum(frequency) AS uses FROM totals WHERE token RLIKE '^#.{3}$';"

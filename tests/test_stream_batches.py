@@ -1,6 +1,7 @@
 """What the streaming jobs do in each single batch. All input is made up for the tests."""
 
 import json
+import logging
 from datetime import timedelta
 
 import pytest
@@ -11,10 +12,11 @@ from tagtide.sources.catalog import BATCH_BYTES_SETTING, SCHEMAS, stream_table
 from tagtide.sources.topics import FileTopics
 from tagtide.streaming import end_to_end
 from tagtide.streaming.alerts import ThresholdAlerts
+from tagtide.streaming.corrections import CorrectedLeaderboards
 from tagtide.streaming.deduplication import DistinctPostTotals
 from tagtide.streaming.delivery import SubscriptionDelivery
-from tagtide.streaming.forgetting import ExpiringTotals, stream_expiring_totals
-from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest
+from tagtide.streaming.forgetting import DecayedLeaderboards, ExpiringTotals, stream_expiring_totals
+from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest, WholeIngest
 from tagtide.streaming.leaderboards import SnapshotLeaderboards
 from tagtide.streaming.reposts import EarlyReposts
 from tagtide.streaming.serving import LatestCounts
@@ -75,6 +77,18 @@ def test_routing_records_rejects_and_counts_forwarded_posts(spark, folder, topic
     ]
 
 
+def test_re_sent_messages_are_dropped_and_each_hundred_is_logged_once(
+    spark, folder, topics, feed, caplog
+):
+    caplog.set_level(logging.INFO, "tagtide")
+    sent = messages([raw_post("#aa")] * 320)
+    for batch in (sent[:99], sent[:250], sent):
+        rows = feed(WholeIngest(spark, folder, topics), "feed_messages", batch)
+    assert len(rows) == 2 * len(sent)
+    logged = [record.message for record in caplog.records if record.name.startswith("tagtide")]
+    assert logged == [f"{count} posts forwarded to hashtag" for count in (100, 200, 300)]
+
+
 def test_cleaning_publishes_string_literals(spark, folder, topics, feed):
     job = CleanTextIngest(spark, folder, topics, OWLS, "texts")
     audit = feed(job, "feed_messages", messages([raw_post('owl\n"é"'), raw_post("owl", user=None)]))
@@ -90,6 +104,30 @@ def test_every_batch_publishes_whole_boards_but_never_an_empty_one(spark, folder
     assert published(topics, "boards") == [*['{"#aa":2,"#bb":1}'] * 2, '{"#ab":2,"#aa":2}']
 
 
+def test_idle_ticks_publish_the_board_again_with_a_new_time(spark, tmp_path, folder, topics):
+    land(tmp_path, "envelope_records", envelopes("#aa"))
+    job = SnapshotLeaderboards(spark, folder, topics, dashboard_topic="boards", every_tick=True)
+    stage = end_to_end.Stage(job, stream_table(spark, str(tmp_path), "envelope_records"))
+    with end_to_end.running([stage], "1 second") as (query,):
+        while len(query.recentProgress) < 3:
+            assert not query.awaitTermination(0.05)
+    sent = topics.read(["boards"]).collect()
+    assert len({row.sent_at for row in sent}) == len(sent) >= 3
+    assert {row.record_value for row in sent} == {b'{"#aa":1}'}
+
+
+def test_a_leader_that_falls_makes_room_on_the_published_board(spark, folder, topics, feed):
+    job = CorrectedLeaderboards(spark, folder, topics, "boards", k=1)
+    job.seed(frame(spark, "posts", [post(1, "#aa #aa #aa"), post(2, "#bb #bb"), post(3, "#cc")]))
+    deletes = [json.dumps({"delete": {"post_id": post_id}}) for post_id in (1, 9)]
+    feed(job, "feed_messages", messages([*deletes, "{}"]))
+    later = messages([raw_post("#bb", post_id=2), raw_post("#zz #zz", post_id=9)], first_id=4)
+    totals = feed(job, "feed_messages", later)
+    assert totals == [("hashtag", "#bb", 1, None), ("hashtag", "#cc", 1, 1)]
+    assert published(topics, "boards") == ['{"#bb":2}', '{"#cc":1}']
+    assert rows_of(job.set_aside.read().select("payload")) == [("{}",)]
+
+
 def test_mentions_can_have_a_dashboard_topic_of_their_own(spark, folder, topics, feed):
     job = SnapshotLeaderboards(spark, folder, topics, dashboard_topic="tags", mention_topic="names")
     feed(job, "envelope_records", envelopes("#aa @bb") + envelopes("#aa @bb", topic="mention"))
@@ -174,6 +212,56 @@ def test_a_post_without_tokens_moves_the_clock_of_expiry(spark, folder, feed):
     assert feed(job, "posts", [post(3, "none", received_at=at(days=1, microseconds=1))]) == []
 
 
+def test_expiry_writes_only_used_and_expired_tokens(spark, folder, feed):
+    job = ExpiringTotals(spark, folder)
+    feed(job, "posts", [post(1, "#old"), post(2, "#idle #used", received_at=at(hours=20))])
+    totals = feed(job, "posts", [post(3, "#used", received_at=at(hours=30))])
+    assert [(row[1], row[4]) for row in totals] == [("#idle", 1), ("#used", 2)]
+    assert {row.token for row in job.runs.read_last_commit().collect()} == {"", "#old", "#used"}
+
+
+def test_expiry_takes_an_unordered_backlog_but_no_batch_from_the_past(spark, tmp_path, folder):
+    def land_and_count(*hours):
+        for hour in hours:
+            land(tmp_path, "posts", [post(hour, "#aa", received_at=at(hours=hour))])
+        source = stream_table(spark, str(tmp_path), "posts", whole_backlog=True)
+        return rows_of(ExpiringTotals(spark, folder).catch_up(source).result())
+
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        assert land_and_count(0, 40, 20) == [("hashtag", "#aa", at(), at(hours=40), 3)]
+    with pytest.raises(StreamingQueryException, match="10:00:00 back"):
+        land_and_count(30)
+
+
+def test_fading_ranks_only_a_batchs_own_tokens_until_rounding_makes_a_tie(spark, folder, feed):
+    job = DecayedLeaderboards(spark, folder, k=1)
+    feed(job, "posts", [post(1, "#aa #aa #aa #bb #bb #zz")])
+    assert feed(job, "posts", [post(2, "#cc", ts=at(hours=6))])[0][2] == "#aa"
+    assert rows_of(job.totals.read_last_commit().select("token")) == [("#cc",)]
+    assert feed(job, "posts", [post(3, "none", ts=at(days=10))])[0][2] == "#zz"
+    (row,) = feed(job, "posts", [post(4, "#zz", ts=at(days=400))])
+    assert row[2:] == ("#zz", pytest.approx(1), 2)
+
+
+@pytest.mark.parametrize("tolerate_loss", [True, False])
+def test_a_file_that_is_lost_between_planning_and_reading(spark, tmp_path, folder, tolerate_loss):
+    doomed = land(tmp_path, "envelope_records", envelopes("#lost"))
+    land(tmp_path, "envelope_records", envelopes("#kept"))
+
+    class UnluckyTotals(RunningTotals):
+        def _run_batch(self, rows, batch_id):
+            doomed.unlink()
+            super()._run_batch(rows, batch_id)
+
+    job = UnluckyTotals(spark, folder)
+    source = stream_table(spark, str(tmp_path), "envelope_records", tolerate_loss)
+    if tolerate_loss:
+        assert rows_of(job.catch_up(source).result()) == [("hashtag", "#kept", 1)]
+    else:
+        with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+            job.catch_up(source)
+
+
 def test_an_unordered_archive_expires_the_same_in_many_batches(spark, sample_dir):
     at_once = rows_of(stream_expiring_totals(spark, sample_dir))
     with session_settings(spark, {BATCH_BYTES_SETTING: 200_000}):

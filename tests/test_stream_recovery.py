@@ -20,10 +20,11 @@ from tagtide.sources.catalog import read_table, stream_table
 from tagtide.sources.topics import FileTopics
 from tagtide.standard_sql import statement_for
 from tagtide.streaming.alerts import ThresholdAlerts
+from tagtide.streaming.corrections import CorrectedLeaderboards
 from tagtide.streaming.deduplication import DistinctPostTotals
 from tagtide.streaming.delivery import SubscriptionDelivery
-from tagtide.streaming.forgetting import DecayedLeaderboards, ExpiringTotals
-from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest
+from tagtide.streaming.forgetting import DecayedLeaderboards, ExpiringTotals, HeavyHitters
+from tagtide.streaming.ingest import CleanTextIngest, EnvelopeIngest, WholeIngest
 from tagtide.streaming.leaderboards import KeyedLeaderboard, SnapshotLeaderboards, last_keyed_board
 from tagtide.streaming.reposts import EarlyReposts
 from tagtide.streaming.serving import ChartSeries, LatestCounts
@@ -53,6 +54,8 @@ def published_rows(job):
 CASES = {
     "ingest_route_envelopes": Case("feed_messages", EnvelopeIngest, "topics"),
     "ingest_clean_text": Case("feed_messages", CleanTextIngest, "topics"),
+    "ingest_feed_topic": Case("feed_messages", WholeIngest, "topics"),
+    "stream_corrected_leaderboards": Case("feed_messages", CorrectedLeaderboards, "topics"),
     "stream_snapshot_leaderboards": Case(
         "envelope_records", SnapshotLeaderboards, "topics", result=published_snapshots
     ),
@@ -75,6 +78,7 @@ CASES = {
     "stream_hashtag_sessions": Case("posts", HashtagSessions),
     "stream_decayed_leaderboard": Case("posts", DecayedLeaderboards),
     "stream_expiring_totals": Case("posts", ExpiringTotals),
+    "stream_heavy_hitters": Case("envelope_records", HeavyHitters),
     "stream_threshold_alerts": Case("envelope_records", ThresholdAlerts, "saved_totals"),
     "stream_subscription_routing": Case("posts", SubscriptionDelivery, "subscriptions"),
     "stream_early_reposts": Case("posts", EarlyReposts),
@@ -97,7 +101,10 @@ def test_batches_restarts_and_crashes_do_not_change_the_result(spark, awkward_di
         source = stream_table(spark, str(tmp_path), case.table)
         if name == "stream_sliding_leaderboard":
             source = source.where(DASHBOARD_SUBSCRIPTION.matches())
-        return case.job(spark, str(tmp_path / "job"), *extra, **case.options or {}).catch_up(source)
+        job = case.job(spark, str(tmp_path / "job"), *extra, **case.options or {})
+        if case.job is CorrectedLeaderboards:
+            job.seed(read_table(spark, awkward_dir, "posts"))
+        return job.catch_up(source)
 
     first_cut, second_cut = len(rows) // 2, len(rows) * 9 // 10
     consumed = land(tmp_path, case.table, rows[:first_cut])
@@ -108,6 +115,10 @@ def test_batches_restarts_and_crashes_do_not_change_the_result(spark, awkward_di
     land(tmp_path, case.table, rows[second_cut:])
     restart()
 
-    with connect(awkward_dir) as duck:
-        expected = duck.sql(statement_for(ready_made_queries()[name])).to_arrow_table()
+    query = ready_made_queries()[name]
+    if statement := statement_for(query):
+        with connect(awkward_dir) as duck:
+            expected = duck.sql(statement).to_arrow_table()
+    else:
+        expected = query(spark, awkward_dir).toArrow()
     assert_same_rows(case.result(restart()).toArrow(), expected)
