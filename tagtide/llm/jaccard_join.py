@@ -32,8 +32,8 @@ def near_duplicate_groups(
     out. The `n_rows` rows that share an id are one document, with the longest of their texts.
     Other columns are ignored.
 
-    A crowd of near copies costs about one comparison per member. Each document is first compared
-    with the most typical one under each of its blocks. After that, only documents that share a
+    A crowd of near copies costs a few comparisons per member. Each document is first compared with
+    the most typical one under each of its blocks. After that, only documents that share a
     block and are still in different components need to be compared.
     """
     with scratch_tables(docs.sparkSession) as store:

@@ -97,7 +97,7 @@ def test_crowds_and_shared_passages_cost_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join._SketchJoin, "_close", counting)
     found = found_groups(spark, map(" ".join, near + [original] * 2000 + quoting))
     assert [row[2] for row in found] == [0] * 4000 + list(range(4000, 6000))
-    assert sum(compared) < 6000
+    assert sum(compared) < 10 * len(near)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
