@@ -1,18 +1,28 @@
 """Handing rows to Python in portions of a bounded size: as a sample, or tile by tile."""
 
 from collections.abc import Callable
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import Lookup
 from tagtide.workspace import shuffle_partitions
 
 
-def collect_sample(rows: DataFrame, max_rows: int) -> pa.Table:
+def first_by_hash(rows: DataFrame, code: Column, max_rows: int, count: int = 0) -> DataFrame:
+    """Keep the `max_rows` rows with the lowest 64-bit hash `code`, in that order.
+
+    Given the `count` of all rows, each task passes on only those that have a chance.
+    """
+    share = Fraction(2 * max_rows + 100, max(count, 2 * max_rows + 100))
+    return rows.where(code <= int(share * (2**64 - 1)) - 2**63).orderBy(code).limit(max_rows)
+
+
+def collect_sample(rows: DataFrame, max_rows: int, count: int = 0) -> pa.Table:
     """Fetch at most `max_rows` rows, chosen and ordered by a hash of their content."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
+    return first_by_hash(rows, F.xxhash64(*rows.columns), max_rows, count).toArrow()
 
 
 def compare_in_tiles(

@@ -102,6 +102,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
+        # Spark reads the setting when it plans a DataFrame, so this must be a new one.
         rows.select("*").write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
