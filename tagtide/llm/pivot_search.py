@@ -100,8 +100,8 @@ def top_inner_products(
     usable = one_vector_per_id(rows, F.when(norm < 2.0**62, vector)).dropna()
     with scratch_tables(rows.sparkSession) as store:
         usable = store(usable)
-        width = usable.select(F.max(F.size("vector"))).first()[0] or 1
-        sample = as_matrix(collect_sample(usable, sample_rows)["vector"], width)
+        count, width = usable.select(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        sample = as_matrix(collect_sample(usable, sample_rows, count)["vector"], width)
         pivots = choose_pivots(sample, pivot_count)
 
         @F.arrow_udf("array<float>")

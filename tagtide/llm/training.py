@@ -5,6 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.batches import whole_text
+from tagtide.operators.tiles import first_by_hash
+from tagtide.workspace import materialize_counted
 
 MAX_EXAMPLES = 40_000
 
@@ -24,12 +26,9 @@ def labelled_texts(
     document the highest counts. Only the chosen labels are broadcast; no text is shuffled.
     """
     known = labels.select("doc_id", *names).dropna().groupBy("doc_id")
-    chosen = (
-        known.agg(*[F.max(name).cast("int").alias(name) for name in names])
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    highest = known.agg(*[F.max(name).cast("int").alias(name) for name in names])
+    usable, count = materialize_counted(highest.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = first_by_hash(usable, F.xxhash64("doc_id"), max_examples, count)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.select(whole_text("text").alias("text"), *names)
 

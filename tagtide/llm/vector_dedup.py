@@ -154,7 +154,7 @@ def near_duplicate_vectors(
         outcomes = distinct.select("vec_id", F.lit(0).alias("links"), F.lit(0).alias("component"))
         recall = None
         if count:
-            sample = collect_sample(distinct, sample_rows)
+            sample = collect_sample(distinct, sample_rows, count)
             codewords = min(ceil(sqrt(count / cell_rows)), sample_rows // _SAMPLE_ROWS_PER_CODEWORD)
             index = MultiIndex.fit(as_matrix(sample["vector"], max(width, 2)), codewords)
             search, recall = _calibrate(index, distinct, sample, min_cosine, target_recall)
