@@ -21,5 +21,7 @@ def _expand(statement: str) -> str:
 def statement_for(query: Callable) -> str | None:
     """Return the SQL that a query must agree with, or None if its result is not fixed."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(source.read_text(encoding="utf-8")) if source.is_file() else None
