@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any, AnyStr
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -54,26 +54,40 @@ def once_per_worker(
     return get
 
 
-class Memo(dict):
-    """At most `max_entries` results of a function for short strings.
+def by_distinct_piece(
+    lists: pa.ListArray, encode: Callable[[list], list[bytes] | pa.Array]
+) -> pa.Array:
+    """Encode each distinct piece in the lists once, and join the encoded pieces of each list."""
+    coded = lists.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    encoded = pa.array(encode(distinct), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, encoded.take(coded.indices)), b"")
+
+
+class Memo:
+    """At most `max_entries` results of a function that encodes many short strings at once.
 
     When it is full, the newest entries make room: frequent words were met early.
     """
 
     LONGEST_KEY = 64
 
-    def __init__(self, compute: Callable[[AnyStr], bytes], max_entries: int = 1_000_000):
-        super().__init__()
-        self._compute, self._max_entries = compute, max_entries
-
-    def __missing__(self, key: AnyStr) -> bytes:
-        value = self._compute(key)
-        if len(key) <= self.LONGEST_KEY:
-            if len(self) >= self._max_entries:
-                for _ in range(self._max_entries // 4 + 1):
-                    self.popitem()
-            self[key] = value
-        return value
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_entries: int = 1_000_000):
+        self._encode, self._max_entries = encode, max_entries
+        self.known: dict[str, bytes] = {}
+
+    def look_up(self, keys: list[str]) -> list[bytes]:
+        """Return the result for each key, after encoding all unknown ones in one call."""
+        values = list(map(self.known.get, keys))
+        missing = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(missing, self._encode([keys[at] for at in missing]), strict=True):
+            values[place] = value
+            if len(keys[place]) <= self.LONGEST_KEY:
+                self.known[keys[place]] = value
+        if len(self.known) > self._max_entries:
+            for _ in range(len(self.known) - self._max_entries * 3 // 4):
+                self.known.popitem()
+        return values
 
 
 @dataclass(frozen=True)

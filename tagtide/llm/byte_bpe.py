@@ -6,6 +6,7 @@ unsigned 32-bit integers. `id_array` turns that into an array.
 
 import base64
 from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
@@ -15,7 +16,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from tagtide.llm.batches import Memo, apply_in_slices, once_per_worker, whole_text
+from tagtide.llm.batches import (
+    Memo,
+    apply_in_slices,
+    by_distinct_piece,
+    once_per_worker,
+    whole_text,
+)
 from tagtide.operators.matrices import as_lists
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -81,13 +88,12 @@ class Codec:
         self._ranks = ranks
         self._queue = RankQueue(len(self._tokens))
         self._split = regex.compile(pattern).findall
-        self._known = Memo(lambda pre_token: pack_ids(self.merge(pre_token.encode())))
+        self._memo = Memo(lambda pieces: [pack_ids(self.merge(one.encode())) for one in pieces])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Encode every match of the split pattern separately, and join each text's ids."""
-        ids_of = self._known.__getitem__
-        joined = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
-        return pa.array(joined, pa.binary())
+        pre_tokens = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        return by_distinct_piece(pre_tokens, self._memo.look_up)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Join the bytes of each row's tokens; null if the row is null or has an unknown id."""
@@ -184,6 +190,12 @@ def pack_ids(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
+def cut_ids(ids: list[int], ends: np.ndarray) -> list[bytes]:
+    """Pack each run of ids that reaches up to the next of `ends`."""
+    packed = pack_ids(ids)
+    return [packed[start:end] for start, end in pairwise([0, *(ends * ID_BYTES).tolist()])]
+
+
 def unpack_ids(packed: pa.Array) -> pa.ListArray:
     """Read each byte string as a list of ids; null if it is null or ends inside an id."""
     rows = packed.to_pylist()

@@ -1,15 +1,37 @@
 """Token ids from a `tokenizers` file whose tokens never reach across white space."""
 
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tagtide.llm.batches import Memo, apply_in_slices, once_per_worker, whole_text
-from tagtide.llm.byte_bpe import pack_ids
+from tagtide.llm.batches import (
+    Memo,
+    apply_in_slices,
+    by_distinct_piece,
+    once_per_worker,
+    whole_text,
+)
+from tagtide.llm.byte_bpe import cut_ids, pack_ids
 
 _PROBE = "One  word,\nthen 2 more"
+_WORDS_PER_CALL = 256
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Encode words as running text, which is quicker than singly, and part the ids by offset."""
+    encoded = []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        group = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(" ".join(group), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in group])
+        token_starts = [start for start, _ in encoding.offsets]
+        encoded += cut_ids(encoding.ids, np.searchsorted(token_starts, word_ends))
+    return encoded
 
 
 class WordTokenizer:
@@ -21,28 +43,28 @@ class WordTokenizer:
     """
 
     def __init__(self, spark: SparkSession, file: Path | str, plain_specials: bool = False):
-        def remembered_words(definition: str) -> Memo:
+        def load(definition: str) -> Tokenizer:
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.no_padding()
             tokenizer.no_truncation()
             tokenizer.encode_special_tokens = plain_specials
-            return Memo(
-                lambda word: pack_ids(tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-            )
+            return tokenizer
 
         definition = Path(file).read_text(encoding="utf-8")
-        known, probe = remembered_words(definition), _PROBE.encode()
-        if known[probe] != b"".join(known[word] for word in probe.split()):
+        trial = load(definition)
+        whole = pack_ids(trial.encode(_PROBE, add_special_tokens=False).ids)
+        singly = [ids for word in _PROBE.split() for ids in _encode_words(trial, [word])]
+        if whole != b"".join(singly) or singly != _encode_words(trial, _PROBE.split()):
             raise ValueError(f"The tokens of {file} depend on white space; use ByteBpe instead.")
-        self._known = once_per_worker(spark, remembered_words, definition)
+        self._memo = once_per_worker(
+            spark, lambda source: Memo(partial(_encode_words, load(source))), definition
+        )
 
     def encode(self, text: Column | str) -> Column:
         """Return the packed ids of a whole text; none if it is null or blank."""
-        known = self._known
+        memo = self._memo
 
         def by_word(texts: pa.Array) -> pa.Array:
-            ids_of = known().__getitem__
-            joined = [b"".join(map(ids_of, text.split())) for text in texts.to_pylist()]
-            return pa.array(joined, pa.binary())
+            return by_distinct_piece(pc.ascii_split_whitespace(texts), memo().look_up)
 
-        return apply_in_slices(by_word, whole_text(text).cast("binary"), "binary")
+        return apply_in_slices(by_word, whole_text(text), "binary")

@@ -107,8 +107,10 @@ def test_invalid_utf8_is_encoded_as_replacement_characters(spark):
 
 
 def test_memory_in_a_task_is_bounded():
-    memo = Memo(str.encode, max_entries=8)
-    assert [memo[str(number)] for number in range(50)] == [b"%d" % number for number in range(50)]
-    assert memo["x" * 1000] and len(memo) <= 8 and "0" in memo and "x" * 1000 not in memo
+    memo = Memo(lambda keys: [key.encode() for key in keys], max_entries=8)
+    keys = ["x" * 1000, *map(str, range(50))]
+    for _ in range(2):
+        assert memo.look_up(keys) == [key.encode() for key in keys]
+        assert list(memo.known) == keys[1:7]
     parts = slices(pa.array(["ab", None, "cd", "efghij", "k"]), limit=4)
     assert [part.to_pylist() for part in parts] == [["ab", None, "cd"], ["efghij"], ["k"]]
