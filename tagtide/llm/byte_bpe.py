@@ -5,8 +5,8 @@ unsigned 32-bit integers. `id_array` turns that into an array.
 """
 
 import base64
-from heapq import heappop, heappush
-from itertools import pairwise
+import re
+from itertools import compress, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -28,55 +28,57 @@ from tagtide.operators.matrices import as_lists
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# With that pattern a pre-token starts at every space, unless white space follows it. `_CUT` is a
+# byte that UTF-8 never uses, and the others are those with which white space can begin.
+_CUT = b"\xff"
+_UNSAFE_CUT = re.compile(rb"\xff(?= [\s\xc2\xe1-\xe3\xff])")
+
 ID_BYTES = 4
 
 
 class RankQueue:
-    """Positions that wait to be merged, served by lowest rank and then from the left.
+    """Positions that wait to be merged, in one bucket for each rank.
 
-    Each rank has a bucket of positions. A bit in a 64-bit word marks each filled bucket, and a
-    bit one level higher marks each non-zero word, up to a single word. The lowest rank takes one
-    find-first-set per level, however many positions wait.
+    A bit in a 64-bit word marks each filled bucket, and a bit one level higher marks each non-zero
+    word, up to a single word. The lowest rank takes one find-first-set per level, however many
+    positions wait.
     """
 
     def __init__(self, rank_count: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._upwards = [[0] * (rank_count // 64 + 1)]
-        while len(self._upwards[-1]) > 1:
-            self._upwards.append([0] * (len(self._upwards[-1]) // 64 + 1))
-        self._downwards = self._upwards[::-1]
-
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
+        self._buckets: list[list[int]] = [[] for _ in range(rank_count)]
+        self._unsorted: set[int] = set()
+        self._levels = [[0] * (rank_count // 64 + 1)]
+        while len(self._levels[-1]) > 1:
+            self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
 
     def push(self, rank: int, position: int) -> None:
         """Let a position wait under a rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        for words in self._upwards:
-            words[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
-
-    def pop(self) -> tuple[int, int]:
-        """Remove the leftmost position of the lowest rank, and return the rank and the position."""
-        rank = 0
-        for words in self._downwards:
-            word = words[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
         bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            index = rank
-            for words in self._upwards:
-                index >>= 6
+        bucket.append(position)
+        if rank not in self._unsorted:
+            self._unsorted.add(rank)
+            for words in self._levels:
+                words[rank >> 6] |= 1 << (rank & 63)
+                rank >>= 6
+
+    def lowest(self) -> tuple[int, list[int]] | None:
+        """Return the lowest rank that waits and its bucket, from which `pop` takes the leftmost."""
+        while self._levels[-1][0]:
+            rank = 0
+            for words in reversed(self._levels):
+                rank = rank << 6 | (words[rank] & -words[rank]).bit_length() - 1
+            if rank in self._unsorted:
+                self._unsorted.remove(rank)
+                self._buckets[rank].sort(reverse=True)
+            if self._buckets[rank]:
+                return rank, self._buckets[rank]
+            for words in self._levels:
+                rank >>= 6
                 # The way down took the lowest bit of every word, so that is the one to clear.
-                words[index] &= words[index] - 1
-                if words[index]:
+                words[rank] &= words[rank] - 1
+                if words[rank]:
                     break
-        return rank, position
+        return None
 
 
 class Codec:
@@ -88,11 +90,22 @@ class Codec:
         self._ranks = ranks
         self._queue = RankQueue(len(self._tokens))
         self._split = regex.compile(pattern).findall
-        self._memo = Memo(lambda pieces: [pack_ids(self.merge(one.encode())) for one in pieces])
+        self._cuts_at_spaces = pattern == SPLIT_PATTERN
+        self._memo = Memo(self.merge)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Encode every match of the split pattern separately, and join each text's ids."""
-        pre_tokens = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        """Encode every match of the split pattern separately, and join each text's ids.
+
+        Where the pattern allows it, texts are first cut into words, so that it sees each only once.
+        """
+        marked = texts.cast(pa.binary()).to_pylist()
+        if self._cuts_at_spaces:
+            marked = [_UNSAFE_CUT.sub(b"", text.replace(b" ", _CUT + b" ")) for text in marked]
+        words = pc.split_pattern(pa.array(marked, pa.binary()), _CUT)
+        return by_distinct_piece(words, self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        pre_tokens = pa.array([self._split(word.decode()) for word in words], pa.list_(pa.string()))
         return by_distinct_piece(pre_tokens, self._memo.look_up)
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -103,42 +116,50 @@ class Codec:
         by_row = pa.ListArray.from_arrays(ids.offsets, tokens, mask=ids.is_null())
         return pc.binary_join(by_row, b"")
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge the neighbouring parts with the lowest rank until no two have one.
+    def merge(self, pre_tokens: list[str]) -> list[bytes]:
+        """Within each pre-token, merge the neighbours with the lowest rank until no two have one.
 
-        The parts form a doubly linked list over byte positions. Entries that an earlier merge has
-        outdated stay in the queue and are skipped, so the time is nearly linear in the length.
+        The parts form a doubly linked list over byte positions. All pre-tokens share one queue, as
+        no merge crosses from one to the next. Entries that an earlier merge has outdated stay in
+        their buckets and are skipped, so the time is nearly linear in the number of bytes.
         """
-        rank_of, queue, size = self._ranks.get, self._queue, len(piece)
-        if piece in self._ranks:
-            return [rank_of(piece)]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        waiting: list[int | None] = [None] * size
-
-        def offer(start: int) -> None:
-            middle = following[start]
-            rank = rank_of(piece[start : following[middle]]) if middle < size else None
-            waiting[start] = rank
-            if rank is not None:
-                queue.push(rank, start)
-
-        for start in range(size - 1):
-            offer(start)
-        while queue:
-            rank, start = queue.pop()
-            if waiting[start] == rank:
+        pieces = [pre_token.encode() for pre_token in pre_tokens]
+        text, rank_of, push = b"".join(pieces), self._ranks.get, self._queue.push
+        following, preceding = list(range(1, len(text) + 1)), list(range(-1, len(text)))
+        waiting: list[int | None] = [None] * len(text)
+        starts_part, starts_piece = bytearray([1]) * len(text), bytearray([1]) + bytes(len(text))
+        ends = np.cumsum([0, *map(len, pieces)])
+        for piece, (first, end) in zip(pieces, pairwise(ends.tolist()), strict=True):
+            starts_piece[end] = 1
+            if piece in self._ranks:
+                following[first], starts_part[first + 1 : end] = end, bytes(len(piece) - 1)
+                continue
+            for start in range(first, end - 1):
+                waiting[start] = rank = rank_of(text[start : start + 2])
+                if rank is not None:
+                    push(rank, start)
+
+        while next_up := self._queue.lowest():
+            rank, bucket = next_up
+            overtaken = False
+            while bucket and not overtaken:
+                start = bucket.pop()
+                if waiting[start] != rank:
+                    continue
                 absorbed = following[start]
-                following[start], waiting[absorbed] = following[absorbed], None
-                preceding[following[start]] = start
-                offer(start)
-                if start:
-                    offer(preceding[start])
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : following[start]]))
-            start = following[start]
-        return ids
+                following[start] = end = following[absorbed]
+                preceding[end], starts_part[absorbed] = start, 0
+                waiting[start] = waiting[absorbed] = None
+                for left, right in ((preceding[start], start), (start, end)):
+                    if not starts_piece[right]:
+                        waiting[left] = offered = rank_of(text[left : following[right]])
+                        if offered is not None:
+                            push(offered, left)
+                            overtaken |= offered < rank
+
+        starts = list(compress(range(len(text)), starts_part))
+        ids = [rank_of(text[start : following[start]]) for start in starts]
+        return cut_ids(ids, np.searchsorted(starts, ends[1:]))
 
 
 class ByteBpe:

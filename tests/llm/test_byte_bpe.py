@@ -25,10 +25,12 @@ from tagtide.llm.tables import vocabulary_path
 from tests.llm.support import DOCS, ODD_TEXTS, write_tables
 from tests.support import rows_of, small, stored_rows
 
+COMMON = "   \n\x1c\x85\u00a0\u2003\u3000's1ae"
 
-def library_encoder(ranks):
+
+def library_encoder(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding(
-        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -56,7 +58,7 @@ def test_documents_get_the_ids_of_the_library(spark, sample_dir, tmp_path, coder
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from(" \n's1ae")))
+@given(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from(COMMON)))
 def test_any_text_is_encoded_like_the_library_and_comes_back(coders, text):
     assert_encodes_alike(*coders, text)
 
@@ -66,6 +68,11 @@ def test_very_long_pre_tokens(coders, letters):
     assert_encodes_alike(*coders, "".join(Random(0).choices(letters, k=20_000)))
 
 
+def test_another_split_pattern():
+    ranks, pattern = read_ranks(vocabulary_path(BYTE_VOCABULARY)), r"\p{N}{1,3}|\P{N}+"
+    assert_encodes_alike(Codec(ranks, pattern), library_encoder(ranks, pattern), "in  the 20245 s")
+
+
 def test_merges_that_make_lower_ranks_possible_are_followed_at_once():
     rng = Random(0)
     tokens = sorted({"".join(rng.choices("ab", k=rng.randint(2, 6))).encode() for _ in range(90)})
@@ -84,8 +91,7 @@ def test_the_queue_serves_by_rank_and_then_from_the_left(rank_count):
     entries.append((rank_count - 1, 0))
     for entry in entries:
         queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert not queue
+    assert [(rank, bucket.pop()) for rank, bucket in iter(queue.lowest, None)] == sorted(entries)
 
 
 def test_stored_ids_are_decoded_and_unusable_ones_give_null(spark, coders):
