@@ -1,5 +1,6 @@
 """Running Python over texts inside tasks, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str) -> Column:
     """Read a text column with null as the empty text and invalid UTF-8 as U+FFFD."""
@@ -31,9 +34,20 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def apply_in_slices(
     compute: Callable[[pa.Array], pa.Array], values: Column, returns: str
 ) -> Column:
-    """Make a column from a function that gives one result for each value in a slice."""
+    """Make a column from a function that gives one result for each value in a slice.
+
+    Spark's own batches of texts are buffered several times over, outside the heap. So a session
+    that has not chosen a size for them gets one that fits a slice.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers outlive their tasks, and may still hold the memory of an earlier operator.
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for batch in batches:
             yield from map(compute, slices(batch))
 
