@@ -18,7 +18,7 @@ from tagtide.llm.batches import Pieces, apply_in_slices, count_pairs, whole_text
 from tagtide.llm.chains import Link, SparseInputs, fit_chain, predict_chain
 from tagtide.llm.training import MAX_EXAMPLES
 from tagtide.operators.matrices import as_lists
-from tagtide.operators.tiles import collect_sample
+from tagtide.operators.tiles import first_by_hash
 from tagtide.workspace import scratch_tables
 
 # English words that tell the category of a text which is already labelled as toxic.
@@ -31,6 +31,7 @@ CATEGORIES = (*CATEGORY_SEEDS, "toxic")
 
 _STEM_LENGTHS = (4, 5, 6)
 _HIGHEST_COUNT = 3
+_MOST_MATRIX_ENTRIES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the 0/1 columns `categories`, in that order, from `text`. Put the overall one last.
 
-    Spark counts the features of all examples and keeps the `max_features` most telling ones. The
-    chain is fitted to those features of at most `max_examples` distinct texts. Copies of a text
+    Spark counts the features of at most `max_examples` distinct texts. The chain is fitted to the
+    `max_features` most telling ones, or to as many as make two million entries. Copies of a text
     count once, with their highest labels; rows with a null label are ignored. A category without
     positive examples is never predicted.
     """
@@ -104,6 +105,8 @@ def fit_toxicity(
     highest = [F.max(label).cast("int").alias(label) for label in labels]
     with scratch_tables(examples.sparkSession) as store:
         texts = store(renamed.groupBy("text").agg(*highest))
+        if (count := texts.count()) > max_examples:
+            texts = store(first_by_hash(texts, F.xxhash64("text"), max_examples, count))
         features = _telling_features(texts, F.array_max(F.array(*labels)), max_features)
 
         def known_features(values: pa.Array) -> pa.Array:
@@ -113,8 +116,8 @@ def fit_toxicity(
 
         entry_type = "array<struct<column: bigint, value: double>>"
         entries = apply_in_slices(known_features, F.col("text"), entry_type).alias("entries")
-        rows = store(texts.select(F.xxhash64("text").alias("hash"), entries, *labels))
-        sample = collect_sample(rows, max_examples)
+        rows = texts.select(F.xxhash64("text").alias("hash"), entries, *labels)
+        sample = rows.toArrow().sort_by("hash")
 
     lists = sample["entries"].combine_chunks()
     parts = [pc.list_parent_indices(lists), *lists.flatten().flatten()]
@@ -127,7 +130,10 @@ def fit_toxicity(
 def _telling_features(
     texts: DataFrame, positive: Column, max_features: int, min_deviations: float = 5.0
 ) -> np.ndarray:
-    """Find the features that positive texts hold more often than chance can explain."""
+    """Find the features that positive texts hold much more often than others, and not by chance.
+
+    A common word that merely leans towards them says little, but would fill the training matrix.
+    """
 
     def all_features(values: pa.Array) -> pa.Array:
         words, hashes = _read_words(values)
@@ -139,16 +145,19 @@ def _telling_features(
     if share in (None, 0, 1):
         return np.zeros(0, np.int64)
     feature = F.explode(apply_in_slices(all_features, F.col("text"), "array<bigint>"))
-    expected = F.count("*") * share
+    excess = F.col("rate") - share
     telling = (
         texts.select(positive.alias("positive"), feature.alias("feature"))
         .groupBy("feature")
-        .agg(((F.sum("positive") - expected) / F.sqrt(expected * (1 - share))).alias("deviations"))
-        .where(F.col("deviations") >= min_deviations)
+        .agg(F.count("*").alias("holders"), F.avg("positive").alias("rate"))
+        .withColumn("deviations", excess * F.sqrt(F.col("holders") / (share * (1 - share))))
+        .where((F.col("deviations") >= min_deviations) & (F.col("rate") >= share**0.5))
         .orderBy(F.desc("deviations"), "feature")
         .limit(max_features)
+        .toArrow()
     )
-    return np.sort(telling.toArrow()["feature"].to_numpy())
+    fitting = telling["holders"].to_numpy().cumsum() <= _MOST_MATRIX_ENTRIES
+    return np.sort(telling["feature"].to_numpy()[fitting])
 
 
 def _read_words(texts: pa.Array) -> tuple[Pieces, np.ndarray]:

@@ -77,6 +77,13 @@ def test_the_training_sample_is_bounded_and_ignores_row_order(spark):
     assert chosen[0] == chosen[1] and len(chosen[0]) == 20
 
 
+def test_more_examples_than_the_bound_are_sampled(spark):
+    rows = [(f"text{n} {'grumble' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(2000)]
+    model = fit_toxicity(small(spark, "text string, rude int", rows), ["rude"], max_examples=100)
+    kept = drop_toxic(small(spark, DOCS, [(1, "grumble"), (2, "text4")]), model)
+    assert rows_of(kept) == [(2, "text4")]
+
+
 def test_a_later_link_learns_from_an_earlier_one_what_no_linear_model_can():
     pairs = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 100)
     both, just_one = pairs.min(axis=1), pairs.sum(axis=1) % 2
