@@ -1,7 +1,6 @@
 """Handing rows to Python in portions of a bounded size: as a sample, or tile by tile."""
 
 from collections.abc import Callable
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,12 @@ from tagtide.workspace import shuffle_partitions
 def first_by_hash(rows: DataFrame, code: Column, max_rows: int, count: int = 0) -> DataFrame:
     """Keep the `max_rows` rows with the lowest 64-bit hash `code`, in that order.
 
-    Given the `count` of all rows, each task passes on only those that have a chance.
+    Given the `count` of all rows, each task passes on only those that have a chance. Such rows
+    should be stored, or pushing that filter down would compute their columns twice.
     """
-    share = Fraction(2 * max_rows + 100, max(count, 2 * max_rows + 100))
-    return rows.where(code <= int(share * (2**64 - 1)) - 2**63).orderBy(code).limit(max_rows)
+    if count > (enough := 2 * max_rows + 100):
+        rows = rows.where(code < 2**64 * enough // count - 2**63)
+    return rows.orderBy(code).limit(max_rows)
 
 
 def collect_sample(rows: DataFrame, max_rows: int, count: int = 0) -> pa.Table:

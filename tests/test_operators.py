@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, SaltedRows, lookup, tiled_join
 from tagtide.operators.ordered import merge_intervals, number_rows, offset_block, with_previous
 from tagtide.operators.ranking import top_k
+from tagtide.operators.tiles import collect_sample
 from tests.support import rows_of, session_settings, small
 
 
@@ -96,3 +97,8 @@ def test_intervals_merge_up_to_the_gap_and_past_contained_ones(spark):
     rows = small(spark, "key string, first bigint, last bigint", intervals)
     merged = merge_intervals(rows, ["key"], "first", "last", F.lit(2), F.count("*"))
     assert rows_of(merged) == [("a", 0, 13, 3), ("a", 16, 16, 2), ("b", 11, 11, 1)]
+
+
+def test_knowing_the_count_does_not_change_a_sample(spark):
+    rows = spark.range(50_000)
+    assert collect_sample(rows, 100, 50_000) == collect_sample(rows, 100)
