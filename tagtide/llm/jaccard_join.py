@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.parity_sketch import ParitySketcher, band_of, hamming_distance
 from tagtide.operators.graph import connected_components
-from tagtide.operators.joins import Lookup, lookup, tiled_join
+from tagtide.operators.joins import Lookup, SaltedRows, lookup, tiled_join
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 
@@ -39,7 +39,7 @@ def near_duplicate_groups(
     with scratch_tables(docs.sparkSession) as store:
         join = _SketchJoin(docs, sketcher, store)
         leader = F.min_by("doc_id", F.struct("oddness", "doc_id")).alias("leader")
-        led = join.postings.join(join.postings.groupBy("key").agg(leader), "key")
+        led = SaltedRows(join.postings, ["key"]).join(join.postings.groupBy("key").agg(leader))
         followers = store(led.where("doc_id != leader").select("key", "doc_id", "leader"))
         links = store(join.verified(join.close_to_leaders(followers)))
         components = connected_components(links)
@@ -104,7 +104,11 @@ def _as_end(rows: DataFrame, end: str, *shared: str) -> DataFrame:
 
 
 class _SketchJoin:
-    """The stored tables of one join. Joins on their hot keys are split by adaptive execution."""
+    """The stored tables of one join.
+
+    Adaptive execution splits the hot keys of joins between them. It cannot do that where one side
+    is an aggregate of the other, so those joins are salted.
+    """
 
     def __init__(
         self, docs: DataFrame, sketcher: ParitySketcher, store: Callable[[DataFrame], DataFrame]
@@ -129,7 +133,8 @@ class _SketchJoin:
             .select("doc_id", "n_rows", "profile.*")
         )
         classes = profiles.where("n_shingles > 0").groupBy("digest")
-        joined = profiles.join(classes.agg(F.min("doc_id").alias("class_id")), "digest", "left")
+        sized = classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("size"))
+        joined = lookup(profiles, sized.where("size > 1").drop("size"), ["digest"], "left")
         return joined.withColumn("class_id", F.coalesce("class_id", "doc_id")).drop("digest")
 
     def _census(self) -> DataFrame:
@@ -213,7 +218,7 @@ class _SketchJoin:
         parts = postings.groupBy("key", "component").count().groupBy("key")
         main = F.max_by("component", F.struct("count", "component")).alias("main")
         mixed = parts.agg(main, F.count("*").alias("parts")).where("parts > 1").drop("parts")
-        rows = postings.join(mixed, "key").withColumn("band", band_of(F.col("key")))
+        rows = lookup(postings, mixed, ["key"]).withColumn("band", band_of(F.col("key")))
         rows = self._store(rows.join(self._sketches, ["doc_id", "band"]).drop("band"))
         outsiders = _as_end(rows.where("component != main").drop("main"), "src", "key")
         pairs = tiled_join(outsiders, _as_end(rows, "dst", "key", "main"), ["key"])
