@@ -4,9 +4,13 @@ Every vector's distances to a few pivots are computed once. By the triangle ineq
 difference between two vectors' distances to a pivot is a lower bound on their own distance (Micó
 et al., LAESA), which with their norms gives an upper bound on their inner product. Candidates are
 scored in the order of that bound, until it falls below the k-th best score.
+
+Rows are searched in waves of growing size. A query takes its k-th best score so far into the next
+wave as a floor, so every tile can stop at once, and returns only what may still enter the result.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +20,16 @@ from pyspark.sql import functions as F
 from tagtide.llm.vectors import TILE_ROWS, finite_or_null, one_vector_per_id
 from tagtide.operators.matrices import as_lists, as_matrix, squared_distances, squared_norms
 from tagtide.operators.tiles import collect_sample, compare_in_tiles
+from tagtide.sources.tables import no_rows
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 # The relative error that bounds allow for; distances are stored as 32-bit floats.
 _ROUNDING = 2.0**-20
 
+_NO_FLOOR = -(2**62)
+_WAVE_GROWTH = 16
+_SCORES = "query_id bigint, vec_id bigint, score bigint"
+
 
 def quantize(vector: Column, scale: int = 64) -> Column:
     """Turn each component x into floor(scale * x); null if any is null or not finite."""
@@ -45,12 +54,17 @@ class PivotTable:
         return (sums * (1 + _ROUNDING) - apart * apart) / 2
 
     def search(
-        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int
+        self,
+        query_id: int,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        floor: int = _NO_FLOOR,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Return the ids and scores of the best `k` other vectors, and how many were scored."""
+        """Return the best `k` other ids that reach `floor`, their scores, and the number scored."""
         bounds = self.score_bounds(query, distances)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != query_id]
+        waiting = np.flatnonzero((bounds >= floor) & (self.ids != query_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         best, scores, scored = waiting[:0], query[:0], 0
         while len(waiting):
             # Scoring ever larger runs keeps the number of steps logarithmic.
@@ -59,9 +73,9 @@ class PivotTable:
             best = np.concatenate([best, run])
             scores = np.concatenate([scores, self.vectors.take(run, axis=0) @ query])
             if len(scores) >= k:
-                needed = np.partition(scores, -k)[-k]
-                best, scores = best[scores >= needed], scores[scores >= needed]
-                waiting = waiting[bounds[waiting] >= needed]
+                floor = max(floor, int(np.partition(scores, -k)[-k]))
+            best, scores = best[scores >= floor], scores[scores >= floor]
+            waiting = waiting[bounds[waiting] >= floor]
         order = np.lexsort((self.ids[best], -scores))[:k]
         return self.ids[best[order]], scores[order].astype(np.int64), scored
 
@@ -109,27 +123,52 @@ def top_inner_products(
             distances = np.sqrt(squared_distances(as_matrix(vectors, width), pivots))
             return as_lists(np.full(len(vectors), len(pivots)), distances.astype("f4").ravel())
 
-        indexed = write_scratch_table(usable.withColumn("distances", to_pivots("vector")))
-
-    blocks = rows.sparkSession.sparkContext.defaultParallelism
-    members = indexed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    queries = indexed.join(query_ids.select("vec_id"), "vec_id", "left_semi")
-    found = compare_in_tiles(
-        members,
-        queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        "vec_id",
-        lambda candidates, visitors: _search_tile(candidates, visitors, k, *pivots.shape),
-        "query_id bigint, vec_id bigint, score bigint",
-        tile_rows,
-    )
+        indexed = store(usable.withColumn("distances", to_pivots("vector")))
+        queries = store(indexed.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
+        blocks = rows.sparkSession.sparkContext.defaultParallelism
+        members = indexed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+        def improved(best: DataFrame, wave: Column) -> DataFrame:
+            floors = best.where(F.col("rank") == k).select("query_id", "score")
+            visitors = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+            found = compare_in_tiles(
+                members.where(wave),
+                visitors.withColumn("block", every_block),
+                "vec_id",
+                lambda candidates, asking: _search_tile(candidates, asking, k, *pivots.shape),
+                _SCORES,
+                tile_rows,
+            )
+            return _ranked(found.unionByName(best.drop("rank")), k)
+
+        *earlier, last = _waves(count, tile_rows)
+        best = _ranked(no_rows(rows.sparkSession, _SCORES), k)
+        for wave in earlier:
+            best = store(improved(best, wave))
+        return write_scratch_table(improved(best, last))
+
+
+def _waves(count: int, tile_rows: int) -> list[Column]:
+    """Deal all rows by hash into waves: the first fits a tile, and the others grow steadily."""
+    ends = [0, 1, _WAVE_GROWTH]
+    while ends[-1] * tile_rows < count:
+        ends.append(ends[-1] * _WAVE_GROWTH)
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(ends[-1]))
+    return [lot.between(start, end - 1) for start, end in pairwise(ends)]
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    """Keep each query's `k` highest scores, with their `rank`."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _search_tile(
     candidates: pa.Table, queries: pa.Table, k: int, pivot_count: int, width: int
 ) -> pa.Table:
-    """Return each query's best `k` candidates in one tile."""
+    """Return each query's best `k` candidates in one tile, as far as they reach its `floor`."""
     vectors, asked = (as_matrix(side["vector"], width, np.int64) for side in (candidates, queries))
     norms = squared_norms(vectors)
     # Floats multiply faster, and are exact as long as every partial sum fits their mantissa.
@@ -144,7 +183,9 @@ def _search_tile(
     found = [np.zeros((3, 0), np.int64)]
     if len(candidates):
         distances = as_matrix(queries["distances"], pivot_count, np.float32)
-        for query in zip(queries["vec_id"].to_numpy(), asked.astype(exact), distances, strict=True):
-            ids, scores, _ = table.search(*query, k)
+        floors = queries["floor"].fill_null(_NO_FLOOR).to_pylist()
+        questions = queries["vec_id"].to_numpy(), asked.astype(exact), distances, floors
+        for *query, floor in zip(*questions, strict=True):
+            ids, scores, _ = table.search(*query, k, floor)
             found.append(np.stack([np.full_like(ids, query[0]), ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])

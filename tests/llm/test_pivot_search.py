@@ -52,6 +52,23 @@ def test_ties_crowds_and_large_scores_are_exact_across_tiles(spark, spread):
     assert rows_of(found) == brute_force(vectors, range(0, 450, 5), 7)
 
 
+@pytest.mark.parametrize("k", [1, 40])
+def test_floors_from_earlier_waves_lose_neither_ties_nor_negative_scores(spark, k):
+    points = np.random.default_rng(1).integers(1, 4, size=(300, 2)).tolist()
+    vectors = dict(enumerate(points)) | {0: [-1, -2], 50: [0, 0]}
+    rows = small(spark, VECTORS, vectors.items())
+    found = top_inner_products(rows, F.col("block"), rows.where("vec_id % 50 = 0"), k, tile_rows=8)
+    assert rows_of(found) == brute_force(vectors, range(0, 300, 50), k)
+
+
+def test_a_floor_spares_a_tile_the_candidates_that_cannot_reach_it():
+    vectors = np.arange(100.0)[:, None]
+    table = PivotTable(np.arange(100), vectors, squared_norms(vectors), vectors.T.copy())
+    ids, scores, scored = table.search(2, vectors[2], vectors[2], 10, floor=196)
+    assert (list(ids), list(scores), scored) == ([99, 98], [198, 196], 2)
+    assert table.search(2, vectors[2], vectors[2], 10, floor=199)[2] == 0
+
+
 def test_repeated_ids_ragged_vectors_and_overflows(spark):
     usable = {1: [2, 1], 2: [3], 3: [], 4: [1, 1, 5]}
     others = [(1, [2, 1]), (1, [0, 9]), (2, None), (None, [9]), (5, [2**31]), (6, [None])]
