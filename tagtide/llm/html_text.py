@@ -2,7 +2,7 @@
 
 Paragraphs and headings are set off by blank lines, list items get markers and indents, table
 cells are aligned in columns and preformatted text keeps its spaces. Menus and footers are visible
-and so are kept. Visibility follows tags, attributes and inline styles; style sheets are not read.
+and so are kept. Visibility follows tags, attributes, inline styles and the page's style sheets.
 """
 
 import re
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tagtide.llm.batches import apply_in_slices, whole_text
+from tagtide.llm.html_lists import Numbering
+from tagtide.llm.html_style import StyleSheet
 from tagtide.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # How browsers display elements by default.
@@ -34,8 +36,6 @@ _LONGEST_SPAN = 64
 
 _COLUMN_GAP = 2
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
-_INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
 def extract_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
@@ -54,9 +54,9 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
 def render(html: str) -> str:
     """Return the visible text of one page."""
     source = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
-    flow = _Flow()
+    page, flow = parse(source), _Flow()
     # Each element's layout yields those of its children, so deep pages need no deep recursion.
-    pending = [_lay_out(parse(source), flow, _Style())]
+    pending = [_lay_out(page.root, flow, _Style(StyleSheet(page.sheets)))]
     while pending:
         if inner := next(pending[-1], None):
             pending.append(inner)
@@ -66,12 +66,13 @@ def render(html: str) -> str:
 
 
 class _Style(NamedTuple):
-    """What an element inherits from those around it."""
+    """How an element is shown. All but `list_style` is handed down to those inside it."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
-    in_list: bool = False
-    numbers: list[int] | None = None
+    list_style: str | None = None
+    numbering: Numbering | None = None
 
 
 class _Cell(NamedTuple):
@@ -129,17 +130,19 @@ def _styled(element: Element, inherited: _Style) -> tuple[_Style, int] | None:
     if tag in _UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
         return None
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
-    breaks = 1 if tag in LISTS and style.in_list else _LINE_BREAKS.get(tag, 0)
-    if "style" in attributes:
-        declared = dict(_DECLARATION.findall(attributes["style"].lower()))
-        if display := declared.get("display"):
-            if display == "none":
-                return None
-            breaks = 0 if display.startswith("inline") else breaks or 1
-        if declared.get("visibility") in ("visible", "hidden", "collapse"):
-            style = style._replace(visible=declared["visibility"] == "visible")
-        if "white-space" in declared:
-            style = style._replace(preformatted=declared["white-space"].startswith("pre"))
+    breaks = 1 if tag in LISTS and style.numbering else _LINE_BREAKS.get(tag, 0)
+    # A page that hides itself as a whole does so only until its scripts have run.
+    declared = style.sheet.declared(element) if tag != "html" else {}
+    if display := declared.get("display"):
+        if display == "none":
+            return None
+        breaks = 0 if display.startswith("inline") else breaks or 1
+    if declared.get("visibility") in ("visible", "hidden", "collapse"):
+        style = style._replace(visible=declared["visibility"] == "visible")
+    if "white-space" in declared:
+        style = style._replace(preformatted=declared["white-space"].startswith("pre"))
+    if declared.get("list-style") != style.list_style:
+        style = style._replace(list_style=declared.get("list-style"))
     return style, breaks
 
 
@@ -153,10 +156,10 @@ def _lay_out(element: Element, flow: _Flow, inherited: _Style) -> Iterator[Itera
     if tag == "br":
         flow.break_line()
     elif tag in LISTS:
-        numbers = [_integer(element, "start", 1)] if tag == "ol" else None
-        style = style._replace(in_list=True, numbers=numbers)
+        style = style._replace(numbering=Numbering(element, style.list_style))
     elif tag == "li" and breaks:
-        flow.marker = marker.ljust(len(indent))[:_DEEPEST_INDENT] + _marker(element, style.numbers)
+        own = (style.numbering or Numbering(element)).marker(element, style.list_style)
+        flow.marker = marker.ljust(len(indent))[:_DEEPEST_INDENT] + own
         flow.indent = " " * min(len(flow.marker), _DEEPEST_INDENT)
     elif tag in ("blockquote", "dd"):
         flow.indent = f"{indent}  "[:_DEEPEST_INDENT]
@@ -184,20 +187,6 @@ def _lay_out_all(nodes: list[Element | str], flow: _Flow, style: _Style) -> Iter
             flow.write_words(node)
 
 
-def _integer(element: Element, attribute: str, default: int) -> int:
-    found = _INTEGER.match(element.attributes.get(attribute, ""))
-    return int(found[1]) if found else default
-
-
-def _marker(item: Element, numbers: list[int] | None) -> str:
-    """Return a bullet, or use up the next number of an ordered list."""
-    if numbers is None:
-        return "- "
-    number = _integer(item, "value", numbers[0])
-    numbers[0] = number + 1
-    return f"{number}. "
-
-
 def _lay_out_table(table: Element, flow: _Flow, style: _Style) -> Iterator[Iterator]:
     """Lay out each cell by itself, then align them. What is in no cell goes before the table."""
     strays: list[Element | str] = []
@@ -217,7 +206,7 @@ def _lay_out_table(table: Element, flow: _Flow, style: _Style) -> Iterator[Itera
             for cell, cell_style in parts(*row, CELLS):
                 column = next(at for at in count(column) if taken_until.get(at, 0) <= len(rows))
                 width, height = (
-                    min(max(_integer(cell, span, 1), 1), _LONGEST_SPAN)
+                    min(max(cell.integer(span, 1), 1), _LONGEST_SPAN)
                     for span in ("colspan", "rowspan")
                 )
                 if height > 1:

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from typing import NamedTuple
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,8 +55,9 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII) for tag in _RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
 class Element:
@@ -65,8 +67,20 @@ class Element:
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
 
+    def integer(self, attribute: str, default: int) -> int:
+        """Read the number with which an attribute begins."""
+        found = _INTEGER.match(self.attributes.get(attribute, ""))
+        return int(found[1]) if found else default
 
-def parse(html: str) -> Element:
+
+class Page(NamedTuple):
+    """A page's tree, and the `style` elements in it that take effect."""
+
+    root: Element
+    sheets: list[Element]
+
+
+def parse(html: str) -> Page:
     """Build the tree of a page or fragment. Comments and a tag that is cut off are dropped."""
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -84,7 +98,7 @@ def parse(html: str) -> Element:
             content = html[start:position]
             builder.add(_decoded(content) if tag in ("textarea", "title") else content)
     builder.add(_decoded(html[position:]))
-    return builder.root
+    return Page(builder.root, builder.sheets)
 
 
 def _decoded(text: str) -> str:
@@ -97,6 +111,7 @@ class _TreeBuilder:
 
     def __init__(self) -> None:
         self.root = Element("html", {})
+        self.sheets: list[Element] = []
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._barriers = {kind: [0] for kind in _BARRIERS}
@@ -123,6 +138,8 @@ class _TreeBuilder:
             self.add(Element(tag, attributes))
             return False
         self._push(Element(tag, attributes))
+        if tag == "style" and not self._depths["template"]:
+            self.sheets.append(self._open[-1])
         return True
 
     def end(self, tag: str) -> None:

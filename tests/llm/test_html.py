@@ -38,6 +38,10 @@ LISTS = {
     "x<ul><li>a<li>b<ul><li>c</ul><li>d</ul>y": "x\n\n- a\n- b\n  - c\n- d\n\ny",
     "<ol start=9><li>a<br>b<li hidden>c<li>d<li value=3>e</ol>": "9. a\n   b\n10. d\n3. e",
     "<ul><li><ol><li>a<li>b</ol><li></ul>c": "- 1. a\n  2. b\n\nc",
+    "<ol type=a start=26><li>x<li>y<li value=0>z</ol>": "z. x\naa. y\n0. z",
+    "<ol type=I start=1994><li>x<li style='list-style:lower-roman'>y": "MCMXCIV. x\nmcmxcv. y",
+    "<ol reversed><li>a<li>b</ol><li>stray": "2. a\n1. b\n\n- stray",
+    "<ul style='list-style: inside none'><li>a<ul style='list-style: inside'><li>b": "a\n- b",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
 }
 TABLES = {
@@ -51,12 +55,46 @@ TABLES = {
 }
 CASES = SPACING | VISIBILITY | LISTS | TABLES
 
+STYLED = "<b class='x y' id=one>1</b> <i class=x>2</i> <u>3</u>"
+SHEETS = {
+    ".x { color: red; DISPLAY: none }": "3",
+    "@import 'more.css'; i.x, U {visibility:hidden} /* b {display:none} */": "1",
+    "#one {display:inline} .x {display:none}": "1 3",
+    ".x {display:none} .y {display:inline}": "1 3",
+    ".x {display:none !important} #one {display:inline}": "3",
+    "i {display:block}": "1\n2\n3",
+    ".X {display:none} html, body {display:none}": "1 2 3",
+    "@media print { .x {display:none} } u {display:none}": "1 2",
+    ".x {display:none} @media (min-width: 9px) { .y {display:inline} }": "1 3",
+    ".x {display:none} body > .y:not(.z) {display:inline}": "1 3",
+    "}} .x {{ display:none": "1 2 3",
+}
+
 
 @pytest.mark.parametrize("html", CASES)
 def test_layout(html):
     assert render(html) == CASES[html]
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_hide_only_what_is_certainly_hidden(sheet):
+    assert render(f"<style>{sheet}</style>{STYLED}") == SHEETS[sheet]
+    assert render(f"{STYLED}<style>{sheet}") == SHEETS[sheet]
+    assert render(f"<style media=print>{sheet}</style>{STYLED}") == "1 2 3"
+    assert render(f"<template><style>{sheet}</style></template>{STYLED}") == "1 2 3"
+
+
+def test_inline_styles_beat_all_but_important_rules():
+    sheet = "<style>#a {display:none} #b {display:none!important}</style>"
+    assert render(f"{sheet}<p id=a style=display:block>a<p id=b style=display:block>b") == "a"
+
+
+@pytest.mark.parametrize("unit", [".a{display:block}", "{", "/*", "[(", "</style\xa0><b>"])
+def test_hostile_style_sheets_cost_no_text(unit):
+    html = f"<style>{unit * 20_000}{{display:block}}</style>" + "<p class=a>x" * 20_000
+    assert render(html).count("x") == 20_000
+
+
 TAGS = "a b blockquote br caption dd div h1 li ol option p pre table tbody td tr ul".split()
 
 
