@@ -5,9 +5,13 @@ key's hash. Spark sums the sizes and keeps the resulting boundaries in pages. Th
 capacity only reads the few pages in which a cut may fall. No Python runs on the executors.
 """
 
+import json
+from array import array
 from bisect import bisect_right, insort
-from collections import deque
-from itertools import pairwise
+from collections.abc import Iterable
+from heapq import heappop, heappush
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,46 +20,66 @@ from tagtide.operators.ordered import number_rows
 from tagtide.workspace import scratch_tables, write_scratch_table
 
 _PAGES_PER_CHAPTER = 4096
-_PAGES_PER_FETCH = 32
-_PAGES_KEPT = 1024
+_POSITIONS_PER_FETCH = 512
+_PAGES_KEPT = 16_384
+
+
+class Group(NamedTuple):
+    """The stretch of the corpus that the rows with one key's `hash` take."""
+
+    start: int
+    end: int
+    hash: int
 
 
 class Boundaries:
-    """The positions at which one group ends and the next begins, read a page at a time."""
+    """The positions at which one group ends and the next begins, in a bounded cache of pages."""
 
     def __init__(self, pages: DataFrame):
         self._pages = pages
-        self._fetched: deque[tuple[list[int], list[int]]] = deque(maxlen=_PAGES_KEPT)
+        self._fetched: dict[int, tuple[array, array]] = {}
+        self._starts: list[int] = []
         total, largest = pages.select(F.max("end"), F.max("largest")).first()
         self.total: int = total or 0
         self.largest: int = largest or 0
 
-    def group_at(self, position: int, stride: int = 0) -> tuple[int, int, int]:
-        """Return the start, end and key of the group that covers a position before `total`.
+    def group_at(self, position: int, ahead: Iterable[int] = ()) -> Group:
+        """Return the group that covers a position before `total`.
 
-        If its page must be read, so are those at the next few multiples of `stride` after it.
+        If its page must be read, so are those around the first positions that are expected `ahead`.
         """
-        while True:
-            for bounds, keys in reversed(self._fetched):
-                if bounds[0] <= position < bounds[-1]:
-                    index = bisect_right(bounds, position) - 1
-                    return bounds[index], bounds[index + 1], keys[index]
-            self._fetch({position + step * stride for step in range(_PAGES_PER_FETCH)})
-
-    def _fetch(self, positions: set[int]) -> None:
-        covering = " OR ".join(f"start <= {at} AND end > {at}" for at in sorted(positions))
-        for page in self._pages.where(covering).collect():
-            bounds = [page.start, *(page.start + end for end in page.ends)]
-            self._fetched.append((bounds, page.hashes))
+        if not self._known(position):
+            self._fetch(sorted([position, *islice(ahead, _POSITIONS_PER_FETCH)]))
+        return self._known(position)
+
+    def _known(self, position: int) -> Group | None:
+        if page := bisect_right(self._starts, position):
+            start = self._starts[page - 1]
+            bounds, hashes = self._fetched[start]
+            if (index := bisect_right(bounds, position - start)) < len(bounds):
+                return Group(start + bounds[index - 1], start + bounds[index], hashes[index - 1])
+        return None
+
+    def _fetch(self, positions: list[int]) -> None:
+        if len(self._fetched) > _PAGES_KEPT:
+            self._fetched.clear()
+        start, end = F.col("start"), F.col("end")
+        margin = F.ceil((end - start) / 4)
+        near = _count_reached(positions, end + margin) > _count_reached(positions, start - margin)
+        in_range = self._pages.where((end > positions[0]) & (start <= positions[-1]))
+        for page in in_range.where(near).collect():
+            self._fetched[page.start] = array("q", [0, *page.ends]), array("q", page.hashes)
+        self._starts = sorted(self._fetched)
 
 
 def greedy_cuts(boundaries: Boundaries, capacity: int, shards: int) -> list[int] | None:
-    """Fill each shard up to `capacity`; return the cuts, or None if `shards` do not suffice."""
+    """Fill each shard up to `capacity`; return the cuts, or None once the rest cannot fit."""
     cuts = [0]
-    while cuts[-1] + capacity < boundaries.total:
-        if len(cuts) == shards:
+    while (full := cuts[-1] + capacity) < boundaries.total:
+        if full + (shards - len(cuts)) * capacity < boundaries.total:
             return None
-        cuts.append(boundaries.group_at(cuts[-1] + capacity, stride=capacity)[0])
+        usual_size = full // len(cuts)
+        cuts.append(boundaries.group_at(full, range(full, boundaries.total, usual_size)).start)
     return cuts[1:]
 
 
@@ -81,16 +105,16 @@ def smallest_capacity(boundaries: Boundaries, shards: int) -> int:
 def minimax_cuts(boundaries: Boundaries, shards: int) -> list[int]:
     """Cut at the smallest capacity, then halve the largest shards while some are unused."""
     cuts = greedy_cuts(boundaries, smallest_capacity(boundaries, shards), shards)
-    while boundaries.total and len(cuts) + 1 < shards:
-        options = [
-            (end - start, -abs(2 * cut - start - end), cut)
-            for start, end in pairwise([0, *cuts, boundaries.total])
-            for cut in boundaries.group_at((start + end) // 2)[:2]
-            if start < cut < end
-        ]
-        if not options:
-            break
-        insort(cuts, max(options)[2])
+    spans = pairwise([0, *cuts, boundaries.total])
+    by_size = sorted((start - end, start, end) for start, end in spans if start < end)
+    while by_size and len(cuts) + 1 < shards:
+        _, start, end = heappop(by_size)
+        middle = boundaries.group_at((start + end) // 2, ((a + b) // 2 for _, a, b in by_size))
+        if inside := [cut for cut in (middle.start, middle.end) if start < cut < end]:
+            _, cut = min((abs(2 * cut - start - end), cut) for cut in inside)
+            insort(cuts, cut)
+            heappush(by_size, (start - cut, start, cut))
+            heappush(by_size, (cut - end, cut, end))
     return cuts
 
 
@@ -120,10 +144,13 @@ def assign_shards(
     )
     with scratch_tables(rows.sparkSession) as store:
         boundaries = Boundaries(store(_place_pages(store(_pages(keyed, page_groups)))))
-        firsts = [boundaries.group_at(cut)[2] for cut in minimax_cuts(boundaries, shards)]
+        cuts = minimax_cuts(boundaries, shards)
+        firsts = [
+            boundaries.group_at(cut, islice(cuts, number, None)).hash
+            for number, cut in enumerate(cuts)
+        ]
 
-    passed = F.filter(F.lit(firsts).cast("array<bigint>"), lambda first: first <= F.col("hash"))
-    placed = keyed.withColumn("shard", F.size(passed)).drop("size")
+    placed = keyed.withColumn("shard", _count_reached(firsts, F.col("hash"))).drop("size")
     numbered = number_rows(placed, ["shard"], ["hash", "order", "tie"])
     return numbered.select("row.*", "shard", (F.col("row_no") - 1).alias("slot"))
 
@@ -134,6 +161,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ranged.write.partitionBy("shard").parquet(path)
 
 
+def _count_reached(marks: list[int], value: Column) -> Column:
+    """Count the ascending `marks` that a value reaches, by bisection."""
+    # As one string, a long list reaches the JVM in a single call.
+    table = F.from_json(F.lit(json.dumps(marks)), "array<bigint>")
+    steps = F.lit([2**bit for bit in reversed(range(len(marks).bit_length()))]).cast("array<int>")
+
+    def advance(reached: Column, step: Column) -> Column:
+        further = reached + step
+        return F.when(F.get(table, further - 1) <= value, further).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _pages(keyed: DataFrame, page_groups: int) -> DataFrame:
     """Gather the groups by the first bits of their hash, which gives pages of even length."""
     bits = max(1, (keyed.count() // page_groups).bit_length())

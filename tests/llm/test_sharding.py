@@ -69,6 +69,20 @@ def test_the_search_is_exact_across_many_pages(spark, groups, shards, hot):
     assert_best_contiguous_shards(rows_of(result.select("shard", "slot", "key", "size")), shards)
 
 
+@pytest.mark.parametrize("hot_size", [1, 10**8])
+def test_many_shards_take_far_fewer_jobs_than_cuts(spark, hot_size):
+    size = F.when(F.col("id") == 0, hot_size).otherwise(F.pmod(F.hash("id"), F.lit(900)) + 1)
+    rows = spark.range(100_000).withColumns({"key": F.col("id"), "size": size})
+    context, name = spark.sparkContext, f"many shards beside {hot_size}"
+    context.setJobGroup(name, name)
+    try:
+        result = shard(rows, 1000)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(name)) < 100
+    assert rows_of(result.select("shard").distinct()) == [(number,) for number in range(1000)]
+
+
 def test_odd_rows_and_clashing_columns_reach_the_files(spark, tmp_path):
     rows = [(None, None, None, "a", "b", 1)] * 3 + [(1, "x", -5, "c", "d", 2)]
     result = shard(small(spark, f"{ROWS}, hash string, `row.no` string, slot int", rows), 2)
