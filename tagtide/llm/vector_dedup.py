@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.llm.crowds import PLACE, Crowds
 from tagtide.llm.multi_index import MultiIndex, rescaled
 from tagtide.llm.vectors import TILE_ROWS, finite_or_null, one_vector_per_id
 from tagtide.operators.forests import unite
@@ -127,6 +128,7 @@ def near_duplicate_vectors(
     cell_rows: int = 64,
     sample_rows: int = 16_384,
     tile_rows: int = TILE_ROWS,
+    crowd_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors whose cosine is at least `min_cosine`, and keep one of each connected group.
 
@@ -142,8 +144,9 @@ def near_duplicate_vectors(
     of 1,024 vectors, found by brute force. The latter share is `sample_recall`; it is null if
     those vectors have no links.
 
-    Equal vectors are searched once. A crowded cell is split into tiles, which count its pairs
-    without listing them.
+    Equal vectors are searched once. A crowd of about `crowd_rows` or more near copies becomes a
+    cell of its own, whose inner links follow from its size and whose outer links are all found.
+    Any other full cell is split into tiles, which count its pairs without listing them.
     """
     vector = F.when(F.exists(column, lambda x: x != 0), finite_or_null(F.col(column)))
     with scratch_tables(rows.sparkSession) as store:
@@ -156,11 +159,16 @@ def near_duplicate_vectors(
         if count:
             sample = collect_sample(distinct, sample_rows, count)
             codewords = min(ceil(sqrt(count / cell_rows)), sample_rows // _SAMPLE_ROWS_PER_CODEWORD)
-            index = MultiIndex.fit(as_matrix(sample["vector"], max(width, 2)), codewords)
+            points = as_matrix(sample["vector"], max(width, 2))
+            index = MultiIndex.fit(points, codewords)
+            crowds = Crowds.find(points, min_cosine, crowd_rows / count)
+            # The many links of a crowd would hide how well the others are found.
+            outside = sample.filter(crowds.place(sample["vector"]).field("crowd").is_null())
+            sample = outside if len(outside) else sample
             search, recall = _calibrate(index, distinct, sample, min_cosine, target_recall)
             cores = rows.sparkSession.sparkContext.defaultParallelism
             blocks = max(ceil(2 * count / tile_rows), cores)
-            outcomes = _link(distinct, search, blocks, tile_rows, store)
+            outcomes = _link(distinct, search, crowds, blocks, tile_rows, store)
 
         classes = distinct.join(outcomes, "vec_id", "left").select(
             "vector",
@@ -196,6 +204,7 @@ def _calibrate(
 def _link(
     distinct: DataFrame,
     search: CellSearch,
+    crowds: Crowds,
     blocks: int,
     tile_rows: int,
     store: Callable[[DataFrame], DataFrame],
@@ -206,24 +215,39 @@ def _link(
     def itinerary(vectors: pa.Array) -> pa.Array:
         return search.itineraries(vectors, blocks)
 
-    indexed = store(distinct.withColumn("way", itinerary("vector")))
-    members = indexed.select(
+    @F.arrow_udf(PLACE)
+    def place(vectors: pa.Array) -> pa.Array:
+        return crowds.place(vectors)
+
+    placed = distinct.withColumns({"way": itinerary("vector"), "place": place("vector")})
+    indexed = store(placed.select(*distinct.columns, "way", "place.*"))
+    in_grid, in_crowd = indexed.where("crowd IS NULL"), indexed.where("crowd IS NOT NULL")
+    members = in_grid.select(
         *distinct.columns,
         "way.cells",
         F.expr(f"way.cells[0] * {blocks} div {search.index.cell_count}").alias("block"),
     )
-    home = F.col("way.cells")[0].alias("home")
-    visitors = indexed.select(*distinct.columns, home, F.inline("way.stops"))
-    found = store(
-        compare_in_tiles(
-            members,
-            visitors,
-            "vec_id",
-            lambda hosts, guests: search.verify(hosts, guests),
-            "vec_id bigint, links bigint, root bigint",
-            tile_rows,
-        )
+    home = F.coalesce("crowd", F.col("way.cells")[0]).alias("home")
+    visitors = in_grid.select(*distinct.columns, home, F.inline("way.stops"))
+    # A crowd is both a cell and a block. Its members visit no cell of the grid.
+    hosts = in_crowd.select(*distinct.columns, F.array_repeat("crowd", search.probes), "crowd")
+    guests = indexed.select(*distinct.columns, home, F.explode("nearby").alias("block"))
+    compared = compare_in_tiles(
+        members.union(hosts),
+        visitors.union(guests.withColumn("visited", F.array("block"))),
+        "vec_id",
+        lambda left, right: search.verify(left, right),
+        "vec_id bigint, links bigint, root bigint",
+        tile_rows,
     )
+    found = store(compared.unionByName(_inner_links(in_crowd)))
     components = connected_components(found.select("vec_id", "root").toDF("src", "dst"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     return links.join(components.withColumnRenamed("vertex", "vec_id"), "vec_id")
+
+
+def _inner_links(members: DataFrame) -> DataFrame:
+    """Give the members of crowds their `links` with each other, and a common `root`."""
+    size, root = F.sum("copies").alias("size"), F.min("vec_id").alias("root")
+    sized = members.join(F.broadcast(members.groupBy("crowd").agg(size, root)), "crowd")
+    return sized.select("vec_id", (F.col("size") - F.col("copies")).alias("links"), "root")
