@@ -108,7 +108,8 @@ def top_inner_products(
 
     Pivots are chosen from `sample_rows` rows, which affects only the speed. Queries meet the rows
     in tiles, so neither has to fit on one machine. Bounds eliminate most candidates if the
-    vectors lie near a space of few dimensions, and hardly any if they are evenly spread.
+    vectors lie near a space of few dimensions, and hardly any if they are evenly spread. No
+    bound tells equal vectors apart, so those of them that lose every tie are eliminated first.
     """
     norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = one_vector_per_id(rows, F.when(norm < 2.0**62, vector)).dropna()
@@ -126,7 +127,8 @@ def top_inner_products(
         indexed = store(usable.withColumn("distances", to_pivots("vector")))
         queries = store(indexed.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
         blocks = rows.sparkSession.sparkContext.defaultParallelism
-        members = indexed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+        block = F.pmod(F.hash("vec_id"), F.lit(blocks))
+        members = store(contenders(indexed, k)).withColumn("block", block)
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
         def improved(best: DataFrame, wave: Column) -> DataFrame:
@@ -149,6 +151,15 @@ def top_inner_products(
         return write_scratch_table(improved(best, last))
 
 
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """Keep the `k + 1` smallest ids of each `vector`: one may be the query, and `k` beat the rest.
+
+    Every task passes on only its own smallest, so a very common vector is no hot key.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _waves(count: int, tile_rows: int) -> list[Column]:
     """Deal all rows by hash into waves: the first fits a tile, and the others grow steadily."""
     ends = [0, 1, _WAVE_GROWTH]

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm.pivot_search import PivotTable, choose_pivots, top_inner_products
+from tagtide.llm.pivot_search import PivotTable, choose_pivots, contenders, top_inner_products
 from tagtide.llm.queries import nearest_embeddings
 from tagtide.operators.matrices import squared_distances, squared_norms
 from tests.llm.support import run_sql_of, write_tables
-from tests.support import assert_same_rows, rows_of, small
+from tests.support import assert_same_rows, plan_text, rows_of, small
 
 VECTORS = "vec_id bigint, block array<bigint>"
 
@@ -61,6 +61,16 @@ def test_floors_from_earlier_waves_lose_neither_ties_nor_negative_scores(spark,
     assert rows_of(found) == brute_force(vectors, range(0, 300, 50), k)
 
 
+def test_copies_that_lose_every_tie_are_eliminated_before_the_shuffle(spark):
+    vectors = {number: [5, 5] for number in range(200)} | {200: [9, 0], 201: [-1, 2]}
+    rows = small(spark, "vec_id bigint, vector array<bigint>", vectors.items())
+    left = contenders(rows.repartition(3), 4)
+    assert [row[0] for row in rows_of(left.select("vec_id"))] == [0, 1, 2, 3, 4, 200, 201]
+    assert "5, Partial" in plan_text(left)
+    found = top_inner_products(rows, F.col("vector"), rows, 4)
+    assert rows_of(found) == brute_force(vectors, vectors, 4)
+
+
 def test_a_floor_spares_a_tile_the_candidates_that_cannot_reach_it():
     vectors = np.arange(100.0)[:, None]
     table = PivotTable(np.arange(100), vectors, squared_norms(vectors), vectors.T.copy())
