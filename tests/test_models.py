@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tagtide.models.embeddings import hashtag_vectors, related_hashtags
+from tagtide.models.embeddings import hashtag_vectors, related_hashtags, weighted_contexts
 from tagtide.models.forecast import forecast_hashtag_volume, forecast_last_day
 from tagtide.models.holdout import hold_out_last_day
 from tagtide.models.recommendations import recommend, recommend_hashtags
@@ -239,6 +239,16 @@ def test_every_hashtag_with_a_word_around_it_gets_a_vector(spark):
     assert lengths == pytest.approx({"#late": 1, "#early": 1, "#plain": 1})
 
 
+def test_every_word_of_a_long_text_is_context_and_the_far_ones_fade(spark):
+    words = [f"word{number}" for number in range(1, 1001)]
+    columns = "lang string, tags array<string>, stretches array<array<string>>"
+    uses = small(spark, columns, [(None, ["#first", "#last"], [[], words * 2, []])])
+    found = {(row.item, row.context): row["count"] for row in weighted_contexts(uses).collect()}
+    fading = [min(1, 64 / distance) ** 2 for distance in range(1, 1001)]
+    assert [found["#first", word] for word in words] == pytest.approx(fading)
+    assert [found["#last", word] for word in words] == pytest.approx(fading[::-1])
+
+
 def test_recall_holds_for_real_vectors_in_many_leaves(spark, large_sample_dir):
     vectors = materialize(hashtag_vectors(read_table(spark, large_sample_dir, "posts")))
     rows = vectors.collect()
