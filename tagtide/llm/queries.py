@@ -35,11 +35,15 @@ def train_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(_training_examples(spark, data_dir, "quality"))
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize documents and cut them into pieces, each with its `ids` and their checksum."""
+    tokenizer = WordTokenizer(docs.sparkSession, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
+    return cut_documents(docs, tokenizer.encode("text")).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents; each piece carries a checksum in place of its ids."""
-    tokenizer = WordTokenizer(docs.sparkSession, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
-    pieces = cut_documents(docs, tokenizer.encode("text"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
+    return pack_pieces(token_pieces(docs, tokenizer_dir).drop("ids"), docs.count())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
