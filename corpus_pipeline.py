@@ -5,11 +5,14 @@ labelled documents the classifiers learn from. The three filters return the colu
 given. An empty input gives an empty output.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.llm.jaccard_join import drop_near_duplicates
+from tagtide.llm.packing import assemble_sequences, pack_pieces
 from tagtide.llm.quality import drop_poor
-from tagtide.llm.queries import packing_plan, train_quality, train_toxicity
+from tagtide.llm.queries import packing_plan, token_pieces, train_quality, train_toxicity
 from tagtide.llm.tables import read_corpus_table
 from tagtide.llm.toxicity import drop_toxic
 from tagtide.workspace import scratch_tables, write_scratch_table
@@ -45,9 +48,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    *filters, (_, last) = STAGES
+    _, last = STAGES[-1]
+    return _after_filters(spark, sf_dir, lambda docs: last(spark, docs, sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return the sequences that `run` lays out, each with its token `ids` and their `segments`."""
+
+    def assemble(docs: DataFrame) -> DataFrame:
+        return assemble_sequences(pack_pieces(token_pieces(docs), docs.count()))
+
+    return _after_filters(spark, sf_dir, assemble)
+
+
+def _after_filters(
+    spark: SparkSession, sf_dir: str, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store what `finish` makes of the documents that pass all stages but the last."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     with scratch_tables(spark) as store:
-        for _, stage in filters:
+        for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
-        return write_scratch_table(last(spark, docs, sf_dir))
+        return write_scratch_table(finish(docs))
