@@ -7,10 +7,12 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tagtide.llm import queries
-from tagtide.llm.tables import SCHEMAS
+from tagtide.llm.byte_bpe import ID_BYTES, pack_ids
+from tagtide.llm.tables import SCHEMAS, vocabulary_path
 from tests.llm.support import ODD_TEXTS, prose, write_tables
 from tests.support import rows_of, small, stored_rows
 
@@ -60,6 +62,21 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(
     assert rows_of(packed.select("doc_id")) == [*clean, (1001,)]
 
 
+def test_training_sequences_hold_the_tokens_of_every_clean_document(spark, labelled_corpus):
+    tokenizer = Tokenizer.from_file(str(vocabulary_path(queries.WORD_VOCABULARY)))
+    expected = [
+        (row["doc_id"], pack_ids([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0]))
+        for row in stored_rows(labelled_corpus, "documents")
+        if row["doc_id"] % 10 > 3
+    ]
+    found = [
+        (doc_id, sequence.ids[offset * ID_BYTES : (offset + length) * ID_BYTES])
+        for sequence in corpus_pipeline.training_sequences(spark, labelled_corpus).collect()
+        for offset, length, doc_id in sequence.segments
+    ]
+    assert sorted(found) == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, labelled_corpus, name, stage):
     texts = [prose(Random(6), 80), *ODD_TEXTS]
