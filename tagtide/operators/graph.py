@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.forests import merge_in_one_task
-from tagtide.operators.joins import Lookup, SaltedRows, lookup
+from tagtide.operators.joins import Lookup, SaltedRows, broadcast_limit, lookup
 from tagtide.workspace import materialize, scratch_tables, write_scratch_table
 
 _LEVELS_PER_CHECKPOINT = 8
 
+# A state is broadcast only if so many of its size would still fit the graph's allowance.
+_STEPS_TO_AFFORD = 16
+
 
 def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     """Return every edge together with its reverse, both with the columns `keep`."""
@@ -26,11 +29,16 @@ def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
 
 
 class Graph:
-    """Distinct directed edges, stored for repeated traversal. Use it as a context manager."""
+    """Distinct directed edges, stored for repeated traversal. Use it as a context manager.
+
+    Every broadcast passes through the driver, so all steps together get the allowance that
+    `spark.tagtide.broadcastBytes` gives to a single join.
+    """
 
     def __init__(self, edges: DataFrame):
         self.edges = write_scratch_table(edges.select("src", "dst"))
         self._pinned: SaltedRows | None = None
+        self._allowance = broadcast_limit(edges.sparkSession)
 
     def __enter__(self) -> Self:
         return self
@@ -53,13 +61,25 @@ class Graph:
         The edges do not move: a small state is broadcast, and a large one is shuffled to edges
         that are partitioned once for all steps.
         """
-        if state.is_small:
+        if self._reserve_broadcast(state):
             joined = state.join(self.edges, ["src"], rename={"vertex": "src"})
         else:
             self._pinned = self._pinned or SaltedRows(self.edges, ["src"]).pin()
             joined = self._pinned.join(state.rows.withColumnRenamed("vertex", "src"))
         return joined.drop("src").withColumnRenamed("dst", "vertex")
 
+    def attach(self, state: Lookup, rows: DataFrame) -> DataFrame:
+        """Add to each of `rows` the `state` of its `vertex`."""
+        if self._reserve_broadcast(state):
+            return state.join(rows, ["vertex"])
+        return SaltedRows(rows, ["vertex"]).join(state.rows)
+
+    def _reserve_broadcast(self, state: Lookup) -> bool:
+        if state.bytes * _STEPS_TO_AFFORD > self._allowance:
+            return False
+        self._allowance -= state.bytes
+        return True
+
 
 def page_rank(graph: Graph, steps: int, damping: float = 0.85) -> DataFrame:
     """Return each `vertex` with its PageRank `score` after `steps` steps, and its `in_degree`.
@@ -174,7 +194,7 @@ def _lower_to_cores(graph: Graph) -> Lookup:
             return state
         stirred = graph.send(Lookup(state.rows.where("fell").select("vertex"))).distinct()
         questions = graph.send(Lookup(stirred.withColumn("asker", F.col("vertex"))))
-        heard = state.join(questions, ["vertex"])
+        heard = graph.attach(state, questions)
 
 
 def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:

@@ -10,13 +10,21 @@ import pytest
 import regex
 
 from tagtide.operators import graph
+from tagtide.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, row_bytes
 from tagtide.plans.cooccurrence import hashtag_core_numbers
 from tagtide.plans.mentions import mention_communities, mention_hops, mention_influence
 from tagtide.plans.subscriptions import expand_tracked_hashtags
 from tagtide.sources.folders import FileSystem
 from tagtide.workspace import shared_folder
 from tests import brute_force
-from tests.support import lose_executor_data, rows_of, small, stored_rows, tokens_of
+from tests.support import (
+    lose_executor_data,
+    rows_of,
+    session_settings,
+    small,
+    stored_rows,
+    tokens_of,
+)
 
 EDGES = "src string, dst string"
 
@@ -127,6 +135,25 @@ def test_iteration_survives_losing_the_executors_before_every_step(spark, shapes
     assert scores == pytest.approx(brute_force.page_rank(shapes, 3), rel=1e-10)
 
 
+def test_all_steps_together_broadcast_no_more_than_one_join_may(spark, shapes, monkeypatch):
+    sent, join = [], Lookup.join
+
+    def measuring(table, *arguments, **options):
+        if table.is_small:
+            sizes = table.rows.select(row_bytes(table.rows.schema))
+            sent.extend(size for (size,) in sizes.collect())
+        return join(table, *arguments, **options)
+
+    monkeypatch.setattr(Lookup, "join", measuring)
+    with (
+        session_settings(spark, {BROADCAST_LIMIT_SETTING: 50_000}),
+        graph.Graph(small(spark, EDGES, shapes)) as directed,
+    ):
+        scores = {row.vertex: row.score for row in graph.page_rank(directed, 20).collect()}
+    assert 0 < sum(sent) <= 50_000
+    assert scores == pytest.approx(brute_force.page_rank(shapes, 20), rel=1e-10)
+
+
 def test_planning_does_not_stall_on_a_graph_that_needs_many_steps(spark):
     chain = spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst")
     sizes = graph.connected_components(chain, task_edges=0).groupBy("component").count()
