@@ -7,6 +7,9 @@ past burst is no reason to recommend a hashtag.
 Every pair of hashtags counts, yet few are looked at. Each hashtag ranks its companions once, for
 all authors. An author cannot have used more of them than their history holds, so their best k lie
 within the first history + k places of those lists and of the list by popularity alone.
+
+Those places are many times the rows that they come from, and Spark sizes tasks by their input. So
+the places are counted first, and dealt to as many tasks as keep each one's memory bounded.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +24,7 @@ from tagtide.operators.occurrences import hashtags
 from tagtide.operators.ordered import number_rows
 from tagtide.operators.ranking import BOARD_SIZE, top_k
 from tagtide.sources.catalog import read_table
-from tagtide.workspace import materialize
+from tagtide.workspace import materialize, materialize_with, tasks_for
 
 # Added to a hashtag's pairings, so that thin evidence counts for little.
 PAIRING_PRIOR = 10
@@ -31,10 +34,13 @@ POPULARITY_WEIGHT = 4.0
 
 _PLACES_PER_CHUNK = 1024
 
+# An author's offers are compared in one more task for every so many places that they look at.
+_PLACES_PER_LANE = 64
+
 
-def _rank_candidates(uses: DataFrame, min_authors: int) -> DataFrame:
+def _rank_candidates(uses: DataFrame, used: DataFrame, min_authors: int) -> DataFrame:
     """Give each hashtag with enough authors its steady `popularity` and its `place` by that."""
-    authors = uses.groupBy("token").agg(F.count_distinct("user_id").alias("authors"))
+    authors = used.groupBy("token").agg(F.count("*").alias("authors"))
     daily = uses.groupBy("token", "day").count()
     steady = daily.groupBy("token").agg(F.round(F.sum(F.sqrt("count")) ** 2, 6).alias("popularity"))
     candidates = steady.join(authors.where(F.col("authors") >= min_authors), "token", "left_semi")
@@ -64,10 +70,10 @@ def _rank_companions(posts: DataFrame, candidates: Lookup) -> DataFrame:
     return ranked.withColumnsRenamed({"row_no": "place", "row_count": "places"})
 
 
-def _places_up_to(authors: DataFrame, last: str) -> DataFrame:
+def _places_up_to(authors: DataFrame, last: str, tasks: int) -> DataFrame:
     """Repeat each row for every `place` from 1 to `last`, a prolific author's in many tasks."""
     starts = F.sequence(F.lit(1), F.col(last), F.lit(_PLACES_PER_CHUNK))
-    chunks = authors.withColumn("start", F.explode(starts)).repartition("user_id", "start")
+    chunks = authors.withColumn("start", F.explode(starts)).repartition(tasks, "user_id", "start")
     end = F.least(F.col("start") + _PLACES_PER_CHUNK - 1, last)
     return chunks.withColumn("place", F.explode(F.sequence("start", end)))
 
@@ -76,21 +82,35 @@ def recommend(posts: DataFrame, k: int = BOARD_SIZE, min_authors: int = 5) -> Da
     """Rank `k` unused hashtags for each author of a hashtag: `user_id`, `rank`, `token`."""
     signed = posts.where(F.col("user_id").isNotNull())
     uses = materialize(hashtags(signed, "user_id", period_no("ts", DAY).alias("day")).distinct())
-    used = uses.select("user_id", "token").distinct()
-    candidates = Lookup(_rank_candidates(uses, min_authors), total=F.sum("popularity"))
+    used = materialize(uses.select("user_id", "token").distinct())
+    candidates = Lookup(_rank_candidates(uses, used, min_authors), total=F.sum("popularity"))
     companions = Lookup(_rank_companions(signed, candidates))
-    depths = Lookup(used.groupBy("user_id").agg((F.count("*") + k).alias("last")))
+    places = F.coalesce(F.sum("last"), F.lit(0))
+    authors = used.groupBy("user_id").agg((F.count("*") + k).alias("last"))
+    lanes = F.ceil(F.col("last") / _PLACES_PER_LANE)
+    depths = Lookup(authors.withColumn("lanes", lanes), places=places)
+    history = materialize(depths.join(used, ["user_id"]))
 
     lists = companions.rows.where("place = 1").select("source", "places")
-    sources = lookup(used.withColumnRenamed("token", "source"), lists, ["source"])
-    reach = depths.join(sources, ["user_id"]).withColumn("last", F.least("last", "places"))
-    related = companions.join(_places_up_to(reach.drop("places"), "last"), ["source", "place"])
-    popular = candidates.join(_places_up_to(depths.rows, "last"), ["place"])
+    sources = lookup(history.withColumnRenamed("token", "source"), lists, ["source"])
+    reach, reached = materialize_with(
+        sources.withColumn("last", F.least("last", "places")).drop("places"), places=places
+    )
+    # The list by popularity and the history itself are at most as long as an author's depth.
+    tasks = tasks_for(posts.sparkSession, reached["places"] + 2 * depths.metrics["places"])
+    related = companions.join(_places_up_to(reach, "last", tasks), ["source", "place"])
+    if companions.is_small:
+        # The chunks have not moved, so what an author's lists share is merged without a shuffle.
+        together = related.groupBy("user_id", "start", "lanes", "token")
+        related = together.agg(F.max("score").alias("score"))
+    popular = candidates.join(_places_up_to(depths.rows, "last", tasks), ["place"])
+    offer = ["user_id", F.pmod(F.xxhash64("token"), "lanes").alias("lane"), "token"]
     unused = (
-        related.select("user_id", "token", "score")
-        .union(popular.select("user_id", "token", F.round(_popularity_score(candidates), 12)))
-        .unionByName(used.withColumn("used", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "token")
+        related.select(*offer, "score")
+        .union(popular.select(*offer, F.round(_popularity_score(candidates), 12)))
+        .unionByName(history.select(*offer, F.lit(True).alias("used")), allowMissingColumns=True)
+        .repartition(tasks, "user_id", "lane")
+        .groupBy("user_id", "lane", "token")
         .agg(F.max("score").alias("score"), F.max("used").alias("used"))
         .where(F.col("used").isNull())
     )
