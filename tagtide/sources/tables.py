stream_corrected_leaderboards: work out a batch's results once

Symptom: Every batch summed its token changes four times, and reading the result ranked all totals again although the boards had just been stored.
Evidence: On 700,000 posts and 300,000 messages, four stages each shuffled the same 254,767 rows, because the changes fed a join and a union, once for the new totals and once for the removals. The stored totals were then merged three times.
Fix: Keep the summed changes for the length of the write, store new totals and removals in one pass (upsert now takes a condition as delete), and take ranks from the stored boards when they match the last batch and the board size.
Effect: at 1 GB of input CPU 759 -> 763 s, shuffle 1.41 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 4.30 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 406 -> 172 MB; at 6 GB of input CPU 1778 -> 1507 s, shuffle 8.97 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 55.86 -> 25.88 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 416 -> 235 MB; with hot keys, at 1 GB of input CPU 746 -> 561 s, shuffle 1.41 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 4.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 406 -> 172 MB.

@@ -223,9 +223,14 @@ class KeyedTable(Table):
         return super().read().drop("deleted")
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None
+        self, rows: DataFrame, label: str | None = None, delete: DataFrame | Column | None = None
     ) -> Self:
-        """Set `rows` and remove the keys in `delete`. No key may occur twice among them."""
+        """Set `rows` and remove the keys in `delete`. No key may occur twice among them.
+
+        A condition as `delete` picks the keys to remove from `rows`, in the same pass over them.
+        """
+        if isinstance(delete, Column):
+            return self.append(rows.withColumn("deleted", delete.eqNullSafe(True)), label)
         changes = rows.withColumn("deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("deleted"))

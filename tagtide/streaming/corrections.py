@@ -35,7 +35,7 @@ def _latest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("post_id").agg(F.max("version").alias("version"))
 
 
-def _signed_tokens(posts: DataFrame, version: str, sign: int) -> DataFrame:
+def _signed_tokens(posts: DataFrame, version: str, sign: Column | int) -> DataFrame:
     frequency = F.lit(sign).cast("long").alias("frequency")
     return posts.select(F.explode(f"{version}.tokens").alias("token"), frequency)
 
@@ -108,20 +108,28 @@ class CorrectedLeaderboards(StreamJob):
                 # The totals go first, because they are worked out from the posts as they were.
                 self._apply(changed, label)
                 self._posts.upsert(changed, label)
-        self.boards.replace(top_k(self.totals.read(), ["kind"], self.k), label)
+        self.boards.replace(top_k(self.totals.read(), ["kind"], self.k), self._board_label(label))
         publish_snapshots(self.topics, self.boards.read(), self.outputs, label)
 
     def _apply(self, changed: DataFrame, label: str) -> None:
-        signed = _signed_tokens(changed, "version", 1).union(_signed_tokens(changed, "old", -1))
-        changes = _summed(signed).where(F.col("frequency") != 0)
-        before = self.totals.read().join(changes, "token", "left_semi")
-        after, is_used = _summed(before.unionByName(changes)), F.col("frequency") > 0
-        self.totals.upsert(after.where(is_used), label, delete=after.where(~is_used))
+        sides = changed.unpivot([], ["version", "old"], "side", "version")
+        signed = _signed_tokens(sides, "version", F.when(F.col("side") == "old", -1).otherwise(1))
+        with cached(_summed(signed).where(F.col("frequency") != 0)) as changes:
+            before = self.totals.read().join(changes, "token", "left_semi")
+            after = _summed(before.unionByName(changes))
+            self.totals.upsert(after, label, delete=F.col("frequency") <= 0)
+
+    def _board_label(self, label: str) -> str:
+        """Name a batch's boards with their size, which may differ after a restart."""
+        return f"{label}-top{self.k}"
 
     def result(self) -> DataFrame:
         """Return every counted token's `frequency`, and its `rank` if it is on a board."""
-        totals = self.totals.read()
-        ranks = top_k(totals, ["kind"], self.k).select("token", "rank")
+        totals, last = self.totals.read(), self.totals.last_commit()
+        # The stored boards lag before the first batch, and while a batch is only partly written.
+        is_ranked = last and self.boards.labels() == [self._board_label(last.label)]
+        boards = self.boards.read() if is_ranked else top_k(totals, ["kind"], self.k)
+        ranks = boards.select("token", "rank")
         return lookup(totals, ranks, ["token"], "left").select(*totals.columns, "rank")
 
 

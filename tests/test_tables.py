@@ -78,6 +78,14 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path):
     assert len(table.labels()) == 3
 
 
+def test_an_upsert_removes_the_keys_whose_rows_meet_a_condition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(small(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 1), (None, 1)]))
+    changes = small(spark, SCHEMA, [("a", 0), ("b", None), ("d", 2), ("e", 0), (None, 0)])
+    table.upsert(changes, delete=F.col("value") == 0)
+    assert rows_of(table.read()) == [("b", None), ("c", 1), ("d", 2)]
+
+
 @pytest.mark.usefixtures("early_compaction")
 def test_a_rollup_table_adds_up_its_commits(spark, tmp_path):
     table = RollupTable(spark, str(tmp_path), SCHEMA, {"value": F.sum}, partition_by=["key"])
