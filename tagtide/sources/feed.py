@@ -133,9 +133,13 @@ class FeedReader:
         return reason.when(text.isNull(), NO_TEXT)
 
     def read(self, messages: DataFrame) -> DataFrame:
-        """Add `text`, `screen_name`, `lang`, `lon`, `lat` and `reason`, null if accepted."""
+        """Add `text`, `screen_name`, `lang`, `lon`, `lat` and `reason`, null if accepted.
+
+        Messages that come from `with_document` are not parsed again.
+        """
         document = F.col("document")
-        chosen = with_computed(with_document(messages), text=self.text(document))
+        parsed = messages if "document" in messages.columns else with_document(messages)
+        chosen = with_computed(parsed, text=self.text(document))
         return chosen.select(
             *messages.columns,
             "text",

@@ -19,6 +19,7 @@ from tagtide.functions.tokens import is_routed_as
 from tagtide.functions.wire import encode_envelope, encode_literal
 from tagtide.operators.matching import Subscription
 from tagtide.operators.occurrences import ENVELOPE_TOPICS, envelope_texts, literal_texts
+from tagtide.operators.projection import with_computed, with_document
 from tagtide.sources.catalog import SCHEMAS, read_table, stream_table
 from tagtide.sources.feed import FULL_READER, PLAIN_READER, FeedReader, topic_messages
 from tagtide.sources.tables import RollupTable, Table
@@ -63,20 +64,39 @@ class Ingest(StreamJob):
         self.subscription = subscription
         self.keyed = keyed
         self.rejects = Table(spark, f"{folder}/rejects", REJECT_SCHEMA)
+        self._reason, self._text = f"{self.reader.name}_reason", f"{self.reader.name}_text"
 
     @abstractmethod
     def forward(self, posts: DataFrame, label: str) -> None:
         """Publish one batch of subscribed posts."""
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        rejected = F.col("reason").isNotNull()
-        kept = self.reader.read(source).where(rejected | self.subscription.matches())
+    def prepare(self, text: Column) -> Column:
+        """Turn a subscribed post's text into the one that `forward` gets."""
+        return text
+
+    def plan(self, source: DataFrame, *others: "Ingest") -> DataFrame:
+        """Screen the messages; the same pass can serve `others` that each have another reader."""
+        jobs, rows = (self, *others), with_document(source)
+        for job in jobs:
+            rows = job._screen(rows)
+        reasons, texts = [job._reason for job in jobs], [job._text for job in jobs]
+        rejected = F.coalesce(*reasons).isNotNull()
+        kept = rows.where(rejected | F.coalesce(*texts).isNotNull())
         payload = F.when(rejected, F.col("payload")).alias("payload")
-        return kept.select("message_id", "received_at", payload, "reason", "screen_name", "text")
+        return kept.select("message_id", "received_at", payload, "screen_name", *reasons, *texts)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        self.rejects.append(rows.where(F.col("reason").isNotNull()), label)
-        self.forward(rows.where(F.col("reason").isNull()), label)
+        own = rows.withColumnsRenamed({self._reason: "reason", self._text: "text"})
+        self.rejects.append(own.where(F.col("reason").isNotNull()), label)
+        self.forward(own.where(F.col("text").isNotNull()), label)
+
+    def _screen(self, parsed: DataFrame) -> DataFrame:
+        """Add `screen_name`, this job's reason to reject a message, and the text it forwards."""
+        read = self.reader.read(parsed.drop("screen_name"))
+        wanted = F.col("reason").isNull() & self.subscription.matches()
+        text = F.when(wanted, self.prepare(F.col("text")))
+        screened = with_computed(read, **{self._reason: F.col("reason"), self._text: text})
+        return screened.drop("text", "lang", "lon", "lat", "reason")
 
     def _publish(self, topic: str, posts: DataFrame, value: Column, label: str) -> None:
         message_id = F.col("message_id")
@@ -111,15 +131,15 @@ class EnvelopeIngest(Ingest):
         )
 
     def forward(self, posts: DataFrame, label: str) -> None:
-        targets = [F.when(is_routed_as(kind), topic) for kind, topic in self.routes.items()]
-        routed = posts.withColumn("topic", F.explode(F.array(*targets))).dropna(subset="topic")
-        for topic in self.routes.values():
-            texts = routed.where(F.col("topic") == topic)
-            self._publish(topic, texts, encode_envelope(F.col("text")), label)
-        counts = routed.groupBy("topic").agg(F.count("*").alias("posts"))
-        if log.isEnabledFor(logging.INFO) and not self.forwarded.has(label):
-            self._log_milestones(counts)
-        self.forwarded.append(counts, label)
+        envelope, tallies = encode_envelope(F.col("text")), []
+        for kind, topic in self.routes.items():
+            self._publish(topic, posts.where(is_routed_as(kind)), envelope, label)
+            tallies += [F.lit(topic), F.count_if(is_routed_as(kind))]
+        per_topic = posts.select(F.stack(F.lit(len(self.routes)), *tallies).alias("topic", "posts"))
+        with cached(per_topic.where(F.col("posts") > 0)) as counts:
+            if log.isEnabledFor(logging.INFO) and not self.forwarded.has(label):
+                self._log_milestones(counts)
+            self.forwarded.append(counts, label)
 
     def _log_milestones(self, counts: DataFrame) -> None:
         totals = dict(self.forwarded.read().collect())
@@ -155,8 +175,11 @@ class CleanTextIngest(Ingest):
             spark, f"{folder}/audit", "message_id bigint, screen_name string, clean_text string"
         )
 
+    def prepare(self, text: Column) -> Column:
+        return clean_text(text)
+
     def forward(self, posts: DataFrame, label: str) -> None:
-        cleaned = posts.withColumn("clean_text", clean_text("text"))
+        cleaned = posts.withColumnRenamed("text", "clean_text")
         self.audit.append(cleaned, label)
         self._publish(self.topic, cleaned, encode_literal(F.col("clean_text")), label)
 
@@ -169,7 +192,8 @@ class WholeIngest(StreamJob):
     """Feeds the hashtag, mention and text topics from one stream in which messages may be re-sent.
 
     Spark's state store remembers every `message_id`, so each counts once across batches and
-    restarts. The two parts, `routing` and `cleaning`, keep their own rejects and counts.
+    restarts. The two parts, `routing` and `cleaning`, share one parse of each message but keep
+    their own rejects and counts.
     """
 
     streams_through = False
@@ -193,12 +217,11 @@ class WholeIngest(StreamJob):
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["message_id"])
+        return self.routing.plan(source.dropDuplicates(["message_id"]), self.cleaning)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         for part in (self.routing, self.cleaning):
-            with cached(part.plan(rows)) as screened:
-                part.write_batch(screened, label)
+            part.write_batch(rows, label)
 
     def result(self) -> DataFrame:
         """Return the `topic`, `message_id` and decoded `text` of all that the three topics hold."""
