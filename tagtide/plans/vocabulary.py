count_tokens: shuffle whole texts instead of token and post pairs

Symptom: Counting the vocabulary of a 56 MB archive shuffled 146 MB.
Evidence: The distinct count of posts sent one row per token and post, 7,325,946 rows and 127 MB for 700,000 posts, and held those pairs in a hash table on both sides of the shuffle.
Fix: Bring each post's texts together first, then split them and count per token. A pass over the ids alone finds posts with very many deliveries; those are still spread by token, so that none fills one task.
Effect: at 1 GB of input CPU 361 -> 176 s, shuffle 1.56 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.33 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 2274 -> 553 s, shuffle 6.69 -> 4.27 GB, spill 4.65 -> 0.00 GB, read 1.72 -> 1.97 GB, longest task 54 -> 10 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 335 -> 192 s, shuffle 1.56 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.33 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -11,7 +11,7 @@ from tagtide.operators.occurrences import cleaned_hashtags, hashtags, with_full_
 from tagtide.operators.ranking import count_by
 from tagtide.sources.catalog import read_table
 from tagtide.sources.tables import save
-from tagtide.workspace import new_run_folder
+from tagtide.workspace import new_run_folder, shuffle_partitions
 
 _WORD = r"\p{L}\p{M}\p{N}_"
 _SPELLING = f"(?:^|[^{_WORD}])(#[{_WORD}]{{2,}})"
@@ -20,6 +20,9 @@ _SPELLING = f"(?:^|[^{_WORD}])(#[{_WORD}]{{2,}})"
 _ELLIPSIS = "…"
 _REPOST_PREFIX_PIECES = 2
 
+# A post with more deliveries has too much text for one row. It does not affect results.
+_HOT_DELIVERIES = 1000
+
 
 def token_index(posts: DataFrame) -> DataFrame:
     """List every hashtag and mention occurrence with its post, day and place in the text."""
@@ -39,11 +42,48 @@ def write_token_index(posts: DataFrame, path: str) -> DataFrame:
     return save(token_index(posts), path, partition_by=["day", "kind"])
 
 
+def _hot_posts(posts: DataFrame) -> list[int | None]:
+    """List the ids with too many deliveries, at most as many as there are shuffle partitions.
+
+    Any that this leaves out has fewer rows than an average task.
+    """
+    hot = count_by(posts, "post_id").where(F.col("frequency") > _HOT_DELIVERIES)
+    hottest = hot.orderBy(F.desc("frequency")).limit(shuffle_partitions(posts.sparkSession))
+    return [row.post_id for row in hottest.collect()]
+
+
+def _gathered_uses(texts: DataFrame) -> DataFrame:
+    """Give a row per use of a `token`; only its first use in a post has the `post_id`."""
+    # Plain rows make a smaller shuffle than the partial lists that `groupBy` alone would send.
+    by_post = texts.repartition("post_id").groupBy("post_id")
+    whole_text = F.array_join(F.collect_list("text"), " ")
+    gathered = by_post.agg(F.sort_array(pieces(whole_text)).alias("pieces"))
+    placed = gathered.select("*", F.posexplode("pieces").alias("piece_no", "token"))
+    is_first = ~F.col("token").eqNullSafe(F.get("pieces", F.col("piece_no") - 1))
+    post_id = F.when(is_first, F.col("post_id")).alias("post_id")
+    return placed.select("token", post_id, F.lit(1).alias("frequency"))
+
+
+def _spread_uses(texts: DataFrame) -> DataFrame:
+    """Count the uses of each `token` per `post_id`, which spreads a post over many tasks."""
+    found = texts.select("post_id", F.explode(pieces("text")).alias("token"))
+    return count_by(found, "token", "post_id")
+
+
 def count_vocabulary(posts: DataFrame) -> DataFrame:
-    """Count every piece of text, words and empty pieces included, and the posts that hold it."""
-    found = posts.select("post_id", F.explode(pieces("text")).alias("token"))
-    counts = found.groupBy("token").agg(
-        F.count("*").alias("frequency"), F.count_distinct("post_id").alias("post_count")
+    """Count every piece of text, words and empty pieces included, and the posts that hold it.
+
+    The deliveries of a post are brought together as whole texts, which move in far fewer bytes
+    than their pieces. A first pass over the ids alone finds the posts that are too large for that.
+    """
+    texts = posts.select("post_id", "text").where(F.col("text").isNotNull())
+    if hot := _hot_posts(posts):
+        is_hot = F.coalesce(F.col("post_id").isin(hot), F.col("post_id").isNull())
+        uses = _gathered_uses(texts.where(~is_hot)).unionByName(_spread_uses(texts.where(is_hot)))
+    else:
+        uses = _gathered_uses(texts)
+    counts = uses.groupBy("token").agg(
+        F.sum("frequency").alias("frequency"), F.count("post_id").alias("post_count")
     )
     return counts.select(
         "token",
